@@ -47,7 +47,7 @@ def parse_time(text: Column) -> Column:
     """
     trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
     return (
-        F.when(_is(text, _DATE + _TIME_OF_DAY + _OFFSET), trimmed)
+        F.when(_is(text, _DATE + _TIME_OF_DAY + _OFFSET), text)
         .when(_is(text, _DATE + _TIME_OF_DAY), F.concat(trimmed, F.lit("Z")))
         .when(_is(text, _DATE), F.concat(trimmed, F.lit("T00:00:00Z")))
         .try_cast("timestamp")

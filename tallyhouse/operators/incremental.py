@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.skew import estimated_bytes
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Check, Progress, Table, distinct_files, with_file
+from tallyhouse.sources.tables import Check, Progress, Table, distinct_files
+
+# The keys whose stored rows must go, and the rows to add.
+Update = tuple[DataFrame, DataFrame]
 
 
 def touched_keys(key: Column | str, *frames: DataFrame) -> DataFrame:
@@ -34,15 +37,15 @@ def replace_keys(
     rows: DataFrame,
     progress: Progress | None = None,
     check: Check | None = None,
-) -> DataFrame:
+) -> Table:
     """Put `rows` in place of everything stored for `keys`: insert, update and delete in one step.
 
     Only the files that hold one of the keys are rewritten.
     """
-    if not table.version:
+    if not table.files:
         return table.append(rows, progress, check=check)
-    files = distinct_files(only(with_file(table.read()), keys))
-    others = without(table.read_files(files), keys)
+    files = distinct_files(only(table.read_with_file(), keys))
+    others = without(table.read(files), keys)
     return table.replace_files(files, others.unionByName(rows), progress, check=check)
 
 
@@ -51,18 +54,18 @@ class Derivation:
     """How a table follows from its source tables, both from scratch and after they change.
 
     `build` takes the rows of each source. `update` takes the stored rows and then the `Changes` of
-    each source, and returns the keys whose stored rows must go, and the rows to add.
+    each source. `check` sees what either has written before it is published.
     """
 
     build: Callable[..., DataFrame]
-    update: Callable[..., tuple[DataFrame, DataFrame]]
+    update: Callable[..., Update]
     check: Check | None = None
 
-    def refresh(self, target: Table, sources: Sequence[Table]) -> DataFrame:
+    def refresh(self, target: Table, sources: Sequence[Table]) -> Table:
         """Bring `target` level with its sources. Safe to repeat, also after a failure."""
         progress = {source.name: source.version for source in sources}
         if target.has_absorbed(progress):
-            return target.read()
+            return target
         absorbed = target.absorbed
         if not progress.keys() <= absorbed.keys():
             rows = self.build(*(source.read() for source in sources))

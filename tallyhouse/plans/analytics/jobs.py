@@ -14,7 +14,7 @@ from tallyhouse.plans.star.dimensions import customer_dimension
 from tallyhouse.plans.star.jobs import fact_inputs
 from tallyhouse.sources.feeds import CUSTOMERS
 from tallyhouse.sources.scratch import materialize, new_folder
-from tallyhouse.sources.tables import store
+from tallyhouse.sources.warehouse import store
 
 SNAPSHOTS = Period(date(2025, 11, 10), date(2026, 1, 4))
 FORECAST_TRAINING = Period(date(2025, 11, 10), date(2025, 12, 21))

@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import utc_day
 from tallyhouse.operators.checks import require_none
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import FILE, Table, distinct_files, with_file
+from tallyhouse.sources.tables import FILE, FILE_BYTES, Table, distinct_files
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -24,12 +24,12 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     day is spread over many. Files that are large enough, or alone in their bin, stay as they are.
     The new files replace the old ones in a single step, and only if they hold the same rows.
     """
-    rows = with_file(table.read())
     same_day = Window.partitionBy("day").orderBy("first_row", FILE)
-    bytes_before = F.sum("bytes").over(same_day) - F.col("bytes")
+    bytes_before = F.sum(FILE_BYTES).over(same_day) - F.col(FILE_BYTES)
     bins = materialize(
-        rows.where(F.col("_metadata.file_size") < target_bytes)
-        .groupBy(FILE, F.col("_metadata.file_size").alias("bytes"))
+        table.read_with_file()
+        .where(F.col(FILE_BYTES) < target_bytes)
+        .groupBy(FILE, FILE_BYTES)
         .agg(F.min("_ingested_at").alias("first_row"))
         .withColumn("day", utc_day("first_row"))
         .select(FILE, F.concat_ws("_", "day", F.floor(bytes_before / target_bytes)).alias("_bin"))
@@ -40,11 +40,11 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     files = distinct_files(bins)
     if not files:
         return
-    small = table.read_files(files)
+    binned = lookup(table.read_with_file(files), bins, [FILE]).drop(FILE, FILE_BYTES)
     table.replace_files(
         files,
-        lookup(with_file(small), bins, [FILE]).drop(FILE).repartition("_bin"),
-        check=lambda merged: require_same_rows(small, merged),
+        binned.repartition("_bin"),
+        check=lambda merged: require_same_rows(table.read(files), merged),
         file_per="_bin",
         maintenance=True,
     )
@@ -66,4 +66,4 @@ def require_same_rows(before: DataFrame, after: DataFrame) -> None:
 
 def files_per_day(table: Table, name: str) -> DataFrame:
     """The number of data files that hold rows of each ingestion day."""
-    return with_file(table.read()).groupBy(ingest_date()).agg(F.countDistinct(FILE).alias(name))
+    return table.read_with_file().groupBy(ingest_date()).agg(F.countDistinct(FILE).alias(name))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tallyhouse.sources.feeds import FEEDS, PROVENANCE, Feed, read_landing_lines
 from tallyhouse.sources.landing import LINE
 from tallyhouse.sources.replay import LandingReplay
 from tallyhouse.sources.streams import drain
-from tallyhouse.sources.tables import Progress, Table, Warehouse
+from tallyhouse.sources.tables import Progress, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 UNMAPPED = "_unmapped_line"
 COLUMN_NAME = r"^[a-z][a-z0-9_]*\z"
@@ -81,9 +83,10 @@ def ingest_all(warehouse: Warehouse, landing_dir: str, feeds: Sequence[Feed] = F
 
 
 def ingest_archive(warehouse: Warehouse, data_dir: str, *feeds: Feed) -> list[Table]:
-    """Restore the feeds' archived files to a new landing folder and `ingest` them."""
+    """Restore the feeds' archived files and `ingest` them. Doing so again adds nothing."""
     lines = read_landing_lines(warehouse.spark, data_dir, *feeds)
-    return ingest_all(warehouse, LandingReplay(lines).deliver(), feeds)
+    root = f"{warehouse.path}/archives/{uuid5(NAMESPACE_URL, data_dir).hex}"
+    return ingest_all(warehouse, LandingReplay(lines, root=root).deliver(), feeds)
 
 
 def load_export(warehouse: Warehouse, data_dir: str, *feeds: Feed) -> None:
@@ -95,7 +98,7 @@ def load_export(warehouse: Warehouse, data_dir: str, *feeds: Feed) -> None:
 
 def added_columns(table: Table, feed: Feed) -> list[str]:
     """The business columns that the table has gained beyond the feed's agreed ones."""
-    return [name for name in table.schema.names if name not in (*feed.bronze_columns, UNMAPPED)]
+    return [name for name in table.columns if name not in (*feed.bronze_columns, UNMAPPED)]
 
 
 def added_values(table: Table, feed: Feed) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyhouse.sources.feeds import (
 )
 from tallyhouse.sources.replay import LandingReplay, even_cuts
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 RESUME_AT = datetime(2026, 1, 8, tzinfo=UTC)
 

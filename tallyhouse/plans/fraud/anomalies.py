@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordered import OrderedGroups, total
 from tallyhouse.plans.fraud.rules import amount_norms, with_robust_z
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 AMOUNT_NORMS = "anomaly_amount_norms"
 PACE_NORMS = "anomaly_pace_norms"
@@ -24,10 +24,10 @@ def learn(warehouse: Warehouse, paced: DataFrame) -> None:
 
 def score(warehouse: Warehouse, paced: DataFrame) -> DataFrame:
     """Each payment's distance from the ordinary, in deviations. Being small or slow is harmless."""
-    mean, deviation = warehouse.table(PACE_NORMS).read().first()
+    mean, deviation = warehouse.read(PACE_NORMS).first()
     surge_z = (F.col("surge") - mean) / deviation if deviation else F.lit(0.0)
     distance = F.hypot(_excess(F.col("robust_z")), _excess(surge_z))
-    return with_robust_z(paced, warehouse.table(AMOUNT_NORMS).read()).select(
+    return with_robust_z(paced, warehouse.read(AMOUNT_NORMS)).select(
         "transaction_id", "customer_id", distance.alias("anomaly_score")
     )
 

@@ -20,7 +20,7 @@ from tallyhouse.plans.silver.merchants import latest_merchants
 from tallyhouse.plans.silver.payments import read_payments
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, read_fraud_labels
 from tallyhouse.sources.scratch import materialize, new_folder
-from tallyhouse.sources.tables import Warehouse, store
+from tallyhouse.sources.warehouse import Warehouse, store
 
 TRAIN_UNTIL = datetime(2025, 12, 22, tzinfo=UTC)
 

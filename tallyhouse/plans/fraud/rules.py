@@ -13,7 +13,8 @@ from tallyhouse.operators.quantiles import count_values, medians
 from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
 
 ALERTS = "fraud_alerts"
 ALERT_DETAILS = ("customer_id", "merchant_id", "event_ts", "amount", "currency")
@@ -102,6 +103,6 @@ def alerts(
 
 def publish_alerts(
     warehouse: Warehouse, burst: BurstRule = BurstRule(), big_amount: BigAmountRule = BigAmountRule()
-) -> DataFrame:
+) -> Table:
     """Replace the alert table. It is rebuilt whole, since new payments shift the amount norms."""
-    return warehouse.table(ALERTS).overwrite(alerts(warehouse.table(PAYMENTS).read(), burst, big_amount))
+    return warehouse.table(ALERTS).overwrite(alerts(warehouse.read(PAYMENTS), burst, big_amount))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import flag_known, union_all
+from tallyhouse.operators.joins import flag_known
 from tallyhouse.plans.bronze.ingest import ingest_archive, load_export
 from tallyhouse.plans.gold import figures, refresh
 from tallyhouse.plans.silver.customers import customer_history, refresh_customers
@@ -10,7 +10,7 @@ from tallyhouse.plans.silver.merchants import latest_merchants, refresh_merchant
 from tallyhouse.plans.silver.payments import absorb_export, read_payments, refresh_payments
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
-from tallyhouse.sources.tables import Warehouse, store
+from tallyhouse.sources.warehouse import Warehouse, store
 
 
 def gold_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,8 @@ def gold_daily_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.refresh_daily_kpis(warehouse)
     ingest_archive(warehouse, data_dir, TRANSACTIONS)
     version = payments.version
-    changed = union_all(refresh_payments(warehouse).changes_since(version).differences)
-    kpis = refresh.refresh_daily_kpis(warehouse)
+    changed = refresh_payments(warehouse).changes_since(version).touched
+    kpis = refresh.refresh_daily_kpis(warehouse).read()
     return flag_known(kpis, changed.select(figures.event_date()), "event_date", "refreshed")
 
 
@@ -60,7 +60,7 @@ def gold_merchant_performance_refresh(spark: SparkSession, data_dir: str) -> Dat
     refresh.refresh_merchant_performance(warehouse)
     ingest_archive(warehouse, data_dir, TRANSACTIONS, MERCHANTS)
     run_together(spark, lambda: refresh_payments(warehouse), lambda: refresh_merchants(warehouse))
-    return refresh.refresh_merchant_performance(warehouse)
+    return refresh.refresh_merchant_performance(warehouse).read()
 
 
 def gold_customer_360_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def gold_customer_360_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.refresh_customer_360(warehouse)
     ingest_archive(warehouse, data_dir, TRANSACTIONS, CUSTOMERS)
     run_together(spark, lambda: refresh_payments(warehouse), lambda: refresh_customers(warehouse))
-    return refresh.refresh_customer_360(warehouse)
+    return refresh.refresh_customer_360(warehouse).read()

@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.metrics import TIME_SPAN, TOTALS, combined_totals, metrics, time_span
-from tallyhouse.operators.incremental import Derivation, only, touched_keys, without
+from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys, without
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.gold import figures
 from tallyhouse.plans.silver.customers import HISTORY
 from tallyhouse.plans.silver.merchants import MERCHANT_RECORDS
 from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.session import run_together
-from tallyhouse.sources.tables import Changes, Warehouse
+from tallyhouse.sources.tables import Changes, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def refresh_gold(warehouse: Warehouse) -> None:
@@ -26,26 +27,26 @@ def refresh_gold(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, *(partial(step, warehouse) for step in steps))
 
 
-def refresh_daily_kpis(warehouse: Warehouse, counted: Column | None = None) -> DataFrame:
+def refresh_daily_kpis(warehouse: Warehouse, counted: Column | None = None) -> Table:
     """Replace the days that changed payments fall on. Only `counted` payments count, if given."""
     derivation = _daily("channel", F.lit(True) if counted is None else counted)
     return derivation.refresh(warehouse.table(figures.DAILY_KPIS), [warehouse.table(PAYMENTS)])
 
 
-def refresh_merchant_daily(warehouse: Warehouse) -> DataFrame:
+def refresh_merchant_daily(warehouse: Warehouse) -> Table:
     """Replace the days of the per-merchant figures that changed payments fall on."""
     derivation = _daily("merchant_id", F.lit(True))
     return derivation.refresh(warehouse.table(figures.MERCHANT_DAILY), [warehouse.table(PAYMENTS)])
 
 
-def refresh_merchant_performance(warehouse: Warehouse) -> DataFrame:
+def refresh_merchant_performance(warehouse: Warehouse) -> Table:
     """Upsert the merchants that have new payments or a new record."""
     sources = [warehouse.table(PAYMENTS), warehouse.table(MERCHANT_RECORDS)]
     derivation = Derivation(figures.merchant_performance, _merchant_updates)
     return derivation.refresh(warehouse.table(figures.MERCHANT_PERFORMANCE), sources)
 
 
-def refresh_customer_360(warehouse: Warehouse) -> DataFrame:
+def refresh_customer_360(warehouse: Warehouse) -> Table:
     """Insert, update or delete the rows of the customers that have new payments or changes."""
     sources = [warehouse.table(PAYMENTS), warehouse.table(HISTORY)]
     derivation = Derivation(figures.customer_360, _customer_updates)
@@ -58,7 +59,7 @@ def _daily(by: str, counted: Column) -> Derivation:
     def build(payments: DataFrame) -> DataFrame:
         return figures.daily_figures(payments.where(counted), by)
 
-    def update(stored: DataFrame, payments: Changes) -> tuple[DataFrame, DataFrame]:
+    def update(stored: DataFrame, payments: Changes) -> Update:
         changed = payments.added.union(payments.removed).where(counted)
         days = touched_keys(figures.event_date(), changed)
         withdrawn = build(payments.removed).withColumns({name: -F.col(name) for name in TOTALS})
@@ -71,8 +72,8 @@ def _daily(by: str, counted: Column) -> Derivation:
 
 def _merchant_updates(
     stored: DataFrame, payments: Changes, merchants: Changes
-) -> tuple[DataFrame, DataFrame]:
-    ids = touched_keys("merchant_id", *payments.differences, *merchants.differences)
+) -> Update:
+    ids = touched_keys("merchant_id", payments.touched, merchants.touched)
     recount = touched_keys("merchant_id", payments.removed)
     totals = _updated_totals(only(stored, ids), payments, recount)
     return ids, figures.describe_merchants(totals, only(merchants.current, ids))
@@ -80,8 +81,8 @@ def _merchant_updates(
 
 def _customer_updates(
     stored: DataFrame, payments: Changes, history: Changes
-) -> tuple[DataFrame, DataFrame]:
-    ids = touched_keys("customer_id", *payments.differences, *history.differences)
+) -> Update:
+    ids = touched_keys("customer_id", payments.touched, history.touched)
     stored = only(stored, ids)
     # A new or reopened account may have payments from the time when it had no rows here.
     newcomers = history.added.select("customer_id").distinct().join(stored, "customer_id", "left_anti")

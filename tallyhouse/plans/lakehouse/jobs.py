@@ -37,4 +37,4 @@ def lakehouse_restart(spark: SparkSession, data_dir: str, resume_at: datetime =
     interrupted = pipeline.run(spark, replay.deliver(), root)
     ingest_all(interrupted, replay.deliver())
     refresh_payments(interrupted)
-    return pipeline.run(spark, replay.landing_dir, root).table(DAILY_KPIS).read()
+    return pipeline.run(spark, replay.landing_dir, root).read(DAILY_KPIS)

@@ -21,7 +21,7 @@ from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, refresh_payme
 from tallyhouse.plans.star.facts import refresh_star
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import FEEDS
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 ENVIRONMENTS = ("dev", "prod")
 LAYERS = {
@@ -67,7 +67,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         if layer == "gold" or name == PAYMENTS:
             revenue = F.when(is_success(), F.col("amount")) if name == PAYMENTS else F.col("revenue")
             euros = F.sum(F.when(F.col("currency") == "EUR", revenue))
-        return warehouse.table(name).read().agg(
+        return warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
             F.lit(layer).alias("layer"),
             F.count("*").alias("n_rows"),

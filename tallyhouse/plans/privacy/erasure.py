@@ -17,7 +17,8 @@ from tallyhouse.plans.star.dimensions import DIM_CUSTOMER
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Table, Warehouse, distinct_files, with_file
+from tallyhouse.sources.tables import Table, distinct_files
+from tallyhouse.sources.warehouse import Warehouse
 
 PERSONAL_COLUMNS = ("full_name", "phone", "_rescued_data", UNMAPPED)
 PERSONAL_TABLES = (
@@ -54,14 +55,14 @@ def erase_closed_customers(warehouse: Warehouse, tables: Sequence[str] = PERSONA
     No row is removed or merged. Run it when the tables are up to date, since it purges the old
     files from which a refresh would learn what changed. Erasing again changes nothing.
     """
-    closed = materialize(closed_customers(warehouse.table(CUSTOMERS.bronze_table).read()))
+    closed = materialize(closed_customers(warehouse.read(CUSTOMERS.bronze_table)))
     existing = [table for table in map(warehouse.table, tables) if table.version]
     leftovers = run_together(warehouse.spark, *(partial(_erase, table, closed) for table in existing))
     return Erasure(closed, [path for paths in leftovers for path in paths])
 
 
 def _erase(table: Table, closed: DataFrame) -> list[str]:
-    columns = table.schema.names
+    columns = table.columns
     personal = [name for name in PERSONAL_COLUMNS if name in columns]
     owner = F.col("customer_id")
     if "_rescued_data" in columns:
@@ -71,10 +72,10 @@ def _erase(table: Table, closed: DataFrame) -> list[str]:
     def flagged(rows: DataFrame) -> DataFrame:
         return flag_known(rows.withColumn("_owner", owner), closed.toDF("_owner"), "_owner", "_closed")
 
-    with_data = with_file(table.read()).where(F.coalesce(*personal).isNotNull())
+    with_data = table.read_with_file().where(F.coalesce(*personal).isNotNull())
     files = distinct_files(flagged(with_data).where("_closed"))
     if files:
         blanked = {name: F.when(~F.col("_closed"), F.col(name)) for name in personal}
-        rows = flagged(table.read_files(files)).withColumns(blanked).select(columns)
+        rows = flagged(table.read(files)).withColumns(blanked).select(columns)
         table.replace_files(files, rows, maintenance=True)
     return table.purge()

@@ -8,7 +8,7 @@ from tallyhouse.plans.privacy.erasure import erase_closed_customers
 from tallyhouse.plans.privacy.roles import publish_views
 from tallyhouse.plans.silver.customers import HISTORY, customer_history, refresh_customers
 from tallyhouse.sources.feeds import CUSTOMERS
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def pii_masked(spark: SparkSession, data_dir: str, secret: str = "demo-secret") -> DataFrame:
@@ -18,7 +18,7 @@ def pii_masked(spark: SparkSession, data_dir: str, secret: str = "demo-secret")
     """
     warehouse = Warehouse.fresh(spark)
     warehouse.table(HISTORY).overwrite(customer_history(CUSTOMERS.read(spark, data_dir)))
-    return union_all(publish_views(warehouse, secret))
+    return union_all(view.read() for view in publish_views(warehouse, secret))
 
 
 def closed_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,4 +27,4 @@ def closed_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     load_export(warehouse, data_dir, CUSTOMERS)
     refresh_customers(warehouse)
     erasure = erase_closed_customers(warehouse)
-    return flag_known(warehouse.table(HISTORY).read(), erasure.customers, "customer_id", "erased")
+    return flag_known(warehouse.read(HISTORY), erasure.customers, "customer_id", "erased")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.masking import initial_only, tail_only, token
 from tallyhouse.operators.history import START
 from tallyhouse.plans.silver.customers import HISTORY
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
 
 ROLES = ("compliance", "support", "analyst")
 
@@ -43,9 +44,9 @@ def view_table(role: str) -> str:
     return f"customers_for_{role}"
 
 
-def publish_views(warehouse: Warehouse, secret: str) -> list[DataFrame]:
+def publish_views(warehouse: Warehouse, secret: str) -> list[Table]:
     """Write every role's view of the stored history, and return them."""
-    history = warehouse.table(HISTORY).read()
+    history = warehouse.read(HISTORY)
     return [
         warehouse.table(view_table(role)).overwrite(view_for(history, role, secret)) for role in ROLES
     ]

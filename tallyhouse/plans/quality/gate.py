@@ -8,7 +8,8 @@ from tallyhouse.plans.silver.payments import PAYMENTS, clean_payments, merge_pay
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Progress, Warehouse
+from tallyhouse.sources.tables import Progress
+from tallyhouse.sources.warehouse import Warehouse
 
 HELD = "held_transactions"
 MAX_REJECTED_PERCENT = 10
@@ -39,5 +40,5 @@ def publish_through_gate(
         lambda: merge_payments(warehouse.table(PAYMENTS), passed, progress),
         lambda: warehouse.table(HELD).append(only(bronze, held), progress),
     )
-    counts = published.groupBy("_source_file").agg(F.count("*").alias("n_published"))
+    counts = published.read().groupBy("_source_file").agg(F.count("*").alias("n_published"))
     return verdicts.join(counts, "_source_file", "left").fillna({"n_published": 0})

@@ -20,7 +20,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS, FEEDS, MERCHANTS, TRANSACTIONS, read_landing_lines
 from tallyhouse.sources.replay import LandingReplay
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Warehouse, store
+from tallyhouse.sources.warehouse import Warehouse, store
 
 INGESTED_UNTIL = datetime(2026, 1, 11, tzinfo=UTC)
 
@@ -56,7 +56,7 @@ def dq_strict_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     warehouse = Warehouse.fresh(spark)
     payments.absorb(warehouse, classified)
-    return payments.quarantine_report(warehouse.table(payments.QUARANTINE).read())
+    return payments.quarantine_report(warehouse.read(payments.QUARANTINE))
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:

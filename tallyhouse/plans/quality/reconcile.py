@@ -15,7 +15,7 @@ from tallyhouse.plans.silver.validation import classify
 from tallyhouse.sources.feeds import FEEDS, PAYMENT_FIELDS, PROVENANCE, Feed
 from tallyhouse.sources.landing import LINE, read_lines
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def raw_against_bronze(warehouse: Warehouse, landing_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def raw_against_bronze(warehouse: Warehouse, landing_dir: str) -> DataFrame:
 
     def counts(feed: Feed) -> DataFrame:
         lines = read_lines(warehouse.spark, landing_dir, feed)
-        stored = warehouse.table(feed.bronze_table).read()
+        stored = warehouse.read(feed.bronze_table)
         return _tally(
             _per_file(lines, n_lines=F.count("*"), n_blank=F.count_if(is_blank(LINE))),
             _per_file(stored, n_bronze=F.count("*"), n_rescued=F.count("_rescued_data")),
@@ -44,7 +44,7 @@ def bronze_against_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     Repeats are found by comparing each valid row with the stored payment of its id, not by
     subtraction, so the sum is a real test. Raises if a file does not balance.
     """
-    payments, quarantine = warehouse.table(PAYMENTS).read(), warehouse.table(QUARANTINE).read()
+    payments, quarantine = warehouse.read(PAYMENTS), warehouse.read(QUARANTINE)
     content, origin = F.struct(*PAYMENT_FIELDS), F.struct(*PROVENANCE)
     kept = payments.select("transaction_id", content.alias("_content"), origin.alias("_origin"))
     is_kept_row = (F.col("_content") == content) & (F.col("_origin") == origin)
@@ -71,11 +71,11 @@ def gold_against_silver(warehouse: Warehouse) -> DataFrame:
 
     The customer view leaves out closed and unknown customers, whose revenue is shown beside it.
     """
-    payments = warehouse.table(PAYMENTS).read()
+    payments = warehouse.read(PAYMENTS)
     per_customer = payments.groupBy("customer_id", "currency").agg(
         F.sum(F.when(is_success(), F.col("amount"))).alias("revenue")
     )
-    accounts = warehouse.table(HISTORY).read().groupBy("customer_id")
+    accounts = warehouse.read(HISTORY).groupBy("customer_id")
     accounts = accounts.agg(F.every(F.col(END).isNotNull()).alias("is_closed"))
     revenue, is_closed = F.col("revenue"), F.col("is_closed")
     silver = per_customer.join(accounts, "customer_id", "left").select(
@@ -92,7 +92,7 @@ def gold_against_silver(warehouse: Warehouse) -> DataFrame:
     }
     has_payments = F.isnotnull("nb_transactions").alias("has_payments")
     gold = [
-        warehouse.table(name).read().select("currency", has_payments, revenue.alias(part))
+        warehouse.read(name).select("currency", has_payments, revenue.alias(part))
         for part, name in tables.items()
     ]
     parts = ("silver", *tables, "closed", "unknown")

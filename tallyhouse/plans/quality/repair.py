@@ -11,7 +11,7 @@ from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, accepted, fir
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def repair_spelling(rows: DataFrame) -> DataFrame:

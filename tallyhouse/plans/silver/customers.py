@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import require_none
 from tallyhouse.operators.history import END, START, ChangeLog, overlapping_periods
-from tallyhouse.operators.incremental import Derivation, only, touched_keys
+from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMER_FIELDS, CUSTOMERS
-from tallyhouse.sources.tables import Changes, Check, Warehouse
+from tallyhouse.sources.tables import Changes, Check, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 HISTORY = "silver_customers"
 SET_ASIDE = "silver_customers_set_aside"
@@ -47,14 +48,14 @@ def from_change_log(build: Callable[[DataFrame], DataFrame], check: Check) -> De
     altered nothing at the time.
     """
 
-    def rework(_stored: DataFrame, log: Changes) -> tuple[DataFrame, DataFrame]:
+    def rework(_stored: DataFrame, log: Changes) -> Update:
         ids = touched_keys("customer_id", log.added.where(CUSTOMER_CHANGES.is_usable()))
         return ids, build(only(log.current.select(*CUSTOMERS.columns, "_ingested_at"), ids))
 
     return Derivation(build, rework, check)
 
 
-def refresh_customers(warehouse: Warehouse) -> DataFrame:
+def refresh_customers(warehouse: Warehouse) -> Table:
     """Apply the changes that Bronze has gained, and set aside those without an id or a `seq`."""
     log, set_aside = warehouse.table(CUSTOMERS.bronze_table), warehouse.table(SET_ASIDE)
     unusable = log.news_for(set_aside).where(~CUSTOMER_CHANGES.is_usable())

@@ -19,7 +19,7 @@ from tallyhouse.plans.silver.payments import (
 )
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
-from tallyhouse.sources.tables import Warehouse, store
+from tallyhouse.sources.warehouse import Warehouse, store
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +52,13 @@ def silver_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     load_export(warehouse, data_dir, CUSTOMERS)
     refresh_customers(warehouse)
     ingest_archive(warehouse, data_dir, CUSTOMERS)
-    return refresh_customers(warehouse)
+    return refresh_customers(warehouse).read()
 
 
 def silver_merchants_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newly landed merchant records; returns all merchants and what happened to each."""
     warehouse = Warehouse.fresh(spark)
     load_export(warehouse, data_dir, MERCHANTS)
-    before = refresh_merchants(warehouse)
+    before = refresh_merchants(warehouse).read()
     ingest_archive(warehouse, data_dir, MERCHANTS)
-    return merge_actions(before, refresh_merchants(warehouse))
+    return merge_actions(before, refresh_merchants(warehouse).read())

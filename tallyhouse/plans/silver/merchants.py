@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.operators.incremental import Derivation, only, touched_keys
+from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
 from tallyhouse.operators.joins import join_on
 from tallyhouse.sources import feeds
 from tallyhouse.sources.feeds import MERCHANT_FIELDS, PROVENANCE
-from tallyhouse.sources.tables import Changes, Warehouse
+from tallyhouse.sources.tables import Changes, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 MERCHANT_RECORDS = "silver_merchants"
 
@@ -26,7 +27,7 @@ def latest_merchants(bronze: DataFrame) -> DataFrame:
     return first_per_key(bronze.select(*feeds.MERCHANTS.columns, *PROVENANCE), ["merchant_id"], order)
 
 
-def refresh_merchants(warehouse: Warehouse) -> DataFrame:
+def refresh_merchants(warehouse: Warehouse) -> Table:
     """Upsert the records that Bronze has gained since the last refresh."""
     bronze = warehouse.table(feeds.MERCHANTS.bronze_table)
     return Derivation(latest_merchants, _upserts).refresh(warehouse.table(MERCHANT_RECORDS), [bronze])
@@ -46,6 +47,6 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _upserts(stored: DataFrame, bronze: Changes) -> tuple[DataFrame, DataFrame]:
+def _upserts(stored: DataFrame, bronze: Changes) -> Update:
     ids = touched_keys("merchant_id", bronze.added)
     return ids, latest_merchants(only(stored, ids).unionByName(bronze.added.select(stored.columns)))

@@ -9,7 +9,8 @@ from tallyhouse.plans.silver.validation import classify, reasons_as_text
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import PAYMENT_FIELDS, PROVENANCE, TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import FILE, Progress, Table, Warehouse, distinct_files, with_file
+from tallyhouse.sources.tables import FILE, Progress, Table, distinct_files
+from tallyhouse.sources.warehouse import Warehouse
 
 PAYMENTS = "silver_transactions"
 QUARANTINE = "silver_transactions_quarantine"
@@ -58,7 +59,7 @@ def require_unique_ids(payments: DataFrame) -> None:
     require_none({"transaction ids stored twice": repeated_keys(payments, "transaction_id")})
 
 
-def merge_payments(table: Table, payments: DataFrame, progress: Progress | None = None) -> DataFrame:
+def merge_payments(table: Table, payments: DataFrame, progress: Progress | None = None) -> Table:
     """Merge clean payments into a table, keeping the first copy of each id however old it is.
 
     Only two columns of the stored rows are read. Normally the new ids are just appended; a stored
@@ -67,17 +68,15 @@ def merge_payments(table: Table, payments: DataFrame, progress: Progress | None
     if table.has_absorbed(progress) or not table.files:
         return table.append(payments, progress, check=require_unique_ids)
     payments = materialize(payments)
-    stored = (
-        with_file(table.read())
-        .select("transaction_id", F.col("_ingested_at").alias("_stored_at"), FILE)
-        .join(payments, "transaction_id", "left_semi")
+    stored = table.read_with_file().withColumnRenamed("_ingested_at", "_stored_at")
+    contested_file = F.when(F.col("_ingested_at") <= F.col("_stored_at"), F.col(FILE)).alias(FILE)
+    repeats = materialize(
+        stored.join(payments, "transaction_id").select("transaction_id", contested_file)
     )
-    contenders = materialize(
-        payments.join(stored, "transaction_id", "left").where("(_stored_at < _ingested_at) IS NOT TRUE")
-    )
-    contested, rows = distinct_files(contenders), contenders.select(payments.columns)
+    rows = payments.join(repeats.where(F.col(FILE).isNull()), "transaction_id", "left_anti")
+    contested = distinct_files(repeats)
     if contested:
-        rows = first_copies(table.read_files(contested).unionByName(rows))
+        rows = first_copies(table.read(contested).unionByName(rows))
     return table.replace_files(contested, rows, progress)
 
 

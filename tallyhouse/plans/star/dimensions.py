@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import date_key, utc_day
 from tallyhouse.functions.parsing import parse_time
 from tallyhouse.operators.checks import repeated_keys, require_none
 from tallyhouse.operators.history import END, START, overlapping_periods
-from tallyhouse.operators.incremental import Derivation, only, touched_keys
+from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.silver.customers import CUSTOMER_CHANGES, from_change_log
 from tallyhouse.plans.silver.merchants import (
@@ -17,7 +17,8 @@ from tallyhouse.plans.silver.merchants import (
 )
 from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS
-from tallyhouse.sources.tables import Changes, Warehouse
+from tallyhouse.sources.tables import Changes, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 DIM_CUSTOMER = "dim_customer"
 DIM_MERCHANT = "dim_merchant"
@@ -79,16 +80,16 @@ def require_sound_versions(dimension: DataFrame) -> None:
     require_none({"customer keys used twice": keys, "overlapping periods of validity": periods})
 
 
-def refresh_dim_customer(warehouse: Warehouse) -> DataFrame:
+def refresh_dim_customer(warehouse: Warehouse) -> Table:
     """Rework the versions of the customers with new changes; surviving versions keep their keys."""
     derivation = from_change_log(customer_dimension, require_sound_versions)
     return derivation.refresh(warehouse.table(DIM_CUSTOMER), [warehouse.table(CUSTOMERS.bronze_table)])
 
 
-def refresh_dim_merchant(warehouse: Warehouse) -> DataFrame:
+def refresh_dim_merchant(warehouse: Warehouse) -> Table:
     """Upsert the merchants that have new records."""
 
-    def upserts(_stored: DataFrame, bronze: Changes) -> tuple[DataFrame, DataFrame]:
+    def upserts(_stored: DataFrame, bronze: Changes) -> Update:
         ids = touched_keys("merchant_id", bronze.added)
         return ids, only(merchant_dimension(only(bronze.current, ids)), ids)
 
@@ -96,7 +97,7 @@ def refresh_dim_merchant(warehouse: Warehouse) -> DataFrame:
     return derivation.refresh(warehouse.table(DIM_MERCHANT), [warehouse.table(MERCHANTS.bronze_table)])
 
 
-def refresh_dim_date(warehouse: Warehouse) -> DataFrame:
+def refresh_dim_date(warehouse: Warehouse) -> Table:
     """Rebuild the calendar if the payments have changed."""
     payments = warehouse.table(PAYMENTS)
     return warehouse.table(DIM_DATE).overwrite(date_dimension(payments.read()), payments.progress)

@@ -1,6 +1,7 @@
 """The payment facts, each pointing to the customer version that was valid when it was made."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +10,37 @@ from tallyhouse.functions.dates import date_key, utc_day
 from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.checks import require_none, require_same_count
 from tallyhouse.operators.history import START
-from tallyhouse.operators.incremental import Derivation, only, touched_keys, without
-from tallyhouse.operators.joins import flag_known, join_on, union_all
+from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys, without
+from tallyhouse.operators.joins import flag_known, union_all
 from tallyhouse.plans.silver.merchants import UNKNOWN_MERCHANT_ID
 from tallyhouse.plans.silver.payments import PAYMENTS
-from tallyhouse.plans.star import dimensions
-from tallyhouse.plans.star.dimensions import DIM_CUSTOMER, DIM_MERCHANT
+from tallyhouse.plans.star.dimensions import (
+    refresh_dim_customer,
+    refresh_dim_date,
+    refresh_dim_merchant,
+)
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Changes, Warehouse
+from tallyhouse.sources.tables import Changes, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 FACTS = "fact_transactions"
 POINTERS = ("customer_start_at", "version_match", "dim_merchant_id")
 
 _MEASURES = ("amount", "currency", "channel", "status")
 PAYMENT_COLUMNS = ("transaction_id", "event_ts", "customer_id", "merchant_id", *_MEASURES)
+FACT_COLUMNS = (
+    "transaction_id",
+    "date_key",
+    "event_ts",
+    "customer_id",
+    "customer_key",
+    "customer_start_at",
+    "version_match",
+    "merchant_id",
+    "dim_merchant_id",
+    *_MEASURES,
+)
 
 
 def with_customer_version(
@@ -54,65 +71,70 @@ def with_customer_version(
     )
 
 
-def payment_facts(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Exactly one fact per payment, with its keys into the three dimensions."""
-    flagged = flag_known(payments.select(*PAYMENT_COLUMNS), merchants, "merchant_id", "_listed")
+def with_dimension_keys(rows: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add each payment's keys into the three dimensions."""
     merchant = F.when(F.col("_listed"), F.col("merchant_id")).otherwise(UNKNOWN_MERCHANT_ID)
-    return with_customer_version(flagged, customers, ["customer_key"]).select(
-        "transaction_id",
-        date_key(utc_day("event_ts")).alias("date_key"),
-        "event_ts",
-        "customer_id",
-        "customer_key",
-        "customer_start_at",
-        "version_match",
-        "merchant_id",
-        merchant.alias("dim_merchant_id"),
-        *_MEASURES,
+    flagged = flag_known(rows, merchants, "merchant_id", "_listed")
+    return (
+        with_customer_version(flagged, customers, ["customer_key"])
+        .withColumns({"date_key": date_key(utc_day("event_ts")), "dim_merchant_id": merchant})
+        .drop("_listed")
     )
 
 
+def payment_facts(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Exactly one fact per payment."""
+    rows = payments.select(*PAYMENT_COLUMNS)
+    return with_dimension_keys(rows, customers, merchants).select(*FACT_COLUMNS)
+
+
 def restate(
-    suspects: DataFrame, payments: Changes, build: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The ids and rows that bring a per-payment table up to date.
+    suspects: DataFrame, payments: Changes, enrich: Callable[[DataFrame], DataFrame]
+) -> Update:
+    """The ids to drop and rows to add that bring a table of enriched payments up to date.
 
-    `suspects` are the stored rows whose dimensions have changed. They are built again together with
-    the new payments, and those that come out as they are stored are left alone.
+    `suspects` are the stored rows whose dimensions have changed. They go through `enrich` again,
+    together with the new payments, and those that come out as they are stored are left alone.
     """
-    gone = touched_keys("transaction_id", payments.removed)
-    suspects = without(suspects, gone)
-    inputs = [name for name in suspects.columns if name in payments.added.columns]
-    rebuilt = build(materialize(suspects.select(inputs).union(payments.added.select(inputs))))
-    rows = materialize(join_on(rebuilt, suspects, suspects.columns, "left_anti"))
-    return touched_keys("transaction_id", rows, gone), rows
+    columns = suspects.columns
+    inputs = [name for name in columns if name in payments.added.columns]
+    staying = suspects.join(payments.removed, "transaction_id", "left_anti")
+    stored = materialize(staying).select(*inputs, F.struct(columns).alias("_stored"))
+    enriched = enrich(union_all([stored, payments.added.select(inputs)]))
+    rows = materialize(
+        enriched.where(~F.col("_stored").eqNullSafe(F.struct(columns))).select(
+            *columns, F.isnotnull("_stored").alias("_moved")
+        )
+    )
+    return touched_keys("transaction_id", rows.where("_moved"), payments.removed), rows.drop("_moved")
 
 
-def refresh_star(warehouse: Warehouse) -> DataFrame:
-    """Bring the three dimensions and then the facts up to date; returns the facts.
+def refresh_star(warehouse: Warehouse) -> Table:
+    """Bring the three dimensions and then the facts up to date; returns the fact table.
 
     New facts are published only if their keys exist in the dimensions.
     """
+    steps = (refresh_dim_customer, refresh_dim_merchant, refresh_dim_date)
     customers, merchants, dates = run_together(
-        warehouse.spark,
-        lambda: dimensions.refresh_dim_customer(warehouse),
-        lambda: dimensions.refresh_dim_merchant(warehouse),
-        lambda: dimensions.refresh_dim_date(warehouse),
+        warehouse.spark, *(partial(step, warehouse) for step in steps)
     )
     keys = {
-        "customer_key": customers.select("customer_key"),
-        "dim_merchant_id": merchants.select("merchant_id"),
-        "date_key": dates.select("date_key"),
+        "customer_key": customers.read().select("customer_key"),
+        "dim_merchant_id": merchants.read().select("merchant_id"),
+        "date_key": dates.read().select("date_key"),
     }
 
     def require_known_keys(facts: DataFrame) -> None:
-        used = {key: facts.select(key).dropna().distinct() for key in keys}
-        require_none({f"unknown values of {key}": used[key].subtract(keys[key]) for key in keys})
+        def unknown(key: str) -> DataFrame:
+            used = facts.select(key).dropna().distinct()
+            return flag_known(used, keys[key].toDF(key), key, "known").where("NOT known")
+
+        require_none({f"unknown values of {key}": unknown(key) for key in keys})
 
-    sources = [warehouse.table(name) for name in (PAYMENTS, DIM_CUSTOMER, DIM_MERCHANT)]
+    payments = warehouse.table(PAYMENTS)
     derivation = Derivation(payment_facts, _fact_updates, require_known_keys)
-    facts = derivation.refresh(warehouse.table(FACTS), sources)
-    require_same_count({"facts": facts, "payments": sources[0].read()})
+    facts = derivation.refresh(warehouse.table(FACTS), [payments, customers, merchants])
+    require_same_count({"facts": facts.read(), "payments": payments.read()})
     return facts
 
 
@@ -130,13 +152,13 @@ def repointed(changes: Changes) -> DataFrame:
 
 def _fact_updates(
     stored: DataFrame, payments: Changes, customers: Changes, merchants: Changes
-) -> tuple[DataFrame, DataFrame]:
-    changed = touched_keys("customer_id", *customers.differences)
+) -> Update:
+    changed = touched_keys("customer_id", customers.touched)
     # Facts point to a merchant by id, so a corrected record moves none of them.
     announced = touched_keys(
         "merchant_id", merchants.added.join(merchants.removed, "merchant_id", "left_anti")
     )
     suspects = only(stored, changed).union(without(only(stored, announced), changed))
     return restate(
-        suspects, payments, lambda rows: payment_facts(rows, customers.current, merchants.current)
+        suspects, payments, lambda rows: with_dimension_keys(rows, customers.current, merchants.current)
     )

@@ -15,7 +15,7 @@ from tallyhouse.plans.star.facts import (
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS
 from tallyhouse.sources.scratch import materialize, new_folder
-from tallyhouse.sources.tables import Warehouse, store
+from tallyhouse.sources.warehouse import Warehouse, store
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole star schema and return its facts, one per payment."""
-    return refresh_star(_warehouse_with_sources(spark, data_dir))
+    return refresh_star(_warehouse_with_sources(spark, data_dir)).read()
 
 
 def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

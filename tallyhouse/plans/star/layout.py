@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.metrics import ratio
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.tables import FILE, with_file
 
 Probe = Mapping[str, tuple[object, object]]
 
@@ -76,7 +75,8 @@ def layout_gain(
 def _read_costs(facts: DataFrame, probes: Mapping[str, Probe], layout: str) -> DataFrame:
     columns = sorted({column for probe in probes.values() for column in probe})
     ranges = (F.struct(F.min(c).alias("low"), F.max(c).alias("high")).alias(c) for c in columns)
-    files = with_file(facts).groupBy(FILE).agg(F.max("_metadata.file_size").alias("bytes"), *ranges)
+    size = F.col("_metadata.file_size").alias("bytes")
+    files = facts.groupBy("_metadata.file_path", size).agg(*ranges)
     costs = []
     for name, probe in probes.items():
         needed = F.lit(True)

@@ -4,7 +4,7 @@ A feed's files lie directly in `<landing>/raw/<feed>` and appear there complete.
 its `_source_file`, and the time it landed is its `_ingested_at`, so that reprocessing gives the
 same rows. A file restored from an archive cannot keep that time on the file system, and may be too
 large for one task to write. It is therefore a folder of parts that carries both facts in its name:
-`<landing>/raw/<feed>/restored=<id>/file=<microseconds>_<name>/`.
+`<landing>/raw/<feed>/restored=<delivery>/file=<microseconds>_<name>/`.
 """
 
 import re
@@ -55,9 +55,10 @@ def _with_provenance(files: DataFrame, feed: Feed) -> DataFrame:
     landed_at, name = (F.regexp_extract(below_feed, _RESTORED, group) for group in (1, 2))
     # The name was escaped three times: by `restored_name`, as a partition value, and as a URI.
     name = F.url_decode(F.url_decode(F.url_decode(name)))
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.where(path.rlike(rf"/{re.escape(feed.folder)}/(?:{_RESTORED})?[^/]+$")).select(
         F.col("value").alias(LINE),
-        F.when(is_restored, name).otherwise(F.col("_metadata.file_name")).alias("_source_file"),
+        F.when(is_restored, name).otherwise(own_name).alias("_source_file"),
         F.when(is_restored, F.timestamp_micros(landed_at.try_cast("bigint")))
         .otherwise(F.col("_metadata.file_modification_time"))
         .alias("_ingested_at"),

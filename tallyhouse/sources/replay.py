@@ -36,17 +36,20 @@ def _delivery_number(time: str, cuts: Sequence[Column | datetime]) -> Column:
 
 
 class LandingReplay:
-    """Restores archived lines as JSON Lines files in a new landing folder.
+    """Restores archived lines as JSON Lines files in a landing folder below `root`, each once.
 
     A file belongs to the delivery in which its earliest `landed_at` falls; each of `cuts` is the
     first instant of another delivery. Iterating makes the deliveries one at a time.
     """
 
-    def __init__(self, lines: DataFrame, cuts: Sequence[Column | datetime] = ()):
+    def __init__(
+        self, lines: DataFrame, cuts: Sequence[Column | datetime] = (), root: str | None = None
+    ):
         spark = lines.sparkSession
-        root = new_folder(spark, "replay")
+        root = root or new_folder(spark, "replay")
         self.landing_dir = f"{root}/landing"
-        self._staging = Folder(spark, f"{root}/staging")
+        self._landing = Folder(spark, self.landing_dir)
+        self._staging = Folder(spark, f"{root}/staging-{uuid4().hex}")
         self._pending = list(range(len(cuts) + 1))
         file = ["folder", "file_name"]
         arrivals = lines.groupBy(file).agg(F.min("landed_at").alias("landed_at"))
@@ -65,14 +68,18 @@ class LandingReplay:
             .write.partitionBy("delivery", "folder", "file")
             .text(self._staging.path)
         )
+        self._staging.remove_on_exit()
 
     def deliver(self) -> str:
         """Put the next delivery's files beside the earlier ones; returns the landing folder."""
-        for staged in self._staging.glob(f"delivery={self._pending.pop(0)}/folder=*"):
+        delivery = self._pending.pop(0)
+        for staged in self._staging.glob(f"delivery={delivery}/folder=*"):
             folder = unquote(staged.split("/folder=")[1])
             if ".." in folder.split("/"):
                 raise ValueError(f"{folder!r} lies outside the landing folder")
-            self._staging.move(staged, f"{self.landing_dir}/{folder}/restored={uuid4().hex}")
+            target = f"{folder}/restored={delivery}"
+            if not self._landing.exists(target):
+                self._staging.move(staged, f"{self.landing_dir}/{target}")
         return self.landing_dir
 
     def __iter__(self) -> Iterator[str]:
@@ -86,16 +93,17 @@ def replay_rows(*feeds: DataFrame, deliveries: int = DELIVERIES) -> Iterator[lis
     After each delivery this yields one file stream per feed over everything delivered so far.
     """
     spark = feeds[0].sparkSession
-    root = Folder(spark, new_folder(spark, "replay"))
     times = union_all(rows.select("_ingested_at") for rows in feeds)
     number = _delivery_number("_ingested_at", even_cuts(times, deliveries))
+    folders = [Folder(spark, new_folder(spark, "replay")) for _ in feeds]
     streams = []
-    for index, rows in enumerate(feeds):
-        rows.select("*", number).write.partitionBy("delivery").parquet(f"{root.path}/staged{index}")
-        streams.append(spark.readStream.schema(rows.schema).parquet(f"{root.path}/feed{index}/*"))
+    for rows, folder in zip(feeds, folders):
+        rows.select("*", number).write.partitionBy("delivery").parquet(f"{folder.path}/staging")
+        if not folder.glob("staging/delivery=*"):
+            rows.write.parquet(f"{folder.path}/inbox/empty")
+        streams.append(spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox/*"))
     for delivery in range(deliveries):
-        for index in range(len(feeds)):
-            staged = f"staged{index}/delivery={delivery}"
-            if root.exists(staged):
-                root.move(staged, f"{root.path}/feed{index}/{delivery}")
+        for folder in folders:
+            for staged in folder.glob(f"staging/delivery={delivery}"):
+                folder.move(staged, f"{folder.path}/inbox/{delivery}")
         yield streams

@@ -1,9 +1,10 @@
 """Run a stream over whatever has arrived, then stop."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import Progress
@@ -14,12 +15,14 @@ def drain(
     checkpoint: str,
     handle: Callable[[DataFrame, Progress], object],
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand every unprocessed micro-batch to `handle`, resuming from `checkpoint`.
 
     Spark offers a batch again if the job stopped while handling it. The batch then comes with the
     same progress, which tables use to take it exactly once. The progress names the stream by the
     id in its checkpoint, so the batches of a new checkpoint are never mistaken for old ones.
+    `settings` are Spark SQL settings for this stream alone.
     """
     folder = Folder(stream.sparkSession, checkpoint)
 
@@ -27,11 +30,25 @@ def drain(
         stream_id = json.loads(folder.read_text("metadata"))["id"]
         handle(rows, {f"stream {stream_id}": batch_id})
 
-    (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(handle_batch)
-        .start()
-        .awaitTermination()
     )
+    # A stream takes a copy of the session's settings at the moment it starts.
+    with _temporary_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

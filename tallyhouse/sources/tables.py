@@ -7,9 +7,10 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
+from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -18,34 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.scratch import materialize
 
 FILE = "_file"
+FILE_BYTES = "_file_bytes"
 Progress = Mapping[str, int]
-Partitioning = Mapping[str, Sequence[str]]
 Check = Callable[[DataFrame], None]
 
 
-@dataclass(frozen=True)
-class Changes:
-    """A table's rows now, and those that came and went since a reader last looked."""
-
-    current: DataFrame
-    added: DataFrame
-    removed: DataFrame
-
-    @property
-    def differences(self) -> tuple[DataFrame, DataFrame]:
-        """The added and the removed rows. A changed row is in both."""
-        return self.added, self.removed
-
-
 @dataclass(frozen=True)
 class _Version:
     files: list[str] = field(default_factory=list)
-    schema: dict = field(default_factory=lambda: StructType().jsonValue())
-    absorbed: dict[str, int] = field(default_factory=dict)
+    schema: str = StructType().json()
     partition_by: Sequence[str] = ()
+    absorbed: Progress = field(default_factory=dict)
     maintenance: bool = False
 
 
@@ -57,10 +44,10 @@ class Table:
         self.folder = Folder(spark, path)
         self.name = self.folder.path.rsplit("/", 1)[-1]
         self._latest = 0
-        self._frames: dict[int, DataFrame] = {}
         self._written_here: set[str] = set()
-        self._load = lru_cache(maxsize=4)(self._read_version)
-        self.partition_by = self._load(self.version).partition_by if self.version else partition_by
+        self._load = lru_cache(maxsize=4)(self._load_version)
+        self._scan = lru_cache(maxsize=4)(self._scan_files)
+        self._partition_by = self._load(self.version).partition_by if self.version else partition_by
 
     @property
     def version(self) -> int:
@@ -75,12 +62,12 @@ class Table:
         return self._load(self.version).files
 
     @property
-    def schema(self) -> StructType:
-        """The columns of the latest version."""
-        return StructType.fromJson(self._load(self.version).schema)
+    def columns(self) -> list[str]:
+        """The column names of the latest version."""
+        return _parse_schema(self._load(self.version).schema).names
 
     @property
-    def absorbed(self) -> dict[str, int]:
+    def absorbed(self) -> Progress:
         """Per source, the last batch or version that the table includes."""
         return self._load(self.version).absorbed
 
@@ -94,21 +81,23 @@ class Table:
         absorbed = self.absorbed
         return bool(progress) and all(absorbed.get(key, -1) >= n for key, n in progress.items())
 
-    def read(self) -> DataFrame:
-        """The latest version. Later updates don't affect the returned rows."""
-        version = self.version
-        if not version:
+    def read(self, files: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the latest version, or of some files. Later updates don't affect them."""
+        if not self.version:
             raise FileNotFoundError(f"there is no table in {self.folder.path}")
-        if version not in self._frames:
-            self._frames = {version: self.read_files(self.files)}
-        return self._frames[version]
+        latest = self._load(self._latest)
+        return self._scan(frozenset(latest.files if files is None else files), latest.schema)
 
-    def read_files(self, files: Sequence[str]) -> DataFrame:
-        """The rows of some data files. Columns added after a file was written read as null."""
-        return self._scan(files, self.schema)
+    def read_with_file(self, files: Sequence[str] | None = None) -> DataFrame:
+        """`read`, with the `FILE` that holds each row and its size in `FILE_BYTES`."""
+        files = self.files if files is None else files
+        path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+        if not files:
+            path, size = F.lit(""), F.lit(0)
+        return self.read(files).withColumns({FILE: path, FILE_BYTES: size})
 
-    def changes_since(self, version: int) -> Changes:
-        """What changed after `version`, reading only the files that were added or replaced."""
+    def changes_since(self, version: int) -> "Changes":
+        """What changed after `version`, found from just the files that were added or replaced."""
         came, went, before = set(), set(), set(self._load(version).files)
         for number in range(version + 1, self.version + 1):
             step = self._load(number)
@@ -117,28 +106,26 @@ class Table:
                 came |= after - before
                 went |= before - after
             before = after
-        added, removed = self.read_files(sorted(came - went)), self.read_files(sorted(went - came))
-        if went - came:
-            added, removed = added.exceptAll(removed), removed.exceptAll(added)
-        return Changes(self.read(), added, removed)
+        added, removed = self.read(came - went), self.read(went - came)
+        return Changes(self, *(_cancel_out(added, removed) if went - came else (added, removed)))
 
     def news_for(self, reader: "Table") -> DataFrame:
         """The rows that were added since `reader` last absorbed this table; at first, all."""
         seen = reader.absorbed.get(self.name)
         return self.changes_since(seen).added if seen else self.read()
 
-    def create(self, schema: str) -> None:
+    def create(self, schema: str) -> Self:
         """Start the table empty, unless it exists."""
         if not self.version:
-            columns = StructType.fromDDL(schema).jsonValue()
-            self._publish(1, _Version(schema=columns, partition_by=self.partition_by))
+            self._publish(1, _Version([], StructType.fromDDL(schema).json(), self._partition_by))
+        return self
 
-    def append(self, rows: DataFrame, progress: Progress | None = None, **options) -> DataFrame:
+    def append(self, rows: DataFrame, progress: Progress | None = None, **options) -> Self:
         """Add rows; see `replace_files`."""
         return self.replace_files([], rows, progress, **options)
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None, **options) -> DataFrame:
-        """Replace all rows; see `replace_files`."""
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None, **options) -> Self:
+        """Publish rows in place of all others; see `replace_files`."""
         return self.replace_files(self.files, rows, progress, **options)
 
     def replace_files(
@@ -150,28 +137,29 @@ class Table:
         check: Check | None = None,
         file_per: str | None = None,
         maintenance: bool = False,
-    ) -> DataFrame:
-        """Publish `rows` in place of `files`, unless `progress` is absorbed, and return the table.
+    ) -> Self:
+        """Publish `rows` in place of `files`, unless `progress` is absorbed. Deletes nothing.
 
-        `check` sees the newly written rows and raises to prevent their publication. In a table
-        without partitions, `file_per` names a helper column whose values get files of their own.
-        `maintenance` marks a rewrite that tables downstream need not react to. Columns that the
-        table lacks are added to it.
+        Columns that the table lacks are added to it, and read as null in older files. `check` sees
+        the newly written rows and raises to prevent their publication. In a table without
+        partitions, `file_per` names a helper column whose values each get their own files.
+        `maintenance` marks a rewrite that tables downstream need not react to.
         """
         if self.has_absorbed(progress):
-            return self.read()
+            return self
         version = self.version
         previous = self._load(version)
         kept = sorted(set(previous.files) - set(files))
-        fields = (self.schema.fields if kept else []) + rows.schema.toNullable().fields
-        schema = StructType([*{each.name: each for each in fields if each.name != file_per}.values()])
-        written = self._write(rows, [file_per] if file_per else self.partition_by)
+        fields = [*(_parse_schema(previous.schema) if kept else []), *rows.schema.toNullable()]
+        by_name = {column.name: column for column in fields if column.name != file_per}
+        schema = StructType(list(by_name.values())).json()
+        written = self._write(rows, [file_per] if file_per else self._partition_by)
         if check:
-            check(self._scan(written, schema))
+            check(self._scan(frozenset(written), schema))
         absorbed = {**previous.absorbed, **(progress or {})}
-        content = _Version(kept + written, schema.jsonValue(), absorbed, self.partition_by, maintenance)
+        content = _Version(kept + written, schema, self._partition_by, absorbed, maintenance)
         self._publish(version + 1, content)
-        return self.read()
+        return self
 
     def purge(self) -> list[str]:
         """Delete the files that this object wrote and the table no longer uses.
@@ -179,7 +167,7 @@ class Table:
         Unused files from earlier runs are never deleted: their full paths are returned, for the
         owner of the storage to remove. Purge only once tables downstream have caught up.
         """
-        stored = self._list_files("*", 0) + self._list_files("*", len(self.partition_by) or 1)
+        stored = self._list_files("*", 0) + self._list_files("*", len(self._partition_by) or 1)
         unused = set(stored) - set(self.files)
         for name in unused & self._written_here:
             self.folder.remove_file(name)
@@ -195,15 +183,18 @@ class Table:
     def _list_files(self, write_id: str, depth: int) -> list[str]:
         return self.folder.glob(f"_write={write_id}/{'*=*/' * depth}*.parquet")
 
-    def _scan(self, files: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if not files:
-            return reader.parquet().where(F.lit(False))
-        if self.partition_by:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{name}" for name in files)).select(schema.names)
-
-    def _read_version(self, version: int) -> _Version:
+    def _scan_files(self, files: frozenset[str], schema: str) -> DataFrame:
+        columns = _parse_schema(schema)
+        paths = [f"{self.folder.path}/{name}" for name in sorted(files)]
+        if not paths:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
+            return self.spark.range(0).select(nulls).where("false")
+        if not self._partition_by:
+            return self.spark.read.schema(columns).parquet(*paths)
+        reader = self.spark.read.schema(columns.add("_write", "string"))
+        return reader.option("basePath", self.folder.path).parquet(*paths).drop("_write")
+
+    def _load_version(self, version: int) -> _Version:
         if not version:
             return _Version()
         return _Version(**json.loads(self.folder.read_text(_version_file(version))))
@@ -214,13 +205,23 @@ class Table:
         self.folder.move(draft, f"{self.folder.path}/{_version_file(version)}")
 
 
-def _version_file(version: int) -> str:
-    return f"_versions/{version:010d}.json"
+@dataclass(frozen=True)
+class Changes:
+    """The rows that came to a table and those that left it. A changed row is in both."""
+
+    table: Table
+    added: DataFrame
+    removed: DataFrame
 
+    @property
+    def current(self) -> DataFrame:
+        """All rows of the table after the changes."""
+        return self.table.read()
 
-def with_file(stored: DataFrame) -> DataFrame:
-    """Add the `FILE` column to rows just read from a table: the data file that holds each."""
-    return stored.withColumn(FILE, F.col("_metadata.file_path"))
+    @property
+    def touched(self) -> DataFrame:
+        """The added and the removed rows together."""
+        return self.added.union(self.removed)
 
 
 def distinct_files(rows: DataFrame) -> list[str]:
@@ -229,35 +230,17 @@ def distinct_files(rows: DataFrame) -> list[str]:
     return [unquote(path[path.rindex("_write=") :]) for (path,) in found]
 
 
-class Warehouse:
-    """A folder of tables, and of the checkpoints of the streams that write to them.
+def _cancel_out(added: DataFrame, removed: DataFrame) -> list[DataFrame]:
+    """Both sides without the rows that were merely copied from an old file to a new one."""
+    signed = added.withColumn("_net", F.lit(1)).union(removed.withColumn("_net", F.lit(-1)))
+    net = signed.groupBy(added.columns).agg(F.sum("_net").alias("_net")).where("_net != 0")
+    copies = materialize(net.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_net")))))
+    return [copies.where(side).select(added.columns) for side in ("_net > 0", "_net < 0")]
 
-    `partitioning` gives the partition columns with which tables are to be created, by table name.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
-        self.spark = spark
-        self.path = path
-        self._partitioning = partitioning or {}
-        self._tables: dict[str, Table] = {}
-
-    @classmethod
-    def fresh(cls, spark: SparkSession, partitioning: Partitioning | None = None) -> "Warehouse":
-        """An empty warehouse under the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"), partitioning)
-
-    def table(self, name: str) -> Table:
-        """The table of that name, whether or not it exists yet."""
-        if name not in self._tables:
-            table = Table(self.spark, f"{self.path}/{name}", self._partitioning.get(name, ()))
-            self._tables.setdefault(name, table)
-        return self._tables[name]
-
-    def checkpoint(self, stream: str) -> str:
-        """Where the named stream keeps its progress."""
-        return f"{self.path}/checkpoints/{stream}"
-
-
-def store(name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
-    """Write rows as the only table of a fresh warehouse, and return them as stored."""
-    return Warehouse.fresh(rows.sparkSession).table(name).overwrite(rows, check=check)
+def _version_file(version: int) -> str:
+    return f"_versions/{version:010d}.json"
+
+
+def _parse_schema(text: str) -> StructType:
+    return StructType.fromJson(json.loads(text))

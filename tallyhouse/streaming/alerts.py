@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.metrics import is_success
-from tallyhouse.operators.incremental import Derivation, row_by_row, touched_keys
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.incremental import Derivation, Update, row_by_row, touched_keys
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bronze.ingest import parse_lines, to_bronze
 from tallyhouse.plans.fraud.rules import BigAmountRule, BurstRule, amount_norms
 from tallyhouse.plans.silver.payments import unseen
 from tallyhouse.sources import landing
 from tallyhouse.sources.feeds import TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Changes, Warehouse
+from tallyhouse.sources.tables import Changes
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.payments import is_on_time, stream_payments
 
 BURST_ALERTS = "burst_alerts"
@@ -39,8 +40,8 @@ def stream_burst_alerts(
         rows = payments.where(counted)
         return rule.flag(rows).select("transaction_id", "customer_id", "event_ts")
 
-    def update(stored: DataFrame, payments: Changes) -> tuple[DataFrame, DataFrame]:
-        changed = union_all(payments.differences).where(counted).groupBy("customer_id")
+    def update(stored: DataFrame, payments: Changes) -> Update:
+        changed = payments.touched.where(counted).groupBy("customer_id")
         spans = materialize(changed.agg(F.min(time).alias("first"), F.max(time).alias("last")))
         (earliest,) = spans.agg(F.coalesce(F.min("first"), F.lit(0))).first()
 
@@ -74,7 +75,7 @@ def stream_amount_alerts(
     )
 
     def abnormal(payments: DataFrame) -> DataFrame:
-        return unseen(rule.flag(payments, norms.read()), history).select(alerts.schema.names)
+        return unseen(rule.flag(payments, norms.read()), history).select(alerts.columns)
 
     if landing.has_landed(warehouse.spark, landing_dir, TRANSACTIONS):
         lines = landing.stream_lines(warehouse.spark, landing_dir, TRANSACTIONS)

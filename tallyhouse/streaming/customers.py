@@ -7,7 +7,8 @@ from tallyhouse.operators.incremental import only, replace_keys, touched_keys
 from tallyhouse.plans.silver.customers import CUSTOMER_CHANGES, refresh_customers
 from tallyhouse.sources.feeds import CUSTOMER_FIELDS, CUSTOMERS
 from tallyhouse.sources.streams import drain
-from tallyhouse.sources.tables import Progress, Warehouse
+from tallyhouse.sources.tables import Progress
+from tallyhouse.sources.warehouse import Warehouse
 
 LATEST_CHANGES = "customers_latest_change"
 
@@ -43,5 +44,5 @@ def stream_latest_state(warehouse: Warehouse, changes: DataFrame) -> None:
 
 def current_customers(warehouse: Warehouse) -> DataFrame:
     """The latest record of each open account, with the `last_seq` that set it."""
-    open_accounts = warehouse.table(LATEST_CHANGES).read().where(~CUSTOMER_CHANGES.deletes())
+    open_accounts = warehouse.read(LATEST_CHANGES).where(~CUSTOMER_CHANGES.deletes())
     return open_accounts.select("customer_id", *CUSTOMER_FIELDS, F.col("seq").alias("last_seq"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.incremental import Derivation, only, touched_keys
+from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.silver.payments import PAYMENTS, absorb
 from tallyhouse.plans.silver.validation import classify
@@ -12,9 +12,11 @@ from tallyhouse.plans.star.facts import restate, with_customer_version
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS
 from tallyhouse.sources.streams import drain
-from tallyhouse.sources.tables import Changes, Progress, Warehouse
+from tallyhouse.sources.tables import Changes, Progress
+from tallyhouse.sources.warehouse import Warehouse
 
 ENRICHED = "enriched_transactions"
+ATTACHED = ("city", "kyc_level")
 
 
 def stream_enriched_payments(warehouse: Warehouse, bronze: DataFrame, changes: DataFrame) -> None:
@@ -44,10 +46,12 @@ def stream_enriched_payments(warehouse: Warehouse, bronze: DataFrame, changes: D
 
 
 def _enrich(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    payments = payments.select("transaction_id", "customer_id", "event_ts")
-    return with_customer_version(payments, customers, ["city", "kyc_level"])
+    rows = payments.select("transaction_id", "customer_id", "event_ts")
+    return with_customer_version(rows, customers, ATTACHED)
 
 
-def _corrections(stored: DataFrame, payments: Changes, customers: Changes) -> tuple[DataFrame, DataFrame]:
-    suspects = only(stored, touched_keys("customer_id", *customers.differences))
-    return restate(suspects, payments, lambda rows: _enrich(rows, customers.current))
+def _corrections(stored: DataFrame, payments: Changes, customers: Changes) -> Update:
+    suspects = only(stored, touched_keys("customer_id", customers.touched))
+    return restate(
+        suspects, payments, lambda rows: with_customer_version(rows, customers.current, ATTACHED)
+    )

@@ -10,24 +10,24 @@ from tallyhouse.plans.silver.payments import PAYMENTS, read_payments
 from tallyhouse.sources.feeds import CUSTOMERS, TRANSACTIONS, Feed, read_landing_lines
 from tallyhouse.sources.replay import LandingReplay, even_cuts, replay_rows
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import alerts, customers, enrichment, monitor, payments
 
 
 def stream_silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate payments continuously; returns the Silver table, with each id once."""
-    return _replay(spark, data_dir, payments.stream_payments, TRANSACTIONS).table(PAYMENTS).read()
+    return _replay(spark, data_dir, payments.stream_payments, TRANSACTIONS).read(PAYMENTS)
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily figures up to date, accepting payments that are up to four days late."""
     warehouse = _replay(spark, data_dir, payments.stream_daily_figures, TRANSACTIONS)
-    return warehouse.table(DAILY_KPIS).read()
+    return warehouse.read(DAILY_KPIS)
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the out-of-order change stream into a type 2 history, ordered by `seq`, with deletes."""
-    return _replay(spark, data_dir, customers.stream_history, CUSTOMERS).table(HISTORY).read()
+    return _replay(spark, data_dir, customers.stream_history, CUSTOMERS).read(HISTORY)
 
 
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +38,13 @@ def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each streaming payment its customer version, whichever of the two arrives first."""
     warehouse = _replay(spark, data_dir, enrichment.stream_enriched_payments, TRANSACTIONS, CUSTOMERS)
-    return warehouse.table(enrichment.ENRICHED).read()
+    return warehouse.read(enrichment.ENRICHED)
 
 
 def stream_fraud_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise burst alerts as payments arrive, also for bursts that are split over deliveries."""
     warehouse = _replay(spark, data_dir, alerts.stream_burst_alerts, TRANSACTIONS)
-    return warehouse.table(alerts.BURST_ALERTS).read()
+    return warehouse.read(alerts.BURST_ALERTS)
 
 
 def stream_fraud_big_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +55,12 @@ def stream_fraud_big_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_landing_lines(spark, data_dir, TRANSACTIONS)
     for landing_dir in LandingReplay(lines, even_cuts(lines.select("landed_at"))):
         alerts.stream_amount_alerts(warehouse, landing_dir, history)
-    return warehouse.table(alerts.AMOUNT_ALERTS).read()
+    return warehouse.read(alerts.AMOUNT_ALERTS)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejection and lateness over sliding 24-hour periods, with an alarm above 3% rejected."""
-    return _replay(spark, data_dir, monitor.stream_quality, TRANSACTIONS).table(monitor.MONITOR).read()
+    return _replay(spark, data_dir, monitor.stream_quality, TRANSACTIONS).read(monitor.MONITOR)
 
 
 def _replay(spark: SparkSession, data_dir: str, job: Callable[..., None], *feeds: Feed) -> Warehouse:

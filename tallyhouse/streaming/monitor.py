@@ -7,13 +7,21 @@ from tallyhouse.operators.incremental import replace_keys
 from tallyhouse.plans.silver.validation import LATE_ARRIVAL, classify
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.streams import drain
-from tallyhouse.sources.tables import Progress, Warehouse
+from tallyhouse.sources.tables import Progress
+from tallyhouse.sources.warehouse import Warehouse
 
 MONITOR = "quality_monitor"
 PERIOD = "24 hours"
 SLIDE = "6 hours"
 ALARM_ABOVE_PERCENT = 3
 
+# Rows are counted before the shuffle, so the state is a few dozen periods at any volume. It needs
+# neither a store per shuffle partition nor extra batches just to evict old periods.
+_SMALL_STATE = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def quality_per_period(bronze: DataFrame, alarm_percent: float = ALARM_ABOVE_PERCENT) -> DataFrame:
     """Per sliding period: all, rejected, malformed and late rows, and whether to raise the alarm."""
@@ -45,4 +53,4 @@ def stream_quality(warehouse: Warehouse, bronze: DataFrame, max_disorder: str =
         replace_keys(warehouse.table(MONITOR), periods.select("period_start"), periods, progress)
 
     periods = quality_per_period(bronze.withWatermark("_ingested_at", max_disorder))
-    drain(periods, warehouse.checkpoint(MONITOR), handle, output_mode="update")
+    drain(periods, warehouse.checkpoint(MONITOR), handle, "update", _SMALL_STATE)

@@ -11,7 +11,8 @@ from tallyhouse.plans.silver.payments import absorb
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.session import run_together
 from tallyhouse.sources.streams import drain
-from tallyhouse.sources.tables import Progress, Table, Warehouse
+from tallyhouse.sources.tables import Progress, Table
+from tallyhouse.sources.warehouse import Warehouse
 
 TOO_LATE = "too_late_transactions"
 MAX_LATENESS = 96 * HOUR
