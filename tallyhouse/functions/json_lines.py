@@ -8,23 +8,22 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _VERBATIM_DEPTH = 24
 
 
 def _member_pattern() -> str:
-    """Matches one member after another of a valid object, capturing the value's own text."""
-    nested = _STRING
+    """Matches one member after another of a valid object, capturing all values but strings."""
+    nested = "(?!)"
     for _ in range(_VERBATIM_DEPTH):
-        nested = rf'{_STRING}|[{{\[](?:[^"{{}}\[\]]++|{nested})*+[}}\]]'
-    return rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({nested}|[\w.+-]++)"
+        nested = rf'[{{\[](?:[^"{{}}\[\]]++|{_STRING}|{nested})*+[}}\]]'
+    return rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|([\w.+-]++|{nested}))"
 
 
 def with_members(lines: DataFrame, line: str) -> DataFrame:
-    """Add three parallel arrays that list each line's members, last member first.
+    """Add each line's `keys`, last one first, and the columns that `Member` reads values from.
 
-    `keys` holds the names, `texts` the values as written, and `values` the same with strings
-    decoded and JSON nulls as nulls. All are null unless the line is exactly one JSON object.
+    `keys` is null unless the line is exactly one JSON object.
 
     `from_json` alone would not do: it ignores whatever follows the first object, so the line is
     parsed inside an array that must end in a marker; and it respells numbers (`2.50` as `2.5`), so
@@ -32,47 +31,50 @@ def with_members(lines: DataFrame, line: str) -> DataFrame:
     """
     marker = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit('{"items":['), F.col(line), F.lit(',{"end":"'), marker, F.lit('"}]}'))
+    parsed = F.from_json(wrapped, "items array<map<string,string>>, error string", _STRICT)
     items = F.col("_parsed.items")
     is_one_object = (
         F.col("_parsed.error").isNull() & (F.size(items) == 2) & (F.get(items, 1)["end"] == marker)
     )
-    decoded = F.map_values("_members")
-    written = F.regexp_extract_all(line, F.lit(_member_pattern()), 1)
-
-    def value(text: Column, parsed: Column) -> Column:
-        return F.when(parsed.isNull() | text.startswith('"'), parsed).otherwise(text)
-
     return (
-        lines.withColumn(
-            "_parsed",
-            F.from_json(wrapped, "items array<map<string,string>>, error string", _STRICT),
-        )
+        lines.withColumn("_parsed", parsed)
         .withColumn("_members", F.when(is_one_object, F.get(items, 0)))
-        .withColumn("texts", F.zip_with(written, decoded, lambda a, b: F.coalesce(a, b)))
         .select(
             *lines.columns,
             F.reverse(F.map_keys("_members")).alias("keys"),
-            F.reverse("texts").alias("texts"),
-            F.reverse(F.zip_with("texts", decoded, value)).alias("values"),
+            F.map_values("_members").alias("_decoded"),
+            F.regexp_extract_all(line, F.lit(_member_pattern()), 1).alias("_written"),
         )
     )
 
 
-def member(array: str, key: Column | str) -> Column:
-    """The entry of `texts` or `values` for a key. Of a repeated key the last one counts."""
-    return F.get(array, (F.array_position("keys", key) - 1).cast("int"))
-
-
-def json_type(text: Column) -> Column:
-    """The JSON type of a value, told from the way it is written."""
-    return (
-        F.when(text.isNull() | (text == "null"), "null")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.rlike(r"^-?\d"), "number")
-        .otherwise("string")
-    )
+class Member:
+    """One key of the rows of `with_members`. Of a repeated key the last occurrence counts."""
+
+    def __init__(self, key: Column | str):
+        index = (F.size("keys") - F.array_position("keys", key)).cast("int")
+        self._decoded = F.get("_decoded", index)
+        self._written = F.get("_written", index)
+
+    def text(self) -> Column:
+        """A string decoded, any other value as it is written; null if absent or JSON null."""
+        return F.when(~self._written.isin("", "null"), self._written).otherwise(self._decoded)
+
+    def integer(self) -> Column:
+        """The value if it is a JSON integer that fits 64 bits, else null."""
+        return F.when(self._written.rlike(r"^-?\d+$"), self._written.try_cast("bigint"))
+
+    def json_type(self) -> Column:
+        """The type of the value, told from the way it is written."""
+        written = F.coalesce(self._written, self._decoded, F.lit("null"))
+        return (
+            F.when(written == "null", "null")
+            .when(written.isin("true", "false"), "boolean")
+            .when(written.startswith("{"), "object")
+            .when(written.startswith("["), "array")
+            .when(written.rlike(r"^-?\d"), "number")
+            .otherwise("string")
+        )
 
 
 def is_blank(line: Column | str) -> Column:

@@ -4,11 +4,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.skew import estimated_bytes
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Check, Progress, Table, distinct_files
+from tallyhouse.sources.tables import (
+    ADDED,
+    KEPT,
+    REMOVED,
+    ROLE,
+    Check,
+    Progress,
+    Table,
+    distinct_files,
+)
 
 # The keys whose stored rows must go, and the rows to add.
 Update = tuple[DataFrame, DataFrame]
@@ -42,11 +52,14 @@ def replace_keys(
 
     Only the files that hold one of the keys are rewritten.
     """
-    if not table.files:
-        return table.append(rows, progress, check=check)
-    files = distinct_files(only(table.read_with_file(), keys))
-    others = without(table.read(files), keys)
-    return table.replace_files(files, others.unionByName(rows), progress, check=check)
+    if table.has_absorbed(progress):
+        return table
+    files = [] if table.is_unwritten else distinct_files(only(table.read_with_file(), keys))
+    if not files:
+        return table.append(rows, progress, check)
+    stored = lookup(table.read(files), keys.withColumn(ROLE, F.lit(REMOVED)), keys.columns)
+    both = stored.fillna({ROLE: KEPT}).unionByName(rows.withColumn(ROLE, F.lit(ADDED)))
+    return table.update(files, both, progress, check)
 
 
 @dataclass(frozen=True)
@@ -69,7 +82,7 @@ class Derivation:
         absorbed = target.absorbed
         if not progress.keys() <= absorbed.keys():
             rows = self.build(*(source.read() for source in sources))
-            return target.overwrite(rows, progress, check=self.check)
+            return target.overwrite(rows, progress, self.check)
         changes = (source.changes_since(absorbed[source.name]) for source in sources)
         return replace_keys(target, *self.update(target.read(), *changes), progress, self.check)
 

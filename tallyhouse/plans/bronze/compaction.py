@@ -41,12 +41,11 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     if not files:
         return
     binned = lookup(table.read_with_file(files), bins, [FILE]).drop(FILE, FILE_BYTES)
-    table.replace_files(
+    table.rewrite(
         files,
         binned.repartition("_bin"),
         check=lambda merged: require_same_rows(table.read(files), merged),
         file_per="_bin",
-        maintenance=True,
     )
 
 

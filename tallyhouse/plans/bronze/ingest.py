@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 from functools import partial
-from uuid import NAMESPACE_URL, uuid5
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_lines import is_blank, member, with_members
+from tallyhouse.functions.json_lines import Member, is_blank, with_members
 from tallyhouse.session import run_together
 from tallyhouse.sources import landing
-from tallyhouse.sources.feeds import FEEDS, PROVENANCE, Feed, read_landing_lines
+from tallyhouse.sources.feeds import FEEDS, PROVENANCE, Feed
 from tallyhouse.sources.landing import LINE
-from tallyhouse.sources.replay import LandingReplay
 from tallyhouse.sources.streams import drain
 from tallyhouse.sources.tables import Progress, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -34,10 +32,10 @@ def to_bronze(parsed: DataFrame, feed: Feed, added: Sequence[str] = ()) -> DataF
     to `UNMAPPED` if it has a key without a column. Either way nothing is lost.
     """
     names = [*feed.columns, *added]
-    columns = {name: member("values", name) for name in names}
+    columns = {name: Member(name).text() for name in names}
     damaged = F.col("keys").isNull()
     for name in feed.integer_columns:
-        integer = _as_integer(member("texts", name))
+        integer = Member(name).integer()
         damaged |= columns[name].isNotNull() & integer.isNull()
         columns[name] = integer
     has_other_keys = F.size(F.array_except("keys", F.lit(names))) > 0
@@ -58,17 +56,13 @@ def read_landed(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
 
 def ingest(warehouse: Warehouse, landing_dir: str, feed: Feed) -> Table:
     """Append the feed's unread files to its Bronze table, and return that table."""
-    table = warehouse.table(feed.bronze_table)
-    table.create(feed.schema)
+    table = warehouse.table(feed.bronze_table).create(feed.schema)
 
     def append(lines: DataFrame, progress: Progress) -> None:
-        parsed = parse_lines(lines).persist()
-        try:
-            added = added_columns(table, feed)
-            added += _new_keys(parsed, [*feed.columns, *added])
-            table.append(to_bronze(parsed, feed, added), progress)
-        finally:
-            parsed.unpersist()
+        parsed, added = parse_lines(lines), added_columns(table, feed)
+        # Finding the keys skips the costly cutting of values, so two passes beat caching the lines.
+        added += _new_keys(parsed, [*feed.columns, *added])
+        table.append(to_bronze(parsed, feed, added), progress)
 
     if landing.has_landed(warehouse.spark, landing_dir, feed):
         lines = landing.stream_lines(warehouse.spark, landing_dir, feed)
@@ -76,25 +70,23 @@ def ingest(warehouse: Warehouse, landing_dir: str, feed: Feed) -> Table:
     return table
 
 
-def ingest_all(warehouse: Warehouse, landing_dir: str, feeds: Sequence[Feed] = FEEDS) -> list[Table]:
+def ingest_all(
+    warehouse: Warehouse, landing_dir: str, feeds: Sequence[Feed] = FEEDS
+) -> list[Table]:
     """`ingest` several feeds side by side. No folder but theirs is ever read."""
     runs = (partial(ingest, warehouse, landing_dir, feed) for feed in feeds)
     return run_together(warehouse.spark, *runs)
 
 
-def ingest_archive(warehouse: Warehouse, data_dir: str, *feeds: Feed) -> list[Table]:
-    """Restore the feeds' archived files and `ingest` them. Doing so again adds nothing."""
-    lines = read_landing_lines(warehouse.spark, data_dir, *feeds)
-    root = f"{warehouse.path}/archives/{uuid5(NAMESPACE_URL, data_dir).hex}"
-    return ingest_all(warehouse, LandingReplay(lines, root=root).deliver(), feeds)
-
-
 def load_export(warehouse: Warehouse, data_dir: str, *feeds: Feed) -> None:
     """Start the feeds' Bronze tables from an export of rows ingested elsewhere. Happens once."""
-    for feed in feeds:
+
+    def load(feed: Feed) -> None:
         rows = feed.read(warehouse.spark, data_dir)
         warehouse.table(feed.bronze_table).append(rows, {feed.export: 1})
 
+    run_together(warehouse.spark, *(partial(load, feed) for feed in feeds))
+
 
 def added_columns(table: Table, feed: Feed) -> list[str]:
     """The business columns that the table has gained beyond the feed's agreed ones."""
@@ -108,8 +100,9 @@ def added_values(table: Table, feed: Feed) -> DataFrame:
     named = F.map_from_arrays(F.lit(added), F.array(*added)).cast("map<string,string>")
     values = rows.select(*origin, F.explode(named).alias("column_name", "column_value"))
     if len(feed.columns) + len(added) >= MAX_COLUMNS:
-        overflow = _unknown_keys(with_members(rows, UNMAPPED), [*feed.columns, *added])
-        values = values.union(overflow.select(*origin, "key", member("values", F.col("key"))))
+        unmapped = with_members(rows.select(*origin, UNMAPPED), UNMAPPED)
+        overflow = _unknown_keys(unmapped, [*feed.columns, *added])
+        values = values.union(overflow.select(*origin, "key", Member(F.col("key")).text()))
     return values.where(F.col("column_value").isNotNull())
 
 
@@ -122,7 +115,3 @@ def _new_keys(parsed: DataFrame, known: Sequence[str]) -> list[str]:
     """The keys to add as columns. A source that invents keys without end only fills `UNMAPPED`."""
     keys = _unknown_keys(parsed, known).select("key").distinct().orderBy("key")
     return [key for (key,) in keys.take(max(0, MAX_COLUMNS - len(known)))]
-
-
-def _as_integer(json_text: Column) -> Column:
-    return F.when(json_text.rlike(r"^-?\d+$"), json_text.try_cast("bigint"))

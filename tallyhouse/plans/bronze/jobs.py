@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bronze import compaction
-from tallyhouse.plans.bronze.ingest import added_values, ingest, ingest_all, ingest_archive
+from tallyhouse.plans.bronze.ingest import added_values, ingest, ingest_all
 from tallyhouse.sources.feeds import (
     CUSTOMERS,
     FEEDS,
@@ -17,7 +17,7 @@ from tallyhouse.sources.feeds import (
     Feed,
     read_landing_lines,
 )
-from tallyhouse.sources.replay import LandingReplay, even_cuts
+from tallyhouse.sources.replay import LandingReplay, even_cuts, restore_landing
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -86,13 +86,14 @@ def bronze_compaction(
     spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
     """Store the payment feed as one small file per source file, compact it, and report per day."""
-    table = Warehouse.fresh(spark).table(TRANSACTIONS.bronze_table)
+    warehouse = Warehouse.fresh(spark)
+    table = warehouse.table(TRANSACTIONS.bronze_table)
     delivery = F.xxhash64(compaction.ingest_date(), "_source_file")
     rows = TRANSACTIONS.read(spark, data_dir).withColumn("_delivery", delivery)
     table.append(rows.hint("rebalance", "_delivery"), file_per="_delivery")
     before = materialize(compaction.files_per_day(table, "files_before"))
     compaction.compact(table, target_bytes)
-    table.purge()
+    warehouse.purge(table)
     content = table.read().groupBy(compaction.ingest_date()).agg(
         F.count("*").alias("n_rows"),
         F.countDistinct("_source_file").alias("n_source_files"),
@@ -103,5 +104,5 @@ def bronze_compaction(
 
 
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    (table,) = ingest_archive(Warehouse.fresh(spark), data_dir, feed)
+    table = ingest(Warehouse.fresh(spark), restore_landing(spark, data_dir, feed), feed)
     return table.read().select(*feed.bronze_columns)

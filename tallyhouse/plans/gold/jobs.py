@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import flag_known
-from tallyhouse.plans.bronze.ingest import ingest_archive, load_export
 from tallyhouse.plans.gold import figures, refresh
-from tallyhouse.plans.silver.customers import customer_history, refresh_customers
-from tallyhouse.plans.silver.merchants import latest_merchants, refresh_merchants
-from tallyhouse.plans.silver.payments import absorb_export, read_payments, refresh_payments
-from tallyhouse.session import run_together
+from tallyhouse.plans.silver.customers import customer_history
+from tallyhouse.plans.silver.layer import catch_up, take_over
+from tallyhouse.plans.silver.merchants import latest_merchants
+from tallyhouse.plans.silver.payments import PAYMENTS, read_payments
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.warehouse import Warehouse, store
 
 
 def gold_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue, average basket and failure rate per day, channel and currency."""
-    return store(figures.DAILY_KPIS, figures.daily_figures(read_payments(spark, data_dir), "channel"))
+    payments = read_payments(spark, data_dir)
+    return store(figures.DAILY_KPIS, figures.daily_figures(payments, "channel"))
 
 
 def agg_merchant_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same figures per day, merchant and currency, late payments on their true day."""
+    """The standard figures per day, merchant and currency, late payments on their true day."""
     payments = read_payments(spark, data_dir)
     return store(figures.MERCHANT_DAILY, figures.daily_figures(payments, "merchant_id"))
 
@@ -34,7 +34,8 @@ def gold_merchant_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current customer's record with their buying behaviour per currency."""
     history = customer_history(CUSTOMERS.read(spark, data_dir))
-    return store(figures.CUSTOMER_360, figures.customer_360(read_payments(spark, data_dir), history))
+    customers = figures.customer_360(read_payments(spark, data_dir), history)
+    return store(figures.CUSTOMER_360, customers)
 
 
 def gold_daily_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,32 +44,26 @@ def gold_daily_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is partitioned by day, so the files of all other days stay untouched.
     """
     warehouse = Warehouse.fresh(spark, partitioning={figures.DAILY_KPIS: ["event_date"]})
-    payments = absorb_export(warehouse, data_dir)
-    refresh.refresh_daily_kpis(warehouse)
-    ingest_archive(warehouse, data_dir, TRANSACTIONS)
-    version = payments.version
-    changed = refresh_payments(warehouse).changes_since(version).touched
-    kpis = refresh.refresh_daily_kpis(warehouse).read()
-    return flag_known(kpis, changed.select(figures.event_date()), "event_date", "refreshed")
+    landing_dir = take_over(warehouse, data_dir, TRANSACTIONS)
+    published = refresh.refresh_daily_kpis(warehouse).absorbed[PAYMENTS]
+    (payments,) = catch_up(warehouse, landing_dir, TRANSACTIONS)
+    days = payments.changes_since(published).touched.select(figures.event_date())
+    return flag_known(refresh.refresh_daily_kpis(warehouse).read(), days, "event_date", "refreshed")
 
 
 def gold_merchant_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the merchant table after new payments and late or corrected merchant records."""
     warehouse = Warehouse.fresh(spark)
-    load_export(warehouse, data_dir, MERCHANTS)
-    run_together(spark, lambda: absorb_export(warehouse, data_dir), lambda: refresh_merchants(warehouse))
+    landing_dir = take_over(warehouse, data_dir, TRANSACTIONS, MERCHANTS)
     refresh.refresh_merchant_performance(warehouse)
-    ingest_archive(warehouse, data_dir, TRANSACTIONS, MERCHANTS)
-    run_together(spark, lambda: refresh_payments(warehouse), lambda: refresh_merchants(warehouse))
+    catch_up(warehouse, landing_dir, TRANSACTIONS, MERCHANTS)
     return refresh.refresh_merchant_performance(warehouse).read()
 
 
 def gold_customer_360_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the customer view after new payments and opened, changed or closed accounts."""
     warehouse = Warehouse.fresh(spark)
-    load_export(warehouse, data_dir, CUSTOMERS)
-    run_together(spark, lambda: absorb_export(warehouse, data_dir), lambda: refresh_customers(warehouse))
+    landing_dir = take_over(warehouse, data_dir, TRANSACTIONS, CUSTOMERS)
     refresh.refresh_customer_360(warehouse)
-    ingest_archive(warehouse, data_dir, TRANSACTIONS, CUSTOMERS)
-    run_together(spark, lambda: refresh_payments(warehouse), lambda: refresh_customers(warehouse))
+    catch_up(warehouse, landing_dir, TRANSACTIONS, CUSTOMERS)
     return refresh.refresh_customer_360(warehouse).read()

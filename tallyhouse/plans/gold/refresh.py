@@ -4,8 +4,6 @@ New payments are added onto the stored figures, so a refresh costs in proportion
 not to the history, and there is no limit on how late a payment may come.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +11,16 @@ from tallyhouse.functions.metrics import TIME_SPAN, TOTALS, combined_totals, met
 from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys, without
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.gold import figures
-from tallyhouse.plans.silver.customers import HISTORY
+from tallyhouse.plans.silver.customers import HISTORY, open_versions
 from tallyhouse.plans.silver.merchants import MERCHANT_RECORDS
 from tallyhouse.plans.silver.payments import PAYMENTS
-from tallyhouse.session import run_together
 from tallyhouse.sources.tables import Changes, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def refresh_gold(warehouse: Warehouse) -> None:
     """Refresh the daily, merchant and customer tables side by side."""
-    steps = (refresh_daily_kpis, refresh_merchant_performance, refresh_customer_360)
-    run_together(warehouse.spark, *(partial(step, warehouse) for step in steps))
+    warehouse.run_together(refresh_daily_kpis, refresh_merchant_performance, refresh_customer_360)
 
 
 def refresh_daily_kpis(warehouse: Warehouse, counted: Column | None = None) -> Table:
@@ -60,8 +56,7 @@ def _daily(by: str, counted: Column) -> Derivation:
         return figures.daily_figures(payments.where(counted), by)
 
     def update(stored: DataFrame, payments: Changes) -> Update:
-        changed = payments.added.union(payments.removed).where(counted)
-        days = touched_keys(figures.event_date(), changed)
+        days = touched_keys(figures.event_date(), payments.touched.where(counted))
         withdrawn = build(payments.removed).withColumns({name: -F.col(name) for name in TOTALS})
         parts = union_all([only(stored, days), build(payments.added), withdrawn])
         combined = parts.groupBy(keys).agg(*combined_totals()).where("nb_transactions > 0")
@@ -70,23 +65,20 @@ def _daily(by: str, counted: Column) -> Derivation:
     return Derivation(build, update)
 
 
-def _merchant_updates(
-    stored: DataFrame, payments: Changes, merchants: Changes
-) -> Update:
+def _merchant_updates(stored: DataFrame, payments: Changes, merchants: Changes) -> Update:
     ids = touched_keys("merchant_id", payments.touched, merchants.touched)
     recount = touched_keys("merchant_id", payments.removed)
     totals = _updated_totals(only(stored, ids), payments, recount)
     return ids, figures.describe_merchants(totals, only(merchants.current, ids))
 
 
-def _customer_updates(
-    stored: DataFrame, payments: Changes, history: Changes
-) -> Update:
+def _customer_updates(stored: DataFrame, payments: Changes, history: Changes) -> Update:
     ids = touched_keys("customer_id", payments.touched, history.touched)
     stored = only(stored, ids)
     # A new or reopened account may have payments from the time when it had no rows here.
-    newcomers = history.added.select("customer_id").distinct().join(stored, "customer_id", "left_anti")
-    totals = _updated_totals(stored, payments, touched_keys("customer_id", payments.removed, newcomers))
+    newcomers = open_versions(history.added).join(stored, "customer_id", "left_anti")
+    recount = touched_keys("customer_id", payments.removed, newcomers)
+    totals = _updated_totals(stored, payments, recount)
     return ids, figures.describe_customers(totals, only(history.current, ids))
 
 

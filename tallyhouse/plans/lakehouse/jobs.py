@@ -11,7 +11,7 @@ from tallyhouse.plans.lakehouse import pipeline
 from tallyhouse.plans.silver.payments import refresh_payments
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import FEEDS, read_landing_lines
-from tallyhouse.sources.replay import LandingReplay
+from tallyhouse.sources.replay import LandingReplay, restore_landing
 from tallyhouse.sources.scratch import new_folder
 
 
@@ -20,7 +20,7 @@ def lakehouse_run(spark: SparkSession, data_dir: str, environment: str = "dev")
     root = new_folder(spark, "lakehouse")
     landing_dir, _ = run_together(
         spark,
-        lambda: LandingReplay(read_landing_lines(spark, data_dir)).deliver(),
+        lambda: restore_landing(spark, data_dir),
         lambda: load_export(pipeline.open_environment(spark, root, environment), data_dir, *FEEDS),
     )
     return pipeline.inventory(pipeline.run(spark, landing_dir, root, environment))

@@ -4,8 +4,6 @@ Every step resumes from what is stored and does nothing if it is up to date. Rec
 failure at any point therefore means no more than running again.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,11 @@ from tallyhouse.plans.bronze.ingest import ingest_all
 from tallyhouse.plans.fraud.rules import publish_alerts
 from tallyhouse.plans.gold import figures
 from tallyhouse.plans.gold.refresh import refresh_gold, refresh_merchant_daily
-from tallyhouse.plans.silver.customers import HISTORY, refresh_customers
-from tallyhouse.plans.silver.merchants import MERCHANT_RECORDS, refresh_merchants
-from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, refresh_payments
+from tallyhouse.plans.silver.customers import HISTORY
+from tallyhouse.plans.silver.layer import refresh_silver
+from tallyhouse.plans.silver.merchants import MERCHANT_RECORDS
+from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE
 from tallyhouse.plans.star.facts import refresh_star
-from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -47,16 +45,9 @@ def run(spark: SparkSession, landing_dir: str, root: str, environment: str = "de
     return warehouse
 
 
-def refresh_silver(warehouse: Warehouse) -> None:
-    """Refresh the payments, merchants and customers side by side."""
-    steps = (refresh_payments, refresh_merchants, refresh_customers)
-    run_together(warehouse.spark, *(partial(step, warehouse) for step in steps))
-
-
 def refresh_marts(warehouse: Warehouse) -> None:
     """After a run: refresh the star schema, the daily merchant figures and the fraud alerts."""
-    steps = (refresh_star, refresh_merchant_daily, publish_alerts)
-    run_together(warehouse.spark, *(partial(step, warehouse) for step in steps))
+    warehouse.run_together(refresh_star, refresh_merchant_daily, publish_alerts)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import salvage_field
 from tallyhouse.operators.joins import flag_known
-from tallyhouse.plans.bronze.ingest import UNMAPPED
+from tallyhouse.plans.bronze.ingest import UNMAPPED, added_columns
 from tallyhouse.plans.gold.figures import CUSTOMER_360
 from tallyhouse.plans.privacy.roles import ROLES, view_table
 from tallyhouse.plans.silver.customers import CUSTOMER_CHANGES, HISTORY, SET_ASIDE
@@ -49,33 +49,37 @@ def closed_customers(changes: DataFrame) -> DataFrame:
     return accounts.agg(newest.alias("newest")).where("newest.is_delete").select("customer_id")
 
 
-def erase_closed_customers(warehouse: Warehouse, tables: Sequence[str] = PERSONAL_TABLES) -> Erasure:
+def erase_closed_customers(
+    warehouse: Warehouse, tables: Sequence[str] = PERSONAL_TABLES
+) -> Erasure:
     """Blank the personal columns of closed accounts in all of `tables` that exist.
 
-    No row is removed or merged. Run it when the tables are up to date, since it purges the old
-    files from which a refresh would learn what changed. Erasing again changes nothing.
+    No row is removed or merged, and erasing again changes nothing. The tables must be up to date,
+    since a refresh would otherwise bring the data back from the changes that it has yet to read.
     """
-    closed = materialize(closed_customers(warehouse.read(CUSTOMERS.bronze_table)))
     existing = [table for table in map(warehouse.table, tables) if table.version]
-    leftovers = run_together(warehouse.spark, *(partial(_erase, table, closed) for table in existing))
-    return Erasure(closed, [path for paths in leftovers for path in paths])
+    warehouse.require_caught_up(*existing)
+    closed = materialize(closed_customers(warehouse.read(CUSTOMERS.bronze_table)))
+    run_together(warehouse.spark, *(partial(_erase, table, closed) for table in existing))
+    return Erasure(closed, [path for table in existing for path in table.purge()])
 
 
-def _erase(table: Table, closed: DataFrame) -> list[str]:
+def _erase(table: Table, closed: DataFrame) -> None:
     columns = table.columns
     personal = [name for name in PERSONAL_COLUMNS if name in columns]
     owner = F.col("customer_id")
     if "_rescued_data" in columns:
+        # Nobody has vetted the columns that the source added, so they count as personal.
+        personal += added_columns(table, CUSTOMERS)
         # A line that was cut off has no columns, but its text may still name its customer.
         owner = F.coalesce(owner, salvage_field("_rescued_data", "customer_id"))
 
     def flagged(rows: DataFrame) -> DataFrame:
-        return flag_known(rows.withColumn("_owner", owner), closed.toDF("_owner"), "_owner", "_closed")
+        owned = rows.withColumn("_owner", owner)
+        return flag_known(owned, closed.toDF("_owner"), "_owner", "_closed")
 
     with_data = table.read_with_file().where(F.coalesce(*personal).isNotNull())
     files = distinct_files(flagged(with_data).where("_closed"))
     if files:
         blanked = {name: F.when(~F.col("_closed"), F.col(name)) for name in personal}
-        rows = flagged(table.read(files)).withColumns(blanked).select(columns)
-        table.replace_files(files, rows, maintenance=True)
-    return table.purge()
+        table.rewrite(files, flagged(table.read(files)).withColumns(blanked).select(columns))

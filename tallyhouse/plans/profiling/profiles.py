@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DAY, SECOND, elapsed
-from tallyhouse.functions.json_lines import json_type, member, with_members
+from tallyhouse.functions.json_lines import Member, with_members
 from tallyhouse.functions.parsing import parse_number, parse_time
 from tallyhouse.operators.checks import repeated_keys
 from tallyhouse.operators.joins import lookup
@@ -171,7 +171,7 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     fields = materialize(
         with_members(lines, "line_text")
         .withColumn("field_name", F.explode(names))
-        .withColumn("json_type", json_type(member("texts", F.col("field_name"))))
+        .withColumn("json_type", Member(F.col("field_name")).json_type())
         .groupBy("folder", "field_name", "json_type", "file_name")
         .count()
         .groupBy("folder", "field_name", "json_type")

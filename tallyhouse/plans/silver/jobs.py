@@ -2,21 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.bronze.ingest import ingest_archive, load_export
-from tallyhouse.plans.silver.customers import refresh_customers
-from tallyhouse.plans.silver.merchants import (
-    MERCHANT_RECORDS,
-    latest_merchants,
-    merge_actions,
-    refresh_merchants,
-)
-from tallyhouse.plans.silver.payments import (
-    QUARANTINE,
-    absorb_export,
-    quarantine_report,
-    refresh_payments,
-    rejected,
-)
+from tallyhouse.plans.silver.layer import catch_up, take_over
+from tallyhouse.plans.silver.merchants import MERCHANT_RECORDS, latest_merchants, merge_actions
+from tallyhouse.plans.silver.payments import QUARANTINE, absorb_export, quarantine_report, rejected
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.warehouse import Warehouse, store
@@ -29,7 +17,8 @@ def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every rejected payment row with all the reasons for its rejection."""
-    return quarantine_report(store(QUARANTINE, rejected(classify(TRANSACTIONS.read(spark, data_dir)))))
+    rows = rejected(classify(TRANSACTIONS.read(spark, data_dir)))
+    return quarantine_report(store(QUARANTINE, rows))
 
 
 def silver_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,24 +30,23 @@ def silver_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newly landed payments into the stored ones; returns the whole table."""
     warehouse = Warehouse.fresh(spark)
-    absorb_export(warehouse, data_dir)
-    ingest_archive(warehouse, data_dir, TRANSACTIONS)
-    return refresh_payments(warehouse).read()
+    landing_dir = take_over(warehouse, data_dir, TRANSACTIONS)
+    (payments,) = catch_up(warehouse, landing_dir, TRANSACTIONS)
+    return payments.read()
 
 
 def silver_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the newly landed changes, late and stale ones too; returns the whole history."""
     warehouse = Warehouse.fresh(spark)
-    load_export(warehouse, data_dir, CUSTOMERS)
-    refresh_customers(warehouse)
-    ingest_archive(warehouse, data_dir, CUSTOMERS)
-    return refresh_customers(warehouse).read()
+    landing_dir = take_over(warehouse, data_dir, CUSTOMERS)
+    (history,) = catch_up(warehouse, landing_dir, CUSTOMERS)
+    return history.read()
 
 
 def silver_merchants_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newly landed merchant records; returns all merchants and what happened to each."""
     warehouse = Warehouse.fresh(spark)
-    load_export(warehouse, data_dir, MERCHANTS)
-    before = refresh_merchants(warehouse).read()
-    ingest_archive(warehouse, data_dir, MERCHANTS)
-    return merge_actions(before, refresh_merchants(warehouse).read())
+    landing_dir = take_over(warehouse, data_dir, MERCHANTS)
+    before = warehouse.read(MERCHANT_RECORDS)
+    (merchants,) = catch_up(warehouse, landing_dir, MERCHANTS)
+    return merge_actions(before, merchants.read())

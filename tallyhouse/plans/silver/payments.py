@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import repeated_keys, require_none
 from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.incremental import only, replace_keys
 from tallyhouse.plans.silver.validation import classify, reasons_as_text
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import PAYMENT_FIELDS, PROVENANCE, TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import FILE, Progress, Table, distinct_files
+from tallyhouse.sources.tables import Progress, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 PAYMENTS = "silver_transactions"
@@ -65,19 +66,18 @@ def merge_payments(table: Table, payments: DataFrame, progress: Progress | None
     Only two columns of the stored rows are read. Normally the new ids are just appended; a stored
     file is rewritten only if a new copy was ingested no later than the one that it holds.
     """
-    if table.has_absorbed(progress) or not table.files:
-        return table.append(payments, progress, check=require_unique_ids)
+    if table.has_absorbed(progress) or table.is_unwritten:
+        return table.append(payments, progress, require_unique_ids)
     payments = materialize(payments)
-    stored = table.read_with_file().withColumnRenamed("_ingested_at", "_stored_at")
-    contested_file = F.when(F.col("_ingested_at") <= F.col("_stored_at"), F.col(FILE)).alias(FILE)
-    repeats = materialize(
-        stored.join(payments, "transaction_id").select("transaction_id", contested_file)
-    )
-    rows = payments.join(repeats.where(F.col(FILE).isNull()), "transaction_id", "left_anti")
-    contested = distinct_files(repeats)
-    if contested:
-        rows = first_copies(table.read(contested).unionByName(rows))
-    return table.replace_files(contested, rows, progress)
+    stored = table.read().select("transaction_id", F.col("_ingested_at").alias("_stored_at"))
+    is_late = (F.col("_ingested_at") > F.col("_stored_at")).alias("is_late")
+    repeats = materialize(stored.join(payments, "transaction_id").select("transaction_id", is_late))
+    rows = payments.join(repeats.where("is_late"), "transaction_id", "left_anti")
+    contested = repeats.where("NOT is_late").select("transaction_id")
+    if contested.isEmpty():
+        return table.append(rows, progress)
+    winners = first_copies(only(table.read(), contested).unionByName(rows))
+    return replace_keys(table, contested, winners, progress)
 
 
 def absorb(warehouse: Warehouse, classified: DataFrame, progress: Progress | None = None) -> Table:

@@ -1,7 +1,6 @@
 """The payment facts, each pointing to the customer version that was valid when it was made."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from tallyhouse.plans.star.dimensions import (
     refresh_dim_date,
     refresh_dim_merchant,
 )
-from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Changes, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -114,9 +112,8 @@ def refresh_star(warehouse: Warehouse) -> Table:
 
     New facts are published only if their keys exist in the dimensions.
     """
-    steps = (refresh_dim_customer, refresh_dim_merchant, refresh_dim_date)
-    customers, merchants, dates = run_together(
-        warehouse.spark, *(partial(step, warehouse) for step in steps)
+    customers, merchants, dates = warehouse.run_together(
+        refresh_dim_customer, refresh_dim_merchant, refresh_dim_date
     )
     keys = {
         "customer_key": customers.read().select("customer_key"),

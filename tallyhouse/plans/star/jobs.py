@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.bronze.ingest import ingest_archive, load_export
+from tallyhouse.plans.bronze.ingest import ingest_all, load_export
 from tallyhouse.plans.silver.payments import PAYMENTS, read_payments
 from tallyhouse.plans.star import dimensions, layout
 from tallyhouse.plans.star.facts import (
@@ -14,6 +14,7 @@ from tallyhouse.plans.star.facts import (
 )
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS
+from tallyhouse.sources.replay import restore_landing
 from tallyhouse.sources.scratch import materialize, new_folder
 from tallyhouse.sources.warehouse import Warehouse, store
 
@@ -42,12 +43,14 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repoint stored facts after late customer changes and merchant records; returns those moved."""
-    warehouse = _warehouse_with_sources(spark, data_dir)
-    refresh_star(warehouse)
-    version = warehouse.table(FACTS).version
-    ingest_archive(warehouse, data_dir, CUSTOMERS, MERCHANTS)
-    refresh_star(warehouse)
-    return repointed(warehouse.table(FACTS).changes_since(version))
+    warehouse, landing_dir = run_together(
+        spark,
+        lambda: _warehouse_with_sources(spark, data_dir),
+        lambda: restore_landing(spark, data_dir, CUSTOMERS, MERCHANTS),
+    )
+    published = refresh_star(warehouse).version
+    ingest_all(warehouse, landing_dir, [CUSTOMERS, MERCHANTS])
+    return repointed(refresh_star(warehouse).changes_since(published))
 
 
 def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +76,13 @@ def fact_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _warehouse_with_sources(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse with the payments and the two dimensions that need not wait for them."""
     warehouse = Warehouse.fresh(spark)
-    run_together(
-        spark,
-        lambda: warehouse.table(PAYMENTS).overwrite(read_payments(spark, data_dir)),
-        lambda: load_export(warehouse, data_dir, CUSTOMERS, MERCHANTS),
-    )
+
+    def store_dimensions() -> None:
+        load_export(warehouse, data_dir, CUSTOMERS, MERCHANTS)
+        warehouse.run_together(dimensions.refresh_dim_customer, dimensions.refresh_dim_merchant)
+
+    payments = read_payments(spark, data_dir)
+    run_together(spark, lambda: warehouse.table(PAYMENTS).overwrite(payments), store_dimensions)
     return warehouse

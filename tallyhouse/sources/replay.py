@@ -7,12 +7,13 @@ renaming a folder, so a reader never sees half of it.
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from urllib.parse import unquote
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.skew import shuffle_partitions
+from tallyhouse.sources.feeds import Feed, read_landing_lines
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import restored_name
 from tallyhouse.sources.scratch import new_folder
@@ -36,26 +37,24 @@ def _delivery_number(time: str, cuts: Sequence[Column | datetime]) -> Column:
 
 
 class LandingReplay:
-    """Restores archived lines as JSON Lines files in a landing folder below `root`, each once.
+    """Restores archived lines as JSON Lines files in a new landing folder.
 
     A file belongs to the delivery in which its earliest `landed_at` falls; each of `cuts` is the
     first instant of another delivery. Iterating makes the deliveries one at a time.
     """
 
-    def __init__(
-        self, lines: DataFrame, cuts: Sequence[Column | datetime] = (), root: str | None = None
-    ):
+    def __init__(self, lines: DataFrame, cuts: Sequence[Column | datetime] = ()):
         spark = lines.sparkSession
-        root = root or new_folder(spark, "replay")
+        root = new_folder(spark, "replay")
         self.landing_dir = f"{root}/landing"
-        self._landing = Folder(spark, self.landing_dir)
-        self._staging = Folder(spark, f"{root}/staging-{uuid4().hex}")
+        self._staging = Folder(spark, f"{root}/staging")
         self._pending = list(range(len(cuts) + 1))
         file = ["folder", "file_name"]
         arrivals = lines.groupBy(file).agg(F.min("landed_at").alias("landed_at"))
+        part = F.floor(F.col("line_no") / LINES_PER_PART)
         (
             lookup(lines.drop("landed_at"), arrivals, file)
-            .repartition(*file, F.floor(F.col("line_no") / LINES_PER_PART))
+            .repartition(shuffle_partitions(spark), *file, part)
             .select(
                 _delivery_number("landed_at", cuts),
                 "folder",
@@ -77,9 +76,7 @@ class LandingReplay:
             folder = unquote(staged.split("/folder=")[1])
             if ".." in folder.split("/"):
                 raise ValueError(f"{folder!r} lies outside the landing folder")
-            target = f"{folder}/restored={delivery}"
-            if not self._landing.exists(target):
-                self._staging.move(staged, f"{self.landing_dir}/{target}")
+            self._staging.move(staged, f"{self.landing_dir}/{folder}/restored={delivery}")
         return self.landing_dir
 
     def __iter__(self) -> Iterator[str]:
@@ -87,6 +84,11 @@ class LandingReplay:
             yield self.deliver()
 
 
+def restore_landing(spark: SparkSession, data_dir: str, *feeds: Feed) -> str:
+    """A new landing folder with the archived files of `feeds`, or with all of them."""
+    return LandingReplay(read_landing_lines(spark, data_dir, *feeds)).deliver()
+
+
 def replay_rows(*feeds: DataFrame, deliveries: int = DELIVERIES) -> Iterator[list[DataFrame]]:
     """Deliver Bronze rows period by period of `_ingested_at`, all feeds in step.
 

@@ -1,14 +1,17 @@
-"""Parquet tables that are safe to update: write new files, check them, then publish a file list.
+"""Parquet tables that are safe to update: write new files, check them, then publish them.
 
 Overwriting Parquet in place loses rows when a job stops halfway. Here Spark writes every update to
-a folder of its own, and one small JSON file then names the files that make up the new version.
+a folder of its own, and one small JSON file then names the folders that make up the new version.
 It also records how far each source has been absorbed, which turns a repeated update into a no-op.
 A table has one writer at a time.
+
+    <table>/_versions/<number>.json
+    <table>/_write=<id>/_role=<added|kept|removed>/<partition folders>/*.parquet
 """
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 from typing import Self
 from urllib.parse import unquote
@@ -23,53 +26,88 @@ from tallyhouse.sources.scratch import materialize
 
 FILE = "_file"
 FILE_BYTES = "_file_bytes"
+ROLE = "_role"
+ADDED, KEPT, REMOVED = "added", "kept", "removed"
+
 Progress = Mapping[str, int]
 Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
 class _Version:
-    files: list[str] = field(default_factory=list)
+    """The `parts` that hold a table's rows, and those that hold what the last update changed.
+
+    A part is the folder of one write and role, or a single file once its neighbours are replaced.
+    """
+
     schema: str = StructType().json()
     partition_by: Sequence[str] = ()
+    parts: Sequence[str] = ()
+    added: Sequence[str] = ()
+    removed: Sequence[str] = ()
     absorbed: Progress = field(default_factory=dict)
-    maintenance: bool = False
+
+
+@dataclass(frozen=True)
+class Changes:
+    """The rows that came to a table and those that left it. A replaced row is in both."""
+
+    table: "Table"
+    added: DataFrame
+    removed: DataFrame
+    only_added: bool
+
+    @property
+    def current(self) -> DataFrame:
+        """All rows of the table after the changes."""
+        return self.table.read()
+
+    @property
+    def touched(self) -> DataFrame:
+        """The added and the removed rows together."""
+        return self.added.union(self.removed)
 
 
 class Table:
-    """One stored table. `partition_by` only applies if the table has yet to be created."""
+    """One stored table. `partition_by` only applies if the table has yet to be created.
+
+    A write does nothing if its `progress` is absorbed already. Its `check` sees the new rows as
+    they were written, and raises to prevent their publication. No write deletes anything.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.name = self.folder.path.rsplit("/", 1)[-1]
-        self._latest = 0
-        self._written_here: set[str] = set()
+        self._unborn = _Version(partition_by=partition_by)
+        self._last_seen = 0
+        self._own_writes: set[str] = set()
         self._load = lru_cache(maxsize=4)(self._load_version)
-        self._scan = lru_cache(maxsize=4)(self._scan_files)
-        self._partition_by = self._load(self.version).partition_by if self.version else partition_by
+        self._scan = lru_cache(maxsize=8)(self._scan_parts)
 
     @property
     def version(self) -> int:
         """The number of the latest version; 0 while the table does not exist."""
-        while self.folder.exists(_version_file(self._latest + 1)):
-            self._latest += 1
-        return self._latest
+        number = self._last_seen
+        while self.folder.exists(_version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
 
     @property
-    def files(self) -> list[str]:
-        """The data files of the latest version, relative to the table's folder."""
-        return self._load(self.version).files
+    def is_unwritten(self) -> bool:
+        """True until the first rows are written."""
+        return not self._latest.parts
 
     @property
     def columns(self) -> list[str]:
         """The column names of the latest version."""
-        return _parse_schema(self._load(self.version).schema).names
+        return _parse_schema(self._latest.schema).names
 
     @property
     def absorbed(self) -> Progress:
         """Per source, the last batch or version that the table includes."""
-        return self._load(self.version).absorbed
+        return self._latest.absorbed
 
     @property
     def progress(self) -> Progress:
@@ -85,161 +123,198 @@ class Table:
         """The rows of the latest version, or of some files. Later updates don't affect them."""
         if not self.version:
             raise FileNotFoundError(f"there is no table in {self.folder.path}")
-        latest = self._load(self._latest)
-        return self._scan(frozenset(latest.files if files is None else files), latest.schema)
+        latest = self._latest
+        return self._scan(tuple(latest.parts if files is None else files), latest.schema)
 
     def read_with_file(self, files: Sequence[str] | None = None) -> DataFrame:
         """`read`, with the `FILE` that holds each row and its size in `FILE_BYTES`."""
-        files = self.files if files is None else files
         path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-        if not files:
+        if self.is_unwritten:
             path, size = F.lit(""), F.lit(0)
         return self.read(files).withColumns({FILE: path, FILE_BYTES: size})
 
-    def changes_since(self, version: int) -> "Changes":
-        """What changed after `version`, found from just the files that were added or replaced."""
-        came, went, before = set(), set(), set(self._load(version).files)
-        for number in range(version + 1, self.version + 1):
-            step = self._load(number)
-            after = set(step.files)
-            if not step.maintenance:
-                came |= after - before
-                went |= before - after
-            before = after
-        added, removed = self.read(came - went), self.read(went - came)
-        return Changes(self, *(_cancel_out(added, removed) if went - came else (added, removed)))
+    def changes_since(self, version: int) -> Changes:
+        """What changed after `version`. Only the changed rows themselves are read."""
+        steps = self._steps_since(version)
+        added = self.read(part for step in steps for part in step.added)
+        removed = self.read(part for step in steps for part in step.removed)
+        if any(step.removed for step in steps[1:]):
+            added, removed = _cancel_out(added, removed)
+        return Changes(self, added, removed, not any(step.removed for step in steps))
 
     def news_for(self, reader: "Table") -> DataFrame:
         """The rows that were added since `reader` last absorbed this table; at first, all."""
         seen = reader.absorbed.get(self.name)
         return self.changes_since(seen).added if seen else self.read()
 
+    def is_ahead_of(self, reader: "Table") -> bool:
+        """Whether `reader` follows this table and has changes left to absorb."""
+        seen = reader.absorbed.get(self.name)
+        return bool(seen and self._steps_since(seen))
+
     def create(self, schema: str) -> Self:
         """Start the table empty, unless it exists."""
         if not self.version:
-            self._publish(1, _Version([], StructType.fromDDL(schema).json(), self._partition_by))
+            self._publish(1, replace(self._unborn, schema=StructType.fromDDL(schema).json()))
         return self
 
-    def append(self, rows: DataFrame, progress: Progress | None = None, **options) -> Self:
-        """Add rows; see `replace_files`."""
-        return self.replace_files([], rows, progress, **options)
+    def append(
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        check: Check | None = None,
+        file_per: str | None = None,
+    ) -> Self:
+        """Add rows. Columns that the table lacks are added to it, and are null in older rows.
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None, **options) -> Self:
-        """Publish rows in place of all others; see `replace_files`."""
-        return self.replace_files(self.files, rows, progress, **options)
+        In a table without partitions, each value of the helper column `file_per` gets its own file.
+        """
+        return self._commit(rows, ADDED, self._latest.parts, progress, check, file_per)
+
+    def overwrite(
+        self, rows: DataFrame, progress: Progress | None = None, check: Check | None = None
+    ) -> Self:
+        """Publish rows in place of all others."""
+        return self._commit(rows, ADDED, [], progress, check, dropped=self._latest.parts)
 
-    def replace_files(
+    def update(
         self,
         files: Sequence[str],
         rows: DataFrame,
         progress: Progress | None = None,
-        *,
         check: Check | None = None,
-        file_per: str | None = None,
-        maintenance: bool = False,
     ) -> Self:
-        """Publish `rows` in place of `files`, unless `progress` is absorbed. Deletes nothing.
+        """Replace `files`. `rows` holds theirs and the new ones, each with its `ROLE`."""
+        return self._commit(rows, None, self._parts_without(files), progress, check)
 
-        Columns that the table lacks are added to it, and read as null in older files. `check` sees
-        the newly written rows and raises to prevent their publication. In a table without
-        partitions, `file_per` names a helper column whose values each get their own files.
-        `maintenance` marks a rewrite that tables downstream need not react to.
-        """
-        if self.has_absorbed(progress):
-            return self
-        version = self.version
-        previous = self._load(version)
-        kept = sorted(set(previous.files) - set(files))
-        fields = [*(_parse_schema(previous.schema) if kept else []), *rows.schema.toNullable()]
-        by_name = {column.name: column for column in fields if column.name != file_per}
-        schema = StructType(list(by_name.values())).json()
-        written = self._write(rows, [file_per] if file_per else self._partition_by)
-        if check:
-            check(self._scan(frozenset(written), schema))
-        absorbed = {**previous.absorbed, **(progress or {})}
-        content = _Version(kept + written, schema, self._partition_by, absorbed, maintenance)
-        self._publish(version + 1, content)
-        return self
+    def rewrite(
+        self,
+        files: Sequence[str],
+        rows: DataFrame,
+        check: Check | None = None,
+        file_per: str | None = None,
+    ) -> Self:
+        """Store the rows of `files` anew, as upkeep that tables downstream need not react to."""
+        return self._commit(rows, KEPT, self._parts_without(files), None, check, file_per)
 
     def purge(self) -> list[str]:
         """Delete the files that this object wrote and the table no longer uses.
 
         Unused files from earlier runs are never deleted: their full paths are returned, for the
-        owner of the storage to remove. Purge only once tables downstream have caught up.
+        owner of the storage to remove. `Warehouse.purge` first makes sure that none is needed.
         """
-        stored = self._list_files("*", 0) + self._list_files("*", len(self._partition_by) or 1)
-        unused = set(stored) - set(self.files)
-        for name in unused & self._written_here:
+        unused = self._list_files(self.folder.glob("_write=*"))
+        unused -= self._list_files(self._latest.parts)
+        own = {name for name in unused if name.split("/")[0] in self._own_writes}
+        for name in own:
             self.folder.remove_file(name)
-        return sorted(f"{self.folder.path}/{name}" for name in unused - self._written_here)
+        return sorted(f"{self.folder.path}/{name}" for name in unused - own)
 
-    def _write(self, rows: DataFrame, levels: Sequence[str]) -> list[str]:
-        write_id = uuid4().hex
-        rows.write.partitionBy(*levels).parquet(f"{self.folder.path}/_write={write_id}")
-        written = self._list_files(write_id, len(levels))
-        self._written_here.update(written)
-        return written
+    @property
+    def _latest(self) -> _Version:
+        return self._load(self.version)
 
-    def _list_files(self, write_id: str, depth: int) -> list[str]:
-        return self.folder.glob(f"_write={write_id}/{'*=*/' * depth}*.parquet")
+    def _steps_since(self, version: int) -> list[_Version]:
+        steps = map(self._load, range(version + 1, self.version + 1))
+        return [step for step in steps if step.added or step.removed]
 
-    def _scan_files(self, files: frozenset[str], schema: str) -> DataFrame:
-        columns = _parse_schema(schema)
-        paths = [f"{self.folder.path}/{name}" for name in sorted(files)]
-        if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
-            return self.spark.range(0).select(nulls).where("false")
-        if not self._partition_by:
-            return self.spark.read.schema(columns).parquet(*paths)
-        reader = self.spark.read.schema(columns.add("_write", "string"))
-        return reader.option("basePath", self.folder.path).parquet(*paths).drop("_write")
-
-    def _load_version(self, version: int) -> _Version:
-        if not version:
-            return _Version()
-        return _Version(**json.loads(self.folder.read_text(_version_file(version))))
-
-    def _publish(self, version: int, content: _Version) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        role: str | None,
+        staying: Sequence[str],
+        progress: Progress | None,
+        check: Check | None,
+        file_per: str | None = None,
+        dropped: Sequence[str] = (),
+    ) -> Self:
+        if self.has_absorbed(progress):
+            return self
+        number, previous = self.version + 1, self._latest
+        fields = [*(_parse_schema(previous.schema) if staying else []), *rows.schema.toNullable()]
+        by_name = {column.name: column for column in fields if column.name not in (ROLE, file_per)}
+        schema = StructType(list(by_name.values())).json()
+        written = self._write(rows, role, [file_per] if file_per else previous.partition_by)
+        if check:
+            check(self._scan(written[role or ADDED], schema))
+        content = replace(
+            previous,
+            schema=schema,
+            parts=[*staying, *written[KEPT], *written[ADDED]],
+            added=written[ADDED],
+            removed=[*dropped, *written[REMOVED]],
+            absorbed={**previous.absorbed, **(progress or {})},
+        )
+        self._publish(number, content)
+        return self
+
+    def _write(
+        self, rows: DataFrame, role: str | None, levels: Sequence[str]
+    ) -> dict[str, tuple[str, ...]]:
+        """Write rows of one role, or of the roles that they carry; returns the parts per role."""
+        write = f"_write={uuid4().hex}"
+        self._own_writes.add(write)
+        if role:
+            rows.write.partitionBy(*levels).parquet(f"{self.folder.path}/{write}/{ROLE}={role}")
+        else:
+            rows.write.partitionBy(ROLE, *levels).parquet(f"{self.folder.path}/{write}")
+        parts = {each: f"{write}/{ROLE}={each}" for each in (ADDED, KEPT, REMOVED)}
+        return {each: (part,) if self.folder.exists(part) else () for each, part in parts.items()}
+
+    def _publish(self, number: int, content: _Version) -> None:
         draft = f"_versions/draft-{uuid4().hex}"
         self.folder.create_text(draft, json.dumps(asdict(content)))
-        self.folder.move(draft, f"{self.folder.path}/{_version_file(version)}")
+        self.folder.move(draft, f"{self.folder.path}/{_version_file(number)}")
 
+    def _parts_without(self, files: Sequence[str]) -> list[str]:
+        parts = set(self._latest.parts)
+        broken_up = parts & {"/".join(name.split("/")[:2]) for name in files}
+        return sorted((parts - broken_up | self._list_files(broken_up)) - set(files))
 
-@dataclass(frozen=True)
-class Changes:
-    """The rows that came to a table and those that left it. A changed row is in both."""
-
-    table: Table
-    added: DataFrame
-    removed: DataFrame
+    def _list_files(self, parts: Iterable[str]) -> set[str]:
+        paths = [f"{self.folder.path}/{part}" for part in parts]
+        if not paths:
+            return set()
+        reader = self.spark.read.schema(_parse_schema(self._latest.schema))
+        return set(map(_relative, reader.parquet(*paths, recursiveFileLookup=True).inputFiles()))
 
-    @property
-    def current(self) -> DataFrame:
-        """All rows of the table after the changes."""
-        return self.table.read()
+    def _scan_parts(self, parts: tuple[str, ...], schema: str) -> DataFrame:
+        columns = _parse_schema(schema)
+        paths = [f"{self.folder.path}/{part}" for part in parts]
+        if not paths:
+            nothing = self.spark.range(0).where("false")
+            return nothing.select(F.lit(None).cast(columns).alias("row")).select("row.*")
+        reader = self.spark.read.schema(columns)
+        if not self._latest.partition_by:
+            return reader.parquet(*paths, recursiveFileLookup=True)
+        reader = reader.schema(_parse_schema(schema).add("_write", "string").add(ROLE, "string"))
+        return reader.option("basePath", self.folder.path).parquet(*paths).select(columns.names)
 
-    @property
-    def touched(self) -> DataFrame:
-        """The added and the removed rows together."""
-        return self.added.union(self.removed)
+    def _load_version(self, number: int) -> _Version:
+        if not number:
+            return self._unborn
+        return _Version(**json.loads(self.folder.read_text(_version_file(number))))
 
 
 def distinct_files(rows: DataFrame) -> list[str]:
     """The data files named in the `FILE` column: one short name per file, however many rows."""
-    found = rows.select(FILE).dropna().distinct().collect()
-    return [unquote(path[path.rindex("_write=") :]) for (path,) in found]
+    return sorted(_relative(path) for (path,) in rows.select(FILE).distinct().collect())
 
 
 def _cancel_out(added: DataFrame, removed: DataFrame) -> list[DataFrame]:
-    """Both sides without the rows that were merely copied from an old file to a new one."""
+    """Both sides without the rows that one update added and a later one removed again."""
     signed = added.withColumn("_net", F.lit(1)).union(removed.withColumn("_net", F.lit(-1)))
     net = signed.groupBy(added.columns).agg(F.sum("_net").alias("_net")).where("_net != 0")
     copies = materialize(net.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_net")))))
     return [copies.where(side).select(added.columns) for side in ("_net > 0", "_net < 0")]
 
 
-def _version_file(version: int) -> str:
-    return f"_versions/{version:010d}.json"
+def _relative(file_url: str) -> str:
+    return unquote(file_url[file_url.rindex("/_write=") + 1 :])
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
 
 
 def _parse_schema(text: str) -> StructType:

@@ -1,16 +1,23 @@
 """A set of named tables in one folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import run_together
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.tables import Check, Table
 
 Partitioning = Mapping[str, Sequence[str]]
 
 
+class StaleTableError(Exception):
+    """A table has yet to absorb changes from its source, so the source's old files must stay."""
+
+
 class Warehouse:
     """A folder of tables, and of the checkpoints of the streams that write to them.
 
@@ -35,14 +42,39 @@ class Warehouse:
             self._tables.setdefault(name, table)
         return self._tables[name]
 
+    def tables(self) -> list[Table]:
+        """All tables that exist, in order of name."""
+        logs = sorted(Folder(self.spark, self.path).glob("*/_versions"))
+        return [table for log in logs if (table := self.table(log.split("/")[0])).version]
+
     def read(self, name: str) -> DataFrame:
         """The present rows of a table."""
         return self.table(name).read()
 
+    def register_views(self) -> None:
+        """Make every table, as it is now, available to `spark.sql` under its name."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(table.name)
+
     def checkpoint(self, stream: str) -> str:
         """Where the named stream keeps its progress."""
         return f"{self.path}/checkpoints/{stream}"
 
+    def run_together(self, *steps: Callable[[Self], object]) -> list:
+        """Apply independent steps to this warehouse side by side, and return their results."""
+        return run_together(self.spark, *(partial(step, self) for step in steps))
+
+    def require_caught_up(self, *sources: Table) -> None:
+        """Raise if a table that follows one of `sources` still has changes to absorb."""
+        behind = [r.name for r in self.tables() if any(s.is_ahead_of(r) for s in sources)]
+        if behind:
+            raise StaleTableError(f"refresh these tables first: {', '.join(behind)}")
+
+    def purge(self, table: Table) -> list[str]:
+        """`Table.purge`, provided that no other table needs the old files to catch up."""
+        self.require_caught_up(table)
+        return table.purge()
+
 
 def store(name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
     """Write rows as the only table of a fresh warehouse, and return them as stored."""

@@ -51,9 +51,10 @@ def stream_burst_alerts(
             is_near = time.between(F.col("first") - reach, F.col("last") + reach)
             return lookup(recent, spans, ["customer_id"]).where(is_near).select(rows.columns)
 
-        due = materialize(within(rule.period, bursts(within(2 * rule.period, payments.current))))
+        due = within(rule.period, bursts(within(2 * rule.period, payments.current)))
         raised = within(rule.period, stored)
-        return touched_keys("transaction_id", raised.subtract(due)), due.subtract(raised)
+        lapsed = payments.removed if payments.only_added else raised.subtract(due)
+        return touched_keys("transaction_id", lapsed), due.join(raised, due.columns, "left_anti")
 
     alerts, derivation = warehouse.table(BURST_ALERTS), Derivation(bursts, update)
     stream_payments(warehouse, bronze, lambda payments: derivation.refresh(alerts, [payments]))
