@@ -17,12 +17,11 @@ def asof_join(events: DataFrame, states: DataFrame, keys: Sequence[str], time: s
     with a range condition would instead compare each event with every state of its key.
     """
     carried = [name for name in states.columns if name not in (*keys, time)]
+    state = F.struct(time, *carried).alias("_state")
     merged = union_all(
         [
             events.withColumn("_is_event", F.lit(True)),
-            states.select(
-                *keys, time, F.lit(False).alias("_is_event"), F.struct(time, *carried).alias("_state")
-            ),
+            states.select(*keys, time, F.lit(False).alias("_is_event"), state),
         ]
     )
     return (

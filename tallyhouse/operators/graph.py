@@ -72,7 +72,8 @@ def personalized_page_rank(
         )
         offered = offered.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         received = edges.join(offered, ["source", "salt"]).select(
-            F.col("target").alias("node"), (damping * F.col("offer") * F.col("weight")).alias("score")
+            F.col("target").alias("node"),
+            (damping * F.col("offer") * F.col("weight")).alias("score"),
         )
         scores = (
             union_all([received, restart])

@@ -23,7 +23,8 @@ class ChangeLog:
 
     Only `sequence` orders the changes of a `key`; when they arrived does not matter. `is_delete`
     and `precedence` are SQL expressions. Of several rows with one sequence number, a delete wins,
-    then the first by `precedence`, then the first by `attributes`.
+    then the first by `precedence`, then the first by `attributes`. A change that alters no
+    attribute opens no version, unless `collapse_unchanged` is turned off.
     """
 
     key: str
@@ -31,6 +32,7 @@ class ChangeLog:
     attributes: tuple[str, ...]
     is_delete: str
     precedence: tuple[str, ...] = ()
+    collapse_unchanged: bool = True
 
     def is_usable(self) -> Column:
         """True for a change that can be placed in a history."""
@@ -52,17 +54,21 @@ class ChangeLog:
     def history(self, changes: DataFrame, time: Column | None = None) -> DataFrame:
         """One row per version, from the sequence number `START` up to `END`, null while open.
 
-        A change that alters no attribute opens no version. Given the `time` of a change, versions
-        also get `valid_from` and `valid_to`, raised where needed so that time never runs backwards.
+        Given the `time` of a change, versions also get `valid_from` and `valid_to`, raised where
+        needed so that time never runs backwards.
         """
         groups = self._groups(changes)
         boundaries = self._effects(changes, groups).where(F.col("effect").isin(OPENS, CLOSES))
         marks, period = [self.sequence], []
-        if time is not None:
-            boundaries = groups.before(boundaries, _reached=highest(time))
-            boundaries = boundaries.withColumn("valid_from", F.greatest(time, "_reached"))
-            marks.append("valid_from")
-            period = ["valid_from", F.col("_next.valid_from").alias("valid_to")]
+        if time is None:
+            boundaries = groups.settle(boundaries)
+        else:
+            boundaries = groups.settle(boundaries.withColumn("_time", time))
+            boundaries = groups.before(boundaries, _reached=highest(F.col("_time")))
+            marks.append("_time")
+            valid_from = F.greatest("_reached", "_time")
+            valid_to = F.when(F.isnotnull("_next"), F.greatest(valid_from, "_next._time"))
+            period = [valid_from.alias("valid_from"), valid_to.alias("valid_to")]
         return (
             groups.after(boundaries, _next=lowest(F.struct(*marks)))
             .where(F.col("effect") == OPENS)
@@ -88,7 +94,7 @@ class ChangeLog:
         previous = F.col("_previous.record")
         effect = (
             F.when(self.deletes(), F.when(previous.isNull(), IDLE_DELETE).otherwise(CLOSES))
-            .when(record.eqNullSafe(previous), UNCHANGED)
+            .when(record.eqNullSafe(previous) & self.collapse_unchanged, UNCHANGED)
             .otherwise(OPENS)
         )
         marked = F.struct(self.sequence, record.alias("record"))

@@ -19,6 +19,7 @@ from tallyhouse.sources.tables import (
     Table,
     distinct_files,
 )
+from tallyhouse.sources.warehouse import Warehouse
 
 # The keys whose stored rows must go, and the rows to add.
 Update = tuple[DataFrame, DataFrame]
@@ -74,8 +75,9 @@ class Derivation:
     update: Callable[..., Update]
     check: Check | None = None
 
-    def refresh(self, target: Table, sources: Sequence[Table]) -> Table:
-        """Bring `target` level with its sources. Safe to repeat, also after a failure."""
+    def refresh(self, warehouse: Warehouse, name: str, source_names: Sequence[str]) -> Table:
+        """Bring the named table level with its sources. Safe to repeat, also after a failure."""
+        target, sources = warehouse.table(name), [warehouse.table(each) for each in source_names]
         progress = {source.name: source.version for source in sources}
         if target.has_absorbed(progress):
             return target

@@ -3,10 +3,12 @@
 A window function handles each group in one task, which fails when a group holds a large part of
 the table. Here a hot group is cut into consecutive slices. Each slice runs its own window and then
 adds what the slices before it carry over. Without hot groups the plan is one plain window.
+
+    customers = OrderedGroups.plan(payments, ["customer_id"], ["event_ts", "transaction_id"])
+    customers.before(payments, spent=total(F.col("amount")), last_seen=highest(F.col("event_ts")))
 """
 
-import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,14 +16,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_on, union_all
-from tallyhouse.operators.skew import HotKeys, find_hot_keys, fingerprint, shuffle_partitions
+from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.slices import Cuts
 from tallyhouse.sources.scratch import materialize
 
 _SLICE = "_slice"
 _LANE = "_lane"
-_SLICES_PER_SHARE = 2
-_SAMPLED_ROWS_PER_SLICE = 8
-_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_IS_COPY = "_is_copy"
+_FORWARD, _BACKWARD = 1, -1
 
 
 @dataclass(frozen=True)
@@ -49,41 +51,6 @@ def total(value: Column, within: int | None = None) -> Running:
     return Running(value, F.sum, lambda left, right: _or_zero(left) + _or_zero(right), within)
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Where the hot groups are cut: a sorted constant array of (key fingerprint, order...)."""
-
-    hot: HotKeys
-    points: Column
-    count: int
-
-    @classmethod
-    def choose(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Self:
-        """Cut at evenly spaced rows of a sample, which has at most 64 rows per partition."""
-        step = _SAMPLED_ROWS_PER_SLICE
-        rate = min(1.0, step * _SLICES_PER_SHARE / hot.fair_share)
-        sample = F.sort_array(F.collect_list(_position(hot.keys, map(F.col, order))))
-        points = F.array_distinct(F.filter(sample, lambda _, index: index % step == step // 2))
-        chosen = rows.where(hot.matches()).sample(rate, seed=0).agg(points.alias("points"))
-        (text,) = chosen.select(F.to_json("points", _MICROSECONDS)).first()
-        constant = F.from_json(F.lit(text), chosen.schema[0].dataType, _MICROSECONDS)
-        return cls(hot, F.sort_array(constant), len(json.loads(text)))
-
-    def slice_of(self, order: Iterable[Column]) -> Column:
-        """A row's slice by binary search: even between cuts, odd on one, null if not hot."""
-        position = _position(self.hot.keys, order)
-        steps = F.lit([2**bit for bit in range(self.count.bit_length(), -1, -1)])
-
-        def advance(passed: Column, step: Column) -> Column:
-            further = passed + step
-            return F.when(F.get(self.points, further - 1) <= position, further).otherwise(passed)
-
-        def number(passed: Column) -> Column:
-            return 2 * passed - F.get(self.points, passed - 1).eqNullSafe(position).cast("int")
-
-        return F.when(self.hot.matches(), F.aggregate(steps, F.lit(0), advance, number))
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """How rows are grouped and ordered, and how the hot groups among them are split.
@@ -94,13 +61,13 @@ class OrderedGroups:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: _Cuts | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Look for hot groups in `rows`, which should be cheap to scan."""
         hot = find_hot_keys(rows, keys)
-        return cls(tuple(keys), tuple(order), hot and _Cuts.choose(rows, hot, order))
+        return cls(tuple(keys), tuple(order), hot and Cuts.choose(rows, hot, order))
 
     def subdivided(self, rows: DataFrame, *more_keys: str) -> Self:
         """The plan for finer groups, which can only be hot if these are."""
@@ -111,19 +78,25 @@ class OrderedGroups:
         """Shuffle by group early if that is safe, so that steps on finer keys share the shuffle."""
         return rows if self.cuts else rows.repartition(*self.keys)
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows if there are hot groups, whose rows every scan reads a second time."""
+        return materialize(rows) if self.cuts else rows
+
     def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add columns that aggregate the rows before each row in its group."""
-        return self._scan(rows, columns, F.asc)
+        return self._scan(rows, columns, _FORWARD)
 
     def after(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add columns that aggregate all the rows after each row in its group."""
         if any(running.within is not None for running in columns.values()):
             raise ValueError("`within` only looks back; order by the negated time to look ahead")
-        return self._scan(rows, columns, F.desc)
+        return self._scan(rows, columns, _BACKWARD)
+
+    def _scan(self, rows: DataFrame, columns: Mapping[str, Running], step: int) -> DataFrame:
+        order = [F.asc(name) if step == _FORWARD else F.desc(name) for name in self.order]
 
-    def _scan(self, rows: DataFrame, columns: dict[str, Running], direction: Callable) -> DataFrame:
         def results(group: Sequence[str], carried: Callable[[str], Column]) -> list[Column]:
-            window = Window.partitionBy(*group).orderBy(*map(direction, self.order))
+            window = Window.partitionBy(*group).orderBy(*order)
             return [
                 running.merge(self._local(name, running, window), carried(name)).alias(name)
                 for name, running in columns.items()
@@ -133,33 +106,35 @@ class OrderedGroups:
         if not self.cuts:
             return valued.select(*rows.columns, *results(self.keys, lambda _: F.lit(None)))
 
-        # The rows on a cut all tie, so any number of them can be dealt out to separate tasks.
-        # Storing them fixes that arbitrary choice before a shuffle depends on it.
-        lane = F.pmod(F.monotonically_increasing_id(), shuffle_partitions(rows.sparkSession))
         sliced = valued.withColumn(_SLICE, self.cuts.slice_of(map(F.col, self.order)))
-        sliced = materialize(sliced.withColumn(_LANE, F.when(F.col(_SLICE) % 2 == 1, lane)))
-        members, contributions = self._spread(sliced, columns)
-
+        has_value = " OR ".join(f"{name} IS NOT NULL" for name in columns)
+        hot_values = sliced.where(self.cuts.hot.matches()).where(has_value)
+        handed_on, copies = self._hand_on(hot_values, columns)
+        # The rows on a cut all tie, so they may stay divided as they were read, however many.
+        lane = F.when(F.col(_SLICE) % 2 == 1, F.spark_partition_id())
+        members = union_all([sliced.withColumns({_LANE: lane, _IS_COPY: F.lit(False)}), *copies])
         group = [*self.keys, _SLICE]
-        earlier = Window.partitionBy(*self.keys).orderBy(direction(_SLICE))
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        # One row per slice of a hot group: bounded by the number of cuts, not by the data.
-        carried = (
-            contributions.where(F.col(_SLICE).isNotNull())
-            .groupBy(group)
-            .agg(*(running.aggregate(name).alias(name) for name, running in columns.items()))
-            .select(
-                *group,
-                F.struct(
-                    *(each.aggregate(name).over(earlier).alias(name) for name, each in columns.items())
-                ).alias("_carried"),
-            )
+        carried = F.broadcast(self._carried(handed_on, columns, step))
+        return (
+            join_on(members, carried, group, "left")
+            .select(*rows.columns, _IS_COPY, *results([*group, _LANE], F.col("_carried").getField))
+            .where(~F.col(_IS_COPY))
+            .drop(_IS_COPY)
         )
+
+    def _carried(self, rows: DataFrame, columns: Mapping[str, Running], step: int) -> DataFrame:
+        """What reaches each slice from those before it. One row per slice, so it stays small."""
+        in_turn = Window.partitionBy(*self.keys).orderBy(F.col(_SLICE) * step)
+        so_far = (each.aggregate(name).over(in_turn).alias(name) for name, each in columns.items())
+        final = self.cuts.last_slice() if step == _FORWARD else self.cuts.first_slice()
+        until = F.coalesce(F.lead(_SLICE).over(in_turn), final)
         return (
-            join_on(members, F.broadcast(carried), group, "left")
-            .select(*rows.columns, "_copy", *results([*group, _LANE], F.col("_carried").getField))
-            .where(~F.col("_copy"))
-            .drop("_copy")
+            rows.groupBy(*self.keys, _SLICE)
+            .agg(*(running.aggregate(name).alias(name) for name, running in columns.items()))
+            .select(*self.keys, _SLICE, until.alias("_until"), F.struct(*so_far).alias("_carried"))
+            .where(F.col("_until") != F.col(_SLICE))
+            .withColumn(_SLICE, F.explode(F.sequence(F.col(_SLICE) + step, "_until")))
+            .drop("_until")
         )
 
     def _local(self, name: str, running: Running, window: WindowSpec) -> Column:
@@ -167,9 +142,11 @@ class OrderedGroups:
             raise ValueError("`within` needs Timelines")
         return running.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    def _spread(self, rows: DataFrame, columns: dict[str, Running]) -> tuple[DataFrame, DataFrame]:
-        """The rows that each slice's window sees, and what each slice hands on to later ones."""
-        return rows.withColumn("_copy", F.lit(False)), rows
+    def _hand_on(
+        self, rows: DataFrame, columns: Mapping[str, Running]
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """What each slice adds to all later ones, and the rows that a later one must see itself."""
+        return rows, []
 
 
 class Timelines(OrderedGroups):
@@ -185,30 +162,26 @@ class Timelines(OrderedGroups):
         # Spark adds up a sliding frame anew for every row; two growing frames take linear time.
         return _or_zero(older_than(0)) - _or_zero(older_than(running.within))
 
-    def _spread(self, rows: DataFrame, columns: dict[str, Running]) -> tuple[DataFrame, DataFrame]:
+    def _hand_on(
+        self, rows: DataFrame, columns: Mapping[str, Running]
+    ) -> tuple[DataFrame, list[DataFrame]]:
         """A value that expires in a later slice is carried up to that slice and copied into it."""
-        members, _ = super()._spread(rows, columns)
         trailing = {name: each.within for name, each in columns.items() if each.within is not None}
         if not trailing:
-            return members, rows
-        (time,) = self.order
-        expiring = union_all(
-            rows.select(*self.keys, time, _SLICE, name).withColumn(
-                "_expiry", self.cuts.slice_of([F.col(time) + within + 1])
-            )
-            for name, within in trailing.items()
+            return rows, []
+        (time,), reach = self.order, F.col("_reach")
+        values = (F.when(reach == trailing[name], F.col(name)).alias(name) for name in trailing)
+        crossing = materialize(
+            rows.withColumn("_reach", F.explode(F.lit(sorted(set(trailing.values())))))
+            .withColumn("_expiry", self.cuts.slice_of([F.col(time) + reach + 1]))
+            .where(F.col("_expiry") > F.col(_SLICE))
+            .select(*self.keys, time, _SLICE, "_expiry", *values)
         )
-        crossing = materialize(expiring.where(F.col("_expiry") > F.col(_SLICE)))
-        copies = crossing.withColumns({_SLICE: F.col("_expiry"), "_copy": F.lit(True)})
+        copies = crossing.withColumns({_SLICE: F.col("_expiry"), _IS_COPY: F.lit(True)})
         withdrawn = crossing.withColumns(
             {_SLICE: F.col("_expiry") - 1, **{name: -F.col(name) for name in trailing}}
         )
-        return union_all([members, copies]), union_all([rows.drop(*trailing), crossing, withdrawn])
-
-
-def _position(keys: Sequence[str], order: Iterable[Column]) -> Column:
-    parts = [fingerprint(keys), *order]
-    return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
+        return union_all([rows.drop(*trailing), crossing, withdrawn]), [copies]
 
 
 def _or_zero(value: Column) -> Column:

@@ -13,7 +13,7 @@ from tallyhouse.sources.scratch import materialize
 def near_crowds(
     rows: DataFrame, keys: Sequence[str], time: str, period: int, at_least: int
 ) -> DataFrame:
-    """A cheap superset of the rows in any `period` that holds `at_least` rows of one key.
+    """A stored superset of the rows in any `period` that holds `at_least` rows of one key.
 
     With time cut into blocks as long as the period, a period touches two adjacent blocks at most,
     and one of them holds half its rows or more. Only such blocks and their neighbours are kept.
@@ -27,7 +27,8 @@ def near_crowds(
         .select(*keys, around.alias("_block"))
         .distinct()
     )
-    return lookup(rows, materialize(busy), [*keys, "_block"], "left_semi").drop("_block")
+    crowded = lookup(rows, materialize(busy), [*keys, "_block"], "left_semi")
+    return materialize(crowded.drop("_block"))
 
 
 def with_peak_count(

@@ -31,13 +31,16 @@ def open_accounts_per_day(customers: DataFrame, first_day: date, last_day: date)
         .agg(F.sum("change").alias("change"))
         .withColumns({"n_customers": F.sum("change").over(so_far), "until": until})
         .where("n_customers > 0")
-        .select(F.explode(F.sequence("day", "until")).alias("snapshot_date"), *TRACKED, "n_customers")
+        .withColumn("snapshot_date", F.explode(F.sequence("day", "until")))
+        .select("snapshot_date", *TRACKED, "n_customers")
     )
 
 
 def transitions(customers: DataFrame) -> DataFrame:
     """Moves between cities and changes of KYC level per month. A reopening is no transition."""
-    earlier = customers.select("customer_id", F.col(END).alias(START), F.struct(*TRACKED).alias("was"))
+    was = F.struct(*TRACKED).alias("was")
+    earlier = customers.select("customer_id", F.col(END).alias(START), was)
+    month = utc_month("valid_from").alias("month_start")
     compared = (
         F.struct(
             F.lit(name).alias("attribute_name"),
@@ -48,16 +51,20 @@ def transitions(customers: DataFrame) -> DataFrame:
     )
     return (
         customers.join(earlier, ["customer_id", START])
-        .select("customer_id", utc_month("valid_from").alias("month_start"), F.inline(F.array(*compared)))
+        .select("customer_id", month, F.inline(F.array(*compared)))
         .where("from_value IS DISTINCT FROM to_value")
         .groupBy("month_start", "attribute_name", "from_value", "to_value")
-        .agg(F.count("*").alias("n_transitions"), F.countDistinct("customer_id").alias("n_customers"))
+        .agg(
+            F.count("*").alias("n_transitions"),
+            F.countDistinct("customer_id").alias("n_customers"),
+        )
     )
 
 
 def retention(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Per weekly cohort of new accounts: the share that pays successfully in each later week."""
-    joined = customers.groupBy("customer_id").agg(utc_week(F.min("valid_from")).alias("cohort_week"))
+    first_week = utc_week(F.min("valid_from")).alias("cohort_week")
+    joined = customers.groupBy("customer_id").agg(first_week)
     sizes = joined.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
     active = payments.where(is_success()).select("customer_id", utc_week("event_ts").alias("week"))
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")

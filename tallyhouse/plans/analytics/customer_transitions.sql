@@ -11,7 +11,8 @@ FROM (
         unnest([was.city, was.kyc_level]) AS from_value,
         unnest([now.city, now.kyc_level]) AS to_value
     FROM customer_periods AS was
-    JOIN customer_periods AS now ON was.customer_id = now.customer_id AND was.__end_at = now.__start_at
+    JOIN customer_periods AS now
+        ON was.customer_id = now.customer_id AND was.__end_at = now.__start_at
 )
 WHERE from_value IS DISTINCT FROM to_value
 GROUP BY ALL

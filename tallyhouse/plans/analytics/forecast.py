@@ -31,12 +31,13 @@ def forecast_volume(payments: DataFrame, training: Period, horizon: Period) -> D
         counts.groupBy("channel")
         .agg(F.map_from_entries(F.collect_list(F.struct(day, "count"))).alias("counts"))
         .withColumn("event_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .select("channel", day, F.coalesce(F.try_element_at("counts", day), F.lit(0)).alias("actual"))
+        .select("channel", day, F.zeroifnull(F.try_element_at("counts", day)).alias("actual"))
     )
     channel, weekday = Window.partitionBy("channel"), Window.partitionBy("channel", F.weekday(day))
     known = F.when(day.between(training.first, training.last), F.col("actual"))
     level, time = ratio(known, "factor"), F.datediff(day, F.lit(first))
-    line = F.regr_intercept(level, time).over(channel) + F.regr_slope(level, time).over(channel) * time
+    slope = F.regr_slope(level, time).over(channel)
+    line = F.regr_intercept(level, time).over(channel) + slope * time
     return (
         calendar.withColumn("mean", F.avg(known).over(channel))
         .where("mean > 0")

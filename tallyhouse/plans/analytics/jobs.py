@@ -27,7 +27,7 @@ def late_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly figures by merchant category and the customer's city and KYC level at payment time."""
+    """Monthly figures by merchant category and the customer's city and KYC level at the time."""
     return revenue.monthly_by_segment(*fact_inputs(spark, data_dir))
 
 

@@ -27,17 +27,18 @@ def lateness(payments: DataFrame) -> DataFrame:
     )
 
 
-def monthly_by_segment(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+def monthly_by_segment(
+    payments: DataFrame, customers: DataFrame, merchants: DataFrame
+) -> DataFrame:
     """The standard metrics per month, merchant category, and the customer's city and KYC level.
 
     `customers` and `merchants` are the dimensions. A payment counts where its customer lived when
     it was made, so a later move changes nothing.
     """
-    needed = payments.select("customer_id", "merchant_id", "event_ts", "amount", "currency", "status")
-    categorised = lookup(needed, merchants.select("merchant_id", "category"), ["merchant_id"])
+    categorised = lookup(payments, merchants.select("merchant_id", "category"), ["merchant_id"])
     keys = ["month_start", "customer_city", "kyc_level", "category", "currency"]
     return (
-        with_customer_version(categorised.drop("merchant_id"), customers, ["city", "kyc_level"])
+        with_customer_version(categorised, customers, ["city", "kyc_level"])
         .withColumns({"month_start": utc_month("event_ts"), "customer_city": F.col("city")})
         .groupBy(keys)
         .agg(*totals())

@@ -41,17 +41,17 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 
 def amount_spread(payments: DataFrame) -> DataFrame:
     """Quantiles of successful amounts per merchant and currency, within 0.1 percent of the rank."""
-    percents = (25, 50, 75, 95)
+    keys, percents = ["merchant_id", "currency"], (25, 50, 75, 95)
     return (
         payments.where(is_success())
-        .groupBy("merchant_id", "currency")
+        .groupBy(keys)
         .agg(
             F.count("*").alias("n_payments"),
             F.min("amount").alias("min_amount"),
             _percentiles("amount", percents, accuracy=1_000),
             F.max("amount").alias("max_amount"),
         )
-        .select("merchant_id", "currency", "n_payments", "min_amount", *_named("p", percents), "max_amount")
+        .select(*keys, "n_payments", "min_amount", *_named("p", percents), "max_amount")
     )
 
 
@@ -76,4 +76,5 @@ def _percentiles(column: str, percents: Sequence[int], accuracy: int) -> Column:
 
 
 def _named(prefix: str, percents: Sequence[int]) -> list[Column]:
-    return [F.col("percentiles")[i].alias(f"{prefix}{percent}") for i, percent in enumerate(percents)]
+    found = F.col("percentiles")
+    return [found[index].alias(f"{prefix}{percent}") for index, percent in enumerate(percents)]

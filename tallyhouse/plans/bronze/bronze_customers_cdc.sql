@@ -2,7 +2,8 @@
 SELECT
     doc ->> 'customer_id' AS customer_id,
     doc ->> 'op' AS op,
-    CASE WHEN json_type(doc, 'seq') LIKE '%BIGINT' THEN try_cast(doc ->> 'seq' AS BIGINT) END AS seq,
+    CASE WHEN json_type(doc, 'seq') LIKE '%BIGINT' THEN try_cast(doc ->> 'seq' AS BIGINT) END
+        AS seq,
     doc ->> 'changed_at' AS changed_at,
     doc ->> 'full_name' AS full_name,
     doc ->> 'phone' AS phone,

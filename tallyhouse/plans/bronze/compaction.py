@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
+from tallyhouse.functions.hashing import digest
 from tallyhouse.operators.checks import require_none
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
@@ -51,8 +52,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
 
 def require_same_rows(before: DataFrame, after: DataFrame) -> None:
     """Raise unless both hold the same rows equally often, by count and sum of hashes per day."""
-    columns = [F.col(name) for name in before.columns]
-    row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    row_hash = digest(before.columns)
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         hashed = (sign * row_hash.cast("decimal(28,0)")).alias("hash")

@@ -13,5 +13,6 @@ FROM (
             PARTITION BY customer_id, period_seconds ORDER BY event_us
             RANGE BETWEEN CURRENT ROW AND period_seconds * 1000000 FOLLOWING
         ) AS starting_here
-    FROM (SELECT *, unnest([60, 120, 300, 600]) AS period_seconds FROM payments WHERE paid IS NOT NULL)
+    FROM (SELECT *, unnest([60, 120, 300, 600]) AS period_seconds FROM payments)
+    WHERE paid IS NOT NULL
 )

@@ -55,7 +55,12 @@ def train(labelled: DataFrame, model_path: str) -> None:
         stages = [
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
             RandomForestClassifier(
-                weightCol="count", numTrees=24, maxDepth=7, maxBins=_MAX_LEVEL + 1, bootstrap=False, seed=0
+                weightCol="count",
+                numTrees=24,
+                maxDepth=7,
+                maxBins=_MAX_LEVEL + 1,
+                bootstrap=False,
+                seed=0,
             ),
         ]
     # A fixed arrangement of the examples makes the fit the same on every run.

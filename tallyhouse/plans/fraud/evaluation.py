@@ -84,4 +84,7 @@ def sweep_burst_rule(
 
 
 def _rates() -> dict[str, Column]:
-    return {"precision_rate": ratio("n_hits", "n_alerted"), "recall_rate": ratio("n_hits", "n_true")}
+    return {
+        "precision_rate": ratio("n_hits", "n_alerted"),
+        "recall_rate": ratio("n_hits", "n_true"),
+    }

@@ -65,7 +65,8 @@ def with_pace(payments: DataFrame) -> DataFrame:
 
 def repeated_charges(payments: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Successful payments that closely follow one with the same parties, amount and currency."""
-    alike, order = ["customer_id", "merchant_id", "amount", "currency"], ["event_ts", "transaction_id"]
+    alike = ["customer_id", "merchant_id", "amount", "currency"]
+    order = ["event_ts", "transaction_id"]
     rows = payments.where(is_success())
     gap = elapsed("previous.event_ts", "event_ts")
     return (

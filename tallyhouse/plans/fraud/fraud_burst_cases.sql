@@ -2,13 +2,15 @@
 WITH gaps AS (
     SELECT
         *,
-        epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY customer_id ORDER BY event_ts) AS gap
+        epoch_us(event_ts)
+            - lag(epoch_us(event_ts)) OVER (PARTITION BY customer_id ORDER BY event_ts) AS gap
     FROM fraud_burst
 ),
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (gap > 120000000) OVER (PARTITION BY customer_id ORDER BY event_ts) AS case_no
+        count(*) FILTER (gap > 120000000) OVER (PARTITION BY customer_id ORDER BY event_ts)
+            AS case_no
     FROM gaps
 )
 SELECT

@@ -1,5 +1,7 @@
 -- uses: fraud_alerts, payments
-WITH alerted AS (SELECT DISTINCT transaction_id, unnest([rule_name, 'any']) AS kind FROM fraud_alerts),
+WITH alerted AS (
+    SELECT DISTINCT transaction_id, unnest([rule_name, 'any']) AS kind FROM fraud_alerts
+),
 confirmed AS (SELECT DISTINCT transaction_id, unnest([scenario, 'any']) AS kind FROM fraud_truth),
 counts AS (
     SELECT

@@ -5,8 +5,8 @@ SELECT
     count(*) OVER (own RANGE BETWEEN 120000000 PRECEDING AND 1 PRECEDING) AS n_prev_2m,
     count(*) OVER (own RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING) AS n_prev_1h,
     count(*) OVER (own RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING) AS n_prev_24h,
-    count(*) FILTER (status = 'FAILED') OVER (own RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING)
-        AS n_failed_24h,
+    count(*) FILTER (status = 'FAILED')
+        OVER (own RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING) AS n_failed_24h,
     (event_us - max(event_us) OVER (own RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) / 1e6
         AS seconds_since_prev,
     CAST(amount AS DOUBLE) / avg(CAST(paid AS DOUBLE)) OVER (

@@ -1,6 +1,8 @@
 -- uses: burst_sizes, payments
 WITH confirmed AS (
-    SELECT transaction_id FROM fraud_truth JOIN payments USING (transaction_id) WHERE scenario = 'burst'
+    SELECT transaction_id
+    FROM fraud_truth JOIN payments USING (transaction_id)
+    WHERE scenario = 'burst'
 ),
 grid AS (
     SELECT *, unnest([5, 10, 15, 20]) AS min_payments

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.metrics import is_success
 from tallyhouse.plans.fraud import anomalies, classifier, evaluation, features, monitoring, network
-from tallyhouse.plans.fraud.rules import (
-    ALERT_DETAILS,
-    ALERTS,
-    BigAmountRule,
-    BurstRule,
-    alerts,
-    amount_norms,
-)
+from tallyhouse.plans.fraud.rules import ALERT_DETAILS, ALERTS, BigAmountRule, BurstRule, alerts
 from tallyhouse.plans.silver.customers import customer_history
 from tallyhouse.plans.silver.merchants import latest_merchants
 from tallyhouse.plans.silver.payments import read_payments
@@ -35,8 +28,7 @@ def fraud_big_amount(
     spark: SparkSession, data_dir: str, rule: BigAmountRule = BigAmountRule()
 ) -> DataFrame:
     """The successful payments above 2000 that lie over four robust deviations out."""
-    payments = _payments(spark, data_dir)
-    flagged = rule.flag(payments, amount_norms(payments))
+    flagged = rule.flag(_payments(spark, data_dir))
     return flagged.select("transaction_id", "customer_id", "currency", "amount", "robust_z")
 
 
@@ -58,7 +50,8 @@ def fraud_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the burst rule over a grid of periods and counts, to choose its thresholds."""
-    return evaluation.sweep_burst_rule(_payments(spark, data_dir), read_fraud_labels(spark, data_dir))
+    labels = read_fraud_labels(spark, data_dir)
+    return evaluation.sweep_burst_rule(_payments(spark, data_dir), labels)
 
 
 def fraud_alert_trigger(
@@ -87,7 +80,7 @@ def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments charged again within a minute under a new id, which removing repeats cannot catch."""
+    """Payments charged again within a minute under a new id, which de-duplication misses."""
     return features.repeated_charges(_payments(spark, data_dir))
 
 
@@ -108,7 +101,9 @@ def fraud_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.spread_risk(alerts(payments), payments)
 
 
-def fraud_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
+def fraud_model(
+    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
     """Train a classifier on payments before `train_until`, store it, and score the later ones."""
     described = materialize(classifier.describe(_payments(spark, data_dir)))
     labels = read_fraud_labels(spark, data_dir)
@@ -129,4 +124,5 @@ def fraud_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean payments, stored once because every job here reads them more than once."""
-    return materialize(read_payments(spark, data_dir).select("transaction_id", *ALERT_DETAILS, "status"))
+    payments = read_payments(spark, data_dir)
+    return materialize(payments.select("transaction_id", *ALERT_DETAILS, "status"))

@@ -59,10 +59,11 @@ def phone_groups(history: DataFrame) -> DataFrame:
 def spread_risk(
     alerts: DataFrame, payments: DataFrame, steps: int = SPREAD_STEPS, damping: float = DAMPING
 ) -> DataFrame:
-    """Every customer's and merchant's share of the suspicion that starts at the alerted customers."""
+    """Every customer's and merchant's share of the suspicion that starts at alerted customers."""
     suspects = materialize(alerts.select(_node("customer").alias("node")).distinct())
     seeds = suspects.withColumn("base", F.lit(1 / max(suspects.count(), 1)))
-    scores = personalized_page_rank(_payment_edges(payments.where(is_success())), seeds, steps, damping)
+    edges = _payment_edges(payments.where(is_success()))
+    scores = personalized_page_rank(edges, seeds, steps, damping)
     return scores.select(*_parts("node"), F.col("score").alias("risk"))
 
 

@@ -55,8 +55,9 @@ class BigAmountRule:
     above_amount: int = 2000
     above_z: float = 4.0
 
-    def flag(self, payments: DataFrame, norms: DataFrame) -> DataFrame:
-        """The abnormal payments with their `robust_z`, judged by `amount_norms`."""
+    def flag(self, payments: DataFrame, norms: DataFrame | None = None) -> DataFrame:
+        """The abnormal payments with their `robust_z`, by the given or their own `amount_norms`."""
+        norms = amount_norms(payments) if norms is None else norms
         large = payments.where(is_success() & (F.col("amount") > self.above_amount))
         return with_robust_z(large, norms).where(F.col("robust_z") > self.above_z)
 
@@ -83,7 +84,7 @@ def with_robust_z(payments: DataFrame, norms: DataFrame) -> DataFrame:
 def alerts(
     payments: DataFrame, burst: BurstRule = BurstRule(), big_amount: BigAmountRule = BigAmountRule()
 ) -> DataFrame:
-    """One row per payment and rule that flags it. Scans `payments` often, so they should be stored."""
+    """One row per payment and rule that flags it. Reads `payments` often: store them first."""
 
     def as_alerts(flagged: DataFrame, rule: str, score: str) -> DataFrame:
         return flagged.select(
@@ -95,14 +96,19 @@ def alerts(
 
     bursts, big_amounts = run_together(
         payments.sparkSession,
-        lambda: burst.flag(payments),
-        lambda: big_amount.flag(payments, amount_norms(payments)),
+        lambda: as_alerts(burst.flag(payments), "burst", "n_burst"),
+        lambda: as_alerts(big_amount.flag(payments), "big_amount", "robust_z"),
     )
-    return as_alerts(bursts, "burst", "n_burst").union(as_alerts(big_amounts, "big_amount", "robust_z"))
+    return bursts.union(big_amounts)
 
 
-def publish_alerts(
-    warehouse: Warehouse, burst: BurstRule = BurstRule(), big_amount: BigAmountRule = BigAmountRule()
+def refresh_alerts(
+    warehouse: Warehouse,
+    burst: BurstRule = BurstRule(),
+    big_amount: BigAmountRule = BigAmountRule(),
 ) -> Table:
-    """Replace the alert table. It is rebuilt whole, since new payments shift the amount norms."""
-    return warehouse.table(ALERTS).overwrite(alerts(warehouse.read(PAYMENTS), burst, big_amount))
+    """Rebuild all alerts if the payments have changed, since new ones shift the amount norms."""
+    payments, table = warehouse.table(PAYMENTS), warehouse.table(ALERTS)
+    if table.has_absorbed(payments.progress):
+        return table
+    return table.overwrite(alerts(payments.read(), burst, big_amount), payments.progress)

@@ -26,27 +26,25 @@ def refresh_gold(warehouse: Warehouse) -> None:
 def refresh_daily_kpis(warehouse: Warehouse, counted: Column | None = None) -> Table:
     """Replace the days that changed payments fall on. Only `counted` payments count, if given."""
     derivation = _daily("channel", F.lit(True) if counted is None else counted)
-    return derivation.refresh(warehouse.table(figures.DAILY_KPIS), [warehouse.table(PAYMENTS)])
+    return derivation.refresh(warehouse, figures.DAILY_KPIS, [PAYMENTS])
 
 
 def refresh_merchant_daily(warehouse: Warehouse) -> Table:
     """Replace the days of the per-merchant figures that changed payments fall on."""
     derivation = _daily("merchant_id", F.lit(True))
-    return derivation.refresh(warehouse.table(figures.MERCHANT_DAILY), [warehouse.table(PAYMENTS)])
+    return derivation.refresh(warehouse, figures.MERCHANT_DAILY, [PAYMENTS])
 
 
 def refresh_merchant_performance(warehouse: Warehouse) -> Table:
     """Upsert the merchants that have new payments or a new record."""
-    sources = [warehouse.table(PAYMENTS), warehouse.table(MERCHANT_RECORDS)]
     derivation = Derivation(figures.merchant_performance, _merchant_updates)
-    return derivation.refresh(warehouse.table(figures.MERCHANT_PERFORMANCE), sources)
+    return derivation.refresh(warehouse, figures.MERCHANT_PERFORMANCE, [PAYMENTS, MERCHANT_RECORDS])
 
 
 def refresh_customer_360(warehouse: Warehouse) -> Table:
     """Insert, update or delete the rows of the customers that have new payments or changes."""
-    sources = [warehouse.table(PAYMENTS), warehouse.table(HISTORY)]
     derivation = Derivation(figures.customer_360, _customer_updates)
-    return derivation.refresh(warehouse.table(figures.CUSTOMER_360), sources)
+    return derivation.refresh(warehouse, figures.CUSTOMER_360, [PAYMENTS, HISTORY])
 
 
 def _daily(by: str, counted: Column) -> Derivation:

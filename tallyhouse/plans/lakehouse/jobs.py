@@ -16,7 +16,7 @@ from tallyhouse.sources.scratch import new_folder
 
 
 def lakehouse_run(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
-    """Start Bronze from the exported feeds, run the pipeline on the new files, and list the tables."""
+    """Start Bronze from the exports, run the pipeline on the new files, and list the tables."""
     root = new_folder(spark, "lakehouse")
     landing_dir, _ = run_together(
         spark,
@@ -26,7 +26,9 @@ def lakehouse_run(spark: SparkSession, data_dir: str, environment: str = "dev")
     return pipeline.inventory(pipeline.run(spark, landing_dir, root, environment))
 
 
-def lakehouse_restart(spark: SparkSession, data_dir: str, resume_at: datetime = RESUME_AT) -> DataFrame:
+def lakehouse_restart(
+    spark: SparkSession, data_dir: str, resume_at: datetime = RESUME_AT
+) -> DataFrame:
     """Rehearse recovery from a run that stopped between layers; returns the daily figures.
 
     A first run covers the files landed before `resume_at`. The second gets only as far as the

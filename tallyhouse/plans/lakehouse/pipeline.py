@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.metrics import MONEY_TYPE, is_success
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bronze.ingest import ingest_all
-from tallyhouse.plans.fraud.rules import publish_alerts
+from tallyhouse.plans.fraud.rules import refresh_alerts
 from tallyhouse.plans.gold import figures
 from tallyhouse.plans.gold.refresh import refresh_gold, refresh_merchant_daily
 from tallyhouse.plans.silver.customers import HISTORY
@@ -37,7 +37,7 @@ def open_environment(spark: SparkSession, root: str, environment: str) -> Wareho
 
 
 def run(spark: SparkSession, landing_dir: str, root: str, environment: str = "dev") -> Warehouse:
-    """Bring all ten tables of `LAYERS` up to date. A failure stops the run before the next layer."""
+    """Bring the tables of `LAYERS` up to date. A failure stops the run before the next layer."""
     warehouse = open_environment(spark, root, environment)
     ingest_all(warehouse, landing_dir)
     refresh_silver(warehouse)
@@ -47,17 +47,18 @@ def run(spark: SparkSession, landing_dir: str, root: str, environment: str = "de
 
 def refresh_marts(warehouse: Warehouse) -> None:
     """After a run: refresh the star schema, the daily merchant figures and the fraud alerts."""
-    warehouse.run_together(refresh_star, refresh_merchant_daily, publish_alerts)
+    warehouse.run_together(refresh_star, refresh_merchant_daily, refresh_alerts)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """The row count of each table as stored, and its revenue in euros where it has any."""
 
     def summary(layer: str, name: str) -> DataFrame:
-        euros = F.lit(None)
-        if layer == "gold" or name == PAYMENTS:
-            revenue = F.when(is_success(), F.col("amount")) if name == PAYMENTS else F.col("revenue")
-            euros = F.sum(F.when(F.col("currency") == "EUR", revenue))
+        is_euro, euros = F.col("currency") == "EUR", F.lit(None)
+        if layer == "gold":
+            euros = F.sum(F.when(is_euro, F.col("revenue")))
+        elif name == PAYMENTS:
+            euros = F.sum(F.when(is_euro & is_success(), F.col("amount")))
         return warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
             F.lit(layer).alias("layer"),

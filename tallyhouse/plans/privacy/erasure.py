@@ -43,7 +43,7 @@ class Erasure:
 
 
 def closed_customers(changes: DataFrame) -> DataFrame:
-    """The ids of the customers whose newest change is a delete; a reopened account is not closed."""
+    """The customers whose newest change is a delete; a reopened account is not closed."""
     newest = F.max(F.struct("seq", CUSTOMER_CHANGES.deletes().alias("is_delete")))
     accounts = changes.where(CUSTOMER_CHANGES.is_usable()).groupBy("customer_id")
     return accounts.agg(newest.alias("newest")).where("newest.is_delete").select("customer_id")

@@ -22,7 +22,7 @@ def pii_masked(spark: SparkSession, data_dir: str, secret: str = "demo-secret")
 
 
 def closed_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase closed accounts from the stored log and history; returns the history, `erased` marked."""
+    """Erase closed accounts from the stored log and history; returns the history with `erased`."""
     warehouse = Warehouse.fresh(spark)
     load_export(warehouse, data_dir, CUSTOMERS)
     refresh_customers(warehouse)

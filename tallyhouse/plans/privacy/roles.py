@@ -3,12 +3,15 @@
 Every role gets a table of its own, so that access can be granted per folder by the storage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.masking import initial_only, tail_only, token
 from tallyhouse.operators.history import START
 from tallyhouse.plans.silver.customers import HISTORY
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -47,6 +50,8 @@ def view_table(role: str) -> str:
 def publish_views(warehouse: Warehouse, secret: str) -> list[Table]:
     """Write every role's view of the stored history, and return them."""
     history = warehouse.read(HISTORY)
-    return [
-        warehouse.table(view_table(role)).overwrite(view_for(history, role, secret)) for role in ROLES
-    ]
+
+    def publish(role: str) -> Table:
+        return warehouse.table(view_table(role)).overwrite(view_for(history, role, secret))
+
+    return run_together(warehouse.spark, *(partial(publish, role) for role in ROLES))

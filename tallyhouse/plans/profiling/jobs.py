@@ -1,14 +1,23 @@
 """Jobs that profile the raw feeds. None of them changes a table."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.bronze.ingest import read_landed
 from tallyhouse.plans.profiling import profiles
 from tallyhouse.plans.profiling.exploration import previews, source_summary
-from tallyhouse.sources.feeds import CUSTOMERS, FEEDS, MERCHANTS, TRANSACTIONS, read_landing_lines
-from tallyhouse.sources.replay import LandingReplay
+from tallyhouse.session import run_together
+from tallyhouse.sources.feeds import (
+    CUSTOMERS,
+    FEEDS,
+    MERCHANTS,
+    TRANSACTIONS,
+    Feed,
+    read_landing_lines,
+)
+from tallyhouse.sources.replay import restore_landing
 from tallyhouse.sources.scratch import materialize, new_folder
 
 logger = logging.getLogger(__name__)
@@ -31,12 +40,14 @@ def profile_future_ts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_unknown_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant ids that payments use but that were never announced."""
-    return profiles.unknown_merchants(TRANSACTIONS.read(spark, data_dir), MERCHANTS.read(spark, data_dir))
+    merchants = MERCHANTS.read(spark, data_dir)
+    return profiles.unknown_merchants(TRANSACTIONS.read(spark, data_dir), merchants)
 
 
 def profile_orphan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids that payments use but whose account creation never arrived."""
-    return profiles.orphan_customers(TRANSACTIONS.read(spark, data_dir), CUSTOMERS.read(spark, data_dir))
+    changes = CUSTOMERS.read(spark, data_dir)
+    return profiles.orphan_customers(TRANSACTIONS.read(spark, data_dir), changes)
 
 
 def profile_cdc_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +83,12 @@ def source_exploration(
     Previews of the payments and changes are written as JSON below `preview_dir`, by default a new
     folder in the shared one.
     """
-    landing_dir = LandingReplay(read_landing_lines(spark, data_dir, *FEEDS)).deliver()
-    payments, changes, merchants = (
-        feed.read(spark, data_dir).union(materialize(read_landed(spark, landing_dir, feed)))
-        for feed in FEEDS
-    )
+    landing_dir = restore_landing(spark, data_dir, *FEEDS)
+
+    def all_rows(feed: Feed) -> DataFrame:
+        return feed.read(spark, data_dir).union(materialize(read_landed(spark, landing_dir, feed)))
+
+    payments, changes, merchants = run_together(spark, *(partial(all_rows, feed) for feed in FEEDS))
     preview_dir = preview_dir or new_folder(spark, "previews")
     for name, rows in previews(payments, changes).items():
         rows.write.json(f"{preview_dir}/{name}")

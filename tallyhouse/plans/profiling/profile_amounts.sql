@@ -3,8 +3,9 @@ WITH numbers AS (
     SELECT
         currency,
         try_cast(
-            regexp_extract(amount, '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[[:space:]]*$', 1)
-            AS DOUBLE
+            regexp_extract(
+                amount, '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[[:space:]]*$', 1
+            ) AS DOUBLE
         ) AS number
     FROM payment_rows
 ),

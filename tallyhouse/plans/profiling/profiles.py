@@ -157,7 +157,8 @@ def file_time_ranges(payments: DataFrame) -> DataFrame:
     return (
         OrderedGroups.plan(files, [], ["_source_file"])
         .before(files, reached=highest(F.col("last_event_at")))
-        .select(*files.columns, F.expr("(first_event_at < reached) IS TRUE").alias("overlaps_earlier"))
+        .withColumn("overlaps_earlier", F.expr("(first_event_at < reached) IS TRUE"))
+        .drop("reached")
     )
 
 

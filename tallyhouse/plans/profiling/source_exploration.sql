@@ -1,7 +1,8 @@
 -- with: payment_rows = all_payment_rows, change_rows = all_change_rows
 -- with: merchant_rows = all_merchant_rows
 -- uses: profile_duplicates, profile_bad_amounts, profile_future_ts, profile_unknown_merchants
--- uses: cdc_stale_events, profile_amounts, profile_status, profile_orphan_customers, file_ts_overlap
+-- uses: cdc_stale_events, profile_amounts, profile_status, profile_orphan_customers
+-- uses: file_ts_overlap
 SELECT
     (SELECT count(*) FROM payment_rows) AS n_lines,
     (SELECT count(*) FROM profile_duplicates) AS duplicate_ids,

@@ -7,7 +7,8 @@ WITH expectations AS (
         ]) AS expectation,
         'quarantine' AS on_failure
     UNION ALL SELECT 'duplicate_id', 'drop'
-    UNION ALL SELECT unnest(['late_arrival', 'comma_amount', 'unknown_merchant', 'stale_change']), 'warn'
+    UNION ALL
+    SELECT unnest(['late_arrival', 'comma_amount', 'unknown_merchant', 'stale_change']), 'warn'
 ),
 failures AS (
     SELECT unnest(string_split(rejection_reasons, '|')) AS failed FROM classified_rows
@@ -15,7 +16,8 @@ failures AS (
     UNION ALL SELECT 'late_arrival' FROM classified_rows WHERE lag_us >= 86400000000
     UNION ALL SELECT 'comma_amount' FROM transaction_feed WHERE amount LIKE '%,%'
     UNION ALL SELECT 'stale_change' FROM cdc_stale_events
-    UNION ALL SELECT 'unknown_merchant' FROM transaction_feed ANTI JOIN merchant_feed USING (merchant_id)
+    UNION ALL SELECT 'unknown_merchant'
+        FROM transaction_feed ANTI JOIN merchant_feed USING (merchant_id)
         WHERE merchant_id IS NOT NULL
 )
 SELECT *, n_failed / nullif(n_checked, 0) AS failed_share

@@ -6,9 +6,11 @@ SELECT * FROM (
             '|',
             nullif(rejection_reasons, ''),
             CASE WHEN transaction_id IS NOT NULL AND amount LIKE '%,%' THEN 'amount_virgule' END,
-            CASE WHEN transaction_id IS NOT NULL AND merchant_id IS NOT NULL AND merchant_id NOT IN (
-                SELECT merchant_id FROM merchant_feed WHERE merchant_id IS NOT NULL
-            ) THEN 'merchant_inconnu' END
+            CASE
+                WHEN transaction_id IS NOT NULL AND merchant_id IS NOT NULL AND merchant_id NOT IN (
+                    SELECT merchant_id FROM merchant_feed WHERE merchant_id IS NOT NULL
+                ) THEN 'merchant_inconnu'
+            END
         ) AS rejection_reasons,
         _source_file, _ingested_at
     FROM classified_rows

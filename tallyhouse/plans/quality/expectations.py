@@ -1,13 +1,19 @@
 """One expectation per known anomaly of the source, with what is done about it."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.metrics import ratio
+from tallyhouse.operators.checks import IntegrityError
 from tallyhouse.operators.joins import side_by_side
+from tallyhouse.operators.rules import Rule
 from tallyhouse.plans.quality.changes import stale_changes
 from tallyhouse.plans.silver import validation
 
+METRICS = "dq_metrics"
+
 _ROW_RULES = {
     "quarantine": validation.REJECTIONS,
     "warn": (validation.LATE_ARRIVAL, validation.COMMA_AMOUNT, validation.UNKNOWN_MERCHANT),
@@ -18,18 +24,7 @@ def expectation_metrics(payments: DataFrame, changes: DataFrame, merchants: Data
     """How many Bronze rows each expectation checked, and how many failed it, even if none did."""
     classified = validation.classify(validation.with_announcement(payments, merchants))
     counts = side_by_side(
-        classified.agg(
-            F.count("*").alias("n_payments"),
-            F.count_if("is_valid").alias("n_valid"),
-            *(
-                F.count_if(rule.is_broken()).alias(rule.name)
-                for rules in _ROW_RULES.values()
-                for rule in rules
-            ),
-        ),
-        validation.classify(payments)
-        .where("is_valid")
-        .agg(F.countDistinct("transaction_id").alias("n_kept")),
+        _payment_counts(classified, [rule for rules in _ROW_RULES.values() for rule in rules]),
         changes.agg(F.count("*").alias("n_changes")),
         stale_changes(changes).agg(F.count("*").alias("n_stale")),
     )
@@ -46,6 +41,42 @@ def expectation_metrics(payments: DataFrame, changes: DataFrame, merchants: Data
     return metrics.withColumn("failed_share", ratio("n_failed", "n_checked"))
 
 
+def require_within(metrics: DataFrame, max_shares: Mapping[str, float]) -> None:
+    """Raise if a named expectation fails on more than its allowed share of the rows."""
+    shares = dict(metrics.select("expectation", "failed_share").fillna(0).collect())
+    if unknown := sorted(max_shares.keys() - shares.keys()):
+        raise ValueError(f"there are no such expectations: {', '.join(unknown)}")
+    if excessive := {name: shares[name] for name in max_shares if shares[name] > max_shares[name]}:
+        raise IntegrityError(f"expectations fail too often: {excessive}")
+
+
+def _payment_counts(classified: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows, the valid ones, their distinct ids and the breaches of each rule, in one pass.
+
+    Every row is counted once under its set of faults and, if it is valid, once under its id.
+    """
+    faults = sum(rule.is_broken().cast("int") * 2**bit for bit, rule in enumerate(rules))
+    valid_id = F.when(F.col("is_valid"), F.col("transaction_id"))
+    counted = (
+        classified.select(faults.alias("faults"), valid_id.alias("valid_id"))
+        .groupingSets([["faults"], ["valid_id"]], "faults", "valid_id")
+        .count()
+    )
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    return counted.agg(
+        rows_where(F.isnotnull("faults")).alias("n_payments"),
+        rows_where(F.isnotnull("valid_id")).alias("n_valid"),
+        F.count("valid_id").alias("n_kept"),
+        *(
+            rows_where(F.bit_get("faults", F.lit(bit)) == 1).alias(rule.name)
+            for bit, rule in enumerate(rules)
+        ),
+    )
+
+
 def _expectation(name: str, action: str, checked: str, failed: Column) -> Column:
     return F.struct(
         F.lit(name).alias("expectation"),

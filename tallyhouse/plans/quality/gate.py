@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.incremental import only, without
-from tallyhouse.plans.silver.payments import PAYMENTS, clean_payments, merge_payments
+from tallyhouse.plans.silver.payments import absorb
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
@@ -31,13 +31,12 @@ def publish_through_gate(
     progress: Progress | None = None,
     max_rejected_percent: float = MAX_REJECTED_PERCENT,
 ) -> DataFrame:
-    """Publish payments from the sound files, store the held files whole, and report per file."""
+    """Take the sound files into Silver, store the held files whole, and report per file."""
     verdicts = materialize(judge_files(bronze, max_rejected_percent))
     held = verdicts.where("held").select("_source_file")
-    passed = clean_payments(without(bronze, held))
     published, _ = run_together(
         warehouse.spark,
-        lambda: merge_payments(warehouse.table(PAYMENTS), passed, progress),
+        lambda: absorb(warehouse, classify(without(bronze, held)), progress),
         lambda: warehouse.table(HELD).append(only(bronze, held), progress),
     )
     counts = published.read().groupBy("_source_file").agg(F.count("*").alias("n_published"))

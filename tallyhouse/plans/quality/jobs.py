@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bronze.ingest import ingest_all
 from tallyhouse.plans.gold.refresh import refresh_gold
 from tallyhouse.plans.quality import changes, reconcile
-from tallyhouse.plans.quality.expectations import expectation_metrics
+from tallyhouse.plans.quality.expectations import METRICS, expectation_metrics
 from tallyhouse.plans.quality.gate import publish_through_gate
 from tallyhouse.plans.quality.repair import damaged_lines, replay_quarantine
 from tallyhouse.plans.silver import payments
@@ -39,7 +39,7 @@ def dq_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the failure count and action of each of the twelve expectations."""
-    return store("dq_metrics", expectation_metrics(*(feed.read(spark, data_dir) for feed in FEEDS)))
+    return store(METRICS, expectation_metrics(*(feed.read(spark, data_dir) for feed in FEEDS)))
 
 
 def dq_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def cdc_stale_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_raw_bronze(
     spark: SparkSession, data_dir: str, ingested_until: datetime = INGESTED_UNTIL
 ) -> DataFrame:
-    """Ingest the files landed before `ingested_until`, let the others land, and compare them all."""
+    """Ingest the files landed before `ingested_until`, let the others land, and compare all."""
     warehouse = Warehouse.fresh(spark)
     replay = LandingReplay(read_landing_lines(spark, data_dir), [ingested_until])
     ingest_all(warehouse, replay.deliver())
@@ -105,9 +105,10 @@ def reconcile_gold_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three Gold tables and tie their revenue back to Silver, per currency."""
     warehouse = Warehouse.fresh(spark)
     merchants, log = MERCHANTS.read(spark, data_dir), CUSTOMERS.read(spark, data_dir)
+    clean = payments.read_payments(spark, data_dir)
     run_together(
         spark,
-        lambda: warehouse.table(payments.PAYMENTS).overwrite(payments.read_payments(spark, data_dir)),
+        lambda: warehouse.table(payments.PAYMENTS).overwrite(clean),
         lambda: warehouse.table(MERCHANT_RECORDS).overwrite(latest_merchants(merchants)),
         lambda: warehouse.table(HISTORY).overwrite(customer_history(log)),
     )

@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import digest
 from tallyhouse.functions.json_lines import is_blank
 from tallyhouse.functions.metrics import is_success, money_or_zero
-from tallyhouse.operators.checks import repeated_keys, require_none
+from tallyhouse.operators.checks import require_none
 from tallyhouse.operators.history import END
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.gold import figures
 from tallyhouse.plans.silver.customers import HISTORY
-from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, accepted
+from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, accepted, require_unique_ids
 from tallyhouse.plans.silver.validation import classify
-from tallyhouse.sources.feeds import FEEDS, PAYMENT_FIELDS, PROVENANCE, Feed
+from tallyhouse.sources.feeds import FEEDS, PAYMENT_FIELDS, Feed
 from tallyhouse.sources.landing import LINE, read_lines
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -41,28 +42,37 @@ def raw_against_bronze(warehouse: Warehouse, landing_dir: str) -> DataFrame:
 def bronze_against_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Per source file: the rows that were kept, quarantined or dropped as repeats.
 
-    Repeats are found by comparing each valid row with the stored payment of its id, not by
-    subtraction, so the sum is a real test. Raises if a file does not balance.
+    A repeat is a valid row that is not stored while another one of its id is. Repeats are not
+    taken to be the remainder, so the sum is a real test. Raises if a file does not balance.
     """
     payments, quarantine = warehouse.read(PAYMENTS), warehouse.read(QUARANTINE)
-    content, origin = F.struct(*PAYMENT_FIELDS), F.struct(*PROVENANCE)
-    kept = payments.select("transaction_id", content.alias("_content"), origin.alias("_origin"))
-    is_kept_row = (F.col("_content") == content) & (F.col("_origin") == origin)
+    require_unique_ids(payments)
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        content = digest(PAYMENT_FIELDS).alias("content")
+        return rows.select("transaction_id", "_source_file", content, F.lit(sign).alias("copies"))
+
+    dropped = materialize(
+        union_all([signed(accepted(classify(bronze)), 1), signed(payments, -1)])
+        .groupBy("transaction_id", "_source_file", "content")
+        .agg(F.sum("copies").alias("copies"))
+        .where("copies > 0")
+    )
+    kept = payments.select("transaction_id", digest(PAYMENT_FIELDS).alias("kept"))
     report = materialize(
         _tally(
             _per_file(bronze, n_bronze=F.count("*")),
             _per_file(payments, n_silver=F.count("*")),
             _per_file(quarantine, n_quarantined=F.count("*")),
             _per_file(
-                lookup(accepted(classify(bronze)), kept, ["transaction_id"], "inner"),
-                n_duplicates=F.count("*") - F.countDistinct(F.when(is_kept_row, F.col("transaction_id"))),
-                n_conflicting=F.count_if(F.col("_content") != content),
+                dropped.join(kept, "transaction_id"),
+                n_duplicates=F.sum("copies"),
+                n_conflicting=F.sum(F.when(F.col("content") != F.col("kept"), F.col("copies"))),
             ),
         )
     )
     unbalanced = report.where("n_bronze != n_silver + n_quarantined + n_duplicates")
-    repeated = repeated_keys(payments, "transaction_id")
-    require_none({"files that do not balance": unbalanced, "transaction ids stored twice": repeated})
+    require_none({"files that do not balance": unbalanced})
     return report
 
 

@@ -3,7 +3,8 @@ WITH compared AS (
     SELECT
         _source_file,
         copy_no,
-        (customer_id, merchant_id, amount, currency, channel, status, event_ts, device_os) AS content,
+        (customer_id, merchant_id, amount, currency, channel, status, event_ts, device_os)
+            AS content,
         first(content) OVER (PARTITION BY transaction_id ORDER BY copy_no) AS kept
     FROM valid_copies
 )

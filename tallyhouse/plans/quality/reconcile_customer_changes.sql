@@ -4,7 +4,11 @@ WITH outcomes AS (
     UNION ALL
     SELECT
         _ingested_at,
-        CASE WHEN customer_id IS NULL THEN 'no_key' WHEN seq IS NULL THEN 'no_seq' ELSE 'lost_tie' END
+        CASE
+            WHEN customer_id IS NULL THEN 'no_key'
+            WHEN seq IS NULL THEN 'no_seq'
+            ELSE 'lost_tie'
+        END
     FROM (
         SELECT customer_id, seq, _ingested_at FROM customer_feed
         EXCEPT ALL SELECT customer_id, seq, _ingested_at FROM winning_changes

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import salvage_field
+from tallyhouse.operators.incremental import only
 from tallyhouse.operators.joins import flag_known
 from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, accepted, first_copies, unseen
 from tallyhouse.plans.silver.validation import classify
@@ -44,12 +45,16 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
 
 def damaged_lines(bronze: DataFrame, feed: Feed) -> DataFrame:
     """The feed's rescued lines, with the id found in each and whether that id also came intact."""
-    damaged = bronze.where(F.col("_rescued_data").isNotNull()).select(
-        F.lit(feed.export).alias("feed"),
-        "_source_file",
-        "_rescued_data",
-        salvage_field("_rescued_data", feed.id_column).alias("salvaged_id"),
+    damaged = materialize(
+        bronze.where(F.col("_rescued_data").isNotNull()).select(
+            F.lit(feed.export).alias("feed"),
+            "_source_file",
+            "_rescued_data",
+            salvage_field("_rescued_data", feed.id_column).alias("salvaged_id"),
+        )
     )
     intact = bronze.where(F.col("_rescued_data").isNull())
     intact = intact.select(F.col(feed.id_column).alias("salvaged_id"))
-    return flag_known(damaged, intact, "salvaged_id", "seen_intact")
+    # Few ids are damaged, so looking for just those spares a shuffle of all the others.
+    seen = only(intact, damaged.select("salvaged_id").distinct())
+    return flag_known(damaged, seen, "salvaged_id", "seen_intact")

@@ -1,6 +1,7 @@
 -- The raw payments with status and amount respelled, which leaves valid rows as they are.
 SELECT * REPLACE (
-    translate(trim(status, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS status,
+    translate(trim(status, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+        AS status,
     CASE
         WHEN regexp_matches(amount, '\.[^,]*$') THEN regexp_replace(amount, '[ ,]', '', 'g')
         ELSE replace(amount, ' ', '')

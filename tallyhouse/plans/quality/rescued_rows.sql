@@ -1,5 +1,6 @@
 WITH feeds AS (
-    SELECT 'transaction_feed' AS feed, 'transaction_id' AS id_name, transaction_id AS id, COLUMNS('^_')
+    SELECT
+        'transaction_feed' AS feed, 'transaction_id' AS id_name, transaction_id AS id, COLUMNS('^_')
     FROM transaction_feed
     UNION ALL SELECT 'customer_feed', 'customer_id', customer_id, COLUMNS('^_') FROM customer_feed
     UNION ALL SELECT 'merchant_feed', 'merchant_id', merchant_id, COLUMNS('^_') FROM merchant_feed

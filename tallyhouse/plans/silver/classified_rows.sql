@@ -18,7 +18,9 @@ SELECT
         CASE WHEN coalesce(amount_clean, 0) <= 0 THEN 'amount_invalide' END,
         CASE WHEN instant IS NULL THEN 'event_ts_invalide' END,
         CASE WHEN lag_us < -86400000000 THEN 'event_ts_futur' END,
-        CASE WHEN coalesce(status, '') NOT IN ('SUCCESS', 'FAILED', 'PENDING') THEN 'status_invalide' END
+        CASE
+            WHEN coalesce(status, '') NOT IN ('SUCCESS', 'FAILED', 'PENDING') THEN 'status_invalide'
+        END
     ) END AS rejection_reasons
 FROM payment_rows
 LEFT JOIN readable_times ON spelling = event_ts

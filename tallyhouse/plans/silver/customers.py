@@ -62,7 +62,7 @@ def refresh_customers(warehouse: Warehouse) -> Table:
     derivation = from_change_log(customer_history, require_consistent)
     history, _ = run_together(
         warehouse.spark,
-        lambda: derivation.refresh(warehouse.table(HISTORY), [log]),
+        lambda: derivation.refresh(warehouse, HISTORY, [log.name]),
         lambda: set_aside.append(unusable, log.progress),
     )
     return history

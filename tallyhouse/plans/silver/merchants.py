@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
 from tallyhouse.operators.joins import join_on
-from tallyhouse.sources import feeds
-from tallyhouse.sources.feeds import MERCHANT_FIELDS, PROVENANCE
+from tallyhouse.sources.feeds import MERCHANT_FIELDS, MERCHANTS, PROVENANCE
 from tallyhouse.sources.tables import Changes, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -24,13 +23,13 @@ def latest_merchants(bronze: DataFrame) -> DataFrame:
     The provenance stays with it, so that a record which turns up later can be ranked against it.
     """
     order = [F.desc(name) for name in ("_ingested_at", "_source_file", *MERCHANT_FIELDS)]
-    return first_per_key(bronze.select(*feeds.MERCHANTS.columns, *PROVENANCE), ["merchant_id"], order)
+    return first_per_key(bronze.select(*MERCHANTS.columns, *PROVENANCE), ["merchant_id"], order)
 
 
 def refresh_merchants(warehouse: Warehouse) -> Table:
     """Upsert the records that Bronze has gained since the last refresh."""
-    bronze = warehouse.table(feeds.MERCHANTS.bronze_table)
-    return Derivation(latest_merchants, _upserts).refresh(warehouse.table(MERCHANT_RECORDS), [bronze])
+    derivation = Derivation(latest_merchants, _upserts)
+    return derivation.refresh(warehouse, MERCHANT_RECORDS, [MERCHANTS.bronze_table])
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return join_on(after, earlier, ["merchant_id"], "left").select(
-        *feeds.MERCHANTS.columns, action.alias("merge_action")
+        *MERCHANTS.columns, action.alias("merge_action")
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import digest
 from tallyhouse.operators.checks import repeated_keys, require_none
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.incremental import only, replace_keys
@@ -20,12 +21,14 @@ QUARANTINE = "silver_transactions_quarantine"
 def accepted(classified: DataFrame) -> DataFrame:
     """The valid rows with typed amount and time. An id may still occur several times."""
     typed = {"amount": F.col("amount_clean"), "event_ts": F.col("event_ts_clean")}
-    return classified.where("is_valid").withColumns(typed).select(*TRANSACTIONS.columns, *PROVENANCE)
+    valid = classified.where("is_valid").withColumns(typed)
+    return valid.select(*TRANSACTIONS.columns, *PROVENANCE)
 
 
 def rejected(classified: DataFrame) -> DataFrame:
     """The invalid rows with their reasons. All raw values stay, so that they can be repaired."""
-    return classified.where("NOT is_valid").select(*TRANSACTIONS.bronze_columns, "rejection_reasons")
+    invalid = classified.where("NOT is_valid")
+    return invalid.select(*TRANSACTIONS.bronze_columns, "rejection_reasons")
 
 
 def quarantine_report(quarantine: DataFrame) -> DataFrame:
@@ -36,7 +39,8 @@ def quarantine_report(quarantine: DataFrame) -> DataFrame:
 
 def first_copies(valid: DataFrame) -> DataFrame:
     """The copy of each id that was ingested first. File name and content settle ties."""
-    return first_per_key(valid, ["transaction_id"], ["_ingested_at", "_source_file", *PAYMENT_FIELDS])
+    order = ["_ingested_at", "_source_file", *PAYMENT_FIELDS]
+    return first_per_key(valid, ["transaction_id"], order)
 
 
 def clean_payments(bronze: DataFrame) -> DataFrame:
@@ -56,8 +60,9 @@ def unseen(few: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def require_unique_ids(payments: DataFrame) -> None:
-    """Raise if a transaction id occurs twice."""
-    require_none({"transaction ids stored twice": repeated_keys(payments, "transaction_id")})
+    """Raise if a transaction id occurs twice. Ids are compared by 128 bits of hash."""
+    ids = payments.select(*(digest(["transaction_id"], seed) for seed in (0, 1))).toDF("a", "b")
+    require_none({"transaction ids stored twice": repeated_keys(ids, "a", "b")})
 
 
 def merge_payments(table: Table, payments: DataFrame, progress: Progress | None = None) -> Table:
@@ -92,7 +97,7 @@ def absorb(warehouse: Warehouse, classified: DataFrame, progress: Progress | Non
 
 
 def absorb_export(warehouse: Warehouse, data_dir: str) -> Table:
-    """Start the payments and the quarantine from the exported feed, without copying it to Bronze."""
+    """Start the payments and the quarantine from the exported feed, without a copy in Bronze."""
     rows = TRANSACTIONS.read(warehouse.spark, data_dir)
     return absorb(warehouse, classify(rows), {TRANSACTIONS.export: 1})
 
@@ -104,9 +109,10 @@ def refresh_payments(warehouse: Warehouse) -> Table:
     """
     bronze = warehouse.table(TRANSACTIONS.bronze_table)
     payments, quarantine = warehouse.table(PAYMENTS), warehouse.table(QUARANTINE)
+    progress = bronze.progress
     run_together(
         warehouse.spark,
-        lambda: merge_payments(payments, clean_payments(bronze.news_for(payments)), bronze.progress),
-        lambda: quarantine.append(rejected(classify(bronze.news_for(quarantine))), bronze.progress),
+        lambda: merge_payments(payments, clean_payments(bronze.news_for(payments)), progress),
+        lambda: quarantine.append(rejected(classify(bronze.news_for(quarantine))), progress),
     )
     return payments

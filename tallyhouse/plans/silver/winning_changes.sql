@@ -4,7 +4,8 @@ WITH winners AS (
     SELECT
         *,
         CASE
-            WHEN op IS DISTINCT FROM 'DELETE' THEN [full_name, phone, city, kyc_level, status, created_at]
+            WHEN op IS DISTINCT FROM 'DELETE'
+            THEN [full_name, phone, city, kyc_level, status, created_at]
         END AS content
     FROM change_rows
     WHERE customer_id IS NOT NULL AND seq IS NOT NULL

@@ -3,7 +3,8 @@
 WITH boundaries AS (
     SELECT
         *,
-        max(coalesce(instant, _ingested_at)) OVER (PARTITION BY customer_id ORDER BY seq) AS valid_from
+        max(coalesce(instant, _ingested_at)) OVER (PARTITION BY customer_id ORDER BY seq)
+            AS valid_from
     FROM winning_changes
     LEFT JOIN readable_times ON spelling = changed_at
     WHERE outcome IN ('opened_version', 'closed_account')

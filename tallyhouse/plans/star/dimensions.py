@@ -57,9 +57,10 @@ def merchant_dimension(bronze: DataFrame) -> DataFrame:
 
 def date_dimension(payments: DataFrame) -> DataFrame:
     """Every calendar day from the first payment to the last, with Gregorian and ISO 8601 parts."""
-    span = payments.agg(F.min(utc_day("event_ts")).alias("first"), F.max(utc_day("event_ts")).alias("last"))
+    days = F.sequence(utc_day(F.min("event_ts")), utc_day(F.max("event_ts")))
+    calendar = payments.agg(days.alias("days")).select(F.explode("days").alias("calendar_date"))
     day = F.col("calendar_date")
-    return span.select(F.explode(F.sequence("first", "last")).alias("calendar_date")).select(
+    return calendar.select(
         date_key(day).alias("date_key"),
         day,
         F.year(day).alias("calendar_year"),
@@ -83,7 +84,7 @@ def require_sound_versions(dimension: DataFrame) -> None:
 def refresh_dim_customer(warehouse: Warehouse) -> Table:
     """Rework the versions of the customers with new changes; surviving versions keep their keys."""
     derivation = from_change_log(customer_dimension, require_sound_versions)
-    return derivation.refresh(warehouse.table(DIM_CUSTOMER), [warehouse.table(CUSTOMERS.bronze_table)])
+    return derivation.refresh(warehouse, DIM_CUSTOMER, [CUSTOMERS.bronze_table])
 
 
 def refresh_dim_merchant(warehouse: Warehouse) -> Table:
@@ -94,7 +95,7 @@ def refresh_dim_merchant(warehouse: Warehouse) -> Table:
         return ids, only(merchant_dimension(only(bronze.current, ids)), ids)
 
     derivation = Derivation(merchant_dimension, upserts)
-    return derivation.refresh(warehouse.table(DIM_MERCHANT), [warehouse.table(MERCHANTS.bronze_table)])
+    return derivation.refresh(warehouse, DIM_MERCHANT, [MERCHANTS.bronze_table])
 
 
 def refresh_dim_date(warehouse: Warehouse) -> Table:

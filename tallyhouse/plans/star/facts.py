@@ -104,7 +104,8 @@ def restate(
             *columns, F.isnotnull("_stored").alias("_moved")
         )
     )
-    return touched_keys("transaction_id", rows.where("_moved"), payments.removed), rows.drop("_moved")
+    outdated = touched_keys("transaction_id", rows.where("_moved"), payments.removed)
+    return outdated, rows.drop("_moved")
 
 
 def refresh_star(warehouse: Warehouse) -> Table:
@@ -128,10 +129,9 @@ def refresh_star(warehouse: Warehouse) -> Table:
 
         require_none({f"unknown values of {key}": unknown(key) for key in keys})
 
-    payments = warehouse.table(PAYMENTS)
     derivation = Derivation(payment_facts, _fact_updates, require_known_keys)
-    facts = derivation.refresh(warehouse.table(FACTS), [payments, customers, merchants])
-    require_same_count({"facts": facts.read(), "payments": payments.read()})
+    facts = derivation.refresh(warehouse, FACTS, [PAYMENTS, customers.name, merchants.name])
+    require_same_count({"facts": facts.read(), "payments": warehouse.read(PAYMENTS)})
     return facts
 
 
@@ -139,11 +139,12 @@ def repointed(changes: Changes) -> DataFrame:
     """The facts whose pointers differ after a restatement, with their old and new values."""
     old = changes.removed.select("transaction_id", F.struct(*POINTERS).alias("old"))
     pairs = changes.added.withColumn("new", F.struct(*POINTERS)).join(old, "transaction_id")
+    sides = ("old", "new")
     return pairs.where(F.col("old") != F.col("new")).select(
         "transaction_id",
         "customer_id",
         "merchant_id",
-        *(F.col(side)[name].alias(f"{side}_{name}") for name in POINTERS for side in ("old", "new")),
+        *(F.col(side)[name].alias(f"{side}_{name}") for name in POINTERS for side in sides),
     )
 
 
@@ -156,6 +157,5 @@ def _fact_updates(
         "merchant_id", merchants.added.join(merchants.removed, "merchant_id", "left_anti")
     )
     suspects = only(stored, changed).union(without(only(stored, announced), changed))
-    return restate(
-        suspects, payments, lambda rows: with_dimension_keys(rows, customers.current, merchants.current)
-    )
+    dimensions = customers.current, merchants.current
+    return restate(suspects, payments, lambda rows: with_dimension_keys(rows, *dimensions))

@@ -42,7 +42,7 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repoint stored facts after late customer changes and merchant records; returns those moved."""
+    """Repoint stored facts after late customer and merchant records; returns those that moved."""
     warehouse, landing_dir = run_together(
         spark,
         lambda: _warehouse_with_sources(spark, data_dir),
@@ -60,7 +60,7 @@ def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_layout_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files, bytes and time that the arranged facts save against plain ones, per typical read."""
+    """The files, bytes and time that arranged facts save against plain ones, per typical read."""
     facts = store(FACTS, payment_facts(*fact_inputs(spark, data_dir)))
     return layout.layout_gain(facts, layout.write_clustered(facts, new_folder(spark, "clustered")))
 

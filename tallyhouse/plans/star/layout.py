@@ -52,7 +52,8 @@ def answer(facts: DataFrame, probe: Probe) -> DataFrame:
 def answer_probes(facts: DataFrame, probes: Mapping[str, Probe] = PROBES) -> DataFrame:
     """The answers to all probes. Each is a scan of its own, so each skips what it can."""
     return union_all(
-        answer(facts, probe).select(F.lit(name).alias("probe"), "*") for name, probe in probes.items()
+        answer(facts, probe).select(F.lit(name).alias("probe"), "*")
+        for name, probe in probes.items()
     )
 
 
@@ -64,7 +65,8 @@ def layout_gain(
     A file is needed if its range of values overlaps the probe's in every column, which is the test
     that folder names and Parquet statistics allow. Seconds are the wall time of one real read.
     """
-    costs = _read_costs(plain, probes, "plain").join(_read_costs(clustered, probes, "clustered"), "probe")
+    plain_costs = _read_costs(plain, probes, "plain")
+    costs = plain_costs.join(_read_costs(clustered, probes, "clustered"), "probe")
     columns = []
     for cost in ("files", "bytes", "seconds"):
         saved = 1 - ratio(f"clustered_{cost}", f"plain_{cost}")

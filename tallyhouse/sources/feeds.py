@@ -80,7 +80,7 @@ FEEDS = (TRANSACTIONS, CUSTOMERS, MERCHANTS)
 
 def read_landing_lines(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
     """The archive of files that are not ingested yet, one row per line: of `feeds`, or all."""
-    schema = "file_name string, folder string, line_no bigint, line_text string, landed_at timestamp"
+    schema = "file_name string, folder string, line_no long, line_text string, landed_at timestamp"
     lines = _read_export(spark, data_dir, "landing_lines", schema)
     return lines.where(lines["folder"].isin([feed.folder for feed in feeds])) if feeds else lines
 

@@ -7,8 +7,6 @@ large for one task to write. It is therefore a folder of parts that carries both
 `<landing>/raw/<feed>/restored=<delivery>/file=<microseconds>_<name>/`.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from tallyhouse.sources.files import Folder
 LINE = "_line"
 MAX_BATCH_BYTES = 256 * 2**30
 
-_RESTORED = r"restored=[^/]+/file=(-?\d+)_([^/]+)/"
-
 
 def has_landed(spark: SparkSession, landing_dir: str, feed: Feed) -> bool:
     """Whether the source has created the feed's folder yet."""
@@ -49,17 +45,22 @@ def restored_name(file_name: Column | str, landed_at: Column | str) -> Column:
 
 
 def _with_provenance(files: DataFrame, feed: Feed) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    below_feed = F.substring_index(path, f"/{feed.folder}/", -1)
-    is_restored = below_feed.contains("/")
-    landed_at, name = (F.regexp_extract(below_feed, _RESTORED, group) for group in (1, 2))
+    below_feed = F.substring_index("_metadata.file_path", f"/{feed.folder}/", -1)
+    steps = F.col("steps")
+    is_restored = F.size(steps) > 1
+    prefix = F.substring_index(steps[1], "_", 1)
+    landed_at = F.timestamp_micros(F.substring_index(prefix, "=", -1).try_cast("bigint"))
     # The name was escaped three times: by `restored_name`, as a partition value, and as a URI.
-    name = F.url_decode(F.url_decode(F.url_decode(name)))
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.where(path.rlike(rf"/{re.escape(feed.folder)}/(?:{_RESTORED})?[^/]+$")).select(
-        F.col("value").alias(LINE),
-        F.when(is_restored, name).otherwise(own_name).alias("_source_file"),
-        F.when(is_restored, F.timestamp_micros(landed_at.try_cast("bigint")))
-        .otherwise(F.col("_metadata.file_modification_time"))
-        .alias("_ingested_at"),
+    name = F.url_decode(F.url_decode(F.url_decode(F.substr(steps[1], F.length(prefix) + 2))))
+    own_name = F.url_decode(F.replace(steps[0], F.lit("+"), F.lit("%2B")))
+    return (
+        files.withColumn("steps", F.split(below_feed, "/"))
+        .where(~below_feed.contains("/") | below_feed.startswith("restored="))
+        .select(
+            F.col("value").alias(LINE),
+            F.when(is_restored, name).otherwise(own_name).alias("_source_file"),
+            F.when(is_restored, landed_at)
+            .otherwise(F.col("_metadata.file_modification_time"))
+            .alias("_ingested_at"),
+        )
     )

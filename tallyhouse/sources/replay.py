@@ -6,6 +6,7 @@ renaming a folder, so a reader never sees half of it.
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.skew import shuffle_partitions
+from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import Feed, read_landing_lines
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import restored_name
@@ -98,12 +100,14 @@ def replay_rows(*feeds: DataFrame, deliveries: int = DELIVERIES) -> Iterator[lis
     times = union_all(rows.select("_ingested_at") for rows in feeds)
     number = _delivery_number("_ingested_at", even_cuts(times, deliveries))
     folders = [Folder(spark, new_folder(spark, "replay")) for _ in feeds]
-    streams = []
-    for rows, folder in zip(feeds, folders):
+
+    def stage(rows: DataFrame, folder: Folder) -> DataFrame:
         rows.select("*", number).write.partitionBy("delivery").parquet(f"{folder.path}/staging")
         if not folder.glob("staging/delivery=*"):
             rows.write.parquet(f"{folder.path}/inbox/empty")
-        streams.append(spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox/*"))
+        return spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox/*")
+
+    streams = run_together(spark, *(partial(stage, *pair) for pair in zip(feeds, folders)))
     for delivery in range(deliveries):
         for folder in folders:
             for staged in folder.glob(f"staging/delivery={delivery}"):

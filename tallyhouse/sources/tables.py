@@ -203,8 +203,9 @@ class Table:
         Unused files from earlier runs are never deleted: their full paths are returned, for the
         owner of the storage to remove. `Warehouse.purge` first makes sure that none is needed.
         """
-        unused = self._list_files(self.folder.glob("_write=*"))
-        unused -= self._list_files(self._latest.parts)
+        live = set(self._latest.parts)
+        unused = self._list_files(set(self.folder.glob(f"_write=*/{ROLE}=*")) - live) - live
+        self._scan.cache_clear()
         own = {name for name in unused if name.split("/")[0] in self._own_writes}
         for name in own:
             self.folder.remove_file(name)
@@ -272,11 +273,7 @@ class Table:
         return sorted((parts - broken_up | self._list_files(broken_up)) - set(files))
 
     def _list_files(self, parts: Iterable[str]) -> set[str]:
-        paths = [f"{self.folder.path}/{part}" for part in parts]
-        if not paths:
-            return set()
-        reader = self.spark.read.schema(_parse_schema(self._latest.schema))
-        return set(map(_relative, reader.parquet(*paths, recursiveFileLookup=True).inputFiles()))
+        return set(map(_relative, self.read(sorted(parts)).inputFiles()))
 
     def _scan_parts(self, parts: tuple[str, ...], schema: str) -> DataFrame:
         columns = _parse_schema(schema)

@@ -4,6 +4,8 @@ Alerts are appended, each once. One is withdrawn only if its payment gives way t
 that reached the stream out of order.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,11 @@ from tallyhouse.operators.incremental import Derivation, Update, row_by_row, tou
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bronze.ingest import parse_lines, to_bronze
 from tallyhouse.plans.fraud.rules import BigAmountRule, BurstRule, amount_norms
-from tallyhouse.plans.silver.payments import unseen
+from tallyhouse.plans.silver.payments import PAYMENTS, unseen
 from tallyhouse.sources import landing
 from tallyhouse.sources.feeds import TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Changes
+from tallyhouse.sources.tables import Changes, Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.payments import is_on_time, stream_payments
 
@@ -28,7 +30,12 @@ AMOUNT_NORMS = "amount_norms"
 def stream_burst_alerts(
     warehouse: Warehouse, bronze: DataFrame, rule: BurstRule = BurstRule()
 ) -> None:
-    """Alert all members of a burst with the batch that completes it; too late payments don't count.
+    """Alert all members of a burst with the batch that completes it."""
+    stream_payments(warehouse, bronze, partial(refresh_burst_alerts, rule=rule))
+
+
+def refresh_burst_alerts(warehouse: Warehouse, rule: BurstRule = BurstRule()) -> Table:
+    """Add the alerts that the new payments call for. Payments that came too late don't count.
 
     Unfinished bursts need no state of their own. A new payment can only affect its customer's
     payments within one period of it, and these are judged again from the stored ones within two.
@@ -56,12 +63,14 @@ def stream_burst_alerts(
         lapsed = payments.removed if payments.only_added else raised.subtract(due)
         return touched_keys("transaction_id", lapsed), due.join(raised, due.columns, "left_anti")
 
-    alerts, derivation = warehouse.table(BURST_ALERTS), Derivation(bursts, update)
-    stream_payments(warehouse, bronze, lambda payments: derivation.refresh(alerts, [payments]))
+    return Derivation(bursts, update).refresh(warehouse, BURST_ALERTS, [PAYMENTS])
 
 
 def stream_amount_alerts(
-    warehouse: Warehouse, landing_dir: str, history: DataFrame, rule: BigAmountRule = BigAmountRule()
+    warehouse: Warehouse,
+    landing_dir: str,
+    history: DataFrame,
+    rule: BigAmountRule = BigAmountRule(),
 ) -> None:
     """Alert on abnormal amounts straight from the landed files, ignoring ids that `history` has.
 
@@ -78,8 +87,9 @@ def stream_amount_alerts(
     def abnormal(payments: DataFrame) -> DataFrame:
         return unseen(rule.flag(payments, norms.read()), history).select(alerts.columns)
 
+    def raise_alerts(warehouse: Warehouse) -> None:
+        row_by_row("transaction_id", abnormal).refresh(warehouse, AMOUNT_ALERTS, [PAYMENTS])
+
     if landing.has_landed(warehouse.spark, landing_dir, TRANSACTIONS):
         lines = landing.stream_lines(warehouse.spark, landing_dir, TRANSACTIONS)
-        derivation = row_by_row("transaction_id", abnormal)
-        bronze = to_bronze(parse_lines(lines), TRANSACTIONS)
-        stream_payments(warehouse, bronze, lambda payments: derivation.refresh(alerts, [payments]))
+        stream_payments(warehouse, to_bronze(parse_lines(lines), TRANSACTIONS), raise_alerts)

@@ -24,23 +24,22 @@ def stream_enriched_payments(warehouse: Warehouse, bronze: DataFrame, changes: D
 
     The two streams run as one query with one checkpoint, so they stop and resume together.
     """
-    both = union_all(
-        [bronze.select(F.struct("*").alias("payment")), changes.select(F.struct("*").alias("change"))]
-    )
+    sides = {"payment": bronze, "change": changes}
+    both = union_all(rows.select(F.struct("*").alias(name)) for name, rows in sides.items())
 
     def handle(rows: DataFrame, progress: Progress) -> None:
         def side(name: str) -> DataFrame:
             return rows.where(F.col(name).isNotNull()).select(f"{name}.*")
 
+        def apply_payments() -> None:
+            absorb(warehouse, classify(side("payment")), progress)
+
         def apply_changes() -> None:
             warehouse.table(CUSTOMERS.bronze_table).append(side("change"), progress)
             refresh_dim_customer(warehouse)
 
-        run_together(
-            warehouse.spark, apply_changes, lambda: absorb(warehouse, classify(side("payment")), progress)
-        )
-        sources = [warehouse.table(PAYMENTS), warehouse.table(DIM_CUSTOMER)]
-        Derivation(_enrich, _corrections).refresh(warehouse.table(ENRICHED), sources)
+        run_together(warehouse.spark, apply_payments, apply_changes)
+        Derivation(_enrich, _corrections).refresh(warehouse, ENRICHED, [PAYMENTS, DIM_CUSTOMER])
 
     drain(both, warehouse.checkpoint(ENRICHED), handle)
 

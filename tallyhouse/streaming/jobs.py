@@ -32,13 +32,14 @@ def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each open account's latest state up to date from the change stream."""
-    return customers.current_customers(_replay(spark, data_dir, customers.stream_latest_state, CUSTOMERS))
+    warehouse = _replay(spark, data_dir, customers.stream_latest_state, CUSTOMERS)
+    return customers.current_customers(warehouse)
 
 
 def stream_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each streaming payment its customer version, whichever of the two arrives first."""
-    warehouse = _replay(spark, data_dir, enrichment.stream_enriched_payments, TRANSACTIONS, CUSTOMERS)
-    return warehouse.read(enrichment.ENRICHED)
+    job = enrichment.stream_enriched_payments
+    return _replay(spark, data_dir, job, TRANSACTIONS, CUSTOMERS).read(enrichment.ENRICHED)
 
 
 def stream_fraud_burst(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def stream_fraud_burst(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_big_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on newly landed payments whose amounts are abnormal by the norms of the history."""
     warehouse = Warehouse.fresh(spark)
-    history = read_payments(spark, data_dir).select("transaction_id", "amount", "currency", "status")
-    history = materialize(history)
+    history = read_payments(spark, data_dir)
+    history = materialize(history.select("transaction_id", "amount", "currency", "status"))
     lines = read_landing_lines(spark, data_dir, TRANSACTIONS)
     for landing_dir in LandingReplay(lines, even_cuts(lines.select("landed_at"))):
         alerts.stream_amount_alerts(warehouse, landing_dir, history)
@@ -63,7 +64,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, monitor.stream_quality, TRANSACTIONS).read(monitor.MONITOR)
 
 
-def _replay(spark: SparkSession, data_dir: str, job: Callable[..., None], *feeds: Feed) -> Warehouse:
+def _replay(spark: SparkSession, data_dir: str, job: Callable, *feeds: Feed) -> Warehouse:
     """Run a streaming job once per delivery. The runs share nothing but what they store."""
     path = Warehouse.fresh(spark).path
     for streams in replay_rows(*(feed.read(spark, data_dir) for feed in feeds)):

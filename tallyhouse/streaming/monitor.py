@@ -24,7 +24,7 @@ _SMALL_STATE = {
 
 
 def quality_per_period(bronze: DataFrame, alarm_percent: float = ALARM_ABOVE_PERCENT) -> DataFrame:
-    """Per sliding period: all, rejected, malformed and late rows, and whether to raise the alarm."""
+    """Per sliding period: all, rejected, malformed and late rows, and whether to raise an alarm."""
     valid = F.col("is_valid")
     return (
         classify(bronze)

@@ -1,17 +1,17 @@
 """Validate payments as they stream in, and keep the daily figures level with them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.functions.dates import HOUR, elapsed
 from tallyhouse.operators.incremental import row_by_row
 from tallyhouse.plans.gold.refresh import refresh_daily_kpis
-from tallyhouse.plans.silver.payments import absorb
+from tallyhouse.plans.silver.payments import PAYMENTS, absorb
 from tallyhouse.plans.silver.validation import classify
-from tallyhouse.session import run_together
 from tallyhouse.sources.streams import drain
-from tallyhouse.sources.tables import Progress, Table
+from tallyhouse.sources.tables import Progress
 from tallyhouse.sources.warehouse import Warehouse
 
 TOO_LATE = "too_late_transactions"
@@ -28,27 +28,23 @@ def is_on_time(max_lateness: int = MAX_LATENESS) -> Column:
 
 
 def stream_payments(
-    warehouse: Warehouse, bronze: DataFrame, then: Callable[[Table], object] | None = None
+    warehouse: Warehouse, bronze: DataFrame, *then: Callable[[Warehouse], object]
 ) -> None:
-    """Merge each batch into the payments and the quarantine, `then` act on the payments table."""
+    """Merge each batch into the payments and the quarantine, `then` refresh what follows them."""
 
     def handle(rows: DataFrame, progress: Progress) -> None:
-        payments = absorb(warehouse, classify(rows), progress)
-        if then:
-            then(payments)
+        absorb(warehouse, classify(rows), progress)
+        warehouse.run_together(*then)
 
     drain(bronze, warehouse.checkpoint("payments"), handle)
 
 
 def stream_daily_figures(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Add each batch's new payments to the daily figures, and set aside those that are too late."""
-    too_late = row_by_row("transaction_id", lambda payments: payments.where(~is_on_time()))
+    count_timely = partial(refresh_daily_kpis, counted=is_on_time())
+    stream_payments(warehouse, bronze, count_timely, _set_aside_too_late)
 
-    def publish(payments: Table) -> None:
-        run_together(
-            warehouse.spark,
-            lambda: refresh_daily_kpis(warehouse, counted=is_on_time()),
-            lambda: too_late.refresh(warehouse.table(TOO_LATE), [payments]),
-        )
 
-    stream_payments(warehouse, bronze, publish)
+def _set_aside_too_late(warehouse: Warehouse) -> None:
+    derivation = row_by_row("transaction_id", lambda payments: payments.where(~is_on_time()))
+    derivation.refresh(warehouse, TOO_LATE, [PAYMENTS])
