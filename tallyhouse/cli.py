@@ -2,15 +2,21 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.plans.bronze import compaction
+from tallyhouse.plans.fraud.evaluation import rule_quality
+from tallyhouse.plans.fraud.rules import ALERTS
 from tallyhouse.plans.lakehouse import pipeline
 from tallyhouse.plans.lakehouse.audit import audit
 from tallyhouse.plans.privacy.erasure import erase_closed_customers
+from tallyhouse.plans.privacy.roles import publish_views
 from tallyhouse.plans.quality.expectations import METRICS
+from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.session import build_session
-from tallyhouse.sources.feeds import FEEDS
+from tallyhouse.sources.feeds import FEEDS, LABEL_SCHEMA
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -35,6 +41,19 @@ def _audit(options: argparse.Namespace) -> None:
     warehouse.read(METRICS).show(truncate=False)
 
 
+def _evaluate(options: argparse.Namespace) -> None:
+    """Show precision and recall of the stored fraud alerts."""
+    warehouse = _warehouse(options)
+    labels = warehouse.spark.read.schema(LABEL_SCHEMA).json(options.labels, mode="FAILFAST")
+    confirmed = first_per_key(labels, ["transaction_id"], ["scenario"])
+    rule_quality(warehouse.read(ALERTS), confirmed, warehouse.read(PAYMENTS)).show()
+
+
+def _mask(options: argparse.Namespace) -> None:
+    """Publish the customer history once per role, masked for each."""
+    publish_views(_warehouse(options), options.secret_file.read_text("utf-8").strip())
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Merge small Bronze files, and print the files that may then be deleted."""
     warehouse = _warehouse(options)
@@ -97,6 +116,12 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, stored, landed).add_argument(
         "--max-share", nargs=2, action="append", default=[], metavar=("EXPECTATION", "SHARE")
     )
+    add("evaluate", _evaluate, stored).add_argument(
+        "--labels", required=True, help="JSON Lines of confirmed frauds: transaction_id, scenario"
+    )
+    add("mask", _mask, stored).add_argument(
+        "--secret-file", required=True, type=Path, help="holds the key for the analysts' tokens"
+    )
     add("compact", _compact, stored)
     add("erase", _erase, stored)
     add("sql", _sql, stored).add_argument("query")

@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import DAY, elapsed, utc_month, whole_periods
 from tallyhouse.functions.metrics import metrics, money_or_zero, ratio, totals
 from tallyhouse.operators.joins import join_on, lookup
 from tallyhouse.plans.gold.figures import event_date
-from tallyhouse.plans.star.facts import with_customer_version
+from tallyhouse.plans.star.versions import with_customer_version
 
 TOP_MERCHANTS = 10
 BASELINE_DAYS = 7

@@ -4,6 +4,8 @@ New payments are added onto the stored figures, so a refresh costs in proportion
 not to the history, and there is no limit on how late a payment may come.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from tallyhouse.functions.metrics import TIME_SPAN, TOTALS, combined_totals, met
 from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys, without
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.gold import figures
-from tallyhouse.plans.silver.customers import HISTORY, open_versions
+from tallyhouse.plans.silver.customers import HISTORY
 from tallyhouse.plans.silver.merchants import MERCHANT_RECORDS
 from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.sources.tables import Changes, Table
 from tallyhouse.sources.warehouse import Warehouse
 
+CUSTOMER_TOTALS = "customer_totals"
+
 
 def refresh_gold(warehouse: Warehouse) -> None:
     """Refresh the daily, merchant and customer tables side by side."""
@@ -42,9 +46,15 @@ def refresh_merchant_performance(warehouse: Warehouse) -> Table:
 
 
 def refresh_customer_360(warehouse: Warehouse) -> Table:
-    """Insert, update or delete the rows of the customers that have new payments or changes."""
-    derivation = Derivation(figures.customer_360, _customer_updates)
-    return derivation.refresh(warehouse, figures.CUSTOMER_360, [PAYMENTS, HISTORY])
+    """Insert, update or delete the rows of the customers that have new payments or changes.
+
+    Totals are also kept for closed and unknown customers, in a table of their own, so an account
+    that opens late gets its earlier payments without a search through the history.
+    """
+    totals = Derivation(partial(figures.lifetime_totals, by="customer_id"), _total_updates)
+    totals.refresh(warehouse, CUSTOMER_TOTALS, [PAYMENTS])
+    derivation = Derivation(figures.describe_customers, _customer_updates)
+    return derivation.refresh(warehouse, figures.CUSTOMER_360, [CUSTOMER_TOTALS, HISTORY])
 
 
 def _daily(by: str, counted: Column) -> Derivation:
@@ -65,30 +75,28 @@ def _daily(by: str, counted: Column) -> Derivation:
 
 def _merchant_updates(stored: DataFrame, payments: Changes, merchants: Changes) -> Update:
     ids = touched_keys("merchant_id", payments.touched, merchants.touched)
-    recount = touched_keys("merchant_id", payments.removed)
-    totals = _updated_totals(only(stored, ids), payments, recount)
+    totals = _updated_totals(only(stored, ids), payments, "merchant_id")
     return ids, figures.describe_merchants(totals, only(merchants.current, ids))
 
 
-def _customer_updates(stored: DataFrame, payments: Changes, history: Changes) -> Update:
-    ids = touched_keys("customer_id", payments.touched, history.touched)
-    stored = only(stored, ids)
-    # A new or reopened account may have payments from the time when it had no rows here.
-    newcomers = open_versions(history.added).join(stored, "customer_id", "left_anti")
-    recount = touched_keys("customer_id", payments.removed, newcomers)
-    totals = _updated_totals(stored, payments, recount)
-    return ids, figures.describe_customers(totals, only(history.current, ids))
+def _total_updates(stored: DataFrame, payments: Changes) -> Update:
+    ids = touched_keys("customer_id", payments.touched)
+    return ids, _updated_totals(only(stored, ids), payments, "customer_id")
+
+
+def _customer_updates(_stored: DataFrame, totals: Changes, history: Changes) -> Update:
+    ids = touched_keys("customer_id", totals.touched, history.touched)
+    return ids, figures.describe_customers(only(totals.current, ids), only(history.current, ids))
 
 
-def _updated_totals(stored: DataFrame, payments: Changes, recount: DataFrame) -> DataFrame:
-    """Stored totals plus the added payments, except that the keys in `recount` start afresh.
+def _updated_totals(stored: DataFrame, payments: Changes, key: str) -> DataFrame:
+    """Stored totals plus the added payments.
 
-    A key that lost a payment must be recounted, as a first or last time cannot be subtracted.
+    A key that lost a payment is counted afresh, as a first or last time cannot be subtracted.
     """
-    (key,) = recount.columns
-    parts = [
-        without(stored.where("nb_transactions > 0"), recount),
-        without(figures.lifetime_totals(payments.added, key), recount),
-        figures.lifetime_totals(only(payments.current, recount), key),
-    ]
-    return union_all(parts).groupBy(key, "currency").agg(*combined_totals(), *time_span(*TIME_SPAN))
+    parts = union_all([stored, figures.lifetime_totals(payments.added, key)])
+    if not payments.only_added:
+        recount = touched_keys(key, payments.removed)
+        afresh = figures.lifetime_totals(only(payments.current, recount), key)
+        parts = union_all([without(parts, recount), afresh])
+    return parts.groupBy(key, "currency").agg(*combined_totals(), *time_span(*TIME_SPAN))

@@ -17,7 +17,7 @@ from tallyhouse.plans.silver.customers import HISTORY
 from tallyhouse.plans.silver.layer import refresh_silver
 from tallyhouse.plans.silver.merchants import MERCHANT_RECORDS
 from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE
-from tallyhouse.plans.star.facts import refresh_star
+from tallyhouse.plans.star.facts import FACTS, refresh_star
 from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -27,13 +27,15 @@ LAYERS = {
     "silver": (PAYMENTS, QUARANTINE, MERCHANT_RECORDS, HISTORY),
     "gold": (figures.DAILY_KPIS, figures.MERCHANT_PERFORMANCE, figures.CUSTOMER_360),
 }
+# The large marts are read by day, and a refresh mostly changes recent days.
+PARTITIONING = {FACTS: ["date_key"], figures.MERCHANT_DAILY: ["event_date"]}
 
 
 def open_environment(spark: SparkSession, root: str, environment: str) -> Warehouse:
     """The tables and checkpoints of one environment. Environments share nothing."""
     if environment not in ENVIRONMENTS:
         raise ValueError(f"the environment must be one of {ENVIRONMENTS}, not {environment!r}")
-    return Warehouse(spark, f"{root}/{environment}")
+    return Warehouse(spark, f"{root}/{environment}", PARTITIONING)
 
 
 def run(spark: SparkSession, landing_dir: str, root: str, environment: str = "dev") -> Warehouse:

@@ -8,7 +8,7 @@ from tallyhouse.functions.json_lines import is_blank
 from tallyhouse.functions.metrics import is_success, money_or_zero
 from tallyhouse.operators.checks import require_none
 from tallyhouse.operators.history import END
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.gold import figures
 from tallyhouse.plans.silver.customers import HISTORY
 from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, accepted, require_unique_ids
@@ -65,7 +65,7 @@ def bronze_against_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
             _per_file(payments, n_silver=F.count("*")),
             _per_file(quarantine, n_quarantined=F.count("*")),
             _per_file(
-                dropped.join(kept, "transaction_id"),
+                lookup(dropped, kept, ["transaction_id"], "inner"),
                 n_duplicates=F.sum("copies"),
                 n_conflicting=F.sum(F.when(F.col("content") != F.col("kept"), F.col("copies"))),
             ),

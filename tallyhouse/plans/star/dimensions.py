@@ -57,21 +57,7 @@ def merchant_dimension(bronze: DataFrame) -> DataFrame:
 
 def date_dimension(payments: DataFrame) -> DataFrame:
     """Every calendar day from the first payment to the last, with Gregorian and ISO 8601 parts."""
-    days = F.sequence(utc_day(F.min("event_ts")), utc_day(F.max("event_ts")))
-    calendar = payments.agg(days.alias("days")).select(F.explode("days").alias("calendar_date"))
-    day = F.col("calendar_date")
-    return calendar.select(
-        date_key(day).alias("date_key"),
-        day,
-        F.year(day).alias("calendar_year"),
-        F.quarter(day).alias("calendar_quarter"),
-        F.month(day).alias("calendar_month"),
-        F.dayofmonth(day).alias("day_of_month"),
-        F.extract(F.lit("YEAROFWEEK"), day).alias("iso_year"),
-        F.weekofyear(day).alias("iso_week"),
-        (F.weekday(day) + 1).alias("iso_weekday"),
-        (F.weekday(day) >= 5).alias("is_weekend"),
-    )
+    return _calendar_around(_payment_days(payments))
 
 
 def require_sound_versions(dimension: DataFrame) -> None:
@@ -99,6 +85,33 @@ def refresh_dim_merchant(warehouse: Warehouse) -> Table:
 
 
 def refresh_dim_date(warehouse: Warehouse) -> Table:
-    """Rebuild the calendar if the payments have changed."""
-    payments = warehouse.table(PAYMENTS)
-    return warehouse.table(DIM_DATE).overwrite(date_dimension(payments.read()), payments.progress)
+    """Stretch the calendar over the new payments. Only a removed one can make it shrink."""
+
+    def update(stored: DataFrame, payments: Changes) -> Update:
+        days = _payment_days(payments.current)
+        if payments.only_added:
+            days = _payment_days(payments.added).union(stored.select("calendar_date"))
+        return stored.select("date_key"), _calendar_around(days)
+
+    return Derivation(date_dimension, update).refresh(warehouse, DIM_DATE, [PAYMENTS])
+
+
+def _payment_days(payments: DataFrame) -> DataFrame:
+    return payments.select(utc_day("event_ts").alias("calendar_date"))
+
+
+def _calendar_around(days: DataFrame) -> DataFrame:
+    day = F.col("calendar_date")
+    span = days.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    return span.select(F.explode("days").alias("calendar_date")).select(
+        date_key(day).alias("date_key"),
+        day,
+        F.year(day).alias("calendar_year"),
+        F.quarter(day).alias("calendar_quarter"),
+        F.month(day).alias("calendar_month"),
+        F.dayofmonth(day).alias("day_of_month"),
+        F.extract(F.lit("YEAROFWEEK"), day).alias("iso_year"),
+        F.weekofyear(day).alias("iso_week"),
+        (F.weekday(day) + 1).alias("iso_weekday"),
+        (F.weekday(day) >= 5).alias("is_weekend"),
+    )

@@ -1,24 +1,19 @@
 """The payment facts, each pointing to the customer version that was valid when it was made."""
 
-from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key, utc_day
-from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.checks import require_none, require_same_count
-from tallyhouse.operators.history import START
 from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys, without
-from tallyhouse.operators.joins import flag_known, union_all
+from tallyhouse.operators.joins import flag_known, join_on, union_all
 from tallyhouse.plans.silver.merchants import UNKNOWN_MERCHANT_ID
 from tallyhouse.plans.silver.payments import PAYMENTS
-from tallyhouse.plans.star.dimensions import (
-    refresh_dim_customer,
-    refresh_dim_date,
-    refresh_dim_merchant,
-)
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.plans.star import dimensions
+from tallyhouse.plans.star.dimensions import DIM_CUSTOMER, DIM_DATE, DIM_MERCHANT
+from tallyhouse.plans.star.versions import overtaken, restate, with_customer_version
 from tallyhouse.sources.tables import Changes, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -41,34 +36,6 @@ FACT_COLUMNS = (
 )
 
 
-def with_customer_version(
-    payments: DataFrame, customers: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    """Add `customer_start_at`, `version_match` and some `columns` of the version valid at the time.
-
-    `version_match` is `exact`, or says why the others are null: `unknown_customer`, `before_first`
-    or `after_close`.
-    """
-    version = F.struct(START, "valid_to", *columns).alias("_version")
-    versions = customers.select("customer_id", F.col("valid_from").alias("event_ts"), version)
-    # A state without a time precedes all payments, and so tells early payers from unknown ones.
-    announced = customers.select("customer_id").distinct()
-    states = union_all([versions, announced]).withColumn("_known", F.lit(True))
-    match = (
-        F.when(F.col("_known").isNull(), "unknown_customer")
-        .when(F.col("_version").isNull(), "before_first")
-        .when(F.col("_version.valid_to") <= F.col("event_ts"), "after_close")
-        .otherwise("exact")
-    )
-    valid = F.when(match == "exact", F.col("_version"))
-    return asof_join(payments, states, ["customer_id"], "event_ts").select(
-        *payments.columns,
-        valid[START].alias("customer_start_at"),
-        match.alias("version_match"),
-        *(valid[name].alias(name) for name in columns),
-    )
-
-
 def with_dimension_keys(rows: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add each payment's keys into the three dimensions."""
     merchant = F.when(F.col("_listed"), F.col("merchant_id")).otherwise(UNKNOWN_MERCHANT_ID)
@@ -86,55 +53,36 @@ def payment_facts(payments: DataFrame, customers: DataFrame, merchants: DataFram
     return with_dimension_keys(rows, customers, merchants).select(*FACT_COLUMNS)
 
 
-def restate(
-    suspects: DataFrame, payments: Changes, enrich: Callable[[DataFrame], DataFrame]
-) -> Update:
-    """The ids to drop and rows to add that bring a table of enriched payments up to date.
-
-    `suspects` are the stored rows whose dimensions have changed. They go through `enrich` again,
-    together with the new payments, and those that come out as they are stored are left alone.
-    """
-    columns = suspects.columns
-    inputs = [name for name in columns if name in payments.added.columns]
-    staying = suspects.join(payments.removed, "transaction_id", "left_anti")
-    stored = materialize(staying).select(*inputs, F.struct(columns).alias("_stored"))
-    enriched = enrich(union_all([stored, payments.added.select(inputs)]))
-    rows = materialize(
-        enriched.where(~F.col("_stored").eqNullSafe(F.struct(columns))).select(
-            *columns, F.isnotnull("_stored").alias("_moved")
-        )
-    )
-    outdated = touched_keys("transaction_id", rows.where("_moved"), payments.removed)
-    return outdated, rows.drop("_moved")
-
-
 def refresh_star(warehouse: Warehouse) -> Table:
     """Bring the three dimensions and then the facts up to date; returns the fact table.
 
     New facts are published only if their keys exist in the dimensions.
     """
-    customers, merchants, dates = warehouse.run_together(
-        refresh_dim_customer, refresh_dim_merchant, refresh_dim_date
+    warehouse.run_together(
+        dimensions.refresh_dim_customer,
+        dimensions.refresh_dim_merchant,
+        dimensions.refresh_dim_date,
     )
-    keys = {
-        "customer_key": customers.read().select("customer_key"),
-        "dim_merchant_id": merchants.read().select("merchant_id"),
-        "date_key": dates.read().select("date_key"),
-    }
-
-    def require_known_keys(facts: DataFrame) -> None:
-        def unknown(key: str) -> DataFrame:
-            used = facts.select(key).dropna().distinct()
-            return flag_known(used, keys[key].toDF(key), key, "known").where("NOT known")
-
-        require_none({f"unknown values of {key}": unknown(key) for key in keys})
-
-    derivation = Derivation(payment_facts, _fact_updates, require_known_keys)
-    facts = derivation.refresh(warehouse, FACTS, [PAYMENTS, customers.name, merchants.name])
+    derivation = Derivation(payment_facts, _fact_updates, partial(require_known_keys, warehouse))
+    facts = derivation.refresh(warehouse, FACTS, [PAYMENTS, DIM_CUSTOMER, DIM_MERCHANT])
     require_same_count({"facts": facts.read(), "payments": warehouse.read(PAYMENTS)})
     return facts
 
 
+def require_known_keys(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Raise if a fact has a non-null key that its stored dimension lacks."""
+    keys = ["customer_key", "dim_merchant_id", "date_key"]
+    used = facts.groupingSets([[key] for key in keys], *keys).count().dropna("all", subset=keys)
+    known = union_all(
+        [
+            warehouse.read(DIM_CUSTOMER).select("customer_key"),
+            warehouse.read(DIM_MERCHANT).select(F.col("merchant_id").alias("dim_merchant_id")),
+            warehouse.read(DIM_DATE).select("date_key"),
+        ]
+    )
+    require_none({"keys missing from their dimension": join_on(used, known, keys, "left_anti")})
+
+
 def repointed(changes: Changes) -> DataFrame:
     """The facts whose pointers differ after a restatement, with their old and new values."""
     old = changes.removed.select("transaction_id", F.struct(*POINTERS).alias("old"))
@@ -151,11 +99,11 @@ def repointed(changes: Changes) -> DataFrame:
 def _fact_updates(
     stored: DataFrame, payments: Changes, customers: Changes, merchants: Changes
 ) -> Update:
-    changed = touched_keys("customer_id", customers.touched)
     # Facts point to a merchant by id, so a corrected record moves none of them.
     announced = touched_keys(
         "merchant_id", merchants.added.join(merchants.removed, "merchant_id", "left_anti")
     )
-    suspects = only(stored, changed).union(without(only(stored, announced), changed))
-    dimensions = customers.current, merchants.current
-    return restate(suspects, payments, lambda rows: with_dimension_keys(rows, *dimensions))
+    unplaced = stored.where(F.col("dim_merchant_id") == UNKNOWN_MERCHANT_ID)
+    suspects = only(unplaced, announced).union(without(overtaken(stored, customers), announced))
+    enrich = partial(with_dimension_keys, customers=customers.current, merchants=merchants.current)
+    return restate(suspects, payments, enrich)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 PROVENANCE = ("_source_file", "_ingested_at")
+LABEL_SCHEMA = "transaction_id string, scenario string"
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ def read_landing_lines(spark: SparkSession, data_dir: str, *feeds: Feed) -> Data
 
 def read_fraud_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed frauds. For training and evaluation only; no table or rule may use them."""
-    return _read_export(spark, data_dir, "fraud_truth", "transaction_id string, scenario string")
+    return _read_export(spark, data_dir, "fraud_truth", LABEL_SCHEMA)
 
 
 def _read_export(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:

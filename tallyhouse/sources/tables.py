@@ -235,6 +235,8 @@ class Table:
         fields = [*(_parse_schema(previous.schema) if staying else []), *rows.schema.toNullable()]
         by_name = {column.name: column for column in fields if column.name not in (ROLE, file_per)}
         schema = StructType(list(by_name.values())).json()
+        if previous.partition_by:
+            rows = rows.hint("rebalance", *previous.partition_by)
         written = self._write(rows, role, [file_per] if file_per else previous.partition_by)
         if check:
             check(self._scan(written[role or ADDED], schema))

@@ -1,14 +1,16 @@
 """Attach the valid customer version to payments while both feeds stream in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
+from tallyhouse.operators.incremental import Derivation, Update
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.silver.payments import PAYMENTS, absorb
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.plans.star.dimensions import DIM_CUSTOMER, refresh_dim_customer
-from tallyhouse.plans.star.facts import restate, with_customer_version
+from tallyhouse.plans.star.versions import overtaken, restate, with_customer_version
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS
 from tallyhouse.sources.streams import drain
@@ -50,7 +52,5 @@ def _enrich(payments: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _corrections(stored: DataFrame, payments: Changes, customers: Changes) -> Update:
-    suspects = only(stored, touched_keys("customer_id", customers.touched))
-    return restate(
-        suspects, payments, lambda rows: with_customer_version(rows, customers.current, ATTACHED)
-    )
+    enrich = partial(with_customer_version, customers=customers.current, columns=ATTACHED)
+    return restate(overtaken(stored, customers), payments, enrich)

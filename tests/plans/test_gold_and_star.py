@@ -1,13 +1,16 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.checks import IntegrityError
 from tallyhouse.plans.gold import figures
 from tallyhouse.plans.silver.customers import customer_history
 from tallyhouse.plans.silver.merchants import latest_merchants
 from tallyhouse.plans.star import dimensions, layout
-from tallyhouse.plans.star.facts import payment_facts
+from tallyhouse.plans.star.facts import payment_facts, require_known_keys
+from tallyhouse.plans.star.versions import overtaken
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS
 from tallyhouse.sources.scratch import materialize
 from tests.rows import at, change, frame, iso, merchant, payment, silver, values
@@ -78,6 +81,42 @@ def test_facts_point_to_the_version_valid_at_the_time(spark):
         assert key == keys.get(start)
 
 
+def test_a_change_calls_only_later_payments_into_question(spark, warehouse):
+    def deliver(*rows):
+        warehouse.table(CUSTOMERS.bronze_table).append(frame(spark, CUSTOMERS, rows))
+        return dimensions.refresh_dim_customer(warehouse)
+
+    version = deliver(*(change(2, customer_id=who) for who in ("moved", "idle", "retold"))).version
+    customers = deliver(
+        change(6, customer_id="moved", city="Dakar"),
+        change(6, customer_id="idle"),
+        change(2, customer_id="retold", city="Dakar"),
+        change(6, customer_id="new"),
+    )
+    names = ("idle", "moved", "new", "retold")
+    rows = [(who, hour, at(hours=hour - 12)) for who in names for hour in (1, 5, 6)]
+    stored = frame(spark, "customer_id string, hour int, event_ts timestamp", rows)
+    assert values(overtaken(stored, customers.changes_since(version)), "customer_id", "hour") == [
+        ("moved", 6),
+        *(("new", hour) for hour in (1, 5, 6)),
+        *(("retold", hour) for hour in (5, 6)),
+    ]
+
+
+def test_dangling_keys_are_found_and_null_keys_are_not(spark, warehouse):
+    members = {
+        dimensions.DIM_CUSTOMER: ("customer_key long", [(1,)]),
+        dimensions.DIM_MERCHANT: ("merchant_id string", [("shop",)]),
+        dimensions.DIM_DATE: ("date_key int", [(2,)]),
+    }
+    for name, content in members.items():
+        warehouse.table(name).append(frame(spark, *content))
+    schema = "customer_key long, dim_merchant_id string, date_key int"
+    facts = frame(spark, schema, [(None, "shop", 2), (1, "shop", 2), (2, "stall", 1)])
+    with pytest.raises(IntegrityError, match="dimension: 3"):
+        require_known_keys(warehouse, facts)
+
+
 def test_versions_keep_their_keys_when_others_are_added(spark):
     def keys(log):
         versions = dimensions.customer_dimension(frame(spark, CUSTOMERS, log))

@@ -61,7 +61,7 @@ def test_an_interrupted_incremental_history_ends_like_a_single_run(
     resumed, at_once = run("dev"), run("prod")
     counts = values(resumed.read(CUSTOMER_360), "customer_id", "city", "nb_transactions")
     assert counts == [("ann", "Dakar", 3), ("newcomer", "Lyon", 1)]
-    assert len(at_once.tables()) == 17
+    assert len(at_once.tables()) == 18
     for table in at_once.tables():
         assert values(resumed.read(table.name)) == values(table.read()), table.name
 
@@ -81,11 +81,18 @@ def test_the_command_line_operates_an_environment(spark, landing, tmp_path, caps
 
     for name in ("a", "b"):
         land(landing, TRANSACTIONS, f"{name}.json", [payment(name, amount="1,25")])
-    assert "2.50" in command("run", "--landing", landing)
+    assert "2.50" in command("run", "--landing", landing, "--marts")
     assert "duplicate_id" in command("audit", "--landing", landing)
     with pytest.raises(IntegrityError, match="comma_amount"):
         command("audit", "--landing", landing, "--max-share", "comma_amount", "0.5")
     assert len(command("compact").splitlines()) == 2
+    labels, secret = tmp_path / "labels.json", tmp_path / "secret"
+    labels.write_text('{"transaction_id": "a", "scenario": "burst"}')
+    assert "recall_rate" in command("evaluate", "--labels", str(labels))
+    # A secret made up for the test.
+    secret.write_text("test-secret")
+    command("mask", "--secret-file", str(secret))
+    assert "kyc_level" in command("sql", "SELECT * FROM customers_for_support")
     assert command("erase") == ""
     assert "2.50" in command("sql", f"SELECT revenue FROM {DAILY_KPIS}")
 
