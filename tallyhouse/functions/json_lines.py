@@ -79,4 +79,4 @@ class Member:
 
 def is_blank(line: Column | str) -> Column:
     """True for a line that is empty or holds only spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) == ""
+    return F.rlike(line, F.lit(r"\A[ \t]*+\z"))

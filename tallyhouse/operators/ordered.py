@@ -9,7 +9,7 @@ adds what the slices before it carry over. Without hot groups the plan is one pl
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -150,7 +150,14 @@ class OrderedGroups:
 
 
 class Timelines(OrderedGroups):
-    """Groups ordered by one integer time. Rows at the same time never see each other."""
+    """Groups ordered by one non-null integer time. Rows at the same time never see each other."""
+
+    def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add columns that aggregate the strictly earlier rows, or those `within` some reach."""
+        reaches = {running.within for running in columns.values()} - {None}
+        # The values of a crowded period also expire in a crowd, which must be cut as finely.
+        cuts = self.cuts and self.cuts.echoed(reach + 1 for reach in reaches)
+        return replace(self, cuts=cuts)._scan(rows, columns, _FORWARD)
 
     def _local(self, name: str, running: Running, window: WindowSpec) -> Column:
         def older_than(age: int) -> Column:
@@ -177,7 +184,9 @@ class Timelines(OrderedGroups):
             .where(F.col("_expiry") > F.col(_SLICE))
             .select(*self.keys, time, _SLICE, "_expiry", *values)
         )
-        copies = crossing.withColumns({_SLICE: F.col("_expiry"), _IS_COPY: F.lit(True)})
+        # A value that expires right on a cut is out of reach for all the rows there.
+        copies = crossing.where("_expiry % 2 = 0")
+        copies = copies.withColumns({_SLICE: F.col("_expiry"), _IS_COPY: F.lit(True)})
         withdrawn = crossing.withColumns(
             {_SLICE: F.col("_expiry") - 1, **{name: -F.col(name) for name in trailing}}
         )

@@ -2,11 +2,13 @@
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse.operators.skew import HotKeys, fingerprint
 
@@ -17,14 +19,14 @@ _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where the hot groups are cut: a sorted constant array of (key fingerprint, order...).
+    """Where the hot groups are cut. A position is a key's fingerprint, followed by the order.
 
-    There are about eight cuts per shuffle partition at most, whatever the size of the data.
+    About eight are chosen per shuffle partition at most, whatever the size of the data.
     """
 
     hot: HotKeys
-    points: Column
-    count: int
+    positions: Sequence[dict]
+    positions_type: DataType
 
     @classmethod
     def choose(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Self:
@@ -32,16 +34,26 @@ class Cuts:
         step = _SAMPLED_ROWS_PER_SLICE
         rate = min(1.0, step * _SLICES_PER_SHARE / hot.fair_share)
         sample = F.sort_array(F.collect_list(_position(hot.keys, map(F.col, order))))
-        points = F.array_distinct(F.filter(sample, lambda _, index: index % step == step // 2))
+        points = F.filter(sample, lambda _, index: index % step == step // 2)
         chosen = rows.where(hot.matches()).sample(rate, seed=0).agg(points.alias("points"))
         (text,) = chosen.select(F.to_json("points", _MICROSECONDS)).first()
-        constant = F.from_json(F.lit(text), chosen.schema[0].dataType, _MICROSECONDS)
-        return cls(hot, F.sort_array(constant), len(json.loads(text)))
+        return cls(hot, json.loads(text), chosen.schema[0].dataType)
+
+    def echoed(self, delays: Iterable[int]) -> Self:
+        """These cuts of a single integer order, and the same again each of `delays` later."""
+        echoes = [{**p, "part1": p["part1"] + delay} for delay in delays for p in self.positions]
+        return replace(self, positions=[*self.positions, *echoes])
+
+    @cached_property
+    def points(self) -> Column:
+        """The positions as a sorted constant array."""
+        text = F.lit(json.dumps(self.positions))
+        return F.sort_array(F.from_json(text, self.positions_type, _MICROSECONDS))
 
     def slice_of(self, order: Iterable[Column]) -> Column:
         """A row's slice by binary search: even between cuts, odd on one, null if not hot."""
         position = _position(self.hot.keys, order)
-        steps = F.lit([2**bit for bit in reversed(range(max(self.count, 1).bit_length()))])
+        steps = F.lit([2**bit for bit in reversed(range(len(self.positions).bit_length() or 1))])
 
         def advance(passed: Column, step: Column) -> Column:
             further = passed + step

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_lines import Member, is_blank, with_members
@@ -38,12 +38,11 @@ def to_bronze(parsed: DataFrame, feed: Feed, added: Sequence[str] = ()) -> DataF
         integer = Member(name).integer()
         damaged |= columns[name].isNotNull() & integer.isNull()
         columns[name] = integer
-    has_other_keys = F.size(F.array_except("keys", F.lit(names))) > 0
     return parsed.select(
         *(columns[name].alias(name) for name in feed.columns),
         F.when(damaged, F.col(LINE)).alias("_rescued_data"),
         *PROVENANCE,
-        F.when(has_other_keys, F.col(LINE)).alias(UNMAPPED),
+        F.when(_has_other_keys(F.col("keys"), names), F.col(LINE)).alias(UNMAPPED),
         *(columns[name].alias(name) for name in added),
     )
 
@@ -59,10 +58,9 @@ def ingest(warehouse: Warehouse, landing_dir: str, feed: Feed) -> Table:
     table = warehouse.table(feed.bronze_table).create(feed.schema)
 
     def append(lines: DataFrame, progress: Progress) -> None:
-        parsed, added = parse_lines(lines), added_columns(table, feed)
-        # Finding the keys skips the costly cutting of values, so two passes beat caching the lines.
-        added += _new_keys(parsed, [*feed.columns, *added])
-        table.append(to_bronze(parsed, feed, added), progress)
+        added = added_columns(table, feed)
+        added += _new_keys(lines, [*feed.columns, *added])
+        table.append(to_bronze(parse_lines(lines), feed, added), progress)
 
     if landing.has_landed(warehouse.spark, landing_dir, feed):
         lines = landing.stream_lines(warehouse.spark, landing_dir, feed)
@@ -111,7 +109,13 @@ def _unknown_keys(parsed: DataFrame, known: Sequence[str]) -> DataFrame:
     return parsed.withColumn("key", others).where(F.col("key").rlike(COLUMN_NAME))
 
 
-def _new_keys(parsed: DataFrame, known: Sequence[str]) -> list[str]:
+def _new_keys(lines: DataFrame, known: Sequence[str]) -> list[str]:
     """The keys to add as columns. A source that invents keys without end only fills `UNMAPPED`."""
-    keys = _unknown_keys(parsed, known).select("key").distinct().orderBy("key")
+    # A lenient look at the keys alone spares nearly all lines a second strict parse.
+    unusual = lines.where(_has_other_keys(F.json_object_keys(LINE), known))
+    keys = _unknown_keys(parse_lines(unusual), known).select("key").distinct().orderBy("key")
     return [key for (key,) in keys.take(max(0, MAX_COLUMNS - len(known)))]
+
+
+def _has_other_keys(keys: Column, known: Sequence[str]) -> Column:
+    return F.size(F.array_except(keys, F.lit(list(known)))) > 0

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.metrics import is_success
-from tallyhouse.operators.skew import shuffle_partitions
 from tallyhouse.plans.fraud.features import PACE_PERIODS, with_pace
 from tallyhouse.plans.fraud.rules import amount_norms, with_robust_z
 from tallyhouse.sources.scratch import materialize
@@ -17,6 +16,7 @@ FEATURES = (*PACE_PERIODS, "surge", "robust_z", "succeeded")
 
 _LEVELS_PER_UNIT = 6
 _MAX_LEVEL = 60
+_EXAMPLES_PER_TASK = 20_000
 
 
 def describe(payments: DataFrame) -> DataFrame:
@@ -50,8 +50,9 @@ def train(labelled: DataFrame, model_path: str) -> None:
     """
     label = F.col("is_fraud").cast("double").alias("label")
     examples = materialize(labelled.groupBy(*FEATURES, label).count())
+    class_sizes = dict(examples.groupBy("label").count().collect())
     stages = []
-    if examples.select("label").distinct().count() == 2:
+    if len(class_sizes) == 2:
         stages = [
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
             RandomForestClassifier(
@@ -64,7 +65,7 @@ def train(labelled: DataFrame, model_path: str) -> None:
             ),
         ]
     # A fixed arrangement of the examples makes the fit the same on every run.
-    arranged = examples.repartition(shuffle_partitions(labelled.sparkSession), *FEATURES)
+    arranged = examples.repartition(1 + sum(class_sizes.values()) // _EXAMPLES_PER_TASK, *FEATURES)
     Pipeline(stages=stages).fit(arranged.sortWithinPartitions(*FEATURES, "label")).save(model_path)
 
 

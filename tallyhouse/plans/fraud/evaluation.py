@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import SECOND
-from tallyhouse.functions.metrics import ratio
-from tallyhouse.operators.joins import side_by_side
+from tallyhouse.functions.metrics import is_success, ratio
+from tallyhouse.operators.incremental import only
+from tallyhouse.operators.joins import flag_known, side_by_side
 from tallyhouse.operators.peaks import with_peak_count
 from tallyhouse.plans.fraud.rules import BurstRule
 from tallyhouse.sources.scratch import materialize
@@ -45,6 +46,30 @@ def rule_quality(alerts: DataFrame, labels: DataFrame, payments: DataFrame) -> D
     )
 
 
+def missed_frauds(
+    alerts: DataFrame, labels: DataFrame, payments: DataFrame, bronze: DataFrame
+) -> DataFrame:
+    """The confirmed frauds without any alert, each with the `cause`, which says what to improve.
+
+    It is `unreadable` if no line with the id could be read, `quarantined` if all were rejected,
+    `not_successful` if the rules ignore the payment's status, and otherwise `below_thresholds`.
+    """
+    missed = materialize(labels.join(alerts, "transaction_id", "left_anti"))
+    ids = missed.select("transaction_id")
+    statuses = only(payments.select("transaction_id", "status"), ids)
+    cause = (
+        F.when(is_success(), "below_thresholds")
+        .when(F.isnotnull("status"), "not_successful")
+        .when(F.col("arrived"), "quarantined")
+        .otherwise("unreadable")
+    )
+    return (
+        flag_known(missed, only(bronze, ids), "transaction_id", "arrived")
+        .join(statuses, "transaction_id", "left")
+        .select("transaction_id", "scenario", cause.alias("cause"))
+    )
+
+
 def sweep_burst_rule(
     payments: DataFrame,
     labels: DataFrame,

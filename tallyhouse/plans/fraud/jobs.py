@@ -11,7 +11,7 @@ from tallyhouse.plans.fraud.rules import ALERT_DETAILS, ALERTS, BigAmountRule, B
 from tallyhouse.plans.silver.customers import customer_history
 from tallyhouse.plans.silver.merchants import latest_merchants
 from tallyhouse.plans.silver.payments import read_payments
-from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, read_fraud_labels
+from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS, read_fraud_labels
 from tallyhouse.sources.scratch import materialize, new_folder
 from tallyhouse.sources.warehouse import Warehouse, store
 
@@ -48,6 +48,13 @@ def fraud_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rule_quality(alerts(payments), read_fraud_labels(spark, data_dir), payments)
 
 
+def fraud_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confirmed frauds that raised no alert, and whether data or thresholds are to blame."""
+    payments, bronze = _payments(spark, data_dir), TRANSACTIONS.read(spark, data_dir)
+    labels = read_fraud_labels(spark, data_dir)
+    return evaluation.missed_frauds(alerts(payments), labels, payments, bronze)
+
+
 def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the burst rule over a grid of periods and counts, to choose its thresholds."""
     labels = read_fraud_labels(spark, data_dir)

@@ -1,4 +1,4 @@
-"""A small export full of nulls, ties, repeats, damaged text and dominant keys, all made up."""
+"""Small exports with nulls, ties, repeats, damaged text and hot keys, made up for the tests."""
 
 import random
 from pathlib import Path
@@ -51,6 +51,39 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
     }
 
 
+def planted_tables() -> dict[str, list]:
+    """`odd_tables`, plus eight weeks of payments with busy weekends and two frauds every day."""
+    tables, source = odd_tables(), _OddSource(1)
+    customers = [f"regular{number}" for number in range(250)]
+    tables[CUSTOMERS.export] += [change(1, customer_id=who) for who in customers]
+
+    def pay(who: str, day: int, second: float, scenario: str | None = None) -> None:
+        name = f"p{source.getrandbits(64)}"
+        amount = source.lognormvariate(3, 0.7) * (200 if scenario == "big_amount" else 1)
+        row = payment(
+            name,
+            customer_id=who,
+            merchant_id=source.key("m", 16),
+            amount=f"{amount:.2f}",
+            currency=source.mostly("EUR", None),
+            channel=source.mostly("APP", None, "QR"),
+            status="SUCCESS" if scenario else source.mostly("SUCCESS", "FAILED"),
+            event_ts=iso(days=day, seconds=second),
+            _ingested_at=at(days=day + source.mostly(1, 2, 9)),
+        )
+        tables[TRANSACTIONS.export].append(row)
+        tables["fraud_truth"] += [(name, scenario)] if scenario else []
+
+    for day in range(-21, 35):
+        for _ in range(180 if at(days=day).weekday() >= 5 else 60):
+            pay(source.choice(customers), day, source.uniform(-40_000, 40_000))
+        pay(source.choice(customers), day, 0, "big_amount")
+        fraudster = source.choice(customers)
+        for _ in range(12):
+            pay(fraudster, day, source.uniform(0, 300), "burst")
+    return tables
+
+
 class _OddSource(random.Random):
     def mostly(self, usual, *odd):
         return self.choice(odd) if self.random() < 0.12 else usual

@@ -1,6 +1,7 @@
 """Jobs whose results SQL cannot state are held to error bounds and to held-out accuracy."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -10,17 +11,34 @@ from tallyhouse.plans.analytics import jobs as analytics
 from tallyhouse.plans.analytics.segments import FEATURES
 from tallyhouse.plans.fraud import jobs as fraud
 from tests.compare import expected, run_sql
+from tests.odd_export import planted_tables, write_export
 
+JOBS = (
+    fraud.fraud_model,
+    fraud.fraud_anomaly_scores,
+    fraud.fraud_risk_spread,
+    analytics.customer_segments,
+    analytics.daily_volume_forecast,
+    analytics.approx_active_customers,
+    analytics.approx_amount_quantiles,
+    analytics.approx_arrival_lag,
+)
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    """Large enough for hundreds of frauds in both the training and the scoring period."""
-    return f"{data_root}/sf0.1"
+
+@pytest.fixture(scope="module", params=["built", "sample"])
+def data_dir(request, spark, data_root, tmp_path_factory):
+    """Odd rows among weeks of planted behaviour, and a sample with thousands of frauds."""
+    if request.param == "sample":
+        return f"{data_root}/sf0.1"
+    return write_export(tmp_path_factory.mktemp("planted"), planted_tables())
 
 
 @pytest.fixture(scope="module")
 def run(spark, data_dir):
-    return lambda job: as_pandas(job(spark, data_dir).toArrow())
+    """Gives a job's result. All jobs are started at once, as each alone would leave cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        started = {job: pool.submit(lambda j: j(spark, data_dir).toArrow(), job) for job in JOBS}
+        yield lambda job: as_pandas(started[job].result())
 
 
 @pytest.fixture(scope="module")
