@@ -9,24 +9,32 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import OrderedGroups, highest
 
 
-def asof_join(events: DataFrame, states: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def asof_join(
+    events: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    spread_like: DataFrame | None = None,
+) -> DataFrame:
     """Give every event the other columns of its key's latest state; nulls if there is none yet.
 
     Both sides have `keys` and `time`. Of states at the same time, the greatest in their other
     columns wins. Events and states are merged into one ordered sequence per key. A join on the key
     with a range condition would instead compare each event with every state of its key.
+
+    Hot keys are looked for in `spread_like` if it is given, which spares computing `events` twice.
     """
     carried = [name for name in states.columns if name not in (*keys, time)]
     state = F.struct(time, *carried).alias("_state")
-    merged = union_all(
-        [
-            events.withColumn("_is_event", F.lit(True)),
-            states.select(*keys, time, F.lit(False).alias("_is_event"), state),
-        ]
-    )
+    states = states.select(*keys, time, F.lit(False).alias("_is_event"), state)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return union_all([rows.withColumn("_is_event", F.lit(True)), states])
+
+    sampled = merged(events if spread_like is None else spread_like)
     return (
-        OrderedGroups.plan(merged, keys, [time, "_is_event"])
-        .before(merged, _latest=highest(F.col("_state")))
+        OrderedGroups.plan(sampled, keys, [time, "_is_event"])
+        .before(merged(events), _latest=highest(F.col("_state")))
         .where("_is_event")
         .select(*events.columns, *(F.col("_latest")[name].alias(name) for name in carried))
     )

@@ -28,7 +28,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has at most one row per key. Null equals null.
+    """Join rows to a table with at most one row per key, of the same types. Null equals null.
 
     `how` is left, inner, left_semi or left_anti. A table within Spark's broadcast threshold is left
     to Spark to broadcast. A larger one is joined by shuffle, except for the hot keys of `rows`:

@@ -52,11 +52,12 @@ def with_peak_count(
     pair = Window.partitionBy(*keys, "_pair")
     up_to_here, from_here = pair.orderBy("_offset"), pair.orderBy(F.desc("_offset"))
     in_first = F.col("_half") == 0
-    second = F.col("count") * F.col("_half")
-    first = F.col("count") - second
-    rest_of_first = F.sum(first).over(pair) - F.sum(first).over(up_to_here) + first
-    starting_here = F.when(in_first, rest_of_first + F.sum(second).over(up_to_here))
-    fullest = F.max("_starting_here")
+    first = F.when(in_first, F.col("count")).otherwise(0)
+    second = F.col("count") - first
+    # A period that starts at some offset of the first block ends at that offset of the second.
+    starting_here = F.sum(first).over(pair) + first + F.sum(second - first).over(up_to_here)
+    # It thus covers the later offsets of the first block, and the earlier ones of the second.
+    fullest = F.max(F.when(in_first, F.col("_starting_here")))
     covering = F.when(in_first, fullest.over(up_to_here)).otherwise(fullest.over(from_here))
     peaks = (
         halves.withColumn("_starting_here", starting_here)

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.plans.analytics import accounts, revenue, segments, sketches
 from tallyhouse.plans.analytics.forecast import Period, forecast_volume
@@ -76,8 +75,6 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customers who pay in euros into four segments, and store the model."""
     customers = segments.behaviour(gold_customer_360(spark, data_dir))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     model = segments.learn_segments(customers)
     model.save(new_folder(spark, "segment-model"))
     return segments.assign_segments(customers, model)

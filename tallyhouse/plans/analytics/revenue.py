@@ -38,7 +38,7 @@ def monthly_by_segment(
     categorised = lookup(payments, merchants.select("merchant_id", "category"), ["merchant_id"])
     keys = ["month_start", "customer_city", "kyc_level", "category", "currency"]
     return (
-        with_customer_version(categorised, customers, ["city", "kyc_level"])
+        with_customer_version(categorised, customers, ["city", "kyc_level"], spread_like=payments)
         .withColumns({"month_start": utc_month("event_ts"), "customer_city": F.col("city")})
         .groupBy(keys)
         .agg(*totals())

@@ -21,15 +21,21 @@ def behaviour(customer_360: DataFrame, currency: str = "EUR") -> DataFrame:
 
 
 def learn_segments(customers: DataFrame, segments: int = SEGMENTS) -> PipelineModel:
-    """The scaling that gives each feature equal weight, and the means of the segments."""
+    """The scaling that gives each feature equal weight, and the means of the segments.
+
+    If no two customers differ there is nothing to learn, and the model is empty.
+    """
+    point = F.struct(*FEATURES)
+    (varied,) = customers.agg(F.min(point) != F.max(point)).first()
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=0),
     ]
-    return Pipeline(stages=stages).fit(customers)
+    return Pipeline(stages=stages if varied else []).fit(customers)
 
 
 def assign_segments(customers: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the `segment` whose mean is nearest."""
-    return model.transform(customers).select(*customers.columns, "segment")
+    """Add the `segment` whose mean is nearest; 0 if the model is empty."""
+    segment = F.col("segment") if model.stages else F.lit(0)
+    return model.transform(customers).select(*customers.columns, segment.alias("segment"))

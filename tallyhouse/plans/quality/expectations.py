@@ -1,6 +1,6 @@
 """One expectation per known anomaly of the source, with what is done about it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,79 +8,78 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.metrics import ratio
 from tallyhouse.operators.checks import IntegrityError
 from tallyhouse.operators.joins import side_by_side
-from tallyhouse.operators.rules import Rule
+from tallyhouse.plans.profiling.profiles import unknown_merchants
 from tallyhouse.plans.quality.changes import stale_changes
-from tallyhouse.plans.silver import validation
+from tallyhouse.plans.silver.validation import COMMA_AMOUNT, LATE_ARRIVAL, REJECTIONS, classify
 
 METRICS = "dq_metrics"
 
-_ROW_RULES = {
-    "quarantine": validation.REJECTIONS,
-    "warn": (validation.LATE_ARRIVAL, validation.COMMA_AMOUNT, validation.UNKNOWN_MERCHANT),
+# What happens to a row that fails each expectation.
+ACTIONS = {
+    **{rule.name: "quarantine" for rule in REJECTIONS},
+    "duplicate_id": "drop",
+    LATE_ARRIVAL.name: "warn",
+    COMMA_AMOUNT.name: "warn",
+    "unknown_merchant": "warn",
+    "stale_change": "warn",
 }
 
 
 def expectation_metrics(payments: DataFrame, changes: DataFrame, merchants: DataFrame) -> DataFrame:
     """How many Bronze rows each expectation checked, and how many failed it, even if none did."""
-    classified = validation.classify(validation.with_announcement(payments, merchants))
     counts = side_by_side(
-        _payment_counts(classified, [rule for rules in _ROW_RULES.values() for rule in rules]),
+        _payment_counts(payments),
+        unknown_merchants(payments, merchants).agg(
+            _rows_where(F.isnotnull("merchant_id")).alias("unknown_merchant")
+        ),
         changes.agg(F.count("*").alias("n_changes")),
-        stale_changes(changes).agg(F.count("*").alias("n_stale")),
+        stale_changes(changes).agg(F.count("*").alias("stale_change")),
+    )
+    expectations = (
+        F.struct(
+            F.lit(name).alias("expectation"),
+            F.lit(action).alias("on_failure"),
+            F.col("n_changes" if name == "stale_change" else "n_payments").alias("n_checked"),
+            F.col(name).alias("n_failed"),
+        )
+        for name, action in ACTIONS.items()
     )
-    expectations = [
-        _expectation(rule.name, action, "n_payments", F.col(rule.name))
-        for action, rules in _ROW_RULES.items()
-        for rule in rules
-    ]
-    expectations += [
-        _expectation("duplicate_id", "drop", "n_payments", F.col("n_valid") - F.col("n_kept")),
-        _expectation("stale_change", "warn", "n_changes", F.col("n_stale")),
-    ]
     metrics = counts.select(F.inline(F.array(*expectations)))
     return metrics.withColumn("failed_share", ratio("n_failed", "n_checked"))
 
 
 def require_within(metrics: DataFrame, max_shares: Mapping[str, float]) -> None:
     """Raise if a named expectation fails on more than its allowed share of the rows."""
-    shares = dict(metrics.select("expectation", "failed_share").fillna(0).collect())
-    if unknown := sorted(max_shares.keys() - shares.keys()):
+    if unknown := sorted(max_shares.keys() - ACTIONS.keys()):
         raise ValueError(f"there are no such expectations: {', '.join(unknown)}")
+    shares = dict(metrics.select("expectation", "failed_share").fillna(0).collect())
     if excessive := {name: shares[name] for name in max_shares if shares[name] > max_shares[name]}:
         raise IntegrityError(f"expectations fail too often: {excessive}")
 
 
-def _payment_counts(classified: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows, the valid ones, their distinct ids and the breaches of each rule, in one pass.
+def _payment_counts(payments: DataFrame) -> DataFrame:
+    """The number of rows, of valid repeats and of breaches of each row rule, in one pass.
 
-    Every row is counted once under its set of faults and, if it is valid, once under its id.
+    Every row is counted once under its set of faults, a bit each, and once under its id if valid.
     """
-    faults = sum(rule.is_broken().cast("int") * 2**bit for bit, rule in enumerate(rules))
+    rules = dict(enumerate([*REJECTIONS, LATE_ARRIVAL, COMMA_AMOUNT]))
+    faults = sum(rule.is_broken().cast("int") * 2**bit for bit, rule in rules.items())
     valid_id = F.when(F.col("is_valid"), F.col("transaction_id"))
     counted = (
-        classified.select(faults.alias("faults"), valid_id.alias("valid_id"))
+        classify(payments)
+        .select(faults.alias("faults"), valid_id.alias("valid_id"))
         .groupingSets([["faults"], ["valid_id"]], "faults", "valid_id")
-        .count()
+        .agg(F.count("*").alias("n_rows"))
     )
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
     return counted.agg(
-        rows_where(F.isnotnull("faults")).alias("n_payments"),
-        rows_where(F.isnotnull("valid_id")).alias("n_valid"),
-        F.count("valid_id").alias("n_kept"),
+        _rows_where(F.isnotnull("faults")).alias("n_payments"),
+        (_rows_where(F.isnotnull("valid_id")) - F.count("valid_id")).alias("duplicate_id"),
         *(
-            rows_where(F.bit_get("faults", F.lit(bit)) == 1).alias(rule.name)
-            for bit, rule in enumerate(rules)
+            _rows_where(F.bit_get("faults", F.lit(bit)) == 1).alias(rule.name)
+            for bit, rule in rules.items()
         ),
     )
 
 
-def _expectation(name: str, action: str, checked: str, failed: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("expectation"),
-        F.lit(action).alias("on_failure"),
-        F.col(checked).alias("n_checked"),
-        failed.alias("n_failed"),
-    )
+def _rows_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("n_rows"))))

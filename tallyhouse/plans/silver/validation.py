@@ -32,12 +32,6 @@ REJECTIONS = (
 # Anomalies that are tolerated by default.
 LATE_ARRIVAL = Rule("late_arrival", f"{_ARRIVAL_LAG} >= {DAY}")
 COMMA_AMOUNT = Rule("comma_amount", "contains(amount, ',')")
-UNKNOWN_MERCHANT = Rule("unknown_merchant", "merchant_id IS NOT NULL AND NOT merchant_announced")
-
-
-def with_announcement(rows: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add the column that the `UNKNOWN_MERCHANT` rule needs."""
-    return flag_known(rows, merchants, "merchant_id", "merchant_announced")
 
 
 def classify(
@@ -53,8 +47,8 @@ def classify(
     if reject_commas:
         rules.append(_rejection("amount_virgule", COMMA_AMOUNT.broken_when))
     if known_merchants is not None:
-        bronze = with_announcement(bronze, known_merchants)
-        rules.append(_rejection("merchant_inconnu", UNKNOWN_MERCHANT.broken_when))
+        bronze = flag_known(bronze, known_merchants, "merchant_id", "_announced")
+        rules.append(_rejection("merchant_inconnu", "merchant_id IS NOT NULL AND NOT _announced"))
     parsed = F.struct(
         parse_amount(F.col("amount")).alias("amount_clean"),
         parse_time(F.col("event_ts")).alias("event_ts_clean"),

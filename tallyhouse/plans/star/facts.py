@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key, utc_day
 from tallyhouse.operators.checks import require_none, require_same_count
-from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys, without
+from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
 from tallyhouse.operators.joins import flag_known, join_on, union_all
 from tallyhouse.plans.silver.merchants import UNKNOWN_MERCHANT_ID
 from tallyhouse.plans.silver.payments import PAYMENTS
@@ -41,7 +41,7 @@ def with_dimension_keys(rows: DataFrame, customers: DataFrame, merchants: DataFr
     merchant = F.when(F.col("_listed"), F.col("merchant_id")).otherwise(UNKNOWN_MERCHANT_ID)
     flagged = flag_known(rows, merchants, "merchant_id", "_listed")
     return (
-        with_customer_version(flagged, customers, ["customer_key"])
+        with_customer_version(flagged, customers, ["customer_key"], spread_like=rows)
         .withColumns({"date_key": date_key(utc_day("event_ts")), "dim_merchant_id": merchant})
         .drop("_listed")
     )
@@ -104,6 +104,6 @@ def _fact_updates(
         "merchant_id", merchants.added.join(merchants.removed, "merchant_id", "left_anti")
     )
     unplaced = stored.where(F.col("dim_merchant_id") == UNKNOWN_MERCHANT_ID)
-    suspects = only(unplaced, announced).union(without(overtaken(stored, customers), announced))
+    suspects = only(unplaced, announced).union(overtaken(stored, customers)).distinct()
     enrich = partial(with_dimension_keys, customers=customers.current, merchants=merchants.current)
     return restate(suspects, payments, enrich)

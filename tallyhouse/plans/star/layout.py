@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.metrics import ratio
 from tallyhouse.operators.joins import union_all
+from tallyhouse.sources.scratch import COMPRESSION
 
 Probe = Mapping[str, tuple[object, object]]
 
@@ -31,7 +32,8 @@ def write_clustered(facts: DataFrame, path: str) -> DataFrame:
     (
         facts.repartitionByRange("date_key", "merchant_id", "transaction_id")
         .sortWithinPartitions("date_key", "merchant_id")
-        .write.option("parquet.block.size", ROW_GROUP_BYTES)
+        .write.options(**COMPRESSION)
+        .option("parquet.block.size", ROW_GROUP_BYTES)
         .partitionBy("date_key")
         .parquet(path)
     )

@@ -18,12 +18,15 @@ _DAWN_OF_TIME = -(2**63)
 
 
 def with_customer_version(
-    payments: DataFrame, customers: DataFrame, columns: Sequence[str]
+    payments: DataFrame,
+    customers: DataFrame,
+    columns: Sequence[str],
+    spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add `customer_start_at`, `version_match` and some `columns` of the version valid at the time.
 
     `version_match` is `exact`, or says why the others are null: `unknown_customer`, `before_first`
-    or `after_close`.
+    or `after_close`. For `spread_like`, see `asof_join`.
     """
     version = F.struct(START, "valid_to", *columns).alias("_version")
     versions = customers.select("customer_id", F.col("valid_from").alias("event_ts"), version)
@@ -37,7 +40,7 @@ def with_customer_version(
         .otherwise("exact")
     )
     valid = F.when(match == "exact", F.col("_version"))
-    return asof_join(payments, states, ["customer_id"], "event_ts").select(
+    return asof_join(payments, states, ["customer_id"], "event_ts", spread_like).select(
         *payments.columns,
         valid[START].alias("customer_start_at"),
         match.alias("version_match"),

@@ -18,7 +18,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import Feed, read_landing_lines
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import restored_name
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.scratch import COMPRESSION, new_folder
 
 DELIVERIES = 3
 LINES_PER_PART = 50_000
@@ -102,7 +102,8 @@ def replay_rows(*feeds: DataFrame, deliveries: int = DELIVERIES) -> Iterator[lis
     folders = [Folder(spark, new_folder(spark, "replay")) for _ in feeds]
 
     def stage(rows: DataFrame, folder: Folder) -> DataFrame:
-        rows.select("*", number).write.partitionBy("delivery").parquet(f"{folder.path}/staging")
+        writer = rows.select("*", number).write.options(**COMPRESSION)
+        writer.partitionBy("delivery").parquet(f"{folder.path}/staging")
         if not folder.glob("staging/delivery=*"):
             rows.write.parquet(f"{folder.path}/inbox/empty")
         return spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox/*")

@@ -9,6 +9,9 @@ from tallyhouse.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# On payments this is as fast as Spark's default codec, and the files are a third smaller.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -35,6 +38,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "temporary")
-    rows.write.parquet(path)
+    rows.write.options(**COMPRESSION).parquet(path)
     Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)

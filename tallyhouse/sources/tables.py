@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import COMPRESSION, materialize
 
 FILE = "_file"
 FILE_BYTES = "_file_bytes"
@@ -257,10 +257,11 @@ class Table:
         """Write rows of one role, or of the roles that they carry; returns the parts per role."""
         write = f"_write={uuid4().hex}"
         self._own_writes.add(write)
+        writer = rows.write.options(**COMPRESSION)
         if role:
-            rows.write.partitionBy(*levels).parquet(f"{self.folder.path}/{write}/{ROLE}={role}")
+            writer.partitionBy(*levels).parquet(f"{self.folder.path}/{write}/{ROLE}={role}")
         else:
-            rows.write.partitionBy(ROLE, *levels).parquet(f"{self.folder.path}/{write}")
+            writer.partitionBy(ROLE, *levels).parquet(f"{self.folder.path}/{write}")
         parts = {each: f"{write}/{ROLE}={each}" for each in (ADDED, KEPT, REMOVED)}
         return {each: (part,) if self.folder.exists(part) else () for each, part in parts.items()}
 

@@ -36,6 +36,9 @@ def stream_payments(
         absorb(warehouse, classify(rows), progress)
         warehouse.run_together(*then)
 
+    # Another job may have merged batches that these followers have not seen yet.
+    if warehouse.table(PAYMENTS).version:
+        warehouse.run_together(*then)
     drain(bronze, warehouse.checkpoint("payments"), handle)
 
 

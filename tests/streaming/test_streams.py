@@ -40,6 +40,13 @@ def test_a_batch_that_failed_after_its_writes_is_not_stored_twice(deliver, resta
     assert values(restarted().read(DAILY_KPIS), "nb_transactions") == [1]
 
 
+def test_a_second_job_on_the_same_payments_catches_up(deliver, restarted):
+    stream = deliver(TRANSACTIONS, payment())
+    payments.stream_payments(restarted(), stream)
+    payments.stream_daily_figures(restarted(), stream)
+    assert values(restarted().read(DAILY_KPIS), "nb_transactions") == [1]
+
+
 def test_lateness_is_judged_per_payment_and_future_dates_cost_nothing(deliver, restarted):
     deliveries = [
         [payment("first"), payment("future", event_ts="2099-01-01")],
