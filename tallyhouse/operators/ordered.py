@@ -106,7 +106,7 @@ class OrderedGroups:
         if not self.cuts:
             return valued.select(*rows.columns, *results(self.keys, lambda _: F.lit(None)))
 
-        sliced = valued.withColumn(_SLICE, self.cuts.slice_of(map(F.col, self.order)))
+        sliced = self.cuts.with_slice(valued, map(F.col, self.order), _SLICE)
         has_value = " OR ".join(f"{name} IS NOT NULL" for name in columns)
         hot_values = sliced.where(self.cuts.hot.matches()).where(has_value)
         handed_on, copies = self._hand_on(hot_values, columns)
@@ -178,12 +178,10 @@ class Timelines(OrderedGroups):
             return rows, []
         (time,), reach = self.order, F.col("_reach")
         values = (F.when(reach == trailing[name], F.col(name)).alias(name) for name in trailing)
-        crossing = materialize(
-            rows.withColumn("_reach", F.explode(F.lit(sorted(set(trailing.values())))))
-            .withColumn("_expiry", self.cuts.slice_of([F.col(time) + reach + 1]))
-            .where(F.col("_expiry") > F.col(_SLICE))
-            .select(*self.keys, time, _SLICE, "_expiry", *values)
-        )
+        reaching = rows.withColumn("_reach", F.explode(F.lit(sorted(set(trailing.values())))))
+        expiring = self.cuts.with_slice(reaching, [F.col(time) + reach + 1], "_expiry")
+        expiring = materialize(expiring.select(*self.keys, time, _SLICE, "_expiry", *values))
+        crossing = expiring.where(F.col("_expiry") > F.col(_SLICE))
         # A value that expires right on a cut is out of reach for all the rows there.
         copies = crossing.where("_expiry % 2 = 0")
         copies = copies.withColumns({_SLICE: F.col("_expiry"), _IS_COPY: F.lit(True)})

@@ -50,9 +50,9 @@ class Cuts:
         text = F.lit(json.dumps(self.positions))
         return F.sort_array(F.from_json(text, self.positions_type, _MICROSECONDS))
 
-    def slice_of(self, order: Iterable[Column]) -> Column:
-        """A row's slice by binary search: even between cuts, odd on one, null if not hot."""
-        position = _position(self.hot.keys, order)
+    def with_slice(self, rows: DataFrame, order: Iterable[Column], name: str) -> DataFrame:
+        """Add the slice, by binary search: even between cuts, odd on one, null if not hot."""
+        position = F.col("_position")
         steps = F.lit([2**bit for bit in reversed(range(len(self.positions).bit_length() or 1))])
 
         def advance(passed: Column, step: Column) -> Column:
@@ -62,7 +62,9 @@ class Cuts:
         def number(passed: Column) -> Column:
             return 2 * passed - F.get(self.points, passed - 1).eqNullSafe(position).cast("int")
 
-        return F.when(self.hot.matches(), F.aggregate(steps, F.lit(0), advance, number))
+        own = F.when(self.hot.matches(), _position(self.hot.keys, order))
+        found = F.when(position.isNotNull(), F.aggregate(steps, F.lit(0), advance, number))
+        return rows.withColumn("_position", own).withColumn(name, found).drop("_position")
 
     def first_slice(self) -> Column:
         """The lowest slice that the row's key can have."""

@@ -21,59 +21,92 @@ FORECAST_HORIZON = Period(date(2025, 12, 22), date(2025, 12, 28))
 
 
 def late_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's volume and revenue arrived how late, and so when the day settles."""
+    """How much of each day's volume and revenue arrived how late, and so when the day settles.
+
+    `share_known` is the share of the day's payments that had arrived after that many days.
+    """
     return revenue.lateness(read_payments(spark, data_dir))
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly figures by merchant category and the customer's city and KYC level at the time."""
+    """Monthly figures by merchant category and the customer's city and KYC level at the time.
+
+    A customer's later move or upgrade does not shift their earlier payments.
+    """
     return revenue.monthly_by_segment(*fact_inputs(spark, data_dir))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten merchants with the most revenue per category and currency, with market shares."""
+    """The ten merchants with the most revenue per category and currency, with market shares.
+
+    Shares are of the whole market, so the cumulative one shows how concentrated it is.
+    """
     return revenue.market_leaders(gold_merchant_performance(spark, data_dir))
 
 
 def merchant_rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's day against its previous seven, with spikes of failed payments flagged."""
+    """Each merchant's day against its previous seven, with spikes of failed payments flagged.
+
+    A spike, at least three failures and over twice the usual share, often means a broken terminal.
+    """
     return revenue.against_baseline(daily_figures(read_payments(spark, data_dir), "merchant_id"))
 
 
 def customer_base_daily(spark: SparkSession, data_dir: str, days: Period = SNAPSHOTS) -> DataFrame:
-    """The open accounts per city and KYC level at the end of each of `days`."""
+    """The open accounts per city and KYC level at the end of each of `days`.
+
+    A change counts from its own time, however late it arrived.
+    """
     customers = customer_dimension(CUSTOMERS.read(spark, data_dir))
     return accounts.open_accounts_per_day(customers, days.first, days.last)
 
 
 def customer_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves between cities and changes of KYC level, counted per month."""
+    """Moves between cities and changes of KYC level, counted per month.
+
+    Reopening an account with other values is not a transition.
+    """
     return accounts.transitions(_stored_customers(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each weekly cohort of new accounts, followed by the share that pays in later weeks."""
+    """Each weekly cohort of new accounts, followed by the share that pays in later weeks.
+
+    A cohort includes the accounts that never pay or have since closed, so shares aren't flattered.
+    """
     return accounts.retention(read_payments(spark, data_dir), _stored_customers(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per day and channel, and estimate paying customers from those alone."""
+    """Store a small sketch per day and channel, and estimate paying customers from those alone.
+
+    Distinct counts of days cannot be added up into weeks and months, but sketches can be merged.
+    """
     daily = sketches.daily_customer_sketches(read_payments(spark, data_dir))
     return sketches.active_customers(store(sketches.DAILY_SKETCHES, daily))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of each merchant's amounts, as a norm by which to judge single payments."""
+    """The spread of each merchant's amounts, as a norm by which to judge single payments.
+
+    Quantiles are estimated from summaries of bounded size; counts and extremes are exact.
+    """
     return sketches.amount_spread(read_payments(spark, data_dir))
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the delay from payment to ingestion, to choose how long to wait for data."""
+    """Percentiles of the delay from payment to ingestion, to choose how long to wait for data.
+
+    They are in seconds, per day of ingestion and channel.
+    """
     return sketches.arrival_lag(read_payments(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customers who pay in euros into four segments, and store the model."""
+    """Group the customers who pay in euros into four segments, and store the model.
+
+    The segments are k-means clusters of activity, basket size and failure rate.
+    """
     customers = segments.behaviour(gold_customer_360(spark, data_dir))
     model = segments.learn_segments(customers)
     model.save(new_folder(spark, "segment-model"))
@@ -86,7 +119,10 @@ def daily_volume_forecast(
     training: Period = FORECAST_TRAINING,
     horizon: Period = FORECAST_HORIZON,
 ) -> DataFrame:
-    """The forecast and actual payment counts per channel for each day of `horizon`."""
+    """The forecast and actual payment counts per channel for each day of `horizon`.
+
+    A day that falls far short of its forecast probably lacks data.
+    """
     return forecast_volume(read_payments(spark, data_dir), training, horizon)
 
 

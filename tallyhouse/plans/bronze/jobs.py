@@ -25,17 +25,27 @@ RESUME_AT = datetime(2026, 1, 8, tzinfo=UTC)
 
 
 def bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the payment files; returns one row per non-blank line, readable or not."""
+    """Ingest the payment files; returns one row per non-blank line, readable or not.
+
+    Values stay text and unreadable lines keep their own, so that Silver can always be rebuilt with
+    better rules and no fault of the source can stop ingestion.
+    """
     return _ingested(spark, data_dir, TRANSACTIONS)
 
 
 def bronze_customers_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the customer change files; a `seq` that is no integer is rescued, not dropped."""
+    """Ingest the customer change files; a `seq` that is no integer is rescued, not dropped.
+
+    Repeated and stale changes stay in the log, from which any customer's history can be rebuilt.
+    """
     return _ingested(spark, data_dir, CUSTOMERS)
 
 
 def bronze_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the merchant files as they are, repeated merchants included."""
+    """Ingest the merchant files as they are, repeated merchants included.
+
+    Which record of a merchant counts is left to Silver.
+    """
     return _ingested(spark, data_dir, MERCHANTS)
 
 
@@ -85,7 +95,11 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compaction(
     spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Store the payment feed as one small file per source file, compact it, and report per day."""
+    """Store the payment feed as one small file per source file, compact it, and report per day.
+
+    Frequent ingestion leaves many small files that slow every reader down. The report counts each
+    day's rows, and its files before and after.
+    """
     warehouse = Warehouse.fresh(spark)
     table = warehouse.table(TRANSACTIONS.bronze_table)
     delivery = F.xxhash64(compaction.ingest_date(), "_source_file")

@@ -19,7 +19,10 @@ TRAIN_UNTIL = datetime(2025, 12, 22, tzinfo=UTC)
 
 
 def fraud_burst(spark: SparkSession, data_dir: str, rule: BurstRule = BurstRule()) -> DataFrame:
-    """Every payment among ten or more successful ones by a customer within two minutes."""
+    """Every payment among ten or more successful ones by a customer within two minutes.
+
+    Such a burst suggests a stolen account being emptied. Its first payments are flagged too.
+    """
     flagged = rule.flag(_payments(spark, data_dir))
     return flagged.select("transaction_id", "customer_id", "merchant_id", "event_ts", "n_burst")
 
@@ -27,7 +30,10 @@ def fraud_burst(spark: SparkSession, data_dir: str, rule: BurstRule = BurstRule(
 def fraud_big_amount(
     spark: SparkSession, data_dir: str, rule: BigAmountRule = BigAmountRule()
 ) -> DataFrame:
-    """The successful payments above 2000 that lie over four robust deviations out."""
+    """The successful payments above 2000 that lie over four robust deviations out.
+
+    Each currency has its own norm, since an ordinary amount in one is enormous in another.
+    """
     flagged = rule.flag(_payments(spark, data_dir))
     return flagged.select("transaction_id", "customer_id", "currency", "amount", "robust_z")
 
@@ -38,25 +44,37 @@ def fraud_alerts(
     burst: BurstRule = BurstRule(),
     big_amount: BigAmountRule = BigAmountRule(),
 ) -> DataFrame:
-    """Store and return the alerts of both rules, one row per payment and rule."""
+    """Store and return the alerts of both rules, one row per payment and rule.
+
+    `score` is the size of the burst, or the number of deviations by which the amount is out.
+    """
     return store(ALERTS, alerts(_payments(spark, data_dir), burst, big_amount))
 
 
 def fraud_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of each rule, and of both together, against the confirmed frauds."""
+    """Precision and recall of each rule, and of both together, against the confirmed frauds.
+
+    The labels are only read here, after the alerts have been raised without them.
+    """
     payments = _payments(spark, data_dir)
     return evaluation.rule_quality(alerts(payments), read_fraud_labels(spark, data_dir), payments)
 
 
 def fraud_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confirmed frauds that raised no alert, and whether data or thresholds are to blame."""
+    """The confirmed frauds that raised no alert, and whether data or thresholds are to blame.
+
+    A fraud that never reached Silver cannot be caught by any tuning of the rules.
+    """
     payments, bronze = _payments(spark, data_dir), TRANSACTIONS.read(spark, data_dir)
     labels = read_fraud_labels(spark, data_dir)
     return evaluation.missed_frauds(alerts(payments), labels, payments, bronze)
 
 
 def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest the burst rule over a grid of periods and counts, to choose its thresholds."""
+    """Backtest the burst rule over a grid of periods and counts, to choose its thresholds.
+
+    Each combination gets its precision, recall and F1 against the confirmed bursts.
+    """
     labels = read_fraud_labels(spark, data_dir)
     return evaluation.sweep_burst_rule(_payments(spark, data_dir), labels)
 
@@ -64,46 +82,71 @@ def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_alert_trigger(
     spark: SparkSession, data_dir: str, per_thousand: float = monitoring.NOTIFY_ABOVE_PER_THOUSAND
 ) -> DataFrame:
-    """The days and rules with so many alerts that someone should be notified."""
+    """The days and rules with so many alerts that someone should be notified.
+
+    The level is relative to the day's payments, so that a busy day alone wakes nobody.
+    """
     payments = _payments(spark, data_dir)
     return monitoring.days_to_notify(alerts(payments), payments, per_thousand)
 
 
 def fraud_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerted payments and money at risk per week, merchant category and currency."""
+    """Alerted payments and money at risk per week, merchant category and currency.
+
+    Groups without alerts are included, so that shares can be compared. Two alerts count once.
+    """
     payments = _payments(spark, data_dir)
     merchants = latest_merchants(MERCHANTS.read(spark, data_dir))
     return monitoring.money_at_risk(materialize(alerts(payments)), payments, merchants)
 
 
 def fraud_burst_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Burst alerts gathered into one case per episode, for an investigator."""
+    """Burst alerts gathered into one case per episode, for an investigator.
+
+    A case ends where a customer's alerts pause for more than two minutes.
+    """
     return monitoring.burst_cases(materialize(fraud_burst(spark, data_dir)))
 
 
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment described by its customer's earlier payments, without looking ahead."""
+    """Each payment described by its customer's earlier payments, without looking ahead.
+
+    A rule or model built on these values will see the same ones when it runs on live payments.
+    """
     return features.earlier_behaviour(_payments(spark, data_dir))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments charged again within a minute under a new id, which de-duplication misses."""
+    """Payments charged again within a minute under a new id, which de-duplication misses.
+
+    Each points to the payment just before it with the same customer, merchant, amount and currency.
+    """
     return features.repeated_charges(_payments(spark, data_dir))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rings of customers and merchants that burst payments tie together."""
+    """The rings of customers and merchants that burst payments tie together.
+
+    Accounts that burst at the same merchants may be in one hand, and are best investigated
+    together.
+    """
     return network.rings(fraud_burst(spark, data_dir))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer accounts grouped by the phone numbers that they have ever shared."""
+    """Customer accounts grouped by the phone numbers that they have ever shared.
+
+    It finds the other accounts of a suspect, closed ones too, without showing any number.
+    """
     history = customer_history(CUSTOMERS.read(spark, data_dir))
     return network.phone_groups(materialize(history.select("customer_id", "phone")))
 
 
 def fraud_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and merchants scored by how close they are to alerted customers."""
+    """Customers and merchants scored by how close they are to alerted customers.
+
+    It is a personalised PageRank over who pays whom; the scores add up to 1 if there are alerts.
+    """
     payments = _payments(spark, data_dir)
     return network.spread_risk(alerts(payments), payments)
 
@@ -111,7 +154,11 @@ def fraud_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_model(
     spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
-    """Train a classifier on payments before `train_until`, store it, and score the later ones."""
+    """Train a classifier on payments before `train_until`, store it, and score the later ones.
+
+    It catches frauds that are too slow or modest for the rules. `is_fraud` is attached only after
+    scoring, for evaluation.
+    """
     described = materialize(classifier.describe(_payments(spark, data_dir)))
     labels = read_fraud_labels(spark, data_dir)
     is_past = F.col("event_ts") < train_until
@@ -122,7 +169,10 @@ def fraud_model(
 
 
 def fraud_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score successful payments by how unusual they are, and put the top 2% up for review."""
+    """Score successful payments by how unusual they are, and put the top 2% up for review.
+
+    It needs no labels, so it also works before any fraud has been confirmed.
+    """
     paced = materialize(features.with_pace(_payments(spark, data_dir).where(is_success())))
     warehouse = Warehouse.fresh(spark)
     anomalies.learn(warehouse, paced)

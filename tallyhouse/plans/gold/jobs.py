@@ -13,26 +13,39 @@ from tallyhouse.sources.warehouse import Warehouse, store
 
 
 def gold_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, revenue, average basket and failure rate per day, channel and currency."""
+    """Volume, revenue, average basket and failure rate per day, channel and currency.
+
+    These are the figures that the business watches. Revenue and basket cover successful payments
+    only, and a payment counts on the UTC day on which it was made.
+    """
     payments = read_payments(spark, data_dir)
     return store(figures.DAILY_KPIS, figures.daily_figures(payments, "channel"))
 
 
 def agg_merchant_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard figures per day, merchant and currency, late payments on their true day."""
+    """The standard figures per day, merchant and currency, late payments on their true day.
+
+    Reports over any period can add up these rows instead of reading the payments.
+    """
     payments = read_payments(spark, data_dir)
     return store(figures.MERCHANT_DAILY, figures.daily_figures(payments, "merchant_id"))
 
 
 def gold_merchant_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime figures per merchant and currency; unknown merchants are kept and flagged."""
+    """Lifetime figures per merchant and currency; unknown merchants are kept and flagged.
+
+    Dropping their payments would make the revenue disagree with the daily figures.
+    """
     merchants = latest_merchants(MERCHANTS.read(spark, data_dir))
     performance = figures.merchant_performance(read_payments(spark, data_dir), merchants)
     return store(figures.MERCHANT_PERFORMANCE, performance)
 
 
 def gold_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current customer's record with their buying behaviour per currency."""
+    """Each current customer's record with their buying behaviour per currency.
+
+    Closed and unknown customers are left out. One who has never paid has a single row of nulls.
+    """
     history = customer_history(CUSTOMERS.read(spark, data_dir))
     customers = figures.customer_360(read_payments(spark, data_dir), history)
     return store(figures.CUSTOMER_360, customers)
@@ -52,7 +65,10 @@ def gold_daily_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_merchant_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the merchant table after new payments and late or corrected merchant records."""
+    """Refresh the merchant table after new payments and late or corrected merchant records.
+
+    New payments are added onto the stored figures, and other merchants' rows stay as they are.
+    """
     warehouse = Warehouse.fresh(spark)
     landing_dir = take_over(warehouse, data_dir, TRANSACTIONS, MERCHANTS)
     refresh.refresh_merchant_performance(warehouse)
@@ -61,7 +77,11 @@ def gold_merchant_performance_refresh(spark: SparkSession, data_dir: str) -> Dat
 
 
 def gold_customer_360_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the customer view after new payments and opened, changed or closed accounts."""
+    """Refresh the customer view after new payments and opened, changed or closed accounts.
+
+    A closed account's rows go. A new or reopened one appears with all its payments, earlier ones
+    too.
+    """
     warehouse = Warehouse.fresh(spark)
     landing_dir = take_over(warehouse, data_dir, TRANSACTIONS, CUSTOMERS)
     refresh.refresh_customer_360(warehouse)

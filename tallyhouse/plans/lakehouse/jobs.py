@@ -16,7 +16,10 @@ from tallyhouse.sources.scratch import new_folder
 
 
 def lakehouse_run(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
-    """Start Bronze from the exports, run the pipeline on the new files, and list the tables."""
+    """Start Bronze from the exports, run the pipeline on the new files, and list the tables.
+
+    Each table is read back for its row count and its revenue in euros, to see the layers agree.
+    """
     root = new_folder(spark, "lakehouse")
     landing_dir, _ = run_together(
         spark,

@@ -22,7 +22,11 @@ def pii_masked(spark: SparkSession, data_dir: str, secret: str = "demo-secret")
 
 
 def closed_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase closed accounts from the stored log and history; returns the history with `erased`."""
+    """Erase closed accounts from the stored log and history; returns the history with `erased`.
+
+    Names and phones go, also from files that are no longer in use. The versions themselves stay, so
+    that facts keep what they point to.
+    """
     warehouse = Warehouse.fresh(spark)
     load_export(warehouse, data_dir, CUSTOMERS)
     refresh_customers(warehouse)

@@ -24,54 +24,84 @@ logger = logging.getLogger(__name__)
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction ids sent more than once, and whether their copies agree."""
+    """The transaction ids sent more than once, and whether their copies agree.
+
+    Exact copies are harmless to drop; for the others it matters which one is kept.
+    """
     return profiles.duplicate_ids(TRANSACTIONS.read(spark, data_dir))
 
 
 def profile_bad_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw payments whose amount is missing or written with a comma."""
+    """The raw payments whose amount is missing or written with a comma.
+
+    A plain cast would turn both kinds into nulls, although most commas can be read.
+    """
     return profiles.bad_amounts(TRANSACTIONS.read(spark, data_dir))
 
 
 def profile_future_ts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw payments dated after their own ingestion, and by how much."""
+    """The raw payments dated after their own ingestion, and by how much.
+
+    It separates clock skew, which validation tolerates, from dates that are simply wrong.
+    """
     return profiles.future_times(TRANSACTIONS.read(spark, data_dir))
 
 
 def profile_unknown_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchant ids that payments use but that were never announced."""
+    """The merchant ids that payments use but that were never announced.
+
+    An inner join with the merchants would silently lose their rows.
+    """
     merchants = MERCHANTS.read(spark, data_dir)
     return profiles.unknown_merchants(TRANSACTIONS.read(spark, data_dir), merchants)
 
 
 def profile_orphan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer ids that payments use but whose account creation never arrived."""
+    """The customer ids that payments use but whose account creation never arrived.
+
+    `has_other_changes` tells a lost INSERT from a customer of whom nothing is known.
+    """
     changes = CUSTOMERS.read(spark, data_dir)
     return profiles.orphan_customers(TRANSACTIONS.read(spark, data_dir), changes)
 
 
 def profile_cdc_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer, whether the times of the changes follow their sequence numbers."""
+    """Per customer, whether the times of the changes follow their sequence numbers.
+
+    Where they don't, ordering by time would give a wrong history.
+    """
     return profiles.change_order(CUSTOMERS.read(spark, data_dir))
 
 
 def profile_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-number summary of raw amounts, which shows how far out the extremes lie."""
+    """The five-number summary of raw amounts, which shows how far out the extremes lie.
+
+    It is exact, and given both overall and per currency.
+    """
     return profiles.amount_summary(TRANSACTIONS.read(spark, data_dir))
 
 
 def profile_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw payments per status value, with those outside the agreed set marked."""
+    """The raw payments per status value, with those outside the agreed set marked.
+
+    A new value shows here before it fills the quarantine.
+    """
     return profiles.status_counts(TRANSACTIONS.read(spark, data_dir))
 
 
 def file_ts_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment file's range of event times, and whether it overlaps earlier files."""
+    """Each payment file's range of event times, and whether it overlaps earlier files.
+
+    Overlaps show that a day is not complete once its own files are in.
+    """
     return profiles.file_time_ranges(TRANSACTIONS.read(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and value types in the landed files, and the file where each first appears."""
+    """The fields and value types in the landed files, and the file where each first appears.
+
+    It shows when the source added a field, or changed a type, without saying so.
+    """
     return profiles.field_inventory(read_landing_lines(spark, data_dir, *FEEDS))
 
 

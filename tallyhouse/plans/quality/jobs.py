@@ -26,7 +26,10 @@ INGESTED_UNTIL = datetime(2026, 1, 11, tzinfo=UTC)
 
 
 def dq_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw payment row with its typed values and rejection reasons, empty if it is valid."""
+    """Every raw payment row with its typed values and rejection reasons, empty if it is valid.
+
+    Nothing is filtered, so this is where to look up why a given row was accepted or not.
+    """
     return classify(TRANSACTIONS.read(spark, data_dir)).select(
         "transaction_id",
         "_source_file",
@@ -38,17 +41,26 @@ def dq_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the failure count and action of each of the twelve expectations."""
+    """Store and return the failure count and action of each of the twelve expectations.
+
+    A jump in one of these shares is the first sign that the source has changed.
+    """
     return store(METRICS, expectation_metrics(*(feed.read(spark, data_dir) for feed in FEEDS)))
 
 
 def dq_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish payments only from files with at most a tenth rejected; reports on every file."""
+    """Publish payments only from files with at most a tenth rejected; reports on every file.
+
+    When a file is that spoiled, its valid-looking rows are suspect too, so it is held back whole.
+    """
     return publish_through_gate(Warehouse.fresh(spark), TRANSACTIONS.read(spark, data_dir))
 
 
 def dq_strict_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate with comma amounts and unknown merchants rejected too; returns the quarantine."""
+    """Validate with comma amounts and unknown merchants rejected too; returns the quarantine.
+
+    It shows what would be lost by holding the source to the letter of its terms.
+    """
     classified = classify(
         TRANSACTIONS.read(spark, data_dir),
         reject_commas=True,
@@ -60,19 +72,28 @@ def dq_strict_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair harmless spelling faults in the quarantine; returns the payments added to Silver."""
+    """Repair harmless spelling faults in the quarantine; returns the payments added to Silver.
+
+    A padded status or a grouped amount is still real money. Stored payments are never replaced.
+    """
     warehouse = Warehouse.fresh(spark)
     payments.absorb_export(warehouse, data_dir)
     return replay_quarantine(warehouse)
 
 
 def rescued_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The damaged lines of all feeds, with their ids and whether those also arrived intact."""
+    """The damaged lines of all feeds, with their ids and whether those also arrived intact.
+
+    The ids that did not are the ones to ask the source for again.
+    """
     return union_all(damaged_lines(feed.read(spark, data_dir), feed) for feed in FEEDS)
 
 
 def cdc_stale_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer changes that came after a newer one. Fails if one of them overwrote anything."""
+    """The customer changes that came after a newer one. Fails if one of them overwrote anything.
+
+    `opens_version` tells whether the change still earned a place in the past of the history.
+    """
     log = CUSTOMERS.read(spark, data_dir)
     versions = materialize(customer_history(log))
     changes.require_nothing_overwritten(log, versions)
@@ -82,7 +103,10 @@ def cdc_stale_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_raw_bronze(
     spark: SparkSession, data_dir: str, ingested_until: datetime = INGESTED_UNTIL
 ) -> DataFrame:
-    """Ingest the files landed before `ingested_until`, let the others land, and compare all."""
+    """Ingest the files landed before `ingested_until`, let the others land, and compare all.
+
+    Lines and stored rows are counted independently. A file is `ok`, `missing` or a `mismatch`.
+    """
     warehouse = Warehouse.fresh(spark)
     replay = LandingReplay(read_landing_lines(spark, data_dir), [ingested_until])
     ingest_all(warehouse, replay.deliver())
@@ -90,19 +114,29 @@ def reconcile_raw_bronze(
 
 
 def reconcile_bronze_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove per file that each payment row was kept, quarantined or dropped as a repeat."""
+    """Prove per file that each payment row was kept, quarantined or dropped as a repeat.
+
+    Fails if a file does not balance. `n_conflicting` counts the repeats that differ from the kept
+    row.
+    """
     warehouse = Warehouse.fresh(spark)
     payments.absorb_export(warehouse, data_dir)
     return reconcile.bronze_against_silver(warehouse, TRANSACTIONS.read(spark, data_dir))
 
 
 def reconcile_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every customer change row, per day, by what it did to the history."""
+    """Account for every customer change row, per day, by what it did to the history.
+
+    The counts add up to the feed, which explains why there are fewer versions than changes.
+    """
     return changes.change_outcomes(CUSTOMERS.read(spark, data_dir))
 
 
 def reconcile_gold_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three Gold tables and tie their revenue back to Silver, per currency."""
+    """Publish the three Gold tables and tie their revenue back to Silver, per currency.
+
+    Fails unless they agree, counting the closed and unknown customers that the customer view omits.
+    """
     warehouse = Warehouse.fresh(spark)
     merchants, log = MERCHANTS.read(spark, data_dir), CUSTOMERS.read(spark, data_dir)
     clean = payments.read_payments(spark, data_dir)

@@ -11,24 +11,37 @@ from tallyhouse.sources.warehouse import Warehouse, store
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the valid, typed payments, one per id; rejected rows go to quarantine."""
+    """Store and return the valid, typed payments, one per id; rejected rows go to quarantine.
+
+    The source sends payments more than once, sometimes altered. The valid copy that was ingested
+    first counts, so that nothing downstream sees a payment twice.
+    """
     return absorb_export(Warehouse.fresh(spark), data_dir).read()
 
 
 def silver_transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every rejected payment row with all the reasons for its rejection."""
+    """Store and return every rejected payment row with all the reasons for its rejection.
+
+    Values stay as they were sent and repeats are kept, so that the source can be shown its faults.
+    """
     rows = rejected(classify(TRANSACTIONS.read(spark, data_dir)))
     return quarantine_report(store(QUARANTINE, rows))
 
 
 def silver_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the latest record of each merchant."""
+    """Store and return the latest record of each merchant.
+
+    A record that is sent again is a correction, and replaces the earlier one whole.
+    """
     merchants = latest_merchants(MERCHANTS.read(spark, data_dir))
     return store(MERCHANT_RECORDS, merchants).select(*MERCHANTS.columns)
 
 
 def silver_transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newly landed payments into the stored ones; returns the whole table."""
+    """Merge the newly landed payments into the stored ones; returns the whole table.
+
+    Only the new rows are validated, yet the table ends as if it were built from all rows at once.
+    """
     warehouse = Warehouse.fresh(spark)
     landing_dir = take_over(warehouse, data_dir, TRANSACTIONS)
     (payments,) = catch_up(warehouse, landing_dir, TRANSACTIONS)
@@ -36,7 +49,11 @@ def silver_transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the newly landed changes, late and stale ones too; returns the whole history."""
+    """Apply the newly landed changes, late and stale ones too; returns the whole history.
+
+    Only the customers with new changes are reworked. A late change can split a closed version, but
+    never overwrites a newer one.
+    """
     warehouse = Warehouse.fresh(spark)
     landing_dir = take_over(warehouse, data_dir, CUSTOMERS)
     (history,) = catch_up(warehouse, landing_dir, CUSTOMERS)
@@ -44,7 +61,10 @@ def silver_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_merchants_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newly landed merchant records; returns all merchants and what happened to each."""
+    """Upsert the newly landed merchant records; returns all merchants and what happened to each.
+
+    `merge_action` is `inserted`, `updated` or `unchanged`. No merchant is ever removed.
+    """
     warehouse = Warehouse.fresh(spark)
     landing_dir = take_over(warehouse, data_dir, MERCHANTS)
     before = warehouse.read(MERCHANT_RECORDS)

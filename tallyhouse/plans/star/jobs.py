@@ -20,29 +20,45 @@ from tallyhouse.sources.warehouse import Warehouse, store
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer version, with a stable surrogate key and its period of validity."""
+    """One row per customer version, with a stable surrogate key and its period of validity.
+
+    The history is ordered by `seq`, whereas payments have times; these periods connect the two.
+    """
     versions = dimensions.customer_dimension(CUSTOMERS.read(spark, data_dir))
     return store(dimensions.DIM_CUSTOMER, versions, check=dimensions.require_sound_versions)
 
 
 def dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per merchant, plus the member that payments to unknown merchants point to."""
+    """One row per merchant, plus the member that payments to unknown merchants point to.
+
+    Thanks to that member, an inner join from the facts loses no payment.
+    """
     merchants = dimensions.merchant_dimension(MERCHANTS.read(spark, data_dir))
     return store(dimensions.DIM_MERCHANT, merchants)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar from the first payment day to the last, without gaps."""
+    """The calendar from the first payment day to the last, without gaps.
+
+    Reports join to it to show days without payments, and to group by quarter or ISO week.
+    """
     return store(dimensions.DIM_DATE, dimensions.date_dimension(read_payments(spark, data_dir)))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the whole star schema and return its facts, one per payment."""
+    """Store the whole star schema and return its facts, one per payment.
+
+    Each fact points to its customer as they were when they paid. Where there is no such version the
+    fact stays, and `version_match` says why.
+    """
     return refresh_star(_warehouse_with_sources(spark, data_dir)).read()
 
 
 def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repoint stored facts after late customer and merchant records; returns those that moved."""
+    """Repoint stored facts after late customer and merchant records; returns those that moved.
+
+    Each comes with its pointers before and after, which explains why published segments shifted.
+    """
     warehouse, landing_dir = run_together(
         spark,
         lambda: _warehouse_with_sources(spark, data_dir),
@@ -54,13 +70,20 @@ def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the facts arranged by day and merchant, and answer four typical reads from there."""
+    """Store the facts arranged by day and merchant, and answer four typical reads from there.
+
+    Most questions concern a few days or one merchant, and can then skip most of the table.
+    """
     facts = store(FACTS, payment_facts(*fact_inputs(spark, data_dir)))
     return layout.answer_probes(layout.write_clustered(facts, new_folder(spark, "clustered")))
 
 
 def fact_layout_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files, bytes and time that arranged facts save against plain ones, per typical read."""
+    """The files, bytes and time that arranged facts save against plain ones, per typical read.
+
+    Arranging costs a shuffle on every write, so it should be shown to pay. On small tables it may
+    not.
+    """
     facts = store(FACTS, payment_facts(*fact_inputs(spark, data_dir)))
     return layout.layout_gain(facts, layout.write_clustered(facts, new_folder(spark, "clustered")))
 

@@ -1,12 +1,13 @@
 """Feed archived data through the incremental jobs again, in the order in which it first arrived.
 
-Spark writes all deliveries to a staging folder in one pass. Each one is then moved into place by
-renaming a folder, so a reader never sees half of it.
+Spark writes all deliveries to a staging folder. Each one is then moved into place by renaming a
+folder, so a reader never sees half of it.
 """
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import product
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,10 +35,6 @@ def even_cuts(times: DataFrame, deliveries: int = DELIVERIES) -> list[Column]:
     ]
 
 
-def _delivery_number(time: str, cuts: Sequence[Column | datetime]) -> Column:
-    return sum(((F.col(time) >= cut).cast("int") for cut in cuts), F.lit(0)).alias("delivery")
-
-
 class LandingReplay:
     """Restores archived lines as JSON Lines files in a new landing folder.
 
@@ -53,12 +50,13 @@ class LandingReplay:
         self._pending = list(range(len(cuts) + 1))
         file = ["folder", "file_name"]
         arrivals = lines.groupBy(file).agg(F.min("landed_at").alias("landed_at"))
+        delivery = sum(((F.col("landed_at") >= cut).cast("int") for cut in cuts), F.lit(0))
         part = F.floor(F.col("line_no") / LINES_PER_PART)
         (
             lookup(lines.drop("landed_at"), arrivals, file)
             .repartition(shuffle_partitions(spark), *file, part)
             .select(
-                _delivery_number("landed_at", cuts),
+                delivery.alias("delivery"),
                 "folder",
                 restored_name("file_name", "landed_at").alias("file"),
                 "line_no",
@@ -97,20 +95,21 @@ def replay_rows(*feeds: DataFrame, deliveries: int = DELIVERIES) -> Iterator[lis
     After each delivery this yields one file stream per feed over everything delivered so far.
     """
     spark = feeds[0].sparkSession
-    times = union_all(rows.select("_ingested_at") for rows in feeds)
-    number = _delivery_number("_ingested_at", even_cuts(times, deliveries))
-    folders = [Folder(spark, new_folder(spark, "replay")) for _ in feeds]
-
-    def stage(rows: DataFrame, folder: Folder) -> DataFrame:
-        writer = rows.select("*", number).write.options(**COMPRESSION)
-        writer.partitionBy("delivery").parquet(f"{folder.path}/staging")
-        if not folder.glob("staging/delivery=*"):
-            rows.write.parquet(f"{folder.path}/inbox/empty")
-        return spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox/*")
-
-    streams = run_together(spark, *(partial(stage, *pair) for pair in zip(feeds, folders)))
+    cuts = even_cuts(union_all(rows.select("_ingested_at") for rows in feeds), deliveries)
+    begun = [F.lit(True), *(F.col("_ingested_at") >= cut for cut in cuts), F.lit(False)]
+    root = Folder(spark, new_folder(spark, "replay"))
+
+    def stage(feed: int, delivery: int) -> None:
+        rows = feeds[feed].where(begun[delivery] & ~begun[delivery + 1])
+        rows.write.options(**COMPRESSION).parquet(f"{root.path}/staging/{feed}/{delivery}")
+
+    pairs = product(range(len(feeds)), range(deliveries))
+    run_together(spark, *(partial(stage, *pair) for pair in pairs))
+    root.remove_on_exit()
     for delivery in range(deliveries):
-        for folder in folders:
-            for staged in folder.glob(f"staging/delivery={delivery}"):
-                folder.move(staged, f"{folder.path}/inbox/{delivery}")
-        yield streams
+        for feed in range(len(feeds)):
+            root.move(f"staging/{feed}/{delivery}", f"{root.path}/inbox/{feed}/{delivery}")
+        yield [
+            spark.readStream.schema(rows.schema).parquet(f"{root.path}/inbox/{feed}/*")
+            for feed, rows in enumerate(feeds)
+        ]

@@ -15,41 +15,62 @@ from tallyhouse.streaming import alerts, customers, enrichment, monitor, payment
 
 
 def stream_silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate payments continuously; returns the Silver table, with each id once."""
+    """Validate payments continuously; returns the Silver table, with each id once.
+
+    A repeat is dropped however long after the first copy it comes; rejected rows go to quarantine.
+    """
     return _replay(spark, data_dir, payments.stream_payments, TRANSACTIONS).read(PAYMENTS)
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily figures up to date, accepting payments that are up to four days late."""
+    """Keep the daily figures up to date, accepting payments that are up to four days late.
+
+    Later ones are stored apart, so that a day's figures are final after four days.
+    """
     warehouse = _replay(spark, data_dir, payments.stream_daily_figures, TRANSACTIONS)
     return warehouse.read(DAILY_KPIS)
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the out-of-order change stream into a type 2 history, ordered by `seq`, with deletes."""
+    """Turn the out-of-order change stream into a type 2 history, ordered by `seq`, with deletes.
+
+    A version runs from `__start_at` to `__end_at`, which is null while it is the current one.
+    """
     return _replay(spark, data_dir, customers.stream_history, CUSTOMERS).read(HISTORY)
 
 
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each open account's latest state up to date from the change stream."""
+    """Keep each open account's latest state up to date from the change stream.
+
+    It serves readers who need no history. A stale change never brings a closed account back.
+    """
     warehouse = _replay(spark, data_dir, customers.stream_latest_state, CUSTOMERS)
     return customers.current_customers(warehouse)
 
 
 def stream_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each streaming payment its customer version, whichever of the two arrives first."""
+    """Give each streaming payment its customer version, whichever of the two arrives first.
+
+    Payments don't wait for their customer: they are stored at once, and corrected if need be.
+    """
     job = enrichment.stream_enriched_payments
     return _replay(spark, data_dir, job, TRANSACTIONS, CUSTOMERS).read(enrichment.ENRICHED)
 
 
 def stream_fraud_burst(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise burst alerts as payments arrive, also for bursts that are split over deliveries."""
+    """Raise burst alerts as payments arrive, also for bursts that are split over deliveries.
+
+    The earlier members of a burst are alerted together with the payment that completes it.
+    """
     warehouse = _replay(spark, data_dir, alerts.stream_burst_alerts, TRANSACTIONS)
     return warehouse.read(alerts.BURST_ALERTS)
 
 
 def stream_fraud_big_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on newly landed payments whose amounts are abnormal by the norms of the history."""
+    """Alert on newly landed payments whose amounts are abnormal by the norms of the history.
+
+    The norms stay fixed, so that a wave of frauds cannot make itself look ordinary.
+    """
     warehouse = Warehouse.fresh(spark)
     history = read_payments(spark, data_dir)
     history = materialize(history.select("transaction_id", "amount", "currency", "status"))
@@ -60,7 +81,10 @@ def stream_fraud_big_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejection and lateness over sliding 24-hour periods, with an alarm above 3% rejected."""
+    """Rejection and lateness over sliding 24-hour periods, with an alarm above 3% rejected.
+
+    Periods start every six hours and show while still open, so that a broken source is seen early.
+    """
     return _replay(spark, data_dir, monitor.stream_quality, TRANSACTIONS).read(monitor.MONITOR)
 
 

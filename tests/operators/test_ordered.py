@@ -62,7 +62,7 @@ def test_only_hot_groups_are_cut_and_into_small_slices(spark, spark_at_scale):
 
     table = frame(spark_at_scale, SCHEMA, rows)
     cuts = OrderedGroups.plan(table, ["key"], ["time"]).cuts
-    sizes = dict(values(table.groupBy(cuts.slice_of([F.col("time")]).alias("slice")).count()))
+    sizes = dict(values(cuts.with_slice(table, [F.col("time")], "slice").groupBy("slice").count()))
     assert sizes.pop(None) == 2000
     assert max(sizes.values()) < 3000 / 8 / 2
 
