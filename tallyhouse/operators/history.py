@@ -98,9 +98,8 @@ class ChangeLog:
             .otherwise(OPENS)
         )
         marked = F.struct(self.sequence, record.alias("record"))
-        return groups.before(winners, _previous=highest(marked)).select(
-            *changes.columns, effect.alias("effect")
-        )
+        compared = groups.before(winners, _previous=highest(marked))
+        return compared.withColumn("effect", effect).drop("_previous")
 
 
 def overlapping_periods(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:

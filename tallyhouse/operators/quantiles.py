@@ -15,7 +15,7 @@ from tallyhouse.sources.scratch import materialize
 
 def count_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """A stored table of each group's distinct non-null `value`s, with their `count`."""
-    return materialize(rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).count())
+    return materialize(rows.groupBy(*keys, value.alias("value")).count()).dropna(subset="value")
 
 
 def values_at_ranks(
@@ -23,10 +23,12 @@ def values_at_ranks(
 ) -> DataFrame:
     """Per group of `count_values`: its size `n`, and the value at each named rank.
 
-    A rank counts from 1 in ascending order and is given as a function of the group's size.
+    A rank counts from 1 in ascending order and is given as a function of the group's size. A value
+    may occur in several rows.
     """
     groups = OrderedGroups.plan(counts, keys, ["value"])
-    ranked = groups.before(counts, _below=total(F.col("count")))
+    distinct = groups.colocate(counts).groupBy(*keys, "value").agg(F.sum("count").alias("count"))
+    ranked = groups.before(groups.settle(distinct), _below=total(F.col("count")))
     ranked = groups.after(ranked, _above=total(F.col("count")))
     last_rank = F.col("_below") + F.col("count")
     size = last_rank + F.col("_above")

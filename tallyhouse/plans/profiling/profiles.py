@@ -11,7 +11,7 @@ from tallyhouse.functions.parsing import parse_number, parse_time
 from tallyhouse.operators.checks import repeated_keys
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups, highest
-from tallyhouse.operators.quantiles import count_values, values_at_ranks
+from tallyhouse.operators.quantiles import values_at_ranks
 from tallyhouse.plans.silver.customers import CUSTOMER_CHANGES
 from tallyhouse.plans.silver.validation import STATUSES, classify
 from tallyhouse.sources.feeds import PAYMENT_FIELDS
@@ -109,10 +109,11 @@ def amount_summary(payments: DataFrame) -> DataFrame:
     """The exact five-number summary of the readable raw amounts, overall and per currency."""
     groups = F.create_map(F.lit("all"), F.lit(None), F.lit("currency"), F.col("currency"))
     keys = ["coverage", "currency"]
-    amounts = payments.select("currency", parse_number(F.col("amount")).alias("number"))
-    amounts = amounts.select("number", F.explode(groups).alias(*keys))
+    # Amounts repeat a lot, so each spelling is counted first and read only once.
+    spellings = payments.groupBy("currency", "amount").count()
+    counts = materialize(spellings.withColumn("value", parse_number(F.col("amount"))))
     summary = values_at_ranks(
-        count_values(amounts, keys, F.col("number")),
+        counts.dropna(subset="value").select("value", "count", F.explode(groups).alias(*keys)),
         keys,
         min_amount=lambda n: F.lit(1),
         p25=lambda n: F.ceil(0.25 * n),

@@ -54,7 +54,8 @@ def classify(
         parse_time(F.col("event_ts")).alias("event_ts_clean"),
     )
     # As plain columns, the parsers would be copied into every condition of a pushed-down filter.
-    return apply_rules(bronze.select("*", F.inline(F.array(parsed))), rules)
+    rows = bronze.drop("amount_clean", "event_ts_clean").select("*", F.inline(F.array(parsed)))
+    return apply_rules(rows, rules)
 
 
 def reasons_as_text() -> Column:

@@ -91,3 +91,10 @@ def test_ranks_and_medians_are_exact(either_spark):
         key: (found[(len(found) - 1) // 2] + found[len(found) // 2]) / 2
         for key, found in ordered.items()
     }
+
+
+def test_a_value_may_be_counted_in_several_rows(either_spark):
+    rows = [("few", value, 1) for value in (1, 1, 5, 9)]
+    rows += [("many", value, 2) for value in [1] * 30 + [5] * 29]
+    counts = frame(either_spark, "key string, value long, count long", rows)
+    assert values(medians(counts, ["key"], "median")) == [("few", 3), ("many", 1)]

@@ -1,11 +1,12 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import IntegrityError
 from tallyhouse.operators.history import END, START
 from tallyhouse.plans.silver import payments
-from tallyhouse.plans.silver.customers import SET_ASIDE, refresh_customers
+from tallyhouse.plans.silver.customers import SET_ASIDE, customer_history, refresh_customers
 from tallyhouse.plans.silver.merchants import latest_merchants
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
@@ -106,3 +107,11 @@ def test_a_late_change_splits_a_version_and_revives_an_idle_one(spark, warehouse
     wanted = [(1, 3, "Lyon"), (3, 5, "Dakar"), (5, None, "Lyon")]
     assert values(history, START, END, "city") == wanted
     assert values(warehouse.read(SET_ASIDE), "seq") == [None]
+
+
+def test_keys_that_the_source_adds_cannot_pass_for_derived_columns(spark):
+    added = dict.fromkeys(["amount_clean", "event_ts_clean", "is_valid", "effect"], F.lit("x"))
+    bronze = frame(spark, TRANSACTIONS, [payment()]).withColumns(added)
+    assert values(payments.clean_payments(bronze), "amount") == [10]
+    log = frame(spark, CUSTOMERS, [change(1)]).withColumns(added)
+    assert values(customer_history(log), START) == [1]
