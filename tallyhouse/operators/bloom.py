@@ -1,0 +1,33 @@
+"""Discard most of the rows that a join would not match, before they are shuffled.
+
+Spark only adds such a filter by itself if the other side is small enough to broadcast anyway.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.skew import fingerprint
+
+# The filter has at most this many rows of two longs, however many keys it stands for. With ten
+# million keys it lets about 1% of the other rows through, and with thirty million about 13%.
+WORDS = 2**21
+
+_THREE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (40, 46, 52))
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = WORDS) -> DataFrame:
+    """All rows whose key is in `wanted`, and a few others, by a blocked Bloom filter."""
+    word, bits = F.pmod("_hash", F.lit(words)), F.expr(_THREE_BITS)
+    bloom = (
+        wanted.select(fingerprint(keys).alias("_hash"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    return (
+        rows.withColumn("_hash", fingerprint(keys))
+        .join(F.broadcast(bloom), word == F.col("_word"))
+        .where(F.col("_bits").bitwiseAND(bits) == bits)
+        .select(rows.columns)
+    )

@@ -6,8 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.bloom import sift
 from tallyhouse.operators.skew import estimated_bytes, find_hot_keys
 
+# How many times larger than the other side a table must be for a Bloom filter to pay.
+_WORTH_SIFTING = 6
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -35,12 +39,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     those rows stay where they are and meet a broadcast of one table row per hot key.
     """
     hot = None if _fits_broadcast(table) else find_hot_keys(rows, keys)
-    if hot is None:
-        return join_on(rows, table, keys, how)
-    is_hot = hot.matches()
-    return join_on(rows.where(~is_hot), table, keys, how).unionByName(
-        join_on(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
-    )
+    ordinary = rows.where(~hot.matches()) if hot else rows
+    if how in ("inner", "left_semi"):
+        ordinary = narrowed(ordinary, table, keys)
+    joined = join_on(ordinary, table, keys, how)
+    if not hot:
+        return joined
+    few = F.broadcast(table.where(hot.matches()))
+    return joined.unionByName(join_on(rows.where(hot.matches()), few, keys, how))
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose key is in `wanted`; few more if that spares a large shuffle."""
+    if _fits_broadcast(wanted) or estimated_bytes(rows) < _WORTH_SIFTING * estimated_bytes(wanted):
+        return rows
+    return sift(rows, wanted, keys)
 
 
 def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:

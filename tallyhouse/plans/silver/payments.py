@@ -7,6 +7,7 @@ from tallyhouse.functions.hashing import digest
 from tallyhouse.operators.checks import repeated_keys, require_none
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.incremental import only, replace_keys
+from tallyhouse.operators.joins import narrowed
 from tallyhouse.plans.silver.validation import classify, reasons_as_text
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import PAYMENT_FIELDS, PROVENANCE, TRANSACTIONS
@@ -54,9 +55,10 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen(few: DataFrame, stored: DataFrame) -> DataFrame:
-    """The payments whose id is not stored. The semi-join lets Spark broadcast the small side."""
-    seen = stored.select("transaction_id").join(few, "transaction_id", "left_semi")
-    return few.join(seen, "transaction_id", "left_anti")
+    """The payments whose id is not stored. Looking for just their ids spares a shuffle of all."""
+    key = ["transaction_id"]
+    seen = narrowed(stored.select(key), few.select(key), key).join(few, key, "left_semi")
+    return few.join(seen, key, "left_anti")
 
 
 def require_unique_ids(payments: DataFrame) -> None:
@@ -76,7 +78,9 @@ def merge_payments(table: Table, payments: DataFrame, progress: Progress | None
     payments = materialize(payments)
     stored = table.read().select("transaction_id", F.col("_ingested_at").alias("_stored_at"))
     is_late = (F.col("_ingested_at") > F.col("_stored_at")).alias("is_late")
-    repeats = materialize(stored.join(payments, "transaction_id").select("transaction_id", is_late))
+    arrivals = payments.select("transaction_id", "_ingested_at")
+    matches = narrowed(stored, arrivals, ["transaction_id"]).join(arrivals, "transaction_id")
+    repeats = materialize(matches.select("transaction_id", is_late))
     rows = payments.join(repeats.where("is_late"), "transaction_id", "left_anti")
     contested = repeats.where("NOT is_late").select("transaction_id")
     if contested.isEmpty():

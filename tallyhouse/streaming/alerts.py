@@ -56,7 +56,8 @@ def refresh_burst_alerts(warehouse: Warehouse, rule: BurstRule = BurstRule()) ->
             # The constant bound reaches the scan, which can then skip all older files.
             recent = rows.where(F.col("event_ts") >= F.timestamp_micros(F.lit(earliest - reach)))
             is_near = time.between(F.col("first") - reach, F.col("last") + reach)
-            return lookup(recent, spans, ["customer_id"]).where(is_near).select(rows.columns)
+            own = lookup(recent, spans, ["customer_id"], "inner")
+            return own.where(is_near).select(rows.columns)
 
         due = within(rule.period, bursts(within(2 * rule.period, payments.current)))
         raised = within(rule.period, stored)

@@ -10,9 +10,11 @@ from tallyhouse.plans.silver.customers import customer_history
 from tallyhouse.plans.silver.merchants import latest_merchants
 from tallyhouse.plans.star import dimensions, layout
 from tallyhouse.plans.star.facts import payment_facts, require_known_keys
+from tallyhouse.plans.star.jobs import fact_layout_gain
 from tallyhouse.plans.star.versions import overtaken
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS
 from tallyhouse.sources.scratch import materialize
+from tests.odd_export import odd_tables, write_export
 from tests.rows import at, change, frame, iso, merchant, payment, silver, values
 
 
@@ -155,3 +157,10 @@ def test_the_arranged_facts_hold_the_same_rows_and_let_reads_skip_most(spark, tm
     gain = layout.layout_gain(plain, arranged, probes).first()
     assert gain.plain_files == 8 and gain.clustered_files <= 2
     assert gain.share_of_bytes_saved > 0.8
+
+
+def test_the_gain_is_reported_for_every_typical_read(spark, tmp_path):
+    gains = fact_layout_gain(spark, write_export(tmp_path, odd_tables()))
+    needed = dict(values(gains, "probe", "clustered_bytes"))
+    assert needed.keys() == layout.PROBES.keys()
+    assert needed["all"] >= needed["week"] >= needed["merchant_week"]

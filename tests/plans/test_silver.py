@@ -1,4 +1,5 @@
 from decimal import Decimal
+from uuid import NAMESPACE_OID, uuid5
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyhouse.plans.silver.customers import SET_ASIDE, customer_history, refre
 from tallyhouse.plans.silver.merchants import latest_merchants
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
+from tallyhouse.sources.tables import Table
 from tests.rows import at, change, frame, iso, merchant, payment, silver, values
 
 # What differs from a valid payment, which is ingested four hours after noon, and the reasons due.
@@ -87,6 +89,17 @@ def test_merging_replaces_a_stored_payment_only_by_an_earlier_copy(spark, wareho
         assert values(payments.merge_payments(table, silver(spark, new)).read()) == wanted
 
 
+def test_a_batch_too_large_to_broadcast_still_finds_its_repeats(spark_at_scale, tmp_path):
+    def batch(numbers, **shared):
+        ids = (uuid5(NAMESPACE_OID, str(number)).hex for number in numbers)
+        return silver(spark_at_scale, [payment(name, **shared) for name in ids])
+
+    table = Table(spark_at_scale, str(tmp_path)).append(batch(range(20_000)))
+    late = batch(range(19_990, 20_005), amount="1", _ingested_at=at(days=1))
+    payments.merge_payments(table, late)
+    assert values(table.read().groupBy("amount").count()) == [(1, 5), (10, 20_000)]
+
+
 def test_repeated_ids_are_not_published(spark, warehouse):
     once = silver(spark, [payment()])
     with pytest.raises(IntegrityError, match="stored twice: 1"):
