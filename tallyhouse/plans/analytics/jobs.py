@@ -10,7 +10,7 @@ from tallyhouse.plans.gold.figures import daily_figures
 from tallyhouse.plans.gold.jobs import gold_customer_360, gold_merchant_performance
 from tallyhouse.plans.silver.payments import read_payments
 from tallyhouse.plans.star.dimensions import customer_dimension
-from tallyhouse.plans.star.jobs import fact_inputs
+from tallyhouse.plans.star.facts import fact_inputs
 from tallyhouse.sources.feeds import CUSTOMERS
 from tallyhouse.sources.scratch import materialize, new_folder
 from tallyhouse.sources.warehouse import store

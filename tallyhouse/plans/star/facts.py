@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key, utc_day
@@ -10,10 +10,13 @@ from tallyhouse.operators.checks import require_none, require_same_count
 from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
 from tallyhouse.operators.joins import flag_known, join_on, union_all
 from tallyhouse.plans.silver.merchants import UNKNOWN_MERCHANT_ID
-from tallyhouse.plans.silver.payments import PAYMENTS
+from tallyhouse.plans.silver.payments import PAYMENTS, read_payments
 from tallyhouse.plans.star import dimensions
 from tallyhouse.plans.star.dimensions import DIM_CUSTOMER, DIM_DATE, DIM_MERCHANT
 from tallyhouse.plans.star.versions import overtaken, restate, with_customer_version
+from tallyhouse.session import run_together
+from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Changes, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -53,6 +56,16 @@ def payment_facts(payments: DataFrame, customers: DataFrame, merchants: DataFram
     return with_dimension_keys(rows, customers, merchants).select(*FACT_COLUMNS)
 
 
+def fact_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The payments, customer dimension and merchant dimension of an export, each computed once."""
+    return run_together(
+        spark,
+        lambda: materialize(read_payments(spark, data_dir).select(*PAYMENT_COLUMNS)),
+        lambda: materialize(dimensions.customer_dimension(CUSTOMERS.read(spark, data_dir))),
+        lambda: materialize(dimensions.merchant_dimension(MERCHANTS.read(spark, data_dir))),
+    )
+
+
 def refresh_star(warehouse: Warehouse) -> Table:
     """Bring the three dimensions and then the facts up to date; returns the fact table.
 

@@ -5,17 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.bronze.ingest import ingest_all, load_export
 from tallyhouse.plans.silver.payments import PAYMENTS, read_payments
 from tallyhouse.plans.star import dimensions, layout
-from tallyhouse.plans.star.facts import (
-    FACTS,
-    PAYMENT_COLUMNS,
-    payment_facts,
-    refresh_star,
-    repointed,
-)
+from tallyhouse.plans.star.facts import FACTS, fact_inputs, payment_facts, refresh_star, repointed
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS
 from tallyhouse.sources.replay import restore_landing
-from tallyhouse.sources.scratch import materialize, new_folder
+from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.warehouse import Warehouse, store
 
 
@@ -88,16 +82,6 @@ def fact_layout_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.layout_gain(facts, layout.write_clustered(facts, new_folder(spark, "clustered")))
 
 
-def fact_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The payments, the customer dimension and the merchant dimension, each stored."""
-    return run_together(
-        spark,
-        lambda: materialize(read_payments(spark, data_dir).select(*PAYMENT_COLUMNS)),
-        lambda: dim_customer(spark, data_dir),
-        lambda: dim_merchant(spark, data_dir),
-    )
-
-
 def _warehouse_with_sources(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse with the payments and the two dimensions that need not wait for them."""
     warehouse = Warehouse.fresh(spark)
