@@ -10,6 +10,7 @@ from tallyhouse.operators.checks import require_none
 from tallyhouse.operators.history import END
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.gold import figures
+from tallyhouse.plans.quality.repair import repair_spelling
 from tallyhouse.plans.silver.customers import HISTORY
 from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, accepted, require_unique_ids
 from tallyhouse.plans.silver.validation import classify
@@ -52,8 +53,10 @@ def bronze_against_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
         content = digest(PAYMENT_FIELDS).alias("content")
         return rows.select("transaction_id", "_source_file", content, F.lit(sign).alias("copies"))
 
+    # Rows that a replay can repair count as valid once they have left the quarantine.
+    due, waiting = (accepted(classify(repair_spelling(rows))) for rows in (bronze, quarantine))
     dropped = materialize(
-        union_all([signed(accepted(classify(bronze)), 1), signed(payments, -1)])
+        union_all([signed(due, 1), signed(waiting, -1), signed(payments, -1)])
         .groupBy("transaction_id", "_source_file", "content")
         .agg(F.sum("copies").alias("copies"))
         .where("copies > 0")

@@ -9,7 +9,7 @@ from tallyhouse.functions.parsing import salvage_field
 from tallyhouse.operators.incremental import only
 from tallyhouse.operators.joins import flag_known
 from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, accepted, first_copies, unseen
-from tallyhouse.plans.silver.validation import classify
+from tallyhouse.plans.silver.validation import STATUSES, classify
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -19,9 +19,11 @@ def repair_spelling(rows: DataFrame) -> DataFrame:
     """Undo faults that leave no doubt: a status's padding and case, an amount's digit grouping."""
     amount = F.replace("amount", F.lit(" "))
     commas_group_digits = F.substring_index(amount, ",", -1).contains(".")
+    status = F.col("status")
+    respelled = F.translate(F.trim(status), ascii_lowercase, ascii_uppercase)
     return rows.withColumns(
         {
-            "status": F.translate(F.trim("status"), ascii_lowercase, ascii_uppercase),
+            "status": F.when(status.isin(*STATUSES), status).otherwise(respelled),
             "amount": F.when(commas_group_digits, F.replace(amount, F.lit(","))).otherwise(amount),
         }
     )

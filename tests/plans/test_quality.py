@@ -37,11 +37,13 @@ def test_replay_inserts_repaired_payments_once_and_replaces_none(spark, warehous
         payment("stored"),
         payment("stored", amount="1 000", _ingested_at=at(hours=1)),
     ]
-    absorb(warehouse, classify(frame(spark, TRANSACTIONS, rows)))
+    bronze = frame(spark, TRANSACTIONS, rows)
+    absorb(warehouse, classify(bronze))
     assert values(replay_quarantine(warehouse), "amount") == [Decimal("1234.56")] * 2
     assert replay_quarantine(warehouse).isEmpty()
     assert values(warehouse.read(PAYMENTS), "amount") == [10, *[Decimal("1234.56")] * 2]
     assert values(warehouse.read(QUARANTINE), "amount", "status") == [("1.234,56", "failed")]
+    assert values(reconcile.bronze_against_silver(warehouse, bronze)) == [("a.json", 5, 3, 1, 1, 1)]
 
 
 def test_a_lost_payment_unbalances_its_file(spark, warehouse):
