@@ -12,6 +12,7 @@ with the same tokens, then the pairs at its edges are unchanged too, and nothing
 import base64
 import heapq
 import os
+import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -32,11 +33,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PIECES = regex.compile(SPLIT_PATTERN)
 # White space after anything else always starts a piece, so a long text can be halved there.
 _PIECE_START = regex.compile(r"(?<=\S)\s")
+# Every other space starts a piece too. A text without these is cut much faster by `str.split`.
+_LOOSE_SPACE = re.compile(r" (?!\S)")
 
 # A token sequence is held as bytes, four per id, which are compact and quick to concatenate.
 _ID_FORMAT, _ID_BYTES = "<i", 4
 _LEAF_BYTES, _LEAF_CHARACTERS, _LEAF_IDS = 8, 1 << 16, 1 << 10
-_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 400_000, 32
+_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 250_000, 32
 
 
 class Tokenizer:
@@ -76,6 +79,10 @@ class Tokenizer:
     def _packed_ids(self) -> dict[bytes, bytes]:
         return dict(zip(self._ranks, map(Struct(_ID_FORMAT).pack, self._ranks.values())))
 
+    @cached_property
+    def _spaced_words(self) -> dict[str, bytes]:
+        return _Memo(lambda word: self._encode_pieces(" " + word))
+
     @cached_property
     def _pieces(self) -> dict[str, bytes]:
         return _Memo(self._encode_piece)
@@ -91,6 +98,12 @@ class Tokenizer:
     def _encode_text(self, text: str) -> bytes:
         if len(text) > _LEAF_CHARACTERS and (cut := _PIECE_START.search(text, len(text) // 2)):
             return self._encode_text(text[: cut.start()]) + self._encode_text(text[cut.start() :])
+        if _LOOSE_SPACE.search(text):
+            return self._encode_pieces(text)
+        first, *others = text.split(" ")
+        return self._encode_pieces(first) + b"".join(map(self._spaced_words.__getitem__, others))
+
+    def _encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
 
     def _encode_piece(self, piece: str) -> bytes:
