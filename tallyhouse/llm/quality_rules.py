@@ -6,6 +6,7 @@ minimum length they are rejected outright, and above it they are granted their s
 built-in DataFrame functions are used, and the documents are judged where they are read.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import BLANKS, WORD, once, spare_names, whole_text, words_of
 from tallyhouse.llm.shuffles import store
 
-# Most of any prose is in the first class. What none of the classes holds is a symbol.
-_PLAIN = rf"[a-z{BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
-_RARER_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，]+""")
+# The first class is what most of any prose consists of; its ASCII part is quick to match. Capitals
+# follow, and then figures with punctuation. What none of them holds is a symbol.
+_PLAIN_ASCII = "[a-z ]+"
+_PLAIN = rf"[{BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
+_RARER_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"""[.,;:?'"()\p{N}\p{Pd}\p{Pi}\p{Pf}、。，]+""")
 _CLASS_COUNT = len(_RARER_CLASSES) + 2
 _SYMBOL = "[#*$%&|<>]"
 
@@ -50,13 +53,12 @@ def learn_references(docs: DataFrame, common_words: int = 12, min_documents: int
             F.array(*map(F.median, shares)).alias("characters"),
         )
     )
-    frequencies = (
+    frequencies = store(
         docs.select("lang", F.explode(words_of(whole_text())).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    frequencies = store(frequencies)
     commonest = (
         frequencies.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
         .withColumn("rank", rank)
@@ -85,9 +87,9 @@ class QualityRules:
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    max_character_distance: float = 0.13
+    max_character_distance: float = 0.12
     max_word_distance: float = 0.2
-    character_noise: float = 0.8
+    character_noise: float = 0.45
     word_noise: float = 1.5
 
     def apply(self, docs: DataFrame, references: References) -> DataFrame:
@@ -153,7 +155,7 @@ def jensen_shannon(counts: Column, other_counts: Column) -> Column:
     return F.sqrt(F.abs(_sum(terms)) / 2)
 
 
-def _using(value: Column, body) -> Column:
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, however often the body and its lambdas use it."""
     return F.transform(F.array(value), body)[0]
 
@@ -178,7 +180,8 @@ def _class_counts(text: Column) -> Column:
         rarer = (F.length(rest) - F.length(F.regexp_replace(rest, c, "")) for c in _RARER_CLASSES)
         return F.array(F.length(text) - F.length(rest), *rarer)
 
-    return _with_rest(_using(F.regexp_replace(text, _PLAIN, ""), count), F.length(text))
+    unusual = F.regexp_replace(F.regexp_replace(text, _PLAIN_ASCII, ""), _PLAIN, "")
+    return _with_rest(_using(unusual, count), F.length(text))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -187,22 +190,34 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _words_in_repeated_trigrams(words: Column) -> Column:
-    """Sort the trigrams with their positions, so that equal ones become neighbours."""
-    count = F.size(words) - 2
-    parts = [F.slice(words, shift + 1, count).alias(f"word{shift}") for shift in range(3)]
-    trigrams = F.sort_array(F.arrays_zip(*parts, F.sequence(F.lit(1), count).alias("start")))
+    """Sorting makes equal trigrams neighbours: first by hash, to shortlist, then word by word."""
 
-    def starts_if_equal(left: Column, right: Column) -> Column:
-        first, second, third = (left[f"word{shift}"] == right[f"word{shift}"] for shift in range(3))
-        return F.when(third & second & first, F.array(left["start"], right["start"]))
+    def trigram(start: Column) -> list[Column]:
+        return [F.get(words, start + shift) for shift in range(3)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        pairs = F.zip_with(ordered, F.slice(ordered, 2, count), starts_if_equal)
-        return F.flatten(F.array_compact(pairs))
+    def hashed(_word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*trigram(start)), 32) + start
+
+    def spelled(key: Column) -> Column:
+        start = F.pmod(key, F.lit(2**32)).cast("int")
+        return F.struct(F.concat_ws(" ", *trigram(start)).alias("words"), start.alias("start"))
 
     def words_covered(starts: Column) -> Column:
         following = F.slice(starts, 2, F.size(starts))
         return _sum(F.zip_with(starts, following, lambda own, later: F.least(later - own, F.lit(3))))
 
-    starts = F.sort_array(_using(trigrams, repeated_starts))
-    return F.when(count > 1, _using(starts, words_covered)).otherwise(0)
+    shortlist = _with_equal_neighbour(F.transform(words, hashed), lambda key: F.shiftright(key, 32))
+    repeated = _with_equal_neighbour(F.transform(shortlist, spelled), lambda entry: entry["words"])
+    return _using(F.sort_array(repeated["start"]), words_covered)
+
+
+def _with_equal_neighbour(entries: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The entries whose key occurs twice. They must sort by that key first."""
+
+    def select(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return key_of(entry).isin(*(key_of(F.get(ordered, index + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _using(F.sort_array(entries), select)
