@@ -9,15 +9,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_VERBATIM_DEPTH = 24
-
-
-def _member_pattern() -> str:
-    """Matches one member after another of a valid object, capturing all values but strings."""
-    nested = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        nested = rf'[{{\[](?:[^"{{}}\[\]]++|{_STRING}|{nested})*+[}}\]]'
-    return rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|([\w.+-]++|{nested}))"
+# One member after another of a valid object, up to a nested value. Captures all but strings.
+_FLAT_MEMBER = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|([\w.+-]++))"
+_TOKEN = rf'{_STRING}|[{{}}\[\],]|[^"{{}}\[\],]++'
+_UNLESS_STRING = rf'(?s)\A\s*+{_STRING}\s*+:\s*+([^"](?:.*\S)?)?'
 
 
 def with_members(lines: DataFrame, line: str) -> DataFrame:
@@ -27,7 +22,7 @@ def with_members(lines: DataFrame, line: str) -> DataFrame:
 
     `from_json` alone would not do: it ignores whatever follows the first object, so the line is
     parsed inside an array that must end in a marker; and it respells numbers (`2.50` as `2.5`), so
-    values are cut from the line itself. Only after extremely deep nesting is its spelling used.
+    values are cut from the line itself.
     """
     marker = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit('{"items":['), F.col(line), F.lit(',{"end":"'), marker, F.lit('"}]}'))
@@ -39,11 +34,14 @@ def with_members(lines: DataFrame, line: str) -> DataFrame:
     return (
         lines.withColumn("_parsed", parsed)
         .withColumn("_members", F.when(is_one_object, F.get(items, 0)))
+        .withColumn("_flat", F.regexp_extract_all(line, F.lit(_FLAT_MEMBER), 1))
         .select(
             *lines.columns,
             F.reverse(F.map_keys("_members")).alias("keys"),
             F.map_values("_members").alias("_decoded"),
-            F.regexp_extract_all(line, F.lit(_member_pattern()), 1).alias("_written"),
+            F.when(F.size("_flat") < F.size("_members"), _values_at_any_depth(F.col(line)))
+            .otherwise(F.col("_flat"))
+            .alias("_written"),
         )
     )
 
@@ -66,7 +64,7 @@ class Member:
 
     def json_type(self) -> Column:
         """The type of the value, told from the way it is written."""
-        written = F.coalesce(self._written, self._decoded, F.lit("null"))
+        written = F.coalesce(self._written, F.lit("null"))
         return (
             F.when(written == "null", "null")
             .when(written.isin("true", "false"), "boolean")
@@ -80,3 +78,25 @@ class Member:
 def is_blank(line: Column | str) -> Column:
     """True for a line that is empty or holds only spaces and tabs."""
     return F.rlike(line, F.lit(r"\A[ \t]*+\z"))
+
+
+def _values_at_any_depth(line: Column) -> Column:
+    """What `_FLAT_MEMBER` captures, for any valid object: counting brackets finds its members."""
+
+    def walk(state: Column, token: Column) -> Column:
+        depth, offset = state["depth"], state["offset"] + F.length(token)
+        after = depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        is_cut = (depth + after == 1) | ((depth == 1) & (token == ","))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], offset)).otherwise(state["cuts"])
+        return F.struct(after.alias("depth"), offset.alias("offset"), cuts.alias("cuts"))
+
+    def value_between(cut: Column, following: Column) -> Column:
+        return F.regexp_extract(F.substr(line, cut + 1, following - cut - 1), _UNLESS_STRING, 1)
+
+    start = F.expr("CAST((0, 0, array()) AS struct<depth: int, offset: int, cuts: array<int>>)")
+    return F.aggregate(
+        F.regexp_extract_all(line, F.lit(_TOKEN), 0),
+        start,
+        walk,
+        lambda end: F.zip_with(end.cuts, F.slice(end.cuts, 2, F.size(end.cuts)), value_between),
+    )

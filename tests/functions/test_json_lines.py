@@ -3,6 +3,8 @@
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from tallyhouse.functions.json_lines import Member, with_members
 from tests.rows import frame, values
 
@@ -70,3 +72,15 @@ def test_types_are_told_from_the_spelling(spark):
     wanted |= {"{}": "object", "[]": "array", "null": "null"}
     lines = {f'{{"a": {text}}}': kind for text, kind in wanted.items()}
     assert read(spark, lines, Member("a").json_type()) == lines
+
+
+def test_a_deeply_nested_value_changes_no_other_member(spark):
+    deep = '[ {"é,": ' * 100 + '"]}", "n": 1.50' + "}]" * 100
+    line = f' {{"deep" : {deep} , "seq": 7, "amount": 2.50, "id": "12345", "last": {{ }} }} '
+    members = [Member(name) for name in ("deep", "seq", "amount", "id", "last")]
+    described = F.array(*(F.concat_ws(" ", each.json_type(), each.text()) for each in members))
+    assert read(spark, [line], described)[line] == [
+        f"array {deep}",
+        *("number 7", "number 2.50", "string 12345", "object { }"),
+    ]
+    assert read(spark, [line], Member("seq").integer()) == {line: 7}
