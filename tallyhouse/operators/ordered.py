@@ -82,17 +82,25 @@ class OrderedGroups:
         """Store costly rows if there are hot groups, whose rows every scan reads a second time."""
         return materialize(rows) if self.cuts else rows
 
-    def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add columns that aggregate the rows before each row in its group."""
-        return self._scan(rows, columns, _FORWARD)
+    def before(
+        self, rows: DataFrame, base: DataFrame | None = None, /, **columns: Running
+    ) -> DataFrame:
+        """Add columns that aggregate the rows before each row in its group.
+
+        Hot groups are read a second time, for what their slices carry over. If `rows` is costly,
+        `base` can stand in there: the same rows, with just the columns that are aggregated.
+        """
+        return self._scan(rows, base or rows, columns, _FORWARD)
 
     def after(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add columns that aggregate all the rows after each row in its group."""
         if any(running.within is not None for running in columns.values()):
             raise ValueError("`within` only looks back; order by the negated time to look ahead")
-        return self._scan(rows, columns, _BACKWARD)
+        return self._scan(rows, rows, columns, _BACKWARD)
 
-    def _scan(self, rows: DataFrame, columns: Mapping[str, Running], step: int) -> DataFrame:
+    def _scan(
+        self, rows: DataFrame, base: DataFrame, columns: Mapping[str, Running], step: int
+    ) -> DataFrame:
         order = [F.asc(name) if step == _FORWARD else F.desc(name) for name in self.order]
 
         def results(group: Sequence[str], carried: Callable[[str], Column]) -> list[Column]:
@@ -102,13 +110,17 @@ class OrderedGroups:
                 for name, running in columns.items()
             ]
 
-        valued = rows.withColumns({name: running.value for name, running in columns.items()})
+        values = {name: running.value for name, running in columns.items()}
         if not self.cuts:
-            return valued.select(*rows.columns, *results(self.keys, lambda _: F.lit(None)))
+            whole_groups = results(self.keys, lambda _: F.lit(None))
+            return rows.withColumns(values).select(*rows.columns, *whole_groups)
 
-        sliced = self.cuts.with_slice(valued, map(F.col, self.order), _SLICE)
+        sliced, sliced_base = (
+            self.cuts.with_slice(side.withColumns(values), map(F.col, self.order), _SLICE)
+            for side in (rows, base)
+        )
         has_value = " OR ".join(f"{name} IS NOT NULL" for name in columns)
-        hot_values = sliced.where(self.cuts.hot.matches()).where(has_value)
+        hot_values = sliced_base.where(self.cuts.hot.matches()).where(has_value)
         handed_on, copies = self._hand_on(hot_values, columns)
         # The rows on a cut all tie, so they may stay divided as they were read, however many.
         lane = F.when(F.col(_SLICE) % 2 == 1, F.spark_partition_id())
@@ -152,12 +164,14 @@ class OrderedGroups:
 class Timelines(OrderedGroups):
     """Groups ordered by one non-null integer time. Rows at the same time never see each other."""
 
-    def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
+    def before(
+        self, rows: DataFrame, base: DataFrame | None = None, /, **columns: Running
+    ) -> DataFrame:
         """Add columns that aggregate the strictly earlier rows, or those `within` some reach."""
         reaches = {running.within for running in columns.values()} - {None}
         # The values of a crowded period also expire in a crowd, which must be cut as finely.
         cuts = self.cuts and self.cuts.echoed(reach + 1 for reach in reaches)
-        return replace(self, cuts=cuts)._scan(rows, columns, _FORWARD)
+        return replace(self, cuts=cuts)._scan(rows, base or rows, columns, _FORWARD)
 
     def _local(self, name: str, running: Running, window: WindowSpec) -> Column:
         def older_than(age: int) -> Column:

@@ -15,22 +15,25 @@ from tallyhouse.sources.scratch import materialize
 FEATURES = (*PACE_PERIODS, "surge", "robust_z", "succeeded")
 
 _LEVELS_PER_UNIT = 6
-_MAX_LEVEL = 60
+_QUANTILE_BINS = 64
 _EXAMPLES_PER_TASK = 20_000
 
 
 def describe(payments: DataFrame) -> DataFrame:
-    """Each payment's id, time and `FEATURES`, the latter as small whole numbers."""
+    """Each payment's id, time and `FEATURES`, the latter in whole steps of a logarithmic scale.
+
+    The scale has no ends, so any two very different values stay apart until the forest bins them.
+    """
 
     def level(value: Column) -> Column:
-        stepped = F.floor(F.coalesce(value, F.lit(0)) * _LEVELS_PER_UNIT)
-        return F.least(F.greatest(stepped, F.lit(0)), F.lit(_MAX_LEVEL))
+        return F.floor(F.coalesce(value, F.lit(0)) * _LEVELS_PER_UNIT)
 
     return with_pace(with_robust_z(payments, amount_norms(payments))).select(
         "transaction_id",
         "event_ts",
         *(level(F.log(name)).alias(name) for name in PACE_PERIODS),
-        *(level(F.col(name)).alias(name) for name in ("surge", "robust_z")),
+        level(F.col("surge")).alias("surge"),
+        level(4 * F.asinh(F.col("robust_z") / 4)).alias("robust_z"),
         is_success().cast("int").alias("succeeded"),
     )
 
@@ -59,7 +62,7 @@ def train(labelled: DataFrame, model_path: str) -> None:
                 weightCol="count",
                 numTrees=24,
                 maxDepth=7,
-                maxBins=_MAX_LEVEL + 1,
+                maxBins=_QUANTILE_BINS,
                 bootstrap=False,
                 seed=0,
             ),

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DAY, HOUR, MINUTE, SECOND, elapsed
 from tallyhouse.functions.metrics import is_success, ratio
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups, Timelines, highest, total
+from tallyhouse.sources.scratch import materialize
 
 PACE_PERIODS = {"pace_2m": 2 * MINUTE, "pace_10m": 10 * MINUTE, "pace_1h": HOUR}
 
@@ -25,10 +27,12 @@ def earlier_behaviour(payments: DataFrame) -> DataFrame:
     )
     described = customers.subdivided(rows, "currency").before(
         described,
+        rows,
         n_spent=total(F.when(is_success(), one)),
         spent=total(F.when(is_success(), F.col("amount"))),
     )
-    described = customers.subdivided(rows, "merchant_id").before(described, n_visits=total(one))
+    merchants = customers.subdivided(rows, "merchant_id")
+    described = merchants.before(described, rows, n_visits=total(one))
     return described.select(
         "transaction_id",
         "customer_id",
@@ -48,19 +52,19 @@ def with_pace(payments: DataFrame) -> DataFrame:
     `surge` is the log of the ten-minute pace over what the rest of the hour would suggest. It is
     near 0 both for a lone payment and for an agent's account that is busy all day.
     """
-    rows = payments.withColumns(
-        {"_forward": F.unix_micros("event_ts"), "_backward": -F.unix_micros("event_ts")}
-    )
-    counted = rows
-    for way in ("_forward", "_backward"):
-        counts = {name + way: total(F.lit(1), within=span) for name, span in PACE_PERIODS.items()}
-        counted = Timelines.plan(rows, ["customer_id"], [way]).before(counted, **counts)
-    paces = ((F.col(f"{n}_forward") + 1 + F.col(f"{n}_backward")).alias(n) for n in PACE_PERIODS)
+    instant = ["customer_id", "event_ts"]
+    times = {"_forward": F.unix_micros("event_ts"), "_backward": -F.unix_micros("event_ts")}
+    counted = instants = materialize(payments.groupBy(instant).count()).withColumns(times)
+    at_once = F.col("count")
+    for way in times:
+        counts = {name + way: total(at_once, within=span) for name, span in PACE_PERIODS.items()}
+        customers = Timelines.plan(instants, ["customer_id"], [way])
+        counted = customers.before(counted, instants, **counts)
+    paces = (sum((F.col(n + way) for way in times), at_once).alias(n) for n in PACE_PERIODS)
     near, wide = PACE_PERIODS["pace_10m"], PACE_PERIODS["pace_1h"]
     expected = 1 + (F.col("pace_1h") - F.col("pace_10m")) * (near / (wide - near))
-    return counted.select(*payments.columns, *paces).withColumn(
-        "surge", F.log(F.col("pace_10m") / expected)
-    )
+    paced = lookup(payments, counted.select(*instant, *paces), instant)
+    return paced.withColumn("surge", F.log(F.col("pace_10m") / expected))
 
 
 def repeated_charges(payments: DataFrame, max_gap_seconds: int = 60) -> DataFrame:

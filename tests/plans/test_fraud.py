@@ -1,11 +1,15 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.fraud import classifier, evaluation, features, monitoring, network
 from tallyhouse.plans.fraud.anomalies import mark_for_review
+from tallyhouse.plans.fraud.jobs import fraud_model
 from tallyhouse.plans.fraud.rules import BigAmountRule, BurstRule
-from tests.rows import at, frame, iso, payment, silver, values
+from tallyhouse.sources.feeds import MERCHANTS, TRANSACTIONS
+from tests.odd_export import odd_tables, write_export
+from tests.rows import at, frame, iso, merchant, payment, silver, values
 
 
 def series(customer, seconds, **shared):
@@ -99,3 +103,90 @@ def test_a_model_without_frauds_to_learn_from_scores_zero(spark, tmp_path):
     no_frauds = frame(spark, "transaction_id string", [])
     classifier.train(classifier.with_label(described, no_frauds), str(tmp_path / "model"))
     assert values(classifier.score(described, str(tmp_path / "model")), "fraud_score") == [0, 0]
+
+
+def test_simultaneous_payments_all_count_towards_the_pace(either_spark):
+    paced = features.with_pace(silver(either_spark, series("a", [0] * 20 + [300])))
+    assert values(paced, "pace_2m", "pace_10m") == [(1, 21)] + [(20, 21)] * 20
+
+
+def test_extreme_amounts_stay_apart_for_the_model(spark):
+    amounts = ["0.01", "1", *["99", "100", "101"] * 3, "1000", "1000000"]
+    rows = [payment(f"t{n}", amount=amount) for n, amount in enumerate(amounts)]
+    assert len(set(values(classifier.describe(silver(spark, rows)), "robust_z"))) == 7
+
+
+def test_labels_of_scored_payments_change_no_score(spark, tmp_path):
+    rows = [row for n in range(6) for row in series(f"c{n}", [1000 * n - 3000] * (1 + n % 2 * 11))]
+
+    def scores(folder, frauds):
+        labels = [(row["transaction_id"], "burst", 1) for row in rows if row["customer_id"] in frauds]
+        tables = {**odd_tables(), "transaction_feed": rows, "fraud_truth": labels}
+        (tmp_path / folder).mkdir()
+        scored = fraud_model(spark, write_export(tmp_path / folder, tables), train_until=at())
+        return values(scored, "transaction_id", "fraud_score")
+
+    honest = scores("honest", ["c1"])
+    assert honest == scores("confirmed", ["c1", "c3", "c4"])
+    assert len({score for _, score in honest}) > 1
+
+
+def test_a_double_charge_may_follow_after_exactly_a_minute(spark):
+    rows = series("a", [0, 60, 120.000001]) + [payment("other", customer_id="a", amount="11")]
+    found = features.repeated_charges(silver(spark, rows))
+    assert values(found, "transaction_id", "previous_transaction_id", "gap_seconds") == [
+        ("a01", "a00", 60.0)
+    ]
+
+
+def test_exactly_two_alerts_per_thousand_notify_nobody(spark):
+    payments = spark.range(1000).withColumn("event_ts", F.lit(at()))
+    rows = [(rule, "ann", at()) for rule in ["burst"] * 2 + ["big_amount"] * 3]
+    alerts = frame(spark, "rule_name string, customer_id string, event_ts timestamp", rows)
+    notified = monitoring.days_to_notify(alerts, payments)
+    assert values(notified, "rule_name", "n_customers", "alerts_per_thousand") == [
+        ("big_amount", 1, 3.0)
+    ]
+
+
+def test_a_payment_with_two_alerts_is_at_risk_once(spark):
+    payments = silver(spark, [payment("flagged"), payment("plain", amount="30")])
+    alert = payments.where("transaction_id = 'flagged'")
+    merchants = frame(spark, MERCHANTS, [merchant()])
+    risk = monitoring.money_at_risk(alert.union(alert), payments, merchants)
+    assert values(risk, "category", "n_alerted", "amount_at_risk", "risk_share") == [
+        ("FOOD", 1, 10, 0.25)
+    ]
+
+
+def test_three_burst_payments_tie_a_ring_and_two_do_not(spark):
+    rows = [("ann", "shop")] * 3 + [("bob", "shop")] * 3 + [("bob", "stall")] * 2
+    ring = network.rings(frame(spark, "customer_id string, merchant_id string", rows))
+    assert values(ring, "member_id", "ring_id", "n_customers", "n_merchants") == [
+        (member, "ann", 2, 1) for member in ("ann", "bob", "shop")
+    ]
+
+
+def test_every_missed_fraud_gets_its_cause(spark):
+    rows = [payment("caught"), payment("below_thresholds"), payment("quarantined", amount=None)]
+    rows.append(payment("not_successful", status="FAILED"))
+    causes = ["below_thresholds", "not_successful", "quarantined", "unreadable"]
+    labels = [(name, "burst") for name in ("caught", *causes)]
+    missed = evaluation.missed_frauds(
+        frame(spark, "transaction_id string", [("caught",)]),
+        frame(spark, "transaction_id string, scenario string", labels),
+        silver(spark, rows),
+        frame(spark, TRANSACTIONS, rows),
+    )
+    assert values(missed, "transaction_id", "cause") == list(zip(causes, causes))
+
+
+def test_the_sweep_trades_precision_for_recall(spark):
+    payments = silver(spark, series("fraud", [0, 1, 2, 50]) + series("honest", [0, 30, 60]))
+    labels = [(f"fraud{n:02}", "burst") for n in range(4)]
+    labels = frame(spark, "transaction_id string, scenario string", labels)
+    swept = evaluation.sweep_burst_rule(payments, labels, periods=[10, 60], counts=[3])
+    assert values(swept, "period_seconds", "precision_rate", "recall_rate") == [
+        (10, 1.0, 0.75),
+        (60, 4 / 7, 1.0),
+    ]

@@ -12,6 +12,7 @@ from tallyhouse.plans.star.dimensions import customer_dimension
 from tallyhouse.plans.star.facts import with_customer_version
 from tallyhouse.sources.feeds import CUSTOMERS, TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
+from tests.rows import iso, payment, silver
 
 
 @pytest.fixture
@@ -64,3 +65,10 @@ def test_all_behaviour_features_share_one_shuffle(plan_of, bronze):
 def test_matching_versions_never_pairs_a_payment_with_each_of_them(plan_of, bronze, changes):
     matched = with_customer_version(clean_payments(bronze), customer_dimension(changes), ["city"])
     assert not [step for step in steps(plan_of(matched)) if "Join" in step or "Cartesian" in step]
+
+
+def test_with_hot_keys_each_window_adds_a_fixed_number_of_scans(plan_of, spark_at_scale):
+    rows = [payment(f"t{number}", event_ts=iso(seconds=number)) for number in range(80)]
+    plan = plan_of(earlier_behaviour(silver(spark_at_scale, rows)))
+    # The rows, one carry-over for each of three windows, and three reads of the expiring values.
+    assert steps(plan).count("Scan") == 1 + 3 + 3
