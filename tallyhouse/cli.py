@@ -5,20 +5,32 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.operators.checks import require_none
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.plans.bronze import compaction
+from tallyhouse.plans.bronze.compaction import compact
 from tallyhouse.plans.fraud.evaluation import rule_quality
+from tallyhouse.plans.fraud.refresh import Alerting
 from tallyhouse.plans.fraud.rules import ALERTS
 from tallyhouse.plans.lakehouse import pipeline
-from tallyhouse.plans.lakehouse.audit import audit
+from tallyhouse.plans.lakehouse.audit import FINDINGS, audit
+from tallyhouse.plans.lakehouse.dictionary import data_dictionary
 from tallyhouse.plans.privacy.erasure import erase_closed_customers
 from tallyhouse.plans.privacy.roles import publish_views
-from tallyhouse.plans.quality.expectations import METRICS
-from tallyhouse.plans.silver.payments import PAYMENTS
+from tallyhouse.plans.quality.controls import Controls, refresh_metrics
+from tallyhouse.plans.quality.expectations import require_within
+from tallyhouse.plans.quality.recall import recall_files
+from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE
 from tallyhouse.session import build_session
-from tallyhouse.sources.feeds import FEEDS, LABEL_SCHEMA
+from tallyhouse.sources.feeds import LABEL_SCHEMA
 from tallyhouse.sources.warehouse import Warehouse
 
+_CONTROLS = {
+    "gate": "hold back files in which over a tenth of the rows are rejected",
+    "strict": "also reject decimal commas and merchants that are not announced",
+    "replay": "repair the quarantine and release the rows that pass by now",
+    "expectations": "store the quality metrics after the run",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command. A failure raises, and so ends the process with an error status."""
@@ -28,17 +40,40 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Take newly landed files through Bronze, Silver and Gold."""
-    warehouse = pipeline.run(build_session(), options.landing, options.root, options.environment)
-    if options.marts:
-        pipeline.refresh_marts(warehouse)
+    chosen = pipeline.Options(
+        _controls(options),
+        new_customer_fields=options.new_customer_fields,
+        customer_marts=options.marts,
+        star=options.marts,
+        alerting=Alerting() if options.marts else None,
+    )
+    warehouse = pipeline.advance(_warehouse(options), options.landing, chosen)
     pipeline.inventory(warehouse).show(truncate=False)
 
 
 def _audit(options: argparse.Namespace) -> None:
-    """Reconcile the layers and store the quality metrics; fail if they don't hold."""
+    """Show all proofs, their findings and the quality metrics; fail if they don't hold."""
+    warehouse = _warehouse(options)
+    proofs = audit(warehouse, options.landing, _controls(options))
+    metrics = refresh_metrics(warehouse).read()
+    for report in (proofs, warehouse.read(FINDINGS), metrics):
+        report.show(truncate=False)
+    require_none({"proofs that do not hold": proofs.where("NOT holds")})
+    require_within(metrics, {name: float(share) for name, share in options.max_share})
+
+
+def _recall(options: argparse.Namespace) -> None:
+    """Withdraw faulty payment files from Silver and Gold; the marts follow with the next run."""
     warehouse = _warehouse(options)
-    audit(warehouse, options.landing, {name: float(share) for name, share in options.max_share})
-    warehouse.read(METRICS).show(truncate=False)
+    files = warehouse.spark.createDataFrame(options.files, "string").toDF("_source_file")
+    withdrawn, promoted = recall_files(warehouse, files)
+    print(f"withdrew {withdrawn.count()} payments and promoted {promoted.count()}")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    """Show the data dictionary."""
+    columns = data_dictionary(_warehouse(options))
+    columns.show(columns.count(), truncate=False)
 
 
 def _evaluate(options: argparse.Namespace) -> None:
@@ -55,18 +90,16 @@ def _mask(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge small Bronze files, and print the files that may then be deleted."""
+    """Merge the small files of the growing tables, and print the folders that may then go."""
     warehouse = _warehouse(options)
-    for table in (warehouse.table(feed.bronze_table) for feed in FEEDS):
-        compaction.compact(table)
-        for path in warehouse.purge(table):
-            print(path)
+    for name in (*pipeline.LAYERS["bronze"], PAYMENTS, QUARANTINE):
+        for folder in compact(warehouse, name):
+            print(folder)
 
 
 def _erase(options: argparse.Namespace) -> None:
-    """Erase closed accounts' personal data, and print the files that must then be deleted."""
-    for path in erase_closed_customers(_warehouse(options)).leftover_files:
-        print(path)
+    """Erase closed accounts' personal data; fail while old folders may still hold it."""
+    erase_closed_customers(_warehouse(options))
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -95,12 +128,18 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return pipeline.open_environment(build_session(), options.root, options.environment)
 
 
+def _controls(options: argparse.Namespace) -> Controls:
+    return Controls(**{name: getattr(options, name) for name in _CONTROLS})
+
+
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--root", required=True, help="the folder that holds all environments")
     stored.add_argument("--environment", choices=pipeline.ENVIRONMENTS, default="dev")
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--landing", required=True, help="the folder that holds raw/")
+    for name, purpose in _CONTROLS.items():
+        landed.add_argument(f"--{name}", action="store_true", help=purpose)
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description="A payments lakehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -110,8 +149,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("run", _run, stored, landed).add_argument(
-        "--marts", action="store_true", help="also refresh the star schema and the fraud alerts"
+    run = add("run", _run, stored, landed)
+    run.add_argument(
+        "--marts", action="store_true", help="also refresh the star schema and the fraud tables"
+    )
+    run.add_argument(
+        "--new-customer-fields", action="store_true", help="carry added fields into Silver and Gold"
     )
     add("audit", _audit, stored, landed).add_argument(
         "--max-share", nargs=2, action="append", default=[], metavar=("EXPECTATION", "SHARE")
@@ -122,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     add("mask", _mask, stored).add_argument(
         "--secret-file", required=True, type=Path, help="holds the key for the analysts' tokens"
     )
+    add("recall", _recall, stored).add_argument("files", nargs="+", metavar="file")
+    add("describe", _describe, stored)
     add("compact", _compact, stored)
     add("erase", _erase, stored)
     add("sql", _sql, stored).add_argument("query")

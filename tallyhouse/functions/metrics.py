@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 MONEY_TYPE = "decimal(22,2)"
 COUNTS = ("nb_transactions", "nb_success", "nb_failed")
 TOTALS = (*COUNTS, "revenue")
+RATES = ("avg_basket", "failure_rate")
 TIME_SPAN = ("first_transaction_at", "last_transaction_at")
 
 
@@ -43,8 +44,8 @@ def metrics() -> list[Column]:
     """The columns of `totals`, followed by the average basket and the failure rate."""
     return [
         *map(F.col, TOTALS),
-        ratio("revenue", "nb_success").alias("avg_basket"),
-        F.round(ratio("nb_failed", "nb_transactions"), 4).alias("failure_rate"),
+        ratio("revenue", "nb_success").alias(RATES[0]),
+        F.round(ratio("nb_failed", "nb_transactions"), 4).alias(RATES[1]),
     ]
 
 

@@ -1,12 +1,13 @@
 """Algorithms on undirected graphs, given as a table of `source` and `target` nodes."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.skew import find_hot_keys, shuffle_partitions
+from tallyhouse.operators.skew import find_hot_keys, hot_key_rows, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 _STEPS_PER_PLAN = 5
@@ -22,6 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _without_loops(edges)
+    relabel = partial(_relabel, may_have_hubs=edges.count() > hot_key_rows(edges.sparkSession))
     for step in count():
         if merges and edges.isEmpty():
             break
@@ -35,10 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min(F.least(own, neighbour))["node"].alias("component"))
         )
         merges.append(merge)
-        edges = _without_loops(_relabel(_relabel(edges, "source", merge), "target", merge))
+        edges = _without_loops(relabel(relabel(edges, "source", merge), "target", merge))
     labels = merges.pop()
     while merges:
-        labels = _relabel(merges.pop(), "component", labels)
+        labels = relabel(merges.pop(), "component", labels)
     return labels
 
 
@@ -97,7 +99,7 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, may_have_hubs: bool) -> DataFrame:
     labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = lookup(rows, labels, [column])
-    return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    joined = lookup(rows, labels, [column]) if may_have_hubs else rows.join(labels, column, "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)

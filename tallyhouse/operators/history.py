@@ -47,9 +47,15 @@ class ChangeLog:
         order = [F.desc(self.sequence), *self._tie_order()]
         return first_per_key(changes.where(self.is_usable()), [self.key], order)
 
+    def winners(self, changes: DataFrame) -> DataFrame:
+        """The one change that counts per key and sequence number."""
+        usable = changes.where(self.is_usable())
+        return first_per_key(usable, [self.key, self.sequence], self._tie_order())
+
     def effects(self, changes: DataFrame) -> DataFrame:
-        """The winning change per key and sequence number, with its `effect` on the history."""
-        return self._effects(changes, self._groups(changes))
+        """The `winners`, each with its `effect` on the history."""
+        effects = self._effects(changes, self._groups(changes))
+        return effects.withColumn("effect", F.col("_effect")).drop("_effect")
 
     def history(self, changes: DataFrame, time: Column | None = None) -> DataFrame:
         """One row per version, from the sequence number `START` up to `END`, null while open.
@@ -57,28 +63,30 @@ class ChangeLog:
         Given the `time` of a change, versions also get `valid_from` and `valid_to`, raised where
         needed so that time never runs backwards.
         """
-        groups = self._groups(changes)
-        boundaries = self._effects(changes, groups).where(F.col("effect").isin(OPENS, CLOSES))
+        groups, place = self._groups(changes), [self.key, self.sequence]
+        boundaries = self._effects(changes, groups).where(F.col("_effect").isin(OPENS, CLOSES))
         marks, period = [self.sequence], []
-        if time is None:
-            boundaries = groups.settle(boundaries)
-        else:
-            boundaries = groups.settle(boundaries.withColumn("_time", time))
-            boundaries = groups.before(boundaries, _reached=highest(F.col("_time")))
+        if time is not None:
+            boundaries = boundaries.withColumn("_time", time)
             marks.append("_time")
+        if groups.cuts:
+            # Hot keys are read repeatedly, so store them, but no attribute: those may be personal.
+            boundaries = groups.settle(boundaries.select(self.key, *marks, "_effect"))
+        if time is not None:
+            boundaries = groups.before(boundaries, _reached=highest(F.col("_time")))
             valid_from = F.greatest("_reached", "_time")
             valid_to = F.when(F.isnotnull("_next"), F.greatest(valid_from, "_next._time"))
             period = [valid_from.alias("valid_from"), valid_to.alias("valid_to")]
-        return (
-            groups.after(boundaries, _next=lowest(F.struct(*marks)))
-            .where(F.col("effect") == OPENS)
-            .select(
-                self.key,
-                *self.attributes,
-                F.col(self.sequence).alias(START),
-                F.col("_next")[self.sequence].alias(END),
-                *period,
-            )
+        ended = groups.after(boundaries, _next=lowest(F.struct(*marks)))
+        versions = ended.where(F.col("_effect") == OPENS)
+        if groups.cuts:
+            versions = versions.join(self.winners(changes).select(*place, *self.attributes), place)
+        return versions.select(
+            self.key,
+            *self.attributes,
+            F.col(self.sequence).alias(START),
+            F.col("_next")[self.sequence].alias(END),
+            *period,
         )
 
     def _groups(self, changes: DataFrame) -> OrderedGroups:
@@ -88,8 +96,7 @@ class ChangeLog:
         return [self.deletes().desc(), *map(F.expr, self.precedence), *self.attributes]
 
     def _effects(self, changes: DataFrame, groups: OrderedGroups) -> DataFrame:
-        usable = groups.colocate(changes.where(self.is_usable()))
-        winners = first_per_key(usable, [self.key, self.sequence], self._tie_order())
+        winners = self.winners(groups.colocate(changes.where(self.is_usable())))
         record = F.when(~self.deletes(), F.struct(*self.attributes))
         previous = F.col("_previous.record")
         effect = (
@@ -99,7 +106,7 @@ class ChangeLog:
         )
         marked = F.struct(self.sequence, record.alias("record"))
         compared = groups.before(winners, _previous=highest(marked))
-        return compared.withColumn("effect", effect).drop("_previous")
+        return compared.withColumn("_effect", effect).drop("_previous")
 
 
 def overlapping_periods(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:

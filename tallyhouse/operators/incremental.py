@@ -1,96 +1,91 @@
-"""Keep stored tables up to date by reworking only what changed."""
+"""Keep stored tables up to date by replacing only the partitions that have to change."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.skew import estimated_bytes
+from tallyhouse.operators.joins import join_on, union_all
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import (
-    ADDED,
-    KEPT,
-    REMOVED,
-    ROLE,
-    Check,
-    Progress,
-    Table,
-    distinct_files,
-)
+from tallyhouse.sources.tables import Changes, Check, Table
 from tallyhouse.sources.warehouse import Warehouse
 
-# The keys whose stored rows must go, and the rows to add.
-Update = tuple[DataFrame, DataFrame]
-
-
-def touched_keys(key: Column | str, *frames: DataFrame) -> DataFrame:
-    """The distinct values of `key` in any of the frames, stored so that their size is known."""
-    keys = union_all(rows.select(key) for rows in frames).distinct()
-    # If the planner can already tell that there are none, it drops every join that needs them.
-    return materialize(keys) if estimated_bytes(keys) else keys
+# The partitions to drop, and the rows to add.
+Update = tuple[list[int], DataFrame]
 
 
 def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the distinct `keys`."""
-    return lookup(rows, keys, keys.columns, "left_semi")
+    """The rows that have one of the `keys`."""
+    return join_on(rows, keys, keys.columns, "left_semi")
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have none of the distinct `keys`."""
-    return lookup(rows, keys, keys.columns, "left_anti")
+    """The rows that have none of the `keys`."""
+    return join_on(rows, keys, keys.columns, "left_anti")
 
 
-def replace_keys(
-    table: Table,
-    keys: DataFrame,
-    rows: DataFrame,
-    progress: Progress | None = None,
-    check: Check | None = None,
-) -> Table:
-    """Put `rows` in place of everything stored for `keys`: insert, update and delete in one step.
+class Touched:
+    """The `keys` that an update concerns. They determine which partitions are read and written."""
 
-    Only the files that hold one of the keys are rewritten.
-    """
-    if table.has_absorbed(progress):
-        return table
-    files = [] if table.is_unwritten else distinct_files(only(table.read_with_file(), keys))
-    if not files:
-        return table.append(rows, progress, check)
-    stored = lookup(table.read(files), keys.withColumn(ROLE, F.lit(REMOVED)), keys.columns)
-    both = stored.fillna({ROLE: KEPT}).unionByName(rows.withColumn(ROLE, F.lit(ADDED)))
-    return table.update(files, both, progress, check)
+    def __init__(self, keys: DataFrame):
+        self.keys = keys
+        self._partitions: dict[str, list[int]] = {}
+
+    @classmethod
+    def by(cls, key: Column | str, *frames: DataFrame) -> Self:
+        """The distinct values of `key` in any of the frames, stored so that their size is known."""
+        return cls(materialize(union_all(rows.select(key) for rows in frames).distinct()))
+
+    def rows_in(self, table: Table) -> DataFrame:
+        """What the table holds for these keys."""
+        return only(table.read(self._partitions_in(table)), self.keys)
+
+    def upsert(self, table: Table, rows: DataFrame) -> Update:
+        """The update that puts `rows` in place of everything that the table holds for these keys."""
+        if not (partitions := self._partitions_in(table)):
+            return [], rows
+        return partitions, union_all([without(table.read(partitions), self.keys), rows])
+
+    def _partitions_in(self, table: Table) -> list[int]:
+        scheme = str(table.partition)
+        if table.partitions and scheme not in self._partitions:
+            self._partitions[scheme] = table.partitions_of(self.keys)
+        return self._partitions.get(scheme, [])
 
 
 @dataclass(frozen=True)
 class Derivation:
     """How a table follows from its source tables, both from scratch and after they change.
 
-    `build` takes the rows of each source. `update` takes the stored rows and then the `Changes` of
-    each source. `check` sees what either has written before it is published.
+    `build` takes the rows of each source. `update` takes the table and then the `Changes` of each
+    source; without it the table is built anew. `check` sees what either has written.
     """
 
     build: Callable[..., DataFrame]
-    update: Callable[..., Update]
+    update: Callable[..., Update] | None = None
     check: Check | None = None
 
     def refresh(self, warehouse: Warehouse, name: str, source_names: Sequence[str]) -> Table:
         """Bring the named table level with its sources. Safe to repeat, also after a failure."""
         target, sources = warehouse.table(name), [warehouse.table(each) for each in source_names]
-        progress = {source.name: source.version for source in sources}
+        progress = {source.name: source.progress[source.name] for source in sources}
         if target.has_absorbed(progress):
             return target
         absorbed = target.absorbed
-        if not progress.keys() <= absorbed.keys():
+        if not self.update or not progress.keys() <= absorbed.keys():
             rows = self.build(*(source.read() for source in sources))
             return target.overwrite(rows, progress, self.check)
         changes = (source.changes_since(absorbed[source.name]) for source in sources)
-        return replace_keys(target, *self.update(target.read(), *changes), progress, self.check)
+        return target.replace(*self.update(target, *changes), progress, self.check)
 
 
 def row_by_row(key: str, transform: Callable[[DataFrame], DataFrame]) -> Derivation:
-    """A table whose every row follows from the one source row that has its `key`."""
-    return Derivation(
-        transform, lambda _, source: (touched_keys(key, source.removed), transform(source.added))
-    )
+    """An unpartitioned table whose every row follows from the one source row with its `key`."""
+
+    def update(table: Table, source: Changes) -> Update:
+        if source.only_added:
+            return [], transform(source.added)
+        return Touched(source.removed.select(key)).upsert(table, transform(source.added))
+
+    return Derivation(transform, update)

@@ -6,11 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.bloom import sift
-from tallyhouse.operators.skew import estimated_bytes, find_hot_keys
-
-# How many times larger than the other side a table must be for a Bloom filter to pay.
-_WORTH_SIFTING = 6
+from tallyhouse.operators.skew import find_hot_keys
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,34 +30,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with at most one row per key, of the same types. Null equals null.
 
-    `how` is left, inner, left_semi or left_anti. A table within Spark's broadcast threshold is left
-    to Spark to broadcast. A larger one is joined by shuffle, except for the hot keys of `rows`:
-    those rows stay where they are and meet a broadcast of one table row per hot key.
+    `how` is left, inner, left_semi or left_anti. Spark chooses how to join, except for the hot keys
+    of `rows`: those rows stay where they are and meet a broadcast of one table row per hot key.
     """
-    hot = None if _fits_broadcast(table) else find_hot_keys(rows, keys)
-    ordinary = rows.where(~hot.matches()) if hot else rows
-    if how in ("inner", "left_semi"):
-        ordinary = narrowed(ordinary, table, keys)
-    joined = join_on(ordinary, table, keys, how)
+    hot = find_hot_keys(rows, keys)
     if not hot:
-        return joined
+        return join_on(rows, table, keys, how)
     few = F.broadcast(table.where(hot.matches()))
-    return joined.unionByName(join_on(rows.where(hot.matches()), few, keys, how))
-
-
-def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows whose key is in `wanted`; few more if that spares a large shuffle."""
-    if _fits_broadcast(wanted) or estimated_bytes(rows) < _WORTH_SIFTING * estimated_bytes(wanted):
-        return rows
-    return sift(rows, wanted, keys)
+    ordinary = join_on(rows.where(~hot.matches()), table, keys, how)
+    return ordinary.unionByName(join_on(rows.where(hot.matches()), few, keys, how))
 
 
 def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add `flag`: whether any row of `known` has the row's key. A null key is never known."""
     keys = known.select(key).dropna().distinct().withColumn(flag, F.lit(True))
     return lookup(rows, keys, [key]).withColumn(flag, F.col(flag).isNotNull())
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

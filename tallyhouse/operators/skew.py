@@ -15,7 +15,6 @@ DEFAULT_HOT_KEY_ROWS = 40_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SHARES_PER_PARTITION = 4
-_MIN_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -41,9 +40,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which comes from file sizes and costs no Spark job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never split."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -53,9 +52,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     with fewer rows than the setting `spark.tallyhouse.hotKeyRows` are never hot.
     """
     spark = rows.sparkSession
-    min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if estimated_bytes(rows) < min_rows * _MIN_BYTES_PER_ROW:
-        return None
+    min_rows = hot_key_rows(spark)
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     shares = _SHARES_PER_PARTITION * shuffle_partitions(spark)
     largest = dict(

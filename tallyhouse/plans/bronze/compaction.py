@@ -1,14 +1,13 @@
-"""Merge the small files that frequent ingestion leaves in a Bronze table."""
+"""Merge the small files that frequent appends leave in a table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.hashing import digest
-from tallyhouse.operators.checks import require_none
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import FILE, FILE_BYTES, Table, distinct_files
+from tallyhouse.operators.checks import IntegrityError
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -18,51 +17,49 @@ def ingest_date() -> Column:
     return utc_day("_ingested_at").alias("ingest_date")
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each ingestion day's small files into files of about `target_bytes`.
+def compact(warehouse: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    """Rewrite each partition that has more files than its size calls for.
 
-    Whole files are packed into bins of that size and each bin is written by one task, so a large
-    day is spread over many. Files that are large enough, or alone in their bin, stay as they are.
-    The new files replace the old ones in a single step, and only if they hold the same rows.
+    A large partition is dealt over many files and so over many tasks. The new files replace the old
+    ones in a single step, and only if they hold the same rows. Returns what `Table.purge` leaves.
     """
-    same_day = Window.partitionBy("day").orderBy("first_row", FILE)
-    bytes_before = F.sum(FILE_BYTES).over(same_day) - F.col(FILE_BYTES)
-    bins = materialize(
-        table.read_with_file()
-        .where(F.col(FILE_BYTES) < target_bytes)
-        .groupBy(FILE, FILE_BYTES)
-        .agg(F.min("_ingested_at").alias("first_row"))
-        .withColumn("day", utc_day("first_row"))
-        .select(FILE, F.concat_ws("_", "day", F.floor(bytes_before / target_bytes)).alias("_bin"))
-        .withColumn("files", F.count("*").over(Window.partitionBy("_bin")))
-        .where(F.col("files") > 1)
-        .drop("files")
-    )
-    files = distinct_files(bins)
-    if not files:
-        return
-    binned = lookup(table.read_with_file(files), bins, [FILE]).drop(FILE, FILE_BYTES)
-    table.rewrite(
-        files,
-        binned.repartition("_bin"),
-        check=lambda merged: require_same_rows(table.read(files), merged),
-        file_per="_bin",
-    )
+    table = warehouse.table(name)
+    warehouse.require_caught_up(table)
+    if table.partitions and (wanted := _files_wanted(table, target_bytes)):
+        rows = table.read(wanted)
+        files = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))
+        table.replace(
+            wanted,
+            rows,
+            check=lambda merged: require_same_rows(rows, merged),
+            file_per=F.pmod(digest(rows.columns), files[table.partition]),
+            is_upkeep=True,
+        )
+    return table.purge()
 
 
 def require_same_rows(before: DataFrame, after: DataFrame) -> None:
-    """Raise unless both hold the same rows equally often, by count and sum of hashes per day."""
-    row_hash = digest(before.columns)
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        hashed = (sign * row_hash.cast("decimal(28,0)")).alias("hash")
-        return rows.select(ingest_date(), F.lit(sign).alias("rows"), hashed)
-
-    balance = signed(before, 1).union(signed(after, -1)).groupBy("ingest_date")
-    balance = balance.agg(((F.sum("rows") != 0) | (F.sum("hash") != 0)).alias("differs"))
-    require_none({"days whose rows changed in compaction": balance.where("differs")})
+    """Raise unless both hold the same rows equally often, by their count and sum of hashes."""
+    totals = F.count("*"), F.sum(digest(before.columns).cast("decimal(28,0)"))
+    one, other = before.agg(*totals).union(after.agg(*totals)).collect()
+    if one != other:
+        raise IntegrityError("the rows changed in compaction")
 
 
 def files_per_day(table: Table, name: str) -> DataFrame:
     """The number of data files that hold rows of each ingestion day."""
-    return table.read_with_file().groupBy(ingest_date()).agg(F.countDistinct(FILE).alias(name))
+    file = F.col("_metadata.file_path") if table.partitions else F.lit("")
+    return table.read().groupBy(ingest_date()).agg(F.countDistinct(file).alias(name))
+
+
+def _files_wanted(table: Table, target_bytes: int) -> dict[int, int]:
+    files = table.read().select(table.partition, "_metadata.file_path", "_metadata.file_size")
+    return dict(
+        files.toDF("partition", "path", "bytes")
+        .distinct()
+        .groupBy("partition")
+        .agg(F.count("*").alias("held"), F.ceil(F.sum("bytes") / target_bytes).alias("wanted"))
+        .where("held > wanted")
+        .drop("held")
+        .collect()
+    )

@@ -17,7 +17,6 @@ from tallyhouse.sources.warehouse import Warehouse
 
 UNMAPPED = "_unmapped_line"
 COLUMN_NAME = r"^[a-z][a-z0-9_]*\z"
-MAX_COLUMNS = 1000
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def load_export(warehouse: Warehouse, data_dir: str, *feeds: Feed) -> None:
 
 def added_columns(table: Table, feed: Feed) -> list[str]:
     """The business columns that the table has gained beyond the feed's agreed ones."""
-    return [name for name in table.columns if name not in (*feed.bronze_columns, UNMAPPED)]
+    return [name for name in table.columns if name not in feed.columns and name[0] != "_"]
 
 
 def added_values(table: Table, feed: Feed) -> DataFrame:
@@ -97,24 +96,16 @@ def added_values(table: Table, feed: Feed) -> DataFrame:
     origin = ["_source_file", feed.id_column]
     named = F.map_from_arrays(F.lit(added), F.array(*added)).cast("map<string,string>")
     values = rows.select(*origin, F.explode(named).alias("column_name", "column_value"))
-    if len(feed.columns) + len(added) >= MAX_COLUMNS:
-        unmapped = with_members(rows.select(*origin, UNMAPPED), UNMAPPED)
-        overflow = _unknown_keys(unmapped, [*feed.columns, *added])
-        values = values.union(overflow.select(*origin, "key", Member(F.col("key")).text()))
     return values.where(F.col("column_value").isNotNull())
 
 
-def _unknown_keys(parsed: DataFrame, known: Sequence[str]) -> DataFrame:
-    others = F.explode(F.array_except("keys", F.lit(list(known))))
-    return parsed.withColumn("key", others).where(F.col("key").rlike(COLUMN_NAME))
-
-
 def _new_keys(lines: DataFrame, known: Sequence[str]) -> list[str]:
-    """The keys to add as columns. A source that invents keys without end only fills `UNMAPPED`."""
+    """The keys to add as columns."""
     # A lenient look at the keys alone spares nearly all lines a second strict parse.
     unusual = lines.where(_has_other_keys(F.json_object_keys(LINE), known))
-    keys = _unknown_keys(parse_lines(unusual), known).select("key").distinct().orderBy("key")
-    return [key for (key,) in keys.take(max(0, MAX_COLUMNS - len(known)))]
+    others = F.explode(F.array_except("keys", F.lit(list(known)))).alias("key")
+    keys = parse_lines(unusual).select(others).where(F.col("key").rlike(COLUMN_NAME))
+    return sorted(key for (key,) in keys.distinct().collect())
 
 
 def _has_other_keys(keys: Column, known: Sequence[str]) -> Column:

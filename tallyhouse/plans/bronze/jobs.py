@@ -102,12 +102,9 @@ def bronze_compaction(
     """
     warehouse = Warehouse.fresh(spark)
     table = warehouse.table(TRANSACTIONS.bronze_table)
-    delivery = F.xxhash64(compaction.ingest_date(), "_source_file")
-    rows = TRANSACTIONS.read(spark, data_dir).withColumn("_delivery", delivery)
-    table.append(rows.hint("rebalance", "_delivery"), file_per="_delivery")
+    table.replace([], TRANSACTIONS.read(spark, data_dir), file_per=F.xxhash64("_source_file"))
     before = materialize(compaction.files_per_day(table, "files_before"))
-    compaction.compact(table, target_bytes)
-    warehouse.purge(table)
+    compaction.compact(warehouse, table.name, target_bytes)
     content = table.read().groupBy(compaction.ingest_date()).agg(
         F.count("*").alias("n_rows"),
         F.countDistinct("_source_file").alias("n_source_files"),

@@ -52,6 +52,40 @@ def money_at_risk(alerts: DataFrame, payments: DataFrame, merchants: DataFrame)
     )
 
 
+def alert_movements(
+    old_alerts: DataFrame,
+    old_trigger: DataFrame,
+    alerts: DataFrame,
+    trigger: DataFrame,
+    dashboard: DataFrame,
+) -> DataFrame:
+    """Per day and rule: the alerts that a run raised and withdrew, and the week's euros at risk."""
+    keys = ["event_date", "rule_name"]
+    sides = [old_alerts.withColumn("old", F.lit(1)), alerts.withColumn("new", F.lit(1))]
+    euros = dashboard.where(F.col("currency") == "EUR").groupBy("week_start")
+    return (
+        union_all(sides)
+        .groupBy(event_date(), "rule_name", "transaction_id")
+        .agg(F.count("old").alias("old"), F.count("new").alias("new"))
+        .groupBy(keys)
+        .agg(
+            F.sum("new").alias("n_alerts"),
+            F.count_if(F.col("old") == 0).alias("n_raised"),
+            F.count_if(F.col("new") == 0).alias("n_withdrawn"),
+        )
+        .join(old_trigger.select(*keys, F.lit(True).alias("was_triggered")), keys, "left")
+        .join(trigger.select(*keys, F.lit(True).alias("is_triggered")), keys, "left")
+        .fillna(False)
+        .join(
+            euros.agg(F.sum("amount_at_risk").alias("at_risk")),
+            F.col("week_start") == F.trunc("event_date", "week"),
+            "left",
+        )
+        .withColumn("week_at_risk_eur", money_or_zero(F.col("at_risk")))
+        .drop("week_start", "at_risk")
+    )
+
+
 def burst_cases(bursts: DataFrame, max_gap: int = BurstRule().period) -> DataFrame:
     """One row per episode: a customer's burst payments with no gap over `max_gap` microseconds."""
     groups = OrderedGroups.plan(bursts, ["customer_id"], ["event_ts", "transaction_id"])

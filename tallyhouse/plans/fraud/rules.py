@@ -1,6 +1,7 @@
 """The two fraud rules: bursts of payments, and abnormal amounts. Neither sees the fraud labels."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,8 @@ from tallyhouse.functions.metrics import is_success
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.peaks import near_crowds, with_peak_count
 from tallyhouse.operators.quantiles import count_values, medians
-from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Table
-from tallyhouse.sources.warehouse import Warehouse
 
 ALERTS = "fraud_alerts"
 ALERT_DETAILS = ("customer_id", "merchant_id", "event_ts", "amount", "currency")
@@ -85,8 +83,14 @@ def alerts(
     payments: DataFrame, burst: BurstRule = BurstRule(), big_amount: BigAmountRule = BigAmountRule()
 ) -> DataFrame:
     """One row per payment and rule that flags it. Reads `payments` often: store them first."""
+    flagging = (partial(rule.flag, payments) for rule in (burst, big_amount))
+    return as_alerts(*run_together(payments.sparkSession, *flagging))
 
-    def as_alerts(flagged: DataFrame, rule: str, score: str) -> DataFrame:
+
+def as_alerts(bursts: DataFrame, big_amounts: DataFrame) -> DataFrame:
+    """What the two rules have flagged, in one table with each rule's own measure as the score."""
+
+    def under(rule: str, flagged: DataFrame, score: str) -> DataFrame:
         return flagged.select(
             "transaction_id",
             F.lit(rule).alias("rule_name"),
@@ -94,21 +98,4 @@ def alerts(
             F.col(score).cast("double").alias("score"),
         )
 
-    bursts, big_amounts = run_together(
-        payments.sparkSession,
-        lambda: as_alerts(burst.flag(payments), "burst", "n_burst"),
-        lambda: as_alerts(big_amount.flag(payments), "big_amount", "robust_z"),
-    )
-    return bursts.union(big_amounts)
-
-
-def refresh_alerts(
-    warehouse: Warehouse,
-    burst: BurstRule = BurstRule(),
-    big_amount: BigAmountRule = BigAmountRule(),
-) -> Table:
-    """Rebuild all alerts if the payments have changed, since new ones shift the amount norms."""
-    payments, table = warehouse.table(PAYMENTS), warehouse.table(ALERTS)
-    if table.has_absorbed(payments.progress):
-        return table
-    return table.overwrite(alerts(payments.read(), burst, big_amount), payments.progress)
+    return under("burst", bursts, "n_burst").union(under("big_amount", big_amounts, "robust_z"))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.metrics import TIME_SPAN, metrics, time_span, totals
-from tallyhouse.plans.silver.customers import open_versions
+from tallyhouse.operators.history import END, START
+from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.silver.customers import carried_fields, open_versions
 from tallyhouse.plans.silver.merchants import UNKNOWN_MERCHANT_NAME
-from tallyhouse.sources.feeds import CUSTOMER_FIELDS, MERCHANT_FIELDS
+from tallyhouse.sources.feeds import MERCHANT_FIELDS
 
 DAILY_KPIS = "gold_daily_kpis"
 MERCHANT_PERFORMANCE = "gold_merchant_performance"
@@ -47,10 +49,10 @@ def describe_merchants(merchant_totals: DataFrame, merchants: DataFrame) -> Data
 
 def describe_customers(customer_totals: DataFrame, history: DataFrame) -> DataFrame:
     """Each open account with its `lifetime_totals`; one row of nulls if it has never paid."""
-    return (
-        open_versions(history)
-        .join(customer_totals, "customer_id", "left")
-        .select("customer_id", "currency", *CUSTOMER_FIELDS, *metrics(), *TIME_SPAN)
+    accounts = open_versions(history)
+    attributes = accounts.drop("customer_id").columns
+    return accounts.join(customer_totals, "customer_id", "left").select(
+        "customer_id", "currency", *attributes, *metrics(), *TIME_SPAN
     )
 
 
@@ -62,3 +64,21 @@ def merchant_performance(payments: DataFrame, merchants: DataFrame) -> DataFrame
 def customer_360(payments: DataFrame, history: DataFrame) -> DataFrame:
     """Each current customer's record, with the standard metrics per currency."""
     return describe_customers(lifetime_totals(payments, "customer_id"), history)
+
+
+def added_attributes(history: DataFrame, customer_view: DataFrame) -> DataFrame:
+    """Per version and added attribute with a value: that value, and the one in the customer view.
+
+    A version without any such value has one row of nulls.
+    """
+    added = carried_fields(history)
+    named = F.map_from_arrays(F.lit(added), F.array(*added)).cast("map<string,string>")
+    shown = customer_view.select("customer_id", *added).distinct()
+    filled = F.map_filter(named, lambda _, value: value.isNotNull())
+    attribute = F.explode_outer(filled).alias("attribute_name", "attribute_value")
+    return (
+        lookup(history, shown.select("customer_id", named.alias("_shown")), ["customer_id"])
+        .select("customer_id", START, END, attribute, "_shown")
+        .withColumn("gold_value", F.try_element_at("_shown", "attribute_name"))
+        .drop("_shown")
+    )

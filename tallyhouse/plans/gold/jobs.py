@@ -8,6 +8,7 @@ from tallyhouse.plans.silver.customers import customer_history
 from tallyhouse.plans.silver.layer import catch_up, take_over
 from tallyhouse.plans.silver.merchants import latest_merchants
 from tallyhouse.plans.silver.payments import PAYMENTS, read_payments
+from tallyhouse.sources.catalog import BY_EVENT_DATE
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.warehouse import Warehouse, store
 
@@ -56,11 +57,11 @@ def gold_daily_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table is partitioned by day, so the files of all other days stay untouched.
     """
-    warehouse = Warehouse.fresh(spark, partitioning={figures.DAILY_KPIS: ["event_date"]})
+    warehouse = Warehouse.fresh(spark, {figures.DAILY_KPIS: BY_EVENT_DATE})
     landing_dir = take_over(warehouse, data_dir, TRANSACTIONS)
     published = refresh.refresh_daily_kpis(warehouse).absorbed[PAYMENTS]
     (payments,) = catch_up(warehouse, landing_dir, TRANSACTIONS)
-    days = payments.changes_since(published).touched.select(figures.event_date())
+    days = refresh.differing(payments.changes_since(published)).select(figures.event_date())
     return flag_known(refresh.refresh_daily_kpis(warehouse).read(), days, "event_date", "refreshed")
 
 

@@ -1,7 +1,7 @@
 """Bring the stored Gold tables up to date from what changed in Silver.
 
-New payments are added onto the stored figures, so a refresh costs in proportion to the news and
-not to the history, and there is no limit on how late a payment may come.
+New payments are added onto the stored figures, so earlier payments are not read again and there is
+no limit on how late one may come. A refresh rewrites the days or key buckets that the news touch.
 """
 
 from functools import partial
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.metrics import TIME_SPAN, TOTALS, combined_totals, metrics, time_span
-from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys, without
+from tallyhouse.operators.incremental import Derivation, Touched, Update, only
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.gold import figures
 from tallyhouse.plans.silver.customers import HISTORY
@@ -63,40 +63,49 @@ def _daily(by: str, counted: Column) -> Derivation:
     def build(payments: DataFrame) -> DataFrame:
         return figures.daily_figures(payments.where(counted), by)
 
-    def update(stored: DataFrame, payments: Changes) -> Update:
-        days = touched_keys(figures.event_date(), payments.touched.where(counted))
+    def update(table: Table, payments: Changes) -> Update:
+        days = Touched.by(figures.event_date(), differing(payments).where(counted))
         withdrawn = build(payments.removed).withColumns({name: -F.col(name) for name in TOTALS})
-        parts = union_all([only(stored, days), build(payments.added), withdrawn])
-        combined = parts.groupBy(keys).agg(*combined_totals()).where("nb_transactions > 0")
-        return days, combined.select(*keys, *metrics())
+        parts = union_all([days.rows_in(table), build(payments.added), withdrawn])
+        combined = only(parts, days.keys).groupBy(keys).agg(*combined_totals())
+        return days.upsert(table, combined.where("nb_transactions > 0").select(*keys, *metrics()))
 
     return Derivation(build, update)
 
 
-def _merchant_updates(stored: DataFrame, payments: Changes, merchants: Changes) -> Update:
-    ids = touched_keys("merchant_id", payments.touched, merchants.touched)
-    totals = _updated_totals(only(stored, ids), payments, "merchant_id")
-    return ids, figures.describe_merchants(totals, only(merchants.current, ids))
+def _merchant_updates(table: Table, payments: Changes, merchants: Changes) -> Update:
+    ids = Touched.by("merchant_id", differing(payments), differing(merchants))
+    totals = _updated_totals(table, ids, payments)
+    return ids.upsert(table, figures.describe_merchants(totals, ids.rows_in(merchants.table)))
 
 
-def _total_updates(stored: DataFrame, payments: Changes) -> Update:
-    ids = touched_keys("customer_id", payments.touched)
-    return ids, _updated_totals(only(stored, ids), payments, "customer_id")
+def _total_updates(table: Table, payments: Changes) -> Update:
+    ids = Touched.by("customer_id", differing(payments))
+    return ids.upsert(table, _updated_totals(table, ids, payments))
 
 
-def _customer_updates(_stored: DataFrame, totals: Changes, history: Changes) -> Update:
-    ids = touched_keys("customer_id", totals.touched, history.touched)
-    return ids, figures.describe_customers(only(totals.current, ids), only(history.current, ids))
+def _customer_updates(table: Table, totals: Changes, history: Changes) -> Update:
+    ids = Touched.by("customer_id", differing(totals), differing(history))
+    described = figures.describe_customers(ids.rows_in(totals.table), ids.rows_in(history.table))
+    return ids.upsert(table, described)
 
 
-def _updated_totals(stored: DataFrame, payments: Changes, key: str) -> DataFrame:
+def differing(keyed: Changes) -> DataFrame:
+    """The rows of a table with a key that are not the same before and after."""
+    if keyed.only_added:
+        return keyed.added
+    sides = keyed.touched.groupBy(keyed.added.columns).agg(F.count("*").alias("_sides"))
+    return sides.where("_sides = 1")
+
+
+def _updated_totals(table: Table, ids: Touched, payments: Changes) -> DataFrame:
     """Stored totals plus the added payments.
 
-    A key that lost a payment is counted afresh, as a first or last time cannot be subtracted.
+    If any payment was withdrawn, the keys are counted afresh, as a first or last time cannot be
+    subtracted.
     """
-    parts = union_all([stored, figures.lifetime_totals(payments.added, key)])
+    (key,) = ids.keys.columns
     if not payments.only_added:
-        recount = touched_keys(key, payments.removed)
-        afresh = figures.lifetime_totals(only(payments.current, recount), key)
-        parts = union_all([without(parts, recount), afresh])
+        return figures.lifetime_totals(only(payments.current, ids.keys), key)
+    parts = union_all([ids.rows_in(table), figures.lifetime_totals(payments.added, key)])
     return parts.groupBy(key, "currency").agg(*combined_totals(), *time_span(*TIME_SPAN))

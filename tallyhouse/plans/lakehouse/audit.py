@@ -1,41 +1,141 @@
-"""Prove, after a run, that the stored layers agree with the landed files and with each other."""
+"""Prove from the landed files and the stored tables that nothing was lost or counted twice.
 
-from collections.abc import Mapping
+Every proof is a claim about some units: files, ids or currencies. It gives one row per distinct
+`unit`, which says whether the claim `holds` for it.
+"""
 
-from tallyhouse.operators.checks import require_none
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.hashing import digest
+from tallyhouse.operators.history import END, START, overlapping_periods
+from tallyhouse.operators.incremental import without
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.quality import reconcile
-from tallyhouse.plans.quality.changes import require_nothing_overwritten
-from tallyhouse.plans.quality.expectations import METRICS, expectation_metrics, require_within
-from tallyhouse.plans.silver.customers import HISTORY
+from tallyhouse.plans.quality.controls import Controls
+from tallyhouse.plans.quality.gate import admitted
+from tallyhouse.plans.silver.customers import HISTORY, carried_fields, customer_history
+from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, clean_payments, rejected
+from tallyhouse.plans.silver.validation import classify
 from tallyhouse.session import run_together
-from tallyhouse.sources.feeds import FEEDS
+from tallyhouse.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
+from tallyhouse.sources.landing import stray_files
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+FINDINGS = "audit_findings"
+STRAY_FILE = "stray_file"
+PROOFS = (
+    "raw_bronze",
+    "bronze_silver",
+    "no_duplicates",
+    "customer_changes",
+    "no_overlap",
+    *reconcile.REVENUE_CLAIMS,
+)
 
-def audit(
-    warehouse: Warehouse, landing_dir: str, max_shares: Mapping[str, float] | None = None
-) -> None:
-    """Store the quality metrics, and raise `IntegrityError` if anything was lost or counted twice.
 
-    It also raises if an expectation fails on more than the share that `max_shares` allows it. Files
-    that are not ingested yet, or that have since left the landing folder, are no fault.
+def audit(warehouse: Warehouse, landing_dir: str, controls: Controls = Controls()) -> DataFrame:
+    """One row per proof: the units checked, those that failed, and whether it `holds`.
+
+    The failing units are stored in the table `audit_findings`. So are files in subfolders of the
+    feeds' folders, which no run ingests. No audited table changes. `controls` are the runs' own.
     """
-    payments, changes, merchants = (warehouse.read(feed.bronze_table) for feed in FEEDS)
-
-    def check_files() -> None:
-        files = reconcile.raw_against_bronze(warehouse, landing_dir)
-        differing = files.where("verdict = 'mismatch' AND n_lines > 0")
-        require_none({"files whose Bronze rows differ from their lines": differing})
-
-    def check_expectations() -> None:
-        metrics = expectation_metrics(payments, changes, merchants)
-        require_within(warehouse.table(METRICS).overwrite(metrics).read(), max_shares or {})
-
-    run_together(
-        warehouse.spark,
-        check_files,
-        check_expectations,
-        lambda: reconcile.bronze_against_silver(warehouse, payments),
-        lambda: require_nothing_overwritten(changes, warehouse.read(HISTORY)),
-        lambda: reconcile.gold_against_silver(warehouse),
+
+    def tallied(prove: Callable[[Warehouse], DataFrame]) -> DataFrame:
+        failing_unit = F.when(~F.col("holds"), F.col("unit")).alias("unit")
+        return materialize(prove(warehouse).groupBy("proof", "holds", failing_unit).count())
+
+    provers = (
+        partial(_files_are_ingested, landing_dir=landing_dir),
+        _rows_are_accounted_for if controls.strict or controls.replay else _rows_are_routed,
+        _ids_are_unique,
+        _history_follows_the_log,
+        _versions_do_not_overlap,
+        _revenues_balance,
+    )
+    tallies = union_all(run_together(warehouse.spark, *(partial(tallied, p) for p in provers)))
+    strays = union_all(stray_files(warehouse.spark, landing_dir, feed) for feed in FEEDS)
+    failures = tallies.where("NOT holds").select("proof", "unit")
+    warehouse.table(FINDINGS).overwrite(failures.union(strays.select(F.lit(STRAY_FILE), "path")))
+    every_proof = warehouse.spark.tvf.explode(F.lit(list(PROOFS))).toDF("proof")
+    failed = F.zeroifnull(F.sum(F.when(~F.col("holds"), F.col("count"))))
+    return (
+        union_all([tallies, every_proof])
+        .groupBy("proof")
+        .agg(F.zeroifnull(F.sum("count")).alias("n_checked"), failed.alias("n_failed"))
+        .withColumn("holds", F.col("n_failed") == 0)
     )
+
+
+def _claims(units: DataFrame, proof: str, unit: Column | str, claim: str) -> DataFrame:
+    return units.select(F.lit(proof), unit, F.expr(claim)).toDF("proof", "unit", "holds")
+
+
+def _files_are_ingested(warehouse: Warehouse, landing_dir: str) -> DataFrame:
+    """Files that have since left the landing folder are no fault."""
+    files = reconcile.raw_against_bronze(warehouse, landing_dir).where("n_lines > 0")
+    return _claims(files, "raw_bronze", F.concat_ws("/", "folder", "file_name"), "verdict = 'ok'")
+
+
+def _payment_files(warehouse: Warehouse, claim: str, **more: DataFrame) -> DataFrame:
+    stored = {"bronze": TRANSACTIONS.bronze_table, "silver": PAYMENTS, "quarantined": QUARANTINE}
+    counted = {role: warehouse.read(name) for role, name in stored.items()} | more
+    counts = (reconcile.per_file(rows, **{role: F.count("*")}) for role, rows in counted.items())
+    files = reconcile.tally(*counts).where("bronze > 0")
+    return _claims(files, "bronze_silver", "_source_file", claim)
+
+
+def _rows_are_routed(warehouse: Warehouse) -> DataFrame:
+    rows = admitted(warehouse, warehouse.read(TRANSACTIONS.bronze_table))
+    due = {"kept": clean_payments(rows), "rejected": rejected(classify(rows))}
+    return _payment_files(warehouse, "silver = kept AND quarantined = rejected", **due)
+
+
+def _rows_are_accounted_for(warehouse: Warehouse) -> DataFrame:
+    """Strict rules and replays depend on when a row came, so only its whereabouts can be proven."""
+    rows = admitted(warehouse, warehouse.read(TRANSACTIONS.bronze_table))
+    unpublished = without(rows, warehouse.read(PAYMENTS).select("transaction_id"))
+    claim = "unpublished <= quarantined AND silver + quarantined <= admitted"
+    return _payment_files(warehouse, claim, admitted=rows, unpublished=unpublished)
+
+
+def _ids_are_unique(warehouse: Warehouse) -> DataFrame:
+    ids = warehouse.read(PAYMENTS).groupBy("transaction_id").count()
+    return _claims(ids, "no_duplicates", "transaction_id", "count = 1")
+
+
+def _history_follows_the_log(warehouse: Warehouse) -> DataFrame:
+    log, stored = warehouse.read(CUSTOMERS.bronze_table), warehouse.read(HISTORY)
+
+    def signed(versions: DataFrame, sign: int) -> DataFrame:
+        content = digest(stored.columns).alias("content")
+        return versions.select("customer_id", content, F.lit(sign).alias("net"))
+
+    due = customer_history(log, carried_fields(stored))
+    logged = log.select("customer_id", F.lit(0).alias("net")).dropna()
+    customers = (
+        union_all([signed(due, 1), signed(stored, -1), logged])
+        .groupBy("customer_id", "content")
+        .agg(F.sum("net").alias("net"))
+        .groupBy("customer_id")
+        .agg(F.expr("every(net = 0) AS agrees"), F.expr("any(content IS NULL) AS is_logged"))
+    )
+    return _claims(customers.where("is_logged"), "customer_changes", "customer_id", "agrees")
+
+
+def _versions_do_not_overlap(warehouse: Warehouse) -> DataFrame:
+    versions = warehouse.read(HISTORY)
+    overlapping = overlapping_periods(versions, "customer_id", START, END)
+    both = union_all([versions.select("customer_id"), overlapping])
+    customers = both.groupBy("customer_id").agg(F.count(START).alias("n_overlaps"))
+    return _claims(customers, "no_overlap", "customer_id", "n_overlaps = 0")
+
+
+def _revenues_balance(warehouse: Warehouse) -> DataFrame:
+    currencies = materialize(reconcile.revenue_per_layer(warehouse).where("in_silver"))
+    claims = reconcile.REVENUE_CLAIMS.items()
+    return union_all(_claims(currencies, proof, "currency", claim) for proof, claim in claims)

@@ -1,18 +1,35 @@
 """Jobs that run the whole pipeline on the archived landing files."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bronze.ingest import ingest_all, load_export
 from tallyhouse.plans.bronze.jobs import RESUME_AT
-from tallyhouse.plans.gold.figures import DAILY_KPIS
+from tallyhouse.plans.fraud.monitoring import alert_movements
+from tallyhouse.plans.fraud.refresh import DASHBOARD, TRIGGER, Alerting
+from tallyhouse.plans.fraud.rules import ALERTS
+from tallyhouse.plans.gold import figures
+from tallyhouse.plans.gold.refresh import refresh_gold
 from tallyhouse.plans.lakehouse import pipeline
+from tallyhouse.plans.lakehouse.audit import audit
+from tallyhouse.plans.lakehouse.dictionary import data_dictionary
+from tallyhouse.plans.lakehouse.pipeline import Options
+from tallyhouse.plans.privacy.erasure import erase_closed_customers, with_erased_flag
+from tallyhouse.plans.quality.controls import Controls, refresh_file_outcomes
+from tallyhouse.plans.quality.gate import judge_files
+from tallyhouse.plans.quality.recall import merchant_corrections, recall_files
+from tallyhouse.plans.silver.customers import HISTORY
 from tallyhouse.plans.silver.payments import refresh_payments
+from tallyhouse.plans.star.facts import FACTS, load_report
 from tallyhouse.session import run_together
-from tallyhouse.sources.feeds import FEEDS, read_landing_lines
+from tallyhouse.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, Feed, read_landing_lines
 from tallyhouse.sources.replay import LandingReplay, restore_landing
 from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def lakehouse_run(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
@@ -20,13 +37,7 @@ def lakehouse_run(spark: SparkSession, data_dir: str, environment: str = "dev")
 
     Each table is read back for its row count and its revenue in euros, to see the layers agree.
     """
-    root = new_folder(spark, "lakehouse")
-    landing_dir, _ = run_together(
-        spark,
-        lambda: restore_landing(spark, data_dir),
-        lambda: load_export(pipeline.open_environment(spark, root, environment), data_dir, *FEEDS),
-    )
-    return pipeline.inventory(pipeline.run(spark, landing_dir, root, environment))
+    return pipeline.inventory(_after_one_run(spark, data_dir, environment))
 
 
 def lakehouse_restart(
@@ -42,4 +53,132 @@ def lakehouse_restart(
     interrupted = pipeline.run(spark, replay.deliver(), root)
     ingest_all(interrupted, replay.deliver())
     refresh_payments(interrupted)
-    return pipeline.run(spark, replay.landing_dir, root).read(DAILY_KPIS)
+    return pipeline.run(spark, replay.landing_dir, root).read(figures.DAILY_KPIS)
+
+
+def lakehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary after a run: every column, how full it is and whether it is personal.
+
+    Descriptions are stored with their tables, so the dictionary cannot drift from what is there.
+    """
+    return data_dictionary(_after_one_run(spark, data_dir))
+
+
+def lakehouse_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run twice with all quality controls on, and tell what became of each payment file's rows.
+
+    A payment to a merchant who is announced late waits in the quarantine and is then released.
+    """
+    options = Options(Controls(gate=True, strict=True, replay=True, expectations=True))
+    warehouse = pipeline.advance(*_before_new_files(spark, data_dir, options), options)
+    return refresh_file_outcomes(warehouse).read().orderBy("_source_file")
+
+
+def lakehouse_star_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new files into the star schema; returns every fact and what the load did to it.
+
+    New facts are appended, and a day is rewritten only if one of its facts points elsewhere now.
+    """
+    options = Options(star=True)
+    warehouse, landing_dir = _before_new_files(spark, data_dir, options)
+    before = warehouse.read(FACTS)
+    return load_report(pipeline.advance(warehouse, landing_dir, options), before)
+
+
+def lakehouse_fraud_run(
+    spark: SparkSession, data_dir: str, alerting: Alerting = Alerting()
+) -> DataFrame:
+    """Update the stored fraud tables after new files; returns per day and rule what changed.
+
+    Late payments can complete old bursts, and shifted norms can raise or withdraw old alerts.
+    """
+    options = Options(alerting=alerting)
+    warehouse, landing_dir = _before_new_files(spark, data_dir, options)
+    before = warehouse.read(ALERTS), warehouse.read(TRIGGER)
+    pipeline.advance(warehouse, landing_dir, options)
+    return alert_movements(*before, *map(warehouse.read, (ALERTS, TRIGGER, DASHBOARD)))
+
+
+def lakehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit an environment when new files have landed, and again after each layer has taken them.
+
+    The proofs that fail at each stage show how far a run has come; after Gold all must hold.
+    """
+    warehouse, landing_dir = _before_new_files(spark, data_dir)
+
+    def report(stage: str) -> DataFrame:
+        return audit(warehouse, landing_dir).select(F.lit(stage).alias("stage"), "*")
+
+    reports = [report("landed")]
+    ingest_all(warehouse, landing_dir)
+    reports.append(report("bronze"))
+    pipeline.refresh_silver(warehouse)
+    reports.append(report("silver"))
+    refresh_gold(warehouse)
+    return union_all([*reports, report("gold")])
+
+
+def lakehouse_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase closed accounts everywhere, run on new files and erase again; returns the history.
+
+    The run in between neither merges nor restores an erased version, even if its account reopens.
+    """
+    options = Options(customer_marts=True)
+    warehouse, landing_dir = _before_new_files(spark, data_dir, options)
+    erase_closed_customers(warehouse)
+    erase_closed_customers(pipeline.advance(warehouse, landing_dir, options))
+    return with_erased_flag(warehouse.read(HISTORY), warehouse.read(CUSTOMERS.bronze_table))
+
+
+def customer_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the fields that new customer files bring into the history and the customer view.
+
+    Returns their values per version, beside those that the view shows now.
+    """
+    options = Options(new_customer_fields=True)
+    warehouse = pipeline.advance(*_before_new_files(spark, data_dir, options, CUSTOMERS), options)
+    return figures.added_attributes(warehouse.read(HISTORY), warehouse.read(figures.CUSTOMER_360))
+
+
+def source_file_recall(
+    spark: SparkSession, data_dir: str, files: Sequence[str] | None = None
+) -> DataFrame:
+    """Recall published payment files, and state the correction per merchant and currency.
+
+    Unless `files` are named, those are recalled that the gate would have held.
+    """
+    warehouse = _published_export(spark, data_dir)
+    before = warehouse.read(figures.MERCHANT_PERFORMANCE)
+    is_faulty = F.col("held") if files is None else F.col("_source_file").isin(list(files))
+    faulty = judge_files(warehouse.read(TRANSACTIONS.bronze_table)).where(is_faulty)
+    moved = recall_files(warehouse, faulty)
+    return merchant_corrections(*moved, before, warehouse.read(figures.MERCHANT_PERFORMANCE))
+
+
+def _after_one_run(spark: SparkSession, data_dir: str, environment: str = "dev") -> Warehouse:
+    root = new_folder(spark, "lakehouse")
+    landing_dir, _ = run_together(
+        spark,
+        lambda: restore_landing(spark, data_dir),
+        lambda: load_export(pipeline.open_environment(spark, root, environment), data_dir, *FEEDS),
+    )
+    return pipeline.run(spark, landing_dir, root, environment)
+
+
+def _published_export(
+    spark: SparkSession, data_dir: str, options: Options = Options()
+) -> Warehouse:
+    warehouse = Warehouse.fresh(spark)
+    load_export(warehouse, data_dir, *FEEDS)
+    return pipeline.publish(warehouse, options)
+
+
+def _before_new_files(
+    spark: SparkSession, data_dir: str, options: Options = Options(), *feeds: Feed
+) -> list:
+    """An environment built from the exports, and the landing folder where new files wait for it."""
+    return run_together(
+        spark,
+        lambda: _published_export(spark, data_dir, options),
+        lambda: restore_landing(spark, data_dir, *feeds),
+    )

@@ -4,20 +4,25 @@ Every step resumes from what is stored and does nothing if it is up to date. Rec
 failure at any point therefore means no more than running again.
 """
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.metrics import MONEY_TYPE, is_success
+from tallyhouse.operators.checks import IntegrityError
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bronze.ingest import ingest_all
-from tallyhouse.plans.fraud.rules import refresh_alerts
+from tallyhouse.plans.fraud.refresh import Alerting
 from tallyhouse.plans.gold import figures
 from tallyhouse.plans.gold.refresh import refresh_gold, refresh_merchant_daily
-from tallyhouse.plans.silver.customers import HISTORY
-from tallyhouse.plans.silver.layer import refresh_silver
-from tallyhouse.plans.silver.merchants import MERCHANT_RECORDS
+from tallyhouse.plans.quality.controls import Controls
+from tallyhouse.plans.silver.customers import HISTORY, refresh_customers, refresh_latest_changes
+from tallyhouse.plans.silver.merchants import MERCHANT_RECORDS, refresh_merchants
 from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE
-from tallyhouse.plans.star.facts import FACTS, refresh_star
+from tallyhouse.plans.star.dimensions import refresh_dim_customer
+from tallyhouse.plans.star.facts import refresh_star
 from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -27,29 +32,66 @@ LAYERS = {
     "silver": (PAYMENTS, QUARANTINE, MERCHANT_RECORDS, HISTORY),
     "gold": (figures.DAILY_KPIS, figures.MERCHANT_PERFORMANCE, figures.CUSTOMER_360),
 }
-# The large marts are read by day, and a refresh mostly changes recent days.
-PARTITIONING = {FACTS: ["date_key"], figures.MERCHANT_DAILY: ["event_date"]}
+
+
+@dataclass(frozen=True)
+class Options:
+    """What a run does beyond the tables of `LAYERS`. Everything is off by default.
+
+    `new_customer_fields` carries the fields that the source adds into the history and the customer
+    view. `customer_marts` keeps `dim_customer` and each account's latest state, `star` the whole
+    star schema with the daily merchant figures, and `alerting` the fraud tables.
+    """
+
+    controls: Controls = Controls()
+    new_customer_fields: bool = False
+    customer_marts: bool = False
+    star: bool = False
+    alerting: Alerting | None = None
 
 
 def open_environment(spark: SparkSession, root: str, environment: str) -> Warehouse:
     """The tables and checkpoints of one environment. Environments share nothing."""
     if environment not in ENVIRONMENTS:
         raise ValueError(f"the environment must be one of {ENVIRONMENTS}, not {environment!r}")
-    return Warehouse(spark, f"{root}/{environment}", PARTITIONING)
+    return Warehouse(spark, f"{root}/{environment}")
+
 
+def run(
+    spark: SparkSession,
+    landing_dir: str,
+    root: str,
+    environment: str = "dev",
+    options: Options = Options(),
+) -> Warehouse:
+    """Bring an environment up to date. A failure stops the run before the next layer."""
+    return advance(open_environment(spark, root, environment), landing_dir, options)
 
-def run(spark: SparkSession, landing_dir: str, root: str, environment: str = "dev") -> Warehouse:
-    """Bring the tables of `LAYERS` up to date. A failure stops the run before the next layer."""
-    warehouse = open_environment(spark, root, environment)
+
+def advance(warehouse: Warehouse, landing_dir: str, options: Options = Options()) -> Warehouse:
+    """`run`, for an environment that is already open."""
     ingest_all(warehouse, landing_dir)
-    refresh_silver(warehouse)
-    refresh_gold(warehouse)
+    return publish(warehouse, options)
+
+
+def publish(warehouse: Warehouse, options: Options = Options()) -> Warehouse:
+    """Bring everything above Bronze level with it."""
+    refresh_silver(warehouse, options)
+    steps = [refresh_gold]
+    if options.customer_marts:
+        steps.append(refresh_latest_changes)
+    if options.star or options.customer_marts:
+        steps.append(_refresh_star_and_daily if options.star else refresh_dim_customer)
+    if options.alerting:
+        steps.append(options.alerting.refresh)
+    warehouse.run_together(*steps)
     return warehouse
 
 
-def refresh_marts(warehouse: Warehouse) -> None:
-    """After a run: refresh the star schema, the daily merchant figures and the fraud alerts."""
-    warehouse.run_together(refresh_star, refresh_merchant_daily, refresh_alerts)
+def refresh_silver(warehouse: Warehouse, options: Options = Options()) -> None:
+    """Bring each feed's Silver table level with its Bronze table, side by side."""
+    customers = partial(refresh_customers, carry_new_fields=options.new_customer_fields)
+    warehouse.run_together(options.controls.refresh_payments, customers, refresh_merchants)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -69,3 +111,10 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         )
 
     return union_all(summary(layer, name) for layer, names in LAYERS.items() for name in names)
+
+
+def _refresh_star_and_daily(warehouse: Warehouse) -> None:
+    _, daily = warehouse.run_together(refresh_star, refresh_merchant_daily)
+    (counted,) = daily.read().agg(F.zeroifnull(F.sum("nb_transactions"))).first()
+    if counted != (stored := warehouse.read(PAYMENTS).count()):
+        raise IntegrityError(f"the daily merchant figures count {counted} of {stored} payments")

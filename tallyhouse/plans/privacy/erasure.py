@@ -1,45 +1,45 @@
-"""Erase the personal data of closed accounts, keeping everything else."""
+"""Erase the personal data of closed accounts for good, keeping everything else."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import salvage_field
-from tallyhouse.operators.joins import flag_known
+from tallyhouse.operators.history import START
+from tallyhouse.operators.joins import flag_known, lookup, union_all
+from tallyhouse.operators.ordered import OrderedGroups, total
 from tallyhouse.plans.bronze.ingest import UNMAPPED, added_columns
 from tallyhouse.plans.gold.figures import CUSTOMER_360
 from tallyhouse.plans.privacy.roles import ROLES, view_table
-from tallyhouse.plans.silver.customers import CUSTOMER_CHANGES, HISTORY, SET_ASIDE
+from tallyhouse.plans.silver import customers
+from tallyhouse.plans.silver.customers import CUSTOMER_CHANGES, ERASURE, HISTORY
 from tallyhouse.plans.star.dimensions import DIM_CUSTOMER
 from tallyhouse.session import run_together
-from tallyhouse.sources.feeds import CUSTOMERS
+from tallyhouse.sources.feeds import CUSTOMER_FIELDS, CUSTOMERS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Table, distinct_files
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 PERSONAL_COLUMNS = ("full_name", "phone", "_rescued_data", UNMAPPED)
 PERSONAL_TABLES = (
     CUSTOMERS.bronze_table,
-    SET_ASIDE,
+    customers.SET_ASIDE,
     HISTORY,
+    customers.LATEST_CHANGES,
     DIM_CUSTOMER,
     CUSTOMER_360,
     *map(view_table, ROLES),
 )
 
 
-@dataclass(frozen=True)
-class Erasure:
-    """Whose data was erased, and the unused files of earlier runs that may still hold it.
+class IncompleteErasure(Exception):
+    """The tables are erased, but unused `folders` of earlier runs may still hold personal data."""
 
-    The erasure is complete once the owner of the storage has deleted `leftover_files`.
-    """
-
-    customers: DataFrame
-    leftover_files: list[str]
+    def __init__(self, folders: Sequence[str]):
+        super().__init__("\n".join(["delete these folders to complete the erasure:", *folders]))
+        self.folders = folders
 
 
 def closed_customers(changes: DataFrame) -> DataFrame:
@@ -49,37 +49,70 @@ def closed_customers(changes: DataFrame) -> DataFrame:
     return accounts.agg(newest.alias("newest")).where("newest.is_delete").select("customer_id")
 
 
-def erase_closed_customers(
-    warehouse: Warehouse, tables: Sequence[str] = PERSONAL_TABLES
-) -> Erasure:
-    """Blank the personal columns of closed accounts in all of `tables` that exist.
+def erase_closed_customers(warehouse: Warehouse) -> DataFrame:
+    """Blank the personal columns of closed accounts in all tables; returns those customers.
 
-    No row is removed or merged, and erasing again changes nothing. The tables must be up to date,
-    since a refresh would otherwise bring the data back from the changes that it has yet to read.
+    No row is removed or merged, now or by a later refresh, and erasing again changes nothing. The
+    tables must be up to date. Raises `IncompleteErasure` while an earlier copy remains.
     """
-    existing = [table for table in map(warehouse.table, tables) if table.version]
+    existing = [table for table in map(warehouse.table, PERSONAL_TABLES) if table.version]
     warehouse.require_caught_up(*existing)
-    closed = materialize(closed_customers(warehouse.read(CUSTOMERS.bronze_table)))
-    run_together(warehouse.spark, *(partial(_erase, table, closed) for table in existing))
-    return Erasure(closed, [path for table in existing for path in table.purge()])
-
-
-def _erase(table: Table, closed: DataFrame) -> None:
-    columns = table.columns
-    personal = [name for name in PERSONAL_COLUMNS if name in columns]
-    owner = F.col("customer_id")
-    if "_rescued_data" in columns:
-        # Nobody has vetted the columns that the source added, so they count as personal.
-        personal += added_columns(table, CUSTOMERS)
+    log, history = warehouse.table(CUSTOMERS.bronze_table), warehouse.table(HISTORY)
+    closed = materialize(closed_customers(log.read()))
+    carried = customers.carried_fields(history.read()) if history.version else []
+    run_together(warehouse.spark, *(partial(_erase, table, closed, carried) for table in existing))
+    if leftovers := [folder for table in existing for folder in table.purge()]:
+        raise IncompleteErasure(leftovers)
+    return closed
+
+
+def with_erased_flag(history: DataFrame, log: DataFrame) -> DataFrame:
+    """Add `erased`: whether the change that opened the version has been erased."""
+    if ERASURE not in log.columns:
+        return history.withColumn("erased", F.lit(False))
+    erased = customers.log_rules(log).winners(log).where(F.isnotnull(ERASURE))
+    starts = erased.select("customer_id", F.col("seq").alias(START), ERASURE)
+    marked = history.join(starts, ["customer_id", START], "left")
+    return marked.select(*history.columns, F.isnotnull(ERASURE).alias("erased"))
+
+
+def _erase(table: Table, closed: DataFrame, carried: Sequence[str]) -> None:
+    # Nobody has vetted the columns that the source added, so they count as personal.
+    added, owner = carried if table.name in (HISTORY, CUSTOMER_360) else [], F.col("customer_id")
+    if "_rescued_data" in table.columns:
+        added = added_columns(table, CUSTOMERS)
         # A line that was cut off has no columns, but its text may still name its customer.
         owner = F.coalesce(owner, salvage_field("_rescued_data", "customer_id"))
+    personal = [name for name in (*PERSONAL_COLUMNS, *added) if name in table.columns]
+    is_log = table.name == CUSTOMERS.bronze_table
+    is_pending = F.coalesce(*personal).isNotNull()
+    if is_log:
+        is_pending = F.isnull(ERASURE) if ERASURE in table.columns else F.lit(True)
 
     def flagged(rows: DataFrame) -> DataFrame:
-        owned = rows.withColumn("_owner", owner)
-        return flag_known(owned, closed.toDF("_owner"), "_owner", "_closed")
-
-    with_data = table.read_with_file().where(F.coalesce(*personal).isNotNull())
-    files = distinct_files(flagged(with_data).where("_closed"))
-    if files:
-        blanked = {name: F.when(~F.col("_closed"), F.col(name)) for name in personal}
-        table.rewrite(files, flagged(table.read(files)).withColumns(blanked).select(columns))
+        rows = flag_known(rows.withColumn("_owner", owner), closed.toDF("_owner"), "_owner", "_due")
+        return rows.withColumn("_due", F.col("_due") & is_pending).drop("_owner")
+
+    if partitions := table.partitions_of(flagged(table.read()).where("_due")):
+        rows = flagged(table.read(partitions))
+        due = rows.where("_due")
+        if is_log:
+            due = _with_ranks(due, carried).withColumn(ERASURE, F.lit(table.version))
+        blanked = due.withColumns(dict.fromkeys(personal, F.lit(None).cast("string")))
+        erased = union_all([rows.where("NOT _due"), blanked]).drop("_due")
+        table.replace(partitions, erased, is_upkeep=True)
+
+
+def _with_ranks(changes: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Number each customer's distinct records in order. Unlike a hash, that reveals no value."""
+
+    def with_rank(rows: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
+        records = changes.select("customer_id", *fields).distinct()
+        in_order = OrderedGroups.plan(records, ["customer_id"], fields)
+        return lookup(rows, in_order.before(records, **{name: total(F.lit(1))}), records.columns)
+
+    unmarked = changes.drop(*customers.ERASURE_MARKS)
+    ranked = with_rank(unmarked, customers.RECORD_RANK, CUSTOMER_FIELDS)
+    if not carried:
+        return ranked.withColumn(customers.FULL_RECORD_RANK, F.col(customers.RECORD_RANK))
+    return with_rank(ranked, customers.FULL_RECORD_RANK, [*CUSTOMER_FIELDS, *carried])

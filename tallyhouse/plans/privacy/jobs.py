@@ -30,5 +30,5 @@ def closed_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     load_export(warehouse, data_dir, CUSTOMERS)
     refresh_customers(warehouse)
-    erasure = erase_closed_customers(warehouse)
-    return flag_known(warehouse.read(HISTORY), erasure.customers, "customer_id", "erased")
+    closed = erase_closed_customers(warehouse)
+    return flag_known(warehouse.read(HISTORY), closed, "customer_id", "erased")

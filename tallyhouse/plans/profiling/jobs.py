@@ -94,7 +94,7 @@ def file_ts_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Overlaps show that a day is not complete once its own files are in.
     """
-    return profiles.file_time_ranges(TRANSACTIONS.read(spark, data_dir))
+    return profiles.file_time_ranges(TRANSACTIONS.read(spark, data_dir)).orderBy("_source_file")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,8 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows when the source added a field, or changed a type, without saying so.
     """
-    return profiles.field_inventory(read_landing_lines(spark, data_dir, *FEEDS))
+    fields = profiles.field_inventory(read_landing_lines(spark, data_dir, *FEEDS))
+    return fields.orderBy("folder", "first_file", "field_name", "json_type")
 
 
 def source_exploration(
@@ -111,7 +112,7 @@ def source_exploration(
     """One row of anomaly counts over everything the source has sent, ingested or not.
 
     Previews of the payments and changes are written as JSON below `preview_dir`, by default a new
-    folder in the shared one.
+    folder in the shared one. They are also the views `payments_preview` and `changes_preview`.
     """
     landing_dir = restore_landing(spark, data_dir, *FEEDS)
 
@@ -122,5 +123,6 @@ def source_exploration(
     preview_dir = preview_dir or new_folder(spark, "previews")
     for name, rows in previews(payments, changes).items():
         rows.write.json(f"{preview_dir}/{name}")
+        rows.createOrReplaceTempView(f"{name}_preview")
     logger.info("wrote the previews to %s", preview_dir)
     return source_summary(payments, changes, merchants)

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.incremental import only, without
 from tallyhouse.plans.silver.payments import absorb
 from tallyhouse.plans.silver.validation import classify
-from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Progress
 from tallyhouse.sources.warehouse import Warehouse
 
 HELD = "held_transactions"
+WITHHELD = "withheld_files"
 MAX_REJECTED_PERCENT = 10
 
 
@@ -25,19 +24,38 @@ def judge_files(bronze: DataFrame, max_rejected_percent: float = MAX_REJECTED_PE
     )
 
 
+def withhold(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Record that each `_source_file` must never be published; returns all such files."""
+    table, new = warehouse.table(WITHHELD), admitted(warehouse, files.select("_source_file"))
+    if not table.version or not new.isEmpty():
+        table.append(new.distinct())
+    return table.read()
+
+
+def admitted(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows that do not come from a withheld file."""
+    withheld = warehouse.table(WITHHELD)
+    return without(rows, withheld.read()) if withheld.version else rows
+
+
+def hold_spoiled_files(
+    warehouse: Warehouse, bronze: DataFrame, max_rejected_percent: float = MAX_REJECTED_PERCENT
+) -> DataFrame:
+    """Withhold the files that `judge_files` holds, store their rows once, return its verdicts."""
+    verdicts = materialize(judge_files(bronze, max_rejected_percent))
+    spoiled, held = verdicts.where("held").select("_source_file"), warehouse.table(HELD)
+    unstored = spoiled.subtract(held.read().select("_source_file")) if held.version else spoiled
+    held.append(only(bronze, unstored))
+    withhold(warehouse, spoiled)
+    return verdicts
+
+
 def publish_through_gate(
-    warehouse: Warehouse,
-    bronze: DataFrame,
-    progress: Progress | None = None,
-    max_rejected_percent: float = MAX_REJECTED_PERCENT,
+    warehouse: Warehouse, bronze: DataFrame, max_rejected_percent: float = MAX_REJECTED_PERCENT
 ) -> DataFrame:
     """Take the sound files into Silver, store the held files whole, and report per file."""
-    verdicts = materialize(judge_files(bronze, max_rejected_percent))
-    held = verdicts.where("held").select("_source_file")
-    published, _ = run_together(
-        warehouse.spark,
-        lambda: absorb(warehouse, classify(without(bronze, held)), progress),
-        lambda: warehouse.table(HELD).append(only(bronze, held), progress),
-    )
-    counts = published.read().groupBy("_source_file").agg(F.count("*").alias("n_published"))
-    return verdicts.join(counts, "_source_file", "left").fillna({"n_published": 0})
+    verdicts = hold_spoiled_files(warehouse, bronze, max_rejected_percent)
+    published = absorb(warehouse, classify(admitted(warehouse, bronze))).read()
+    counts = published.groupBy("_source_file").agg(F.count("*").alias("n_published"))
+    report = verdicts.join(counts, "_source_file", "left").fillna({"n_published": 0})
+    return report.orderBy("_source_file")

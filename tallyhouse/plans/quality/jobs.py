@@ -110,7 +110,7 @@ def reconcile_raw_bronze(
     warehouse = Warehouse.fresh(spark)
     replay = LandingReplay(read_landing_lines(spark, data_dir), [ingested_until])
     ingest_all(warehouse, replay.deliver())
-    return reconcile.raw_against_bronze(warehouse, replay.deliver())
+    return reconcile.raw_against_bronze(warehouse, replay.deliver()).orderBy("folder", "file_name")
 
 
 def reconcile_bronze_silver(spark: SparkSession, data_dir: str) -> DataFrame:

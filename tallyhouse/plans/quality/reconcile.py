@@ -19,6 +19,13 @@ from tallyhouse.sources.landing import LINE, read_lines
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+# How the revenue of each Gold table ties back to Silver.
+REVENUE_CLAIMS = {
+    "daily_revenue": "daily_revenue = silver_revenue",
+    "merchant_revenue": "merchant_revenue = silver_revenue",
+    "customer_revenue": "customer_revenue + closed_revenue + unknown_revenue = silver_revenue",
+}
+
 
 def raw_against_bronze(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     """Per landed file: its lines, its Bronze rows, and a verdict of ok, missing or mismatch."""
@@ -26,9 +33,9 @@ def raw_against_bronze(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     def counts(feed: Feed) -> DataFrame:
         lines = read_lines(warehouse.spark, landing_dir, feed)
         stored = warehouse.read(feed.bronze_table)
-        return _tally(
-            _per_file(lines, n_lines=F.count("*"), n_blank=F.count_if(is_blank(LINE))),
-            _per_file(stored, n_bronze=F.count("*"), n_rescued=F.count("_rescued_data")),
+        return tally(
+            per_file(lines, n_lines=F.count("*"), n_blank=F.count_if(is_blank(LINE))),
+            per_file(stored, n_bronze=F.count("*"), n_rescued=F.count("_rescued_data")),
         ).select(F.lit(feed.folder).alias("folder"), "*")
 
     verdict = (
@@ -63,11 +70,11 @@ def bronze_against_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     )
     kept = payments.select("transaction_id", digest(PAYMENT_FIELDS).alias("kept"))
     report = materialize(
-        _tally(
-            _per_file(bronze, n_bronze=F.count("*")),
-            _per_file(payments, n_silver=F.count("*")),
-            _per_file(quarantine, n_quarantined=F.count("*")),
-            _per_file(
+        tally(
+            per_file(bronze, n_bronze=F.count("*")),
+            per_file(payments, n_silver=F.count("*")),
+            per_file(quarantine, n_quarantined=F.count("*")),
+            per_file(
                 lookup(dropped, kept, ["transaction_id"], "inner"),
                 n_duplicates=F.sum("copies"),
                 n_conflicting=F.sum(F.when(F.col("content") != F.col("kept"), F.col("copies"))),
@@ -80,7 +87,15 @@ def bronze_against_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
 
 def gold_against_silver(warehouse: Warehouse) -> DataFrame:
-    """Per currency: the revenue in Silver and in each stored Gold table. Raises if they disagree.
+    """`revenue_per_layer`, provided that all currencies balance."""
+    report = materialize(revenue_per_layer(warehouse).drop("in_silver"))
+    unbalanced = report.where(f"NOT ({' AND '.join(REVENUE_CLAIMS.values())})")
+    require_none({"currencies that do not balance": unbalanced})
+    return report
+
+
+def revenue_per_layer(warehouse: Warehouse) -> DataFrame:
+    """Per currency: the revenue in Silver and in each stored Gold table, and if it is `in_silver`.
 
     The customer view leaves out closed and unknown customers, whose revenue is shown beside it.
     """
@@ -94,6 +109,7 @@ def gold_against_silver(warehouse: Warehouse) -> DataFrame:
     silver = per_customer.join(accounts, "customer_id", "left").select(
         "currency",
         F.lit(True).alias("has_payments"),
+        F.lit(True).alias("in_silver"),
         revenue.alias("silver"),
         F.when(is_closed, revenue).alias("closed"),
         F.when(is_closed.isNull(), revenue).alias("unknown"),
@@ -109,25 +125,22 @@ def gold_against_silver(warehouse: Warehouse) -> DataFrame:
         for part, name in tables.items()
     ]
     parts = ("silver", *tables, "closed", "unknown")
-    report = materialize(
+    return (
         union_all([silver, *gold])
         .where("has_payments")
         .groupBy("currency")
-        .agg(*(money_or_zero(F.sum(part)).alias(f"{part}_revenue") for part in parts))
-    )
-    unbalanced = report.where(
-        "silver_revenue != daily_revenue OR silver_revenue != merchant_revenue"
-        " OR silver_revenue != customer_revenue + closed_revenue + unknown_revenue"
+        .agg(
+            *(money_or_zero(F.sum(part)).alias(f"{part}_revenue") for part in parts),
+            (F.count("in_silver") > 0).alias("in_silver"),
+        )
     )
-    require_none({"currencies that do not balance": unbalanced})
-    return report
 
 
-def _per_file(rows: DataFrame, **counts: Column) -> DataFrame:
+def per_file(rows: DataFrame, **counts: Column) -> DataFrame:
     return rows.groupBy("_source_file").agg(*(count.alias(name) for name, count in counts.items()))
 
 
-def _tally(*counts: DataFrame) -> DataFrame:
+def tally(*counts: DataFrame) -> DataFrame:
     """All counts in one row per file, 0 where a side does not know the file."""
     merged = union_all(counts)
-    return _per_file(merged, **{name: F.sum(name) for name in merged.columns[1:]}).fillna(0)
+    return per_file(merged, **{name: F.sum(name) for name in merged.columns[1:]}).fillna(0)

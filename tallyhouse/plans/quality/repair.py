@@ -1,5 +1,6 @@
 """Get back what can be had from quarantined payments and damaged lines."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import salvage_field
 from tallyhouse.operators.incremental import only
 from tallyhouse.operators.joins import flag_known
-from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, accepted, first_copies, unseen
+from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, accepted, first_copies
+from tallyhouse.plans.silver.seen_ids import stored_copies
 from tallyhouse.plans.silver.validation import STATUSES, classify
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+RELEASED = "released_transactions"
+
 
 def repair_spelling(rows: DataFrame) -> DataFrame:
     """Undo faults that leave no doubt: a status's padding and case, an amount's digit grouping."""
@@ -29,20 +33,27 @@ def repair_spelling(rows: DataFrame) -> DataFrame:
     )
 
 
-def replay_quarantine(warehouse: Warehouse) -> DataFrame:
+def replay_quarantine(
+    warehouse: Warehouse, validate: Callable[[DataFrame], DataFrame] = classify
+) -> DataFrame:
     """Move the quarantined rows that pass after repair to Silver; returns the inserted payments.
 
     Stored payments are never replaced, and rows that still fail stay as they were sent. Silver is
     written first, so a replay that stops in between loses nothing and the next one finishes it.
     """
-    payments, quarantine = warehouse.table(PAYMENTS), warehouse.table(QUARANTINE)
+    payments, quarantine, released = map(warehouse.table, (PAYMENTS, QUARANTINE, RELEASED))
+    released.create("transaction_id string, _source_file string")
     rows = quarantine.read()
-    retried = classify(repair_spelling(rows.withColumn("_as_sent", F.struct(rows.columns))))
+    retried = validate(repair_spelling(rows.withColumn("_as_sent", F.struct(rows.columns))))
     recovered = materialize(first_copies(accepted(retried)))
-    version = payments.version
-    payments.append(unseen(recovered, payments.read()))
+    if recovered.isEmpty():
+        return recovered
+    stored = stored_copies(payments, recovered.select("transaction_id"))
+    inserted = materialize(recovered.join(stored, "transaction_id", "left_anti"))
+    released.append(inserted.select(released.columns))
+    payments.append(inserted)
     quarantine.overwrite(retried.where("NOT is_valid").select("_as_sent.*"))
-    return payments.changes_since(version).added
+    return inserted
 
 
 def damaged_lines(bronze: DataFrame, feed: Feed) -> DataFrame:

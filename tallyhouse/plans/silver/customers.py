@@ -1,13 +1,17 @@
-"""The history of every customer account, from the change feed."""
+"""The history and the latest state of every customer account, from the change feed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.metrics import RATES, TIME_SPAN, TOTALS
 from tallyhouse.operators.checks import require_none
 from tallyhouse.operators.history import END, START, ChangeLog, overlapping_periods
-from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
+from tallyhouse.operators.incremental import Derivation, Touched, Update
+from tallyhouse.plans.bronze.ingest import added_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMER_FIELDS, CUSTOMERS
 from tallyhouse.sources.tables import Changes, Check, Table
@@ -15,6 +19,15 @@ from tallyhouse.sources.warehouse import Warehouse
 
 HISTORY = "silver_customers"
 SET_ASIDE = "silver_customers_set_aside"
+LATEST_CHANGES = "customers_latest_change"
+
+# What an erasure leaves in the log in place of personal data: its own number, and the rank of the
+# change's record among that customer's, without and with the fields that the source has added.
+# Erased changes then still sort and differ as they did, so that no rebuild merges their versions.
+ERASURE_MARKS = ERASURE, RECORD_RANK, FULL_RECORD_RANK = "_erasure", "_rank", "_full_rank"
+
+_CARRIES_NEW_FIELDS = {"new fields": 1}
+_VIEW_COLUMNS = {"currency", *TOTALS, *RATES, *TIME_SPAN}
 
 CUSTOMER_CHANGES = ChangeLog(
     key="customer_id",
@@ -25,14 +38,53 @@ CUSTOMER_CHANGES = ChangeLog(
 )
 
 
-def customer_history(changes: DataFrame) -> DataFrame:
-    """One row per version of each account. A delete ends a version; the account may reopen."""
-    return CUSTOMER_CHANGES.history(changes)
+def log_rules(changes: DataFrame, added: Sequence[str] = ()) -> ChangeLog:
+    """How to read these changes. Of two that arrived together, the one erased first wins."""
+    rules = replace(CUSTOMER_CHANGES, attributes=(*CUSTOMER_FIELDS, *added))
+    if ERASURE not in changes.columns:
+        return rules
+    *arrival, stated_time = rules.precedence
+    return replace(
+        rules,
+        attributes=(ERASURE, FULL_RECORD_RANK if added else RECORD_RANK, *rules.attributes),
+        precedence=(*arrival, f"{ERASURE} IS NULL", ERASURE, stated_time),
+    )
+
+
+def customer_history(
+    changes: DataFrame, added: Sequence[str] = (), time: Column | None = None
+) -> DataFrame:
+    """One row per version of each account. A delete ends a version; the account may reopen.
+
+    `added` columns count as attributes too. For `time`, see `ChangeLog.history`.
+    """
+    return log_rules(changes, added).history(changes, time).drop(*ERASURE_MARKS)
+
+
+def carried_fields(history: DataFrame) -> list[str]:
+    """The attributes that a history has beyond the agreed ones."""
+    return sorted(set(history.columns) - {"customer_id", *CUSTOMER_FIELDS, START, END})
 
 
 def open_versions(history: DataFrame) -> DataFrame:
     """The present record of each open account."""
-    return history.where(F.col(END).isNull()).select("customer_id", *CUSTOMER_FIELDS)
+    return history.where(F.col(END).isNull()).drop(START, END)
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each customer's deciding change. A delete keeps only its `seq`, to outrank stale updates."""
+    wiped = {name: F.when(~CUSTOMER_CHANGES.deletes(), F.col(name)) for name in CUSTOMER_FIELDS}
+    rows = changes.select(*CUSTOMERS.columns, "_ingested_at")
+    return CUSTOMER_CHANGES.latest(rows).withColumns(wiped)
+
+
+def with_latest_changes(table: Table, changes: DataFrame) -> Update:
+    """The update that applies new changes to a table of `latest_changes`."""
+    rows = changes.where(CUSTOMER_CHANGES.is_usable()).select(*CUSTOMERS.columns, "_ingested_at")
+    if not table.version:
+        return [], latest_changes(rows)
+    changed = Touched.by("customer_id", rows)
+    return changed.upsert(table, latest_changes(changed.rows_in(table).unionByName(rows)))
 
 
 def require_consistent(history: DataFrame) -> None:
@@ -45,24 +97,39 @@ def from_change_log(build: Callable[[DataFrame], DataFrame], check: Check) -> De
     """A per-customer table that is rebuilt from the log for just the customers with new changes.
 
     The stored versions alone would not do: a late change can make an earlier one matter that had
-    altered nothing at the time.
+    altered nothing at the time. Only those customers' buckets are read and written.
     """
 
-    def rework(_stored: DataFrame, log: Changes) -> Update:
-        ids = touched_keys("customer_id", log.added.where(CUSTOMER_CHANGES.is_usable()))
-        return ids, build(only(log.current.select(*CUSTOMERS.columns, "_ingested_at"), ids))
+    def rework(table: Table, log: Changes) -> Update:
+        changed = Touched.by("customer_id", log.added.where(CUSTOMER_CHANGES.is_usable()))
+        return changed.upsert(table, build(changed.rows_in(log.table)))
 
     return Derivation(build, rework, check)
 
 
-def refresh_customers(warehouse: Warehouse) -> Table:
-    """Apply the changes that Bronze has gained, and set aside those without an id or a `seq`."""
-    log, set_aside = warehouse.table(CUSTOMERS.bronze_table), warehouse.table(SET_ASIDE)
+def refresh_customers(warehouse: Warehouse, carry_new_fields: bool = False) -> Table:
+    """Apply the changes that Bronze has gained, and set aside those without an id or a `seq`.
+
+    Once `carry_new_fields` has been asked for, every column that the source adds becomes an
+    attribute of the history, unless the customer view uses its name.
+    """
+    log, set_aside, history = map(warehouse.table, (CUSTOMERS.bronze_table, SET_ASIDE, HISTORY))
+    build = customer_history
+    if carry_new_fields or history.has_absorbed(_CARRIES_NEW_FIELDS):
+        build = partial(build, added=sorted(set(added_columns(log, CUSTOMERS)) - _VIEW_COLUMNS))
+        if not history.has_absorbed(_CARRIES_NEW_FIELDS):
+            progress = {**log.progress, **_CARRIES_NEW_FIELDS}
+            history.overwrite(build(log.read()), progress, require_consistent)
     unusable = log.news_for(set_aside).where(~CUSTOMER_CHANGES.is_usable())
-    derivation = from_change_log(customer_history, require_consistent)
-    history, _ = run_together(
+    run_together(
         warehouse.spark,
-        lambda: derivation.refresh(warehouse, HISTORY, [log.name]),
+        lambda: from_change_log(build, require_consistent).refresh(warehouse, HISTORY, [log.name]),
         lambda: set_aside.append(unusable, log.progress),
     )
     return history
+
+
+def refresh_latest_changes(warehouse: Warehouse) -> Table:
+    """Bring each customer's deciding change level with Bronze."""
+    latest = Derivation(latest_changes, lambda table, log: with_latest_changes(table, log.added))
+    return latest.refresh(warehouse, LATEST_CHANGES, [CUSTOMERS.bronze_table])

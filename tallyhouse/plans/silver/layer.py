@@ -1,6 +1,5 @@
 """Start and advance the Silver tables of several feeds at once."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from tallyhouse.plans.bronze.ingest import ingest, load_export
@@ -8,7 +7,7 @@ from tallyhouse.plans.silver.customers import refresh_customers
 from tallyhouse.plans.silver.merchants import refresh_merchants
 from tallyhouse.plans.silver.payments import absorb_export, refresh_payments
 from tallyhouse.session import run_together
-from tallyhouse.sources.feeds import CUSTOMERS, FEEDS, MERCHANTS, TRANSACTIONS, Feed
+from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS, Feed
 from tallyhouse.sources.replay import restore_landing
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -20,11 +19,6 @@ _REFRESH = {
 }
 
 
-def refresh_silver(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> list[Table]:
-    """Bring each feed's Silver table level with its Bronze table, side by side."""
-    return warehouse.run_together(*(_REFRESH[feed] for feed in feeds))
-
-
 def take_over(warehouse: Warehouse, data_dir: str, *feeds: Feed) -> str:
     """Continue from an export: build Silver from its rows, and restore its unread files.
 

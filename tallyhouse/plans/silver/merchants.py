@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
+from tallyhouse.operators.incremental import Derivation, Touched, Update
 from tallyhouse.operators.joins import join_on
 from tallyhouse.sources.feeds import MERCHANT_FIELDS, MERCHANTS, PROVENANCE
 from tallyhouse.sources.tables import Changes, Table
@@ -46,6 +46,7 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _upserts(stored: DataFrame, bronze: Changes) -> Update:
-    ids = touched_keys("merchant_id", bronze.added)
-    return ids, latest_merchants(only(stored, ids).unionByName(bronze.added.select(stored.columns)))
+def _upserts(table: Table, bronze: Changes) -> Update:
+    changed = Touched.by("merchant_id", bronze.added)
+    records = changed.rows_in(table).unionByName(bronze.added.select(table.columns))
+    return changed.upsert(table, latest_merchants(records))

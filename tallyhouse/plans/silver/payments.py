@@ -1,13 +1,15 @@
 """Split raw payment rows into valid payments, one per id, and a quarantine of rejected rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import digest
 from tallyhouse.operators.checks import repeated_keys, require_none
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.operators.incremental import only, replace_keys
-from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.incremental import only, without
+from tallyhouse.plans.silver.seen_ids import stored_copies
 from tallyhouse.plans.silver.validation import classify, reasons_as_text
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import PAYMENT_FIELDS, PROVENANCE, TRANSACTIONS
@@ -57,7 +59,7 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen(few: DataFrame, stored: DataFrame) -> DataFrame:
     """The payments whose id is not stored. Looking for just their ids spares a shuffle of all."""
     key = ["transaction_id"]
-    seen = narrowed(stored.select(key), few.select(key), key).join(few, key, "left_semi")
+    seen = stored.select(key).join(few, key, "left_semi")
     return few.join(seen, key, "left_anti")
 
 
@@ -67,34 +69,47 @@ def require_unique_ids(payments: DataFrame) -> None:
     require_none({"transaction ids stored twice": repeated_keys(ids, "a", "b")})
 
 
-def merge_payments(table: Table, payments: DataFrame, progress: Progress | None = None) -> Table:
-    """Merge clean payments into a table, keeping the first copy of each id however old it is.
+def merge_payments(
+    table: Table, valid: DataFrame, progress: Progress | None = None, keep_stored: bool = False
+) -> Table:
+    """Merge valid rows into a table, keeping the first copy of each id however old it is.
 
-    Only two columns of the stored rows are read. Normally the new ids are just appended; a stored
-    file is rewritten only if a new copy was ingested no later than the one that it holds.
+    New ids are appended. A stored day is rewritten only if a new copy was ingested no later than
+    the one that it holds, and with `keep_stored` not even then. `valid` should be cheap to read.
+    """
+    if table.has_absorbed(progress) or not table.partitions:
+        return table.append(first_copies(valid), progress, require_unique_ids)
+    may_win = F.lit(not keep_stored) & (F.col("_ingested_at") <= F.col("_stored_at"))
+    arrivals = valid.groupBy("transaction_id").agg(F.min("_ingested_at").alias("_ingested_at"))
+    repeats = materialize(stored_copies(table, arrivals).withColumn("may_win", may_win))
+    rows = first_copies(valid).join(repeats, "transaction_id", "left_anti")
+    contested = repeats.where("may_win")
+    days = [day for (day,) in contested.select("_stored_in").distinct().collect()]
+    if days:
+        ids, stored = contested.select("transaction_id"), table.read(days)
+        winners = first_copies(only(stored.unionByName(valid), ids))
+        rows = rows.unionByName(winners).unionByName(without(stored, ids))
+    return table.replace(days, rows, progress)
+
+
+def absorb(
+    warehouse: Warehouse,
+    classified: DataFrame,
+    progress: Progress | None = None,
+    keep_stored: bool = False,
+) -> Table:
+    """Route newly classified rows to the payments or the quarantine; returns the payments table.
+
+    A batch is parsed once and stored. Only the first load, which may be all of history, is cheaper
+    to parse for each of the two tables than to copy.
     """
-    if table.has_absorbed(progress) or table.is_unwritten:
-        return table.append(payments, progress, require_unique_ids)
-    payments = materialize(payments)
-    stored = table.read().select("transaction_id", F.col("_ingested_at").alias("_stored_at"))
-    is_late = (F.col("_ingested_at") > F.col("_stored_at")).alias("is_late")
-    arrivals = payments.select("transaction_id", "_ingested_at")
-    matches = narrowed(stored, arrivals, ["transaction_id"]).join(arrivals, "transaction_id")
-    repeats = materialize(matches.select("transaction_id", is_late))
-    rows = payments.join(repeats.where("is_late"), "transaction_id", "left_anti")
-    contested = repeats.where("NOT is_late").select("transaction_id")
-    if contested.isEmpty():
-        return table.append(rows, progress)
-    winners = first_copies(only(table.read(), contested).unionByName(rows))
-    return replace_keys(table, contested, winners, progress)
-
-
-def absorb(warehouse: Warehouse, classified: DataFrame, progress: Progress | None = None) -> Table:
-    """Route newly classified rows to the payments or the quarantine; returns the payments table."""
     payments = warehouse.table(PAYMENTS)
+    if payments.partitions and not payments.has_absorbed(progress):
+        verdict = ("amount_clean", "event_ts_clean", "is_valid", "rejection_reasons")
+        classified = materialize(classified.select(*TRANSACTIONS.bronze_columns, *verdict))
     run_together(
         warehouse.spark,
-        lambda: merge_payments(payments, first_copies(accepted(classified)), progress),
+        lambda: merge_payments(payments, accepted(classified), progress, keep_stored),
         lambda: warehouse.table(QUARANTINE).append(rejected(classified), progress),
     )
     return payments
@@ -106,17 +121,22 @@ def absorb_export(warehouse: Warehouse, data_dir: str) -> Table:
     return absorb(warehouse, classify(rows), {TRANSACTIONS.export: 1})
 
 
-def refresh_payments(warehouse: Warehouse) -> Table:
+def refresh_payments(
+    warehouse: Warehouse,
+    validate: Callable[[DataFrame], DataFrame] = classify,
+    keep_stored: bool = False,
+) -> Table:
     """Validate what Bronze has gained since the last refresh; returns the payments table.
 
-    Each of the two tables resumes from its own position, since a failed run may have updated one.
+    A failed run may have updated only one of the two tables. The quarantine then takes what it
+    lacks, and the payments are offered everything that either lacks, which a merge can take twice.
     """
     bronze = warehouse.table(TRANSACTIONS.bronze_table)
     payments, quarantine = warehouse.table(PAYMENTS), warehouse.table(QUARANTINE)
-    progress = bronze.progress
-    run_together(
-        warehouse.spark,
-        lambda: merge_payments(payments, clean_payments(bronze.news_for(payments)), progress),
-        lambda: quarantine.append(rejected(classify(bronze.news_for(quarantine))), progress),
-    )
-    return payments
+    merged, quarantined = (table.absorbed.get(bronze.name, 0) for table in (payments, quarantine))
+    news = validate(bronze.changes_since(min(merged, quarantined)).added)
+    if merged == quarantined:
+        return absorb(warehouse, news, bronze.progress, keep_stored)
+    merge_payments(payments, materialize(accepted(news)), None, keep_stored)
+    quarantine.append(rejected(validate(bronze.news_for(quarantine))), bronze.progress)
+    return payments.record(bronze.progress)

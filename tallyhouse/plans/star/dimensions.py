@@ -7,9 +7,9 @@ from tallyhouse.functions.dates import date_key, utc_day
 from tallyhouse.functions.parsing import parse_time
 from tallyhouse.operators.checks import repeated_keys, require_none
 from tallyhouse.operators.history import END, START, overlapping_periods
-from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
+from tallyhouse.operators.incremental import Derivation, Touched, Update, only
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.silver.customers import CUSTOMER_CHANGES, from_change_log
+from tallyhouse.plans.silver.customers import customer_history, from_change_log
 from tallyhouse.plans.silver.merchants import (
     UNKNOWN_MERCHANT_ID,
     UNKNOWN_MERCHANT_NAME,
@@ -32,7 +32,7 @@ def customer_dimension(changes: DataFrame) -> DataFrame:
     customer and the version's first `seq`, so it needs no coordination and survives any rebuild.
     """
     time = F.coalesce(parse_time(F.col("changed_at")), F.col("_ingested_at"))
-    return CUSTOMER_CHANGES.history(changes, time).select(
+    return customer_history(changes, time=time).select(
         F.xxhash64("customer_id", START).alias("customer_key"),
         "*",
         F.col(END).isNull().alias("is_current"),
@@ -76,9 +76,9 @@ def refresh_dim_customer(warehouse: Warehouse) -> Table:
 def refresh_dim_merchant(warehouse: Warehouse) -> Table:
     """Upsert the merchants that have new records."""
 
-    def upserts(_stored: DataFrame, bronze: Changes) -> Update:
-        ids = touched_keys("merchant_id", bronze.added)
-        return ids, only(merchant_dimension(only(bronze.current, ids)), ids)
+    def upserts(table: Table, bronze: Changes) -> Update:
+        ids = Touched.by("merchant_id", bronze.added)
+        return ids.upsert(table, only(merchant_dimension(ids.rows_in(bronze.table)), ids.keys))
 
     derivation = Derivation(merchant_dimension, upserts)
     return derivation.refresh(warehouse, DIM_MERCHANT, [MERCHANTS.bronze_table])
@@ -87,11 +87,11 @@ def refresh_dim_merchant(warehouse: Warehouse) -> Table:
 def refresh_dim_date(warehouse: Warehouse) -> Table:
     """Stretch the calendar over the new payments. Only a removed one can make it shrink."""
 
-    def update(stored: DataFrame, payments: Changes) -> Update:
+    def update(table: Table, payments: Changes) -> Update:
         days = _payment_days(payments.current)
         if payments.only_added:
-            days = _payment_days(payments.added).union(stored.select("calendar_date"))
-        return stored.select("date_key"), _calendar_around(days)
+            days = _payment_days(payments.added).union(table.read().select("calendar_date"))
+        return table.partitions, _calendar_around(days)
 
     return Derivation(date_dimension, update).refresh(warehouse, DIM_DATE, [PAYMENTS])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key, utc_day
 from tallyhouse.operators.checks import require_none, require_same_count
-from tallyhouse.operators.incremental import Derivation, Update, only, touched_keys
+from tallyhouse.operators.incremental import Derivation, Touched, Update, only
 from tallyhouse.operators.joins import flag_known, join_on, union_all
 from tallyhouse.plans.silver.merchants import UNKNOWN_MERCHANT_ID
 from tallyhouse.plans.silver.payments import PAYMENTS, read_payments
@@ -109,14 +109,39 @@ def repointed(changes: Changes) -> DataFrame:
     )
 
 
+def load_report(warehouse: Warehouse, before: DataFrame) -> DataFrame:
+    """Each stored fact, seen through its dimensions, and what a load did to the facts `before`."""
+    content = F.struct(*(name for name in FACT_COLUMNS if name != "customer_key"))
+    earlier = before.select("transaction_id", content.alias("earlier"))
+    action = (
+        F.when(F.isnull("earlier"), "inserted")
+        .when(F.col("earlier") == content, "unchanged")
+        .otherwise("updated")
+    )
+    categories = warehouse.read(DIM_MERCHANT).select("merchant_id", "category")
+    facts = warehouse.read(FACTS)
+    for dimension in (
+        warehouse.read(DIM_DATE).select("date_key", "calendar_date"),
+        categories.toDF("dim_merchant_id", "category"),
+        warehouse.read(DIM_CUSTOMER).select("customer_key", "kyc_level"),
+    ):
+        facts = facts.join(dimension, dimension.columns[0], "left")
+    return facts.join(earlier, "transaction_id", "left").select(
+        *("transaction_id", "date_key", "calendar_date", "amount", "currency"),
+        *("customer_start_at", "version_match", "kyc_level", "dim_merchant_id", "category"),
+        action.alias("load_action"),
+    )
+
+
 def _fact_updates(
-    stored: DataFrame, payments: Changes, customers: Changes, merchants: Changes
+    table: Table, payments: Changes, customers: Changes, merchants: Changes
 ) -> Update:
+    stored = table.read()
     # Facts point to a merchant by id, so a corrected record moves none of them.
-    announced = touched_keys(
+    announced = Touched.by(
         "merchant_id", merchants.added.join(merchants.removed, "merchant_id", "left_anti")
     )
     unplaced = stored.where(F.col("dim_merchant_id") == UNKNOWN_MERCHANT_ID)
-    suspects = only(unplaced, announced).union(overtaken(stored, customers)).distinct()
+    suspects = only(unplaced, announced.keys).union(overtaken(stored, customers)).distinct()
     enrich = partial(with_dimension_keys, customers=customers.current, merchants=merchants.current)
-    return restate(suspects, payments, enrich)
+    return restate(table, suspects, payments, enrich)

@@ -7,9 +7,10 @@ from tallyhouse.plans.silver.payments import PAYMENTS, read_payments
 from tallyhouse.plans.star import dimensions, layout
 from tallyhouse.plans.star.facts import FACTS, fact_inputs, payment_facts, refresh_star, repointed
 from tallyhouse.session import run_together
+from tallyhouse.sources.catalog import BY_DAY_AND_MERCHANT
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS
 from tallyhouse.sources.replay import restore_landing
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.tables import Layout
 from tallyhouse.sources.warehouse import Warehouse, store
 
 
@@ -68,8 +69,8 @@ def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Most questions concern a few days or one merchant, and can then skip most of the table.
     """
-    facts = store(FACTS, payment_facts(*fact_inputs(spark, data_dir)))
-    return layout.answer_probes(layout.write_clustered(facts, new_folder(spark, "clustered")))
+    facts = payment_facts(*fact_inputs(spark, data_dir))
+    return layout.answer_probes(store(FACTS, facts, layout=BY_DAY_AND_MERCHANT))
 
 
 def fact_layout_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +80,12 @@ def fact_layout_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     not.
     """
     facts = store(FACTS, payment_facts(*fact_inputs(spark, data_dir)))
-    return layout.layout_gain(facts, layout.write_clustered(facts, new_folder(spark, "clustered")))
+    return layout.layout_gain(facts, store(FACTS, facts, layout=BY_DAY_AND_MERCHANT))
 
 
 def _warehouse_with_sources(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse with the payments and the two dimensions that need not wait for them."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.fresh(spark, {PAYMENTS: Layout()})
 
     def store_dimensions() -> None:
         load_export(warehouse, data_dir, CUSTOMERS, MERCHANTS)

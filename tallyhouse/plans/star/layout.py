@@ -1,14 +1,14 @@
-"""Arrange the stored facts so that selective reads skip most of them, and measure the gain."""
+"""Typical reads of the fact table, and what its arrangement by day and merchant saves on them."""
 
 import time
 from collections.abc import Mapping
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.metrics import ratio
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.scratch import COMPRESSION
 
 Probe = Mapping[str, tuple[object, object]]
 
@@ -19,85 +19,66 @@ PROBES: Mapping[str, Probe] = {
     "merchant": {"merchant_id": ("M-00002", "M-00002")},
     "merchant_week": {"date_key": (20251201, 20251207), "merchant_id": ("M-00001", "M-00001")},
 }
-ROW_GROUP_BYTES = 16 * 2**20
 
-
-def write_clustered(facts: DataFrame, path: str) -> DataFrame:
-    """Write the facts in one folder per day, sorted by merchant, and return the stored table.
-
-    A day filter then prunes folders, and a merchant filter skips row groups by their statistics.
-    The transaction id is part of the range so that a busy day or merchant spreads over many tasks.
-    Ranges are chosen from a first pass over `facts`, which should therefore be a stored table.
-    """
-    (
-        facts.repartitionByRange("date_key", "merchant_id", "transaction_id")
-        .sortWithinPartitions("date_key", "merchant_id")
-        .write.options(**COMPRESSION)
-        .option("parquet.block.size", ROW_GROUP_BYTES)
-        .partitionBy("date_key")
-        .parquet(path)
-    )
-    return facts.sparkSession.read.schema(facts.schema).parquet(path)
-
-
-def answer(facts: DataFrame, probe: Probe) -> DataFrame:
-    """Per currency: the probe's facts, those with a customer version, and their total amount."""
-    for column, (low, high) in probe.items():
-        facts = facts.where(F.col(column).between(low, high))
-    return facts.groupBy("currency").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("version_match") == "exact").alias("n_matched"),
-        F.sum("amount").alias("total_amount"),
-    )
+# What a finished Parquet scan reports, by the names of Spark's metrics.
+_SCAN_METRICS = {"files": "numFiles", "bytes": "filesSize", "rows": "numOutputRows"}
 
 
 def answer_probes(facts: DataFrame, probes: Mapping[str, Probe] = PROBES) -> DataFrame:
-    """The answers to all probes. Each is a scan of its own, so each skips what it can."""
+    """Per probe and currency: its facts, those with a customer version, and their total amount.
+
+    Each probe is a scan of its own, so each skips what it can.
+    """
     return union_all(
-        answer(facts, probe).select(F.lit(name).alias("probe"), "*")
+        _wanted_rows(facts, probe)
+        .groupBy(F.lit(name).alias("probe"), "currency")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("version_match") == "exact").alias("n_matched"),
+            F.sum("amount").alias("total_amount"),
+        )
         for name, probe in probes.items()
     )
 
 
 def layout_gain(
-    plain: DataFrame, clustered: DataFrame, probes: Mapping[str, Probe] = PROBES
+    plain: DataFrame, clustered: DataFrame, probes: Mapping[str, Probe] = PROBES, repeats: int = 3
 ) -> DataFrame:
-    """Per probe: the files, bytes and seconds that it needs in each layout, and the share saved.
+    """Per probe: what its scan really took in each layout, and the share saved.
 
-    A file is needed if its range of values overlaps the probe's in every column, which is the test
-    that folder names and Parquet statistics allow. Seconds are the wall time of one real read.
+    `files` are those that Spark opened, and `bytes` their size. `rows` are those that it decoded
+    after skipping row groups and pages. `seconds` is the median of reads that take turns.
     """
-    plain_costs = _read_costs(plain, probes, "plain")
-    costs = plain_costs.join(_read_costs(clustered, probes, "clustered"), "probe")
-    columns = []
-    for cost in ("files", "bytes", "seconds"):
-        saved = 1 - ratio(f"clustered_{cost}", f"plain_{cost}")
-        columns += [f"plain_{cost}", f"clustered_{cost}", saved.alias(f"share_of_{cost}_saved")]
-    return costs.select("probe", *columns)
-
-
-def _read_costs(facts: DataFrame, probes: Mapping[str, Probe], layout: str) -> DataFrame:
-    columns = sorted({column for probe in probes.values() for column in probe})
-    ranges = (F.struct(F.min(c).alias("low"), F.max(c).alias("high")).alias(c) for c in columns)
-    size = F.col("_metadata.file_size").alias("bytes")
-    files = facts.groupBy("_metadata.file_path", size).agg(*ranges)
-    costs = []
+    report = []
     for name, probe in probes.items():
-        needed = F.lit(True)
-        for column, (low, high) in probe.items():
-            needed &= (F.col(column)["low"] <= high) & (F.col(column)["high"] >= low)
-        costs.append(
-            F.struct(
-                F.lit(name).alias("probe"),
-                F.count_if(needed).alias(f"{layout}_files"),
-                F.sum(F.col("bytes") * needed.cast("int")).alias(f"{layout}_bytes"),
-                F.lit(_seconds_to_run(answer(facts, probe))).alias(f"{layout}_seconds"),
+        runs = [_measured_scan(facts, probe) for facts in (plain, clustered) * repeats]
+        fields = [F.lit(name).alias("probe")]
+        for cost in (*_SCAN_METRICS, "seconds"):
+            kind = "double" if cost == "seconds" else "long"
+            before, after = (
+                F.lit(median(run[cost] for run in runs[turn::2])).cast(kind) for turn in (0, 1)
             )
-        )
-    return files.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))
+            saved = (1 - ratio(after, before)).alias(f"share_of_{cost}_saved")
+            fields += [before.alias(f"plain_{cost}"), after.alias(f"clustered_{cost}"), saved]
+        report.append(F.struct(*fields))
+    return plain.sparkSession.tvf.inline(F.array(*report))
+
+
+def _wanted_rows(facts: DataFrame, probe: Probe) -> DataFrame:
+    for column, (low, high) in probe.items():
+        facts = facts.where(F.col(column).between(low, high))
+    return facts.select("currency", "version_match", "amount")
 
 
-def _seconds_to_run(query: DataFrame) -> float:
+def _measured_scan(facts: DataFrame, probe: Probe) -> dict[str, float]:
+    """Python has no access to a plan's metrics, so they are read from the JVM's executed plan."""
+    execution = _wanted_rows(facts, probe)._jdf.queryExecution()
     started = time.perf_counter()
-    query.write.format("noop").mode("append").save()
-    return time.perf_counter() - started
+    execution.toRdd().count()
+    seconds = time.perf_counter() - started
+    metrics = execution.executedPlan().collectLeaves().head().metrics()
+    counts = {
+        cost: metrics.apply(name).value() if metrics.contains(name) else 0
+        for cost, name in _SCAN_METRICS.items()
+    }
+    return {**counts, "seconds": seconds}

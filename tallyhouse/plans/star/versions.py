@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.hashing import digest
 from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.history import START
-from tallyhouse.operators.incremental import Update, touched_keys
+from tallyhouse.operators.incremental import Update, without
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources.feeds import CUSTOMER_FIELDS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Changes
+from tallyhouse.sources.tables import Changes, Table
 
 _DAWN_OF_TIME = -(2**63)
 
@@ -62,19 +62,24 @@ def overtaken(stored: DataFrame, customers: Changes) -> DataFrame:
         union_all(versions.withColumn("side", F.lit(side)) for side, versions in sides)
         .select("*", F.posexplode(marks).alias("mark", "time"))
         .groupBy("customer_id", "mark", "time", version)
-        .agg((F.min("side") == F.max("side")).alias("differs"))
+        .agg(F.min("side").alias("side"), (F.min("side") == F.max("side")).alias("differs"))
         .where("differs")
         .groupBy("customer_id")
-        .agg(F.min("time").alias("_since"))
+        .agg(F.min("time").alias("_since"), F.expr("any(mark = 0 AND side = 1) AS _is_new"))
     )
-    affected = lookup(stored, first_changes, ["customer_id"], "inner")
-    return affected.where(F.unix_micros("event_ts") >= F.col("_since")).drop("_since")
+    # Both conditions are constants that reach the scan, which then skips most older payments.
+    (earliest,) = first_changes.where("NOT _is_new").agg(F.min("_since")).first()
+    may_be_affected = (F.col("version_match") == "unknown_customer") | (earliest == _DAWN_OF_TIME)
+    if earliest not in (None, _DAWN_OF_TIME):
+        may_be_affected |= F.col("event_ts") >= F.timestamp_micros(F.lit(earliest))
+    affected = lookup(stored.where(may_be_affected), first_changes, ["customer_id"], "inner")
+    return affected.where(F.unix_micros("event_ts") >= F.col("_since")).select(stored.columns)
 
 
 def restate(
-    suspects: DataFrame, payments: Changes, enrich: Callable[[DataFrame], DataFrame]
+    table: Table, suspects: DataFrame, payments: Changes, enrich: Callable[[DataFrame], DataFrame]
 ) -> Update:
-    """The ids to drop and rows to add that bring a table of enriched payments up to date.
+    """Bring a table of enriched payments up to date. Only days on which one moved are replaced.
 
     `suspects` are the stored rows whose dimensions have changed. They go through `enrich` again,
     together with the new payments, and those that come out as they are stored are left alone.
@@ -89,5 +94,10 @@ def restate(
             *columns, F.isnotnull("_stored").alias("_moved")
         )
     )
-    outdated = touched_keys("transaction_id", rows.where("_moved"), payments.removed)
-    return outdated, rows.drop("_moved")
+    outdated = rows.where("_moved").drop("_moved")
+    if not payments.only_added:
+        withdrawn = table.read().join(payments.removed, "transaction_id", "left_semi")
+        outdated = outdated.unionByName(withdrawn)
+    days = table.partitions_of(outdated)
+    unaffected = without(table.read(days), outdated.select("transaction_id"))
+    return days, unaffected.unionByName(rows.drop("_moved"))

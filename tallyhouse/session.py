@@ -10,6 +10,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few months of day folders are listed faster without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Incremental runs are many small queries, whose planning these two settings speed up.

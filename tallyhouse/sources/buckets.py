@@ -11,33 +11,33 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.scratch import COMPRESSION
-
 
 def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write a new folder. Rows that are already shuffled by `key` give one file per bucket."""
-    with _registered(rows.sparkSession) as name:
-        writer = rows.write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(name, format="parquet", path=path, **COMPRESSION)
+    """Add rows to the folder. Rows that are already shuffled by `key` give one file per bucket."""
+    with _registered(rows.sparkSession, path, rows.schema, key, buckets) as name:
+        rows.write.insertInto(name)
 
 
 def read_buckets(
     spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
 ) -> DataFrame:
     """Read what `write_buckets` wrote with the same key and number of buckets."""
-    with _registered(spark) as name:
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS OPTIONS (path '{location}')"
-        )
+    with _registered(spark, path, schema, key, buckets) as name:
         return spark.table(name)
 
 
 @contextmanager
-def _registered(spark: SparkSession) -> Iterator[str]:
+def _registered(
+    spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
+) -> Iterator[str]:
     name = f"tallyhouse_buckets_{uuid4().hex}"
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+        f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS "
+        f"OPTIONS (path '{location}', compression 'zstd')"
+    )
     try:
         yield name
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP TABLE {name}")

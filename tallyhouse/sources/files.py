@@ -32,9 +32,9 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Write a small UTF-8 file that does not exist yet."""
-        stream = self._fs.create(self._resolve(name), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file."""
+        stream = self._fs.create(self._resolve(name))
         try:
             stream.write(text.encode())
         finally:
@@ -47,9 +47,9 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._resolve(name), target):
             raise OSError(f"could not move {self.path}/{name} to {destination}")
 
-    def remove_file(self, name: str) -> None:
-        """Delete one file."""
-        self._fs.delete(self._resolve(name), False)
+    def remove(self, name: str) -> None:
+        """Delete an entry that this run has made, with all that is in it."""
+        self._fs.delete(self._resolve(name), True)
 
     def remove_on_exit(self) -> None:
         """Delete the folder when the application ends."""

@@ -39,11 +39,24 @@ def stream_lines(
     return _with_provenance(files, feed)
 
 
+def stray_files(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
+    """The `path` of each file in a subfolder, where it is not taken as one of the feed's."""
+    paths = [f"{landing_dir}/{feed.folder}"] if has_landed(spark, landing_dir, feed) else []
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    below_feed = F.substring_index("path", f"/{feed.folder}/", -1)
+    path = F.concat(F.lit(f"{feed.folder}/"), below_feed).alias("path")
+    return files.where(~_belongs_to_feed(below_feed)).select(path)
+
+
 def restored_name(file_name: Column | str, landed_at: Column | str) -> Column:
     """The value of `file=` in the path of a restored file."""
     return F.concat_ws("_", F.unix_micros(landed_at).cast("string"), F.url_encode(file_name))
 
 
+def _belongs_to_feed(below_feed: Column) -> Column:
+    return ~below_feed.contains("/") | below_feed.startswith("restored=")
+
+
 def _with_provenance(files: DataFrame, feed: Feed) -> DataFrame:
     below_feed = F.substring_index("_metadata.file_path", f"/{feed.folder}/", -1)
     steps = F.col("steps")
@@ -55,7 +68,7 @@ def _with_provenance(files: DataFrame, feed: Feed) -> DataFrame:
     own_name = F.url_decode(F.replace(steps[0], F.lit("+"), F.lit("%2B")))
     return (
         files.withColumn("steps", F.split(below_feed, "/"))
-        .where(~below_feed.contains("/") | below_feed.startswith("restored="))
+        .where(_belongs_to_feed(below_feed))
         .select(
             F.col("value").alias(LINE),
             F.when(is_restored, name).otherwise(own_name).alias("_source_file"),

@@ -1,10 +1,10 @@
 """Run a stream over whatever has arrived, then stop."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import Progress
@@ -30,25 +30,24 @@ def drain(
         stream_id = json.loads(folder.read_text("metadata"))["id"]
         handle(rows, {f"stream {stream_id}": batch_id})
 
+    if settings:
+        stream = _in_own_session(stream, settings)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(handle_batch)
     )
-    # A stream takes a copy of the session's settings at the moment it starts.
-    with _temporary_settings(stream.sparkSession, settings or {}):
-        query = writer.start()
-    query.awaitTermination()
+    writer.start().awaitTermination()
 
 
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a new session, by way of a global view, so the shared one stays as it is."""
+    session, name = stream.sparkSession.newSession(), f"tallyhouse_stream_{uuid4().hex}"
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    stream.createGlobalTempView(name)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        session.catalog.dropGlobalTempView(name)

@@ -1,56 +1,63 @@
-"""Parquet tables that are safe to update: write new files, check them, then publish them.
+"""Partitioned Parquet tables that are safe to update: write new folders, check them, publish them.
 
-Overwriting Parquet in place loses rows when a job stops halfway. Here Spark writes every update to
-a folder of its own, and one small JSON file then names the folders that make up the new version.
-It also records how far each source has been absorbed, which turns a repeated update into a no-op.
-A table has one writer at a time.
+Overwriting Parquet in place loses rows when a job stops halfway. Here Spark writes each update to a
+new folder, and a small JSON file then names the folders of every partition. It also records how far
+each source has been absorbed, which turns a repeated update into a no-op. Rows are either appended,
+or replaced by whole partitions. A table has one writer at a time.
 
-    <table>/_versions/<number>.json
-    <table>/_write=<id>/_role=<added|kept|removed>/<partition folders>/*.parquet
+    <table>/_published/<number>.json
+    <table>/_write=<id>/<partition>=<value>/*.parquet
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 from typing import Self
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.skew import shuffle_partitions
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import COMPRESSION, materialize
+from tallyhouse.sources.scratch import COMPRESSION
 
-FILE = "_file"
-FILE_BYTES = "_file_bytes"
-ROLE = "_role"
-ADDED, KEPT, REMOVED = "added", "kept", "removed"
+_POINTER = "_published/latest"
 
 Progress = Mapping[str, int]
 Check = Callable[[DataFrame], None]
+# Per partition value, the writes that hold its rows.
+_Contents = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
-class _Version:
-    """The `parts` that hold a table's rows, and those that hold what the last update changed.
+class Layout:
+    """How rows are stored: by an integer `partition`, and in order of `sort_by` within it.
 
-    A part is the folder of one write and role, or a single file once its neighbours are replaced.
+    Both are SQL. `{buckets}` stands for the session's shuffle partitions when the table is created.
+    If the partition is a plain column, filters on it skip whole folders.
     """
 
+    partition: str = "0"
+    sort_by: Sequence[str] = ()
+    row_group_bytes: int = 16 * 2**20
+
+
+@dataclass(frozen=True)
+class _State:
+    layout: Layout
+    description: str
     schema: str = StructType().json()
-    partition_by: Sequence[str] = ()
-    parts: Sequence[str] = ()
-    added: Sequence[str] = ()
-    removed: Sequence[str] = ()
+    contents: _Contents = field(default_factory=dict)
     absorbed: Progress = field(default_factory=dict)
+    last_change: int = 0
 
 
 @dataclass(frozen=True)
 class Changes:
-    """The rows that came to a table and those that left it. A replaced row is in both."""
+    """The folders that a table gained and lost. A replaced partition is whole on both sides."""
 
     table: "Table"
     added: DataFrame
@@ -69,39 +76,53 @@ class Changes:
 
 
 class Table:
-    """One stored table. `partition_by` only applies if the table has yet to be created.
+    """One stored table. `layout` and `description` only apply if it has yet to be created.
 
     A write does nothing if its `progress` is absorbed already. Its `check` sees the new rows as
     they were written, and raises to prevent their publication. No write deletes anything.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout = Layout(), description: str = ""
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.name = self.folder.path.rsplit("/", 1)[-1]
-        self._unborn = _Version(partition_by=partition_by)
-        self._last_seen = 0
+        partition = layout.partition.format(buckets=shuffle_partitions(spark))
+        self._unborn = _State(replace(layout, partition=partition), description)
+        pointer = self.folder.read_text(_POINTER) if self.folder.exists(_POINTER) else ""
+        self._last_seen = int(pointer or 0)
         self._own_writes: set[str] = set()
-        self._load = lru_cache(maxsize=4)(self._load_version)
-        self._scan = lru_cache(maxsize=8)(self._scan_parts)
+        self._load = lru_cache(maxsize=4)(self._load_state)
+        self._scan = lru_cache(maxsize=8)(self._scan_folders)
 
     @property
     def version(self) -> int:
-        """The number of the latest version; 0 while the table does not exist."""
+        """The number of the latest publication, which the pointer may trail; 0 without any."""
         number = self._last_seen
-        while self.folder.exists(_version_file(number + 1)):
+        while self.folder.exists(_state_file(number + 1)):
             number += 1
         self._last_seen = number
         return number
 
     @property
-    def is_unwritten(self) -> bool:
-        """True until the first rows are written."""
-        return not self._latest.parts
+    def partitions(self) -> list[int]:
+        """The partition values that hold rows."""
+        return sorted(map(int, self._latest.contents))
+
+    @property
+    def partition(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.coalesce(F.expr(self._latest.layout.partition), F.lit(0)).cast("int")
+
+    @property
+    def description(self) -> str:
+        """What the table holds, as stored with it."""
+        return self._latest.description
 
     @property
     def columns(self) -> list[str]:
-        """The column names of the latest version."""
+        """The present column names."""
         return _parse_schema(self._latest.schema).names
 
     @property
@@ -111,46 +132,37 @@ class Table:
 
     @property
     def progress(self) -> Progress:
-        """What another table has absorbed once it includes this one's latest version."""
-        return {self.name: self.version}
+        """What another table has absorbed once it includes all changes of this one."""
+        return {self.name: self._latest.last_change}
 
     def has_absorbed(self, progress: Progress | None) -> bool:
         """Whether the update that would reach this progress has been published already."""
         absorbed = self.absorbed
         return bool(progress) and all(absorbed.get(key, -1) >= n for key, n in progress.items())
 
-    def read(self, files: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the latest version, or of some files. Later updates don't affect them."""
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The distinct partitions that the rows belong to."""
+        return sorted(value for (value,) in rows.select(self.partition).distinct().collect())
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. Later updates don't affect them."""
         if not self.version:
             raise FileNotFoundError(f"there is no table in {self.folder.path}")
-        latest = self._latest
-        return self._scan(tuple(latest.parts if files is None else files), latest.schema)
-
-    def read_with_file(self, files: Sequence[str] | None = None) -> DataFrame:
-        """`read`, with the `FILE` that holds each row and its size in `FILE_BYTES`."""
-        path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-        if self.is_unwritten:
-            path, size = F.lit(""), F.lit(0)
-        return self.read(files).withColumns({FILE: path, FILE_BYTES: size})
+        state = self._latest
+        wanted = state.contents if partitions is None else map(str, partitions)
+        return self._read({value: state.contents.get(value, ()) for value in wanted}, state)
 
     def changes_since(self, version: int) -> Changes:
-        """What changed after `version`. Only the changed rows themselves are read."""
-        steps = self._steps_since(version)
-        added = self.read(part for step in steps for part in step.added)
-        removed = self.read(part for step in steps for part in step.removed)
-        if any(step.removed for step in steps[1:]):
-            added, removed = _cancel_out(added, removed)
-        return Changes(self, added, removed, not any(step.removed for step in steps))
+        """How the table differs from what it was at `version`, or after the upkeep right after."""
+        while version < self.version and self._load(version + 1).last_change <= version:
+            version += 1
+        then, now = self._load(version), self._latest
+        gained, lost = _minus(now.contents, then.contents), _minus(then.contents, now.contents)
+        return Changes(self, self._read(gained, now), self._read(lost, now), not lost)
 
     def news_for(self, reader: "Table") -> DataFrame:
-        """The rows that were added since `reader` last absorbed this table; at first, all."""
-        seen = reader.absorbed.get(self.name)
-        return self.changes_since(seen).added if seen else self.read()
-
-    def is_ahead_of(self, reader: "Table") -> bool:
-        """Whether `reader` follows this table and has changes left to absorb."""
-        seen = reader.absorbed.get(self.name)
-        return bool(seen and self._steps_since(seen))
+        """The rows that were appended since `reader` last absorbed this table; at first, all."""
+        return self.changes_since(reader.absorbed.get(self.name, 0)).added
 
     def create(self, schema: str) -> Self:
         """Start the table empty, unless it exists."""
@@ -158,163 +170,133 @@ class Table:
             self._publish(1, replace(self._unborn, schema=StructType.fromDDL(schema).json()))
         return self
 
+    def record(self, progress: Progress) -> Self:
+        """Note progress that changes no row."""
+        absorbed = {**self.absorbed, **progress}
+        self._publish(self.version + 1, replace(self._latest, absorbed=absorbed))
+        return self
+
     def append(
-        self,
-        rows: DataFrame,
-        progress: Progress | None = None,
-        check: Check | None = None,
-        file_per: str | None = None,
+        self, rows: DataFrame, progress: Progress | None = None, check: Check | None = None
     ) -> Self:
-        """Add rows. Columns that the table lacks are added to it, and are null in older rows.
-
-        In a table without partitions, each value of the helper column `file_per` gets its own file.
-        """
-        return self._commit(rows, ADDED, self._latest.parts, progress, check, file_per)
+        """Add rows. Columns that the table lacks are added to it, and are null in older rows."""
+        return self.replace([], rows, progress, check)
 
     def overwrite(
         self, rows: DataFrame, progress: Progress | None = None, check: Check | None = None
     ) -> Self:
         """Publish rows in place of all others."""
-        return self._commit(rows, ADDED, [], progress, check, dropped=self._latest.parts)
+        return self.replace(self.partitions, rows, progress, check)
 
-    def update(
+    def replace(
         self,
-        files: Sequence[str],
+        partitions: Collection[int],
         rows: DataFrame,
         progress: Progress | None = None,
         check: Check | None = None,
+        file_per: Column | None = None,
+        is_upkeep: bool = False,
     ) -> Self:
-        """Replace `files`. `rows` holds theirs and the new ones, each with its `ROLE`."""
-        return self._commit(rows, None, self._parts_without(files), progress, check)
+        """Drop `partitions` and add `rows` to whichever partitions they belong, in one step.
 
-    def rewrite(
-        self,
-        files: Sequence[str],
-        rows: DataFrame,
-        check: Check | None = None,
-        file_per: str | None = None,
-    ) -> Self:
-        """Store the rows of `files` anew, as upkeep that tables downstream need not react to."""
-        return self._commit(rows, KEPT, self._parts_without(files), None, check, file_per)
+        Each value of `file_per` gets a file of its own. Upkeep is no news to the tables that follow
+        this one, so they must have caught up before.
+        """
+        if self.has_absorbed(progress):
+            return self
+        number, previous = self.version + 1, self._latest
+        dropped = set(map(str, partitions))
+        staying = {value: held for value, held in previous.contents.items() if value not in dropped}
+        fields = [*(_parse_schema(previous.schema) if staying else []), *rows.schema.toNullable()]
+        state = replace(
+            previous,
+            schema=StructType(list({column.name: column for column in fields}.values())).json(),
+            absorbed={**previous.absorbed, **(progress or {})},
+            last_change=previous.last_change if is_upkeep else number,
+        )
+        written = self._write(rows, state, file_per)
+        if check:
+            check(self._read(written, state))
+        grown = {value: [*staying.get(value, ()), *writes] for value, writes in written.items()}
+        self._publish(number, replace(state, contents=staying | grown))
+        return self
 
     def purge(self) -> list[str]:
-        """Delete the files that this object wrote and the table no longer uses.
+        """Delete the folders that this object wrote and the table no longer uses.
 
-        Unused files from earlier runs are never deleted: their full paths are returned, for the
-        owner of the storage to remove. `Warehouse.purge` first makes sure that none is needed.
+        Unused folders from earlier runs are never deleted: their full paths are returned, for the
+        owner of the storage to remove. The tables that follow this one must have caught up.
         """
-        live = set(self._latest.parts)
-        unused = self._list_files(set(self.folder.glob(f"_write=*/{ROLE}=*")) - live) - live
+        unused = set(self.folder.glob("_write=*/{*=*,_temporary}"))
+        unused -= set(_folders(self._latest.contents, self._latest))
         self._scan.cache_clear()
         own = {name for name in unused if name.split("/")[0] in self._own_writes}
         for name in own:
-            self.folder.remove_file(name)
+            self.folder.remove(name)
         return sorted(f"{self.folder.path}/{name}" for name in unused - own)
 
     @property
-    def _latest(self) -> _Version:
+    def _latest(self) -> _State:
         return self._load(self.version)
 
-    def _steps_since(self, version: int) -> list[_Version]:
-        steps = map(self._load, range(version + 1, self.version + 1))
-        return [step for step in steps if step.added or step.removed]
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        role: str | None,
-        staying: Sequence[str],
-        progress: Progress | None,
-        check: Check | None,
-        file_per: str | None = None,
-        dropped: Sequence[str] = (),
-    ) -> Self:
-        if self.has_absorbed(progress):
-            return self
-        number, previous = self.version + 1, self._latest
-        fields = [*(_parse_schema(previous.schema) if staying else []), *rows.schema.toNullable()]
-        by_name = {column.name: column for column in fields if column.name not in (ROLE, file_per)}
-        schema = StructType(list(by_name.values())).json()
-        if previous.partition_by:
-            rows = rows.hint("rebalance", *previous.partition_by)
-        written = self._write(rows, role, [file_per] if file_per else previous.partition_by)
-        if check:
-            check(self._scan(written[role or ADDED], schema))
-        content = replace(
-            previous,
-            schema=schema,
-            parts=[*staying, *written[KEPT], *written[ADDED]],
-            added=written[ADDED],
-            removed=[*dropped, *written[REMOVED]],
-            absorbed={**previous.absorbed, **(progress or {})},
-        )
-        self._publish(number, content)
-        return self
-
-    def _write(
-        self, rows: DataFrame, role: str | None, levels: Sequence[str]
-    ) -> dict[str, tuple[str, ...]]:
-        """Write rows of one role, or of the roles that they carry; returns the parts per role."""
-        write = f"_write={uuid4().hex}"
+    def _write(self, rows: DataFrame, state: _State, file_per: Column | None) -> _Contents:
+        write, layout, level = f"_write={uuid4().hex}", state.layout, _level(state)
         self._own_writes.add(write)
-        writer = rows.write.options(**COMPRESSION)
-        if role:
-            writer.partitionBy(*levels).parquet(f"{self.folder.path}/{write}/{ROLE}={role}")
-        else:
-            writer.partitionBy(ROLE, *levels).parquet(f"{self.folder.path}/{write}")
-        parts = {each: f"{write}/{ROLE}={each}" for each in (ADDED, KEPT, REMOVED)}
-        return {each: (part,) if self.folder.exists(part) else () for each, part in parts.items()}
-
-    def _publish(self, number: int, content: _Version) -> None:
-        draft = f"_versions/draft-{uuid4().hex}"
-        self.folder.create_text(draft, json.dumps(asdict(content)))
-        self.folder.move(draft, f"{self.folder.path}/{_version_file(number)}")
-
-    def _parts_without(self, files: Sequence[str]) -> list[str]:
-        parts = set(self._latest.parts)
-        broken_up = parts & {"/".join(name.split("/")[:2]) for name in files}
-        return sorted((parts - broken_up | self._list_files(broken_up)) - set(files))
-
-    def _list_files(self, parts: Iterable[str]) -> set[str]:
-        return set(map(_relative, self.read(sorted(parts)).inputFiles()))
-
-    def _scan_parts(self, parts: tuple[str, ...], schema: str) -> DataFrame:
+        rows, levels = rows.withColumn(level, self.partition), [level]
+        if file_per is not None:
+            levels.append("_file")
+            rows = rows.withColumn("_file", file_per).repartition(*levels)
+        elif layout.sort_by:
+            order = [level, *map(F.expr, layout.sort_by)]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif layout.partition != Layout.partition:
+            rows = rows.hint("rebalance", level)
+        options = {**COMPRESSION, "parquet.block.size": layout.row_group_bytes}
+        rows.write.options(**options).partitionBy(*levels).parquet(f"{self.folder.path}/{write}")
+        return {name.rsplit("=", 1)[1]: [write] for name in self.folder.glob(f"{write}/{level}=*")}
+
+    def _publish(self, number: int, state: _State) -> None:
+        draft = f"_published/draft-{uuid4().hex}"
+        self.folder.write_text(draft, json.dumps(asdict(state)))
+        self.folder.move(draft, f"{self.folder.path}/{_state_file(number)}")
+        self.folder.write_text(_POINTER, str(number))
+
+    def _read(self, contents: _Contents, state: _State) -> DataFrame:
+        return self._scan(tuple(_folders(contents, state)), state.schema, _level(state))
+
+    def _scan_folders(self, folders: tuple[str, ...], schema: str, level: str) -> DataFrame:
         columns = _parse_schema(schema)
-        paths = [f"{self.folder.path}/{part}" for part in parts]
+        paths = [f"{self.folder.path}/{name}" for name in folders]
         if not paths:
             nothing = self.spark.range(0).where("false")
             return nothing.select(F.lit(None).cast(columns).alias("row")).select("row.*")
-        reader = self.spark.read.schema(columns)
-        if not self._latest.partition_by:
-            return reader.parquet(*paths, recursiveFileLookup=True)
-        reader = reader.schema(_parse_schema(schema).add("_write", "string").add(ROLE, "string"))
+        if level not in columns.names:
+            return self.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(_parse_schema(schema).add("_write", "string"))
         return reader.option("basePath", self.folder.path).parquet(*paths).select(columns.names)
 
-    def _load_version(self, number: int) -> _Version:
+    def _load_state(self, number: int) -> _State:
         if not number:
             return self._unborn
-        return _Version(**json.loads(self.folder.read_text(_version_file(number))))
+        stored = json.loads(self.folder.read_text(_state_file(number)))
+        return _State(**{**stored, "layout": Layout(**stored["layout"])})
 
 
-def distinct_files(rows: DataFrame) -> list[str]:
-    """The data files named in the `FILE` column: one short name per file, however many rows."""
-    return sorted(_relative(path) for (path,) in rows.select(FILE).distinct().collect())
+def _level(state: _State) -> str:
+    return state.layout.partition if state.layout.partition.isidentifier() else "_part"
 
 
-def _cancel_out(added: DataFrame, removed: DataFrame) -> list[DataFrame]:
-    """Both sides without the rows that one update added and a later one removed again."""
-    signed = added.withColumn("_net", F.lit(1)).union(removed.withColumn("_net", F.lit(-1)))
-    net = signed.groupBy(added.columns).agg(F.sum("_net").alias("_net")).where("_net != 0")
-    copies = materialize(net.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_net")))))
-    return [copies.where(side).select(added.columns) for side in ("_net > 0", "_net < 0")]
+def _folders(contents: _Contents, state: _State) -> list[str]:
+    return sorted(f"{w}/{_level(state)}={value}" for value, held in contents.items() for w in held)
 
 
-def _relative(file_url: str) -> str:
-    return unquote(file_url[file_url.rindex("/_write=") + 1 :])
+def _minus(contents: _Contents, other: _Contents) -> _Contents:
+    rest = {value: set(held) - set(other.get(value, ())) for value, held in contents.items()}
+    return {value: sorted(held) for value, held in rest.items() if held}
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+def _state_file(number: int) -> str:
+    return f"_published/{number:010d}.json"
 
 
 def _parse_schema(text: str) -> StructType:

@@ -1,17 +1,16 @@
 """A set of named tables in one folder."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import run_together
+from tallyhouse.sources.catalog import CATALOG, Entry
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import new_folder
-from tallyhouse.sources.tables import Check, Table
-
-Partitioning = Mapping[str, Sequence[str]]
+from tallyhouse.sources.tables import Check, Layout, Table
 
 
 class StaleTableError(Exception):
@@ -21,30 +20,32 @@ class StaleTableError(Exception):
 class Warehouse:
     """A folder of tables, and of the checkpoints of the streams that write to them.
 
-    `partitioning` gives the partition columns with which tables are to be created, by table name.
+    Tables are created as the catalog describes them, unless `layouts` names another layout.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(self, spark: SparkSession, path: str, layouts: Mapping[str, Layout] | None = None):
         self.spark = spark
         self.path = path
-        self._partitioning = partitioning or {}
+        self._layouts = layouts or {}
         self._tables: dict[str, Table] = {}
 
     @classmethod
-    def fresh(cls, spark: SparkSession, partitioning: Partitioning | None = None) -> Self:
+    def fresh(cls, spark: SparkSession, layouts: Mapping[str, Layout] | None = None) -> Self:
         """An empty warehouse under the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"), partitioning)
+        return cls(spark, new_folder(spark, "warehouse"), layouts)
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it exists yet."""
         if name not in self._tables:
-            table = Table(self.spark, f"{self.path}/{name}", self._partitioning.get(name, ()))
+            entry = CATALOG.get(name, Entry())
+            layout = self._layouts.get(name, entry.layout)
+            table = Table(self.spark, f"{self.path}/{name}", layout, entry.description)
             self._tables.setdefault(name, table)
         return self._tables[name]
 
     def tables(self) -> list[Table]:
         """All tables that exist, in order of name."""
-        logs = sorted(Folder(self.spark, self.path).glob("*/_versions"))
+        logs = sorted(Folder(self.spark, self.path).glob("*/_published"))
         return [table for log in logs if (table := self.table(log.split("/")[0])).version]
 
     def read(self, name: str) -> DataFrame:
@@ -66,16 +67,18 @@ class Warehouse:
 
     def require_caught_up(self, *sources: Table) -> None:
         """Raise if a table that follows one of `sources` still has changes to absorb."""
-        behind = [r.name for r in self.tables() if any(s.is_ahead_of(r) for s in sources)]
+        behind = [
+            table.name
+            for table in self.tables()
+            if any(s.name in table.absorbed and not table.has_absorbed(s.progress) for s in sources)
+        ]
         if behind:
             raise StaleTableError(f"refresh these tables first: {', '.join(behind)}")
 
-    def purge(self, table: Table) -> list[str]:
-        """`Table.purge`, provided that no other table needs the old files to catch up."""
-        self.require_caught_up(table)
-        return table.purge()
-
 
-def store(name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
-    """Write rows as the only table of a fresh warehouse, and return them as stored."""
-    return Warehouse.fresh(rows.sparkSession).table(name).overwrite(rows, check=check).read()
+def store(
+    name: str, rows: DataFrame, check: Check | None = None, layout: Layout = Layout()
+) -> DataFrame:
+    """Write a result that no run will update to a fresh warehouse, and return it as stored."""
+    table = Warehouse.fresh(rows.sparkSession, {name: layout}).table(name)
+    return table.overwrite(rows, check=check).read()

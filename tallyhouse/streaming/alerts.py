@@ -7,18 +7,14 @@ that reached the stream out of order.
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.metrics import is_success
-from tallyhouse.operators.incremental import Derivation, Update, row_by_row, touched_keys
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.incremental import row_by_row
 from tallyhouse.plans.bronze.ingest import parse_lines, to_bronze
+from tallyhouse.plans.fraud.refresh import burst_members
 from tallyhouse.plans.fraud.rules import BigAmountRule, BurstRule, amount_norms
 from tallyhouse.plans.silver.payments import PAYMENTS, unseen
 from tallyhouse.sources import landing
 from tallyhouse.sources.feeds import TRANSACTIONS
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Changes, Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.payments import is_on_time, stream_payments
 
@@ -30,41 +26,10 @@ AMOUNT_NORMS = "amount_norms"
 def stream_burst_alerts(
     warehouse: Warehouse, bronze: DataFrame, rule: BurstRule = BurstRule()
 ) -> None:
-    """Alert all members of a burst with the batch that completes it."""
-    stream_payments(warehouse, bronze, partial(refresh_burst_alerts, rule=rule))
-
-
-def refresh_burst_alerts(warehouse: Warehouse, rule: BurstRule = BurstRule()) -> Table:
-    """Add the alerts that the new payments call for. Payments that came too late don't count.
-
-    Unfinished bursts need no state of their own. A new payment can only affect its customer's
-    payments within one period of it, and these are judged again from the stored ones within two.
-    """
-    counted = is_on_time() & is_success()
-    time = F.unix_micros("event_ts")
-
-    def bursts(payments: DataFrame) -> DataFrame:
-        rows = payments.where(counted)
-        return rule.flag(rows).select("transaction_id", "customer_id", "event_ts")
-
-    def update(stored: DataFrame, payments: Changes) -> Update:
-        changed = payments.touched.where(counted).groupBy("customer_id")
-        spans = materialize(changed.agg(F.min(time).alias("first"), F.max(time).alias("last")))
-        (earliest,) = spans.agg(F.coalesce(F.min("first"), F.lit(0))).first()
-
-        def within(reach: int, rows: DataFrame) -> DataFrame:
-            # The constant bound reaches the scan, which can then skip all older files.
-            recent = rows.where(F.col("event_ts") >= F.timestamp_micros(F.lit(earliest - reach)))
-            is_near = time.between(F.col("first") - reach, F.col("last") + reach)
-            own = lookup(recent, spans, ["customer_id"], "inner")
-            return own.where(is_near).select(rows.columns)
-
-        due = within(rule.period, bursts(within(2 * rule.period, payments.current)))
-        raised = within(rule.period, stored)
-        lapsed = payments.removed if payments.only_added else raised.subtract(due)
-        return touched_keys("transaction_id", lapsed), due.join(raised, due.columns, "left_anti")
-
-    return Derivation(bursts, update).refresh(warehouse, BURST_ALERTS, [PAYMENTS])
+    """Alert all members of a burst with the batch that completes it. Too late ones don't count."""
+    members = burst_members(rule, ["transaction_id", "customer_id", "event_ts"], is_on_time())
+    raise_alerts = partial(members.refresh, name=BURST_ALERTS, source_names=[PAYMENTS])
+    stream_payments(warehouse, bronze, raise_alerts)
 
 
 def stream_amount_alerts(

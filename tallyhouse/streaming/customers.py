@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.incremental import only, replace_keys, touched_keys
-from tallyhouse.plans.silver.customers import CUSTOMER_CHANGES, refresh_customers
+from tallyhouse.plans.silver.customers import (
+    CUSTOMER_CHANGES,
+    LATEST_CHANGES,
+    refresh_customers,
+    with_latest_changes,
+)
 from tallyhouse.sources.feeds import CUSTOMER_FIELDS, CUSTOMERS
 from tallyhouse.sources.streams import drain
 from tallyhouse.sources.tables import Progress
 from tallyhouse.sources.warehouse import Warehouse
 
-LATEST_CHANGES = "customers_latest_change"
-
 
 def stream_history(warehouse: Warehouse, changes: DataFrame) -> None:
     """Log each batch of changes, and rework the history of the customers that it concerns."""
@@ -30,16 +32,11 @@ def stream_latest_state(warehouse: Warehouse, changes: DataFrame) -> None:
     the customer back.
     """
     table = warehouse.table(LATEST_CHANGES)
-    wiped = {name: F.when(~CUSTOMER_CHANGES.deletes(), F.col(name)) for name in CUSTOMER_FIELDS}
 
     def handle(rows: DataFrame, progress: Progress) -> None:
-        ids = touched_keys("customer_id", rows)
-        if table.version:
-            rows = only(table.read(), ids).unionByName(rows)
-        replace_keys(table, ids, CUSTOMER_CHANGES.latest(rows).withColumns(wiped), progress)
+        table.replace(*with_latest_changes(table, rows), progress)
 
-    usable = changes.where(CUSTOMER_CHANGES.is_usable()).select(*CUSTOMERS.columns, "_ingested_at")
-    drain(usable, warehouse.checkpoint(LATEST_CHANGES), handle)
+    drain(changes, warehouse.checkpoint(LATEST_CHANGES), handle)
 
 
 def current_customers(warehouse: Warehouse) -> DataFrame:

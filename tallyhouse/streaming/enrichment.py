@@ -14,7 +14,7 @@ from tallyhouse.plans.star.versions import overtaken, restate, with_customer_ver
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS
 from tallyhouse.sources.streams import drain
-from tallyhouse.sources.tables import Changes, Progress
+from tallyhouse.sources.tables import Changes, Progress, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 ENRICHED = "enriched_transactions"
@@ -51,6 +51,6 @@ def _enrich(payments: DataFrame, customers: DataFrame) -> DataFrame:
     return with_customer_version(rows, customers, ATTACHED)
 
 
-def _corrections(stored: DataFrame, payments: Changes, customers: Changes) -> Update:
+def _corrections(table: Table, payments: Changes, customers: Changes) -> Update:
     enrich = partial(with_customer_version, customers=customers.current, columns=ATTACHED)
-    return restate(overtaken(stored, customers), payments, enrich)
+    return restate(table, overtaken(table.read(), customers), payments, enrich)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.incremental import replace_keys
+from tallyhouse.operators.incremental import Touched
 from tallyhouse.plans.silver.validation import LATE_ARRIVAL, classify
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.streams import drain
@@ -15,12 +15,9 @@ PERIOD = "24 hours"
 SLIDE = "6 hours"
 ALARM_ABOVE_PERCENT = 3
 
-# Rows are counted before the shuffle, so the state is a few dozen periods at any volume. It needs
-# neither a store per shuffle partition nor extra batches just to evict old periods.
-_SMALL_STATE = {
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# Rows are counted before the shuffle, so the state grows by four rows a day at any volume. It needs
+# neither a store per shuffle partition nor a watermark.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def quality_per_period(bronze: DataFrame, alarm_percent: float = ALARM_ABOVE_PERCENT) -> DataFrame:
@@ -41,16 +38,14 @@ def quality_per_period(bronze: DataFrame, alarm_percent: float = ALARM_ABOVE_PER
     )
 
 
-def stream_quality(warehouse: Warehouse, bronze: DataFrame, max_disorder: str = "7 days") -> None:
+def stream_quality(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Upsert the periods that each batch changes, open ones included, into the monitoring table.
 
-    Running counts live in streaming state. The watermark is on the time of ingestion, which no
-    payment can falsify; `max_disorder` is how far the stream may deviate from that order.
+    Running counts live in streaming state and never expire, so a row counts however old it is.
     """
 
     def handle(periods: DataFrame, progress: Progress) -> None:
-        periods = materialize(periods)
-        replace_keys(warehouse.table(MONITOR), periods.select("period_start"), periods, progress)
+        periods, table = materialize(periods), warehouse.table(MONITOR)
+        table.replace(*Touched(periods.select("period_start")).upsert(table, periods), progress)
 
-    periods = quality_per_period(bronze.withWatermark("_ingested_at", max_disorder))
-    drain(periods, warehouse.checkpoint(MONITOR), handle, "update", _SMALL_STATE)
+    drain(quality_per_period(bronze), warehouse.checkpoint(MONITOR), handle, "update", _SMALL_STATE)

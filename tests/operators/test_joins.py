@@ -3,7 +3,6 @@ import random
 import pytest
 
 from tallyhouse.operators.asof import asof_join
-from tallyhouse.operators.bloom import sift
 from tallyhouse.operators.joins import flag_known, lookup
 from tallyhouse.operators.skew import find_hot_keys
 from tests.rows import frame, values
@@ -42,13 +41,6 @@ def test_hot_keys_are_those_with_a_large_share(spark_at_scale):
     assert find_hot_keys(rows, ["id"]) is None
 
 
-def test_sifting_loses_no_match_and_keeps_few_others_even_when_the_filter_is_busy(spark):
-    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 20)
-    kept = values(sift(rows, wanted, ["id"], words=1024), "id")
-    assert set(range(0, 100_000, 20)) <= set(kept)
-    assert len(set(kept)) == len(kept) < 7_000
-
-
 def test_asof_join_matches_brute_force(either_spark):
     source = random.Random(4)
 

@@ -1,5 +1,7 @@
 """The damaged lines in this file are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 
 from tallyhouse.operators.checks import IntegrityError
@@ -55,13 +57,15 @@ def test_new_keys_become_columns_and_the_others_stay_recoverable(warehouse, land
     ]
 
 
-def test_keys_beyond_the_widest_table_lose_no_value(warehouse, landing, monkeypatch):
-    monkeypatch.setattr(ingest, "MAX_COLUMNS", len(TRANSACTIONS.columns) + 1)
-    land(landing, TRANSACTIONS, "f.json", [payment(a=1, b="two", c=None)])
-    table = run(warehouse, landing)
-    assert ingest.added_columns(table, TRANSACTIONS) == ["a"]
-    found = values(ingest.added_values(table, TRANSACTIONS), "column_name", "column_value")
-    assert found == [("a", "1"), ("b", "two")]
+def test_a_key_becomes_a_column_however_many_came_before(warehouse, landing):
+    feed = replace(TRANSACTIONS, columns=TRANSACTIONS.columns[:-1])
+    many = {f"a{number:04}": number for number in range(1200)}
+    land(landing, feed, "f.json", [payment("t1", **many), payment("t2", device_os="ios")])
+    rows = run(warehouse, landing, feed).read()
+    assert values(rows, "transaction_id", "a1199", "device_os") == [
+        ("t1", "1199", None),
+        ("t2", None, "ios"),
+    ]
 
 
 def test_a_seq_of_the_wrong_type_is_rescued_with_the_other_columns(warehouse, landing):
@@ -108,11 +112,11 @@ def fragmented(spark, warehouse):
     return table
 
 
-def test_compaction_merges_files_per_day_and_is_no_news_downstream(fragmented):
+def test_compaction_merges_files_per_day_and_is_no_news_downstream(warehouse, fragmented):
     rows, version = values(fragmented.read()), fragmented.version
-    compaction.compact(fragmented, target_bytes=1)
+    compaction.compact(warehouse, fragmented.name, target_bytes=1)
     assert fragmented.version == version
-    compaction.compact(fragmented)
+    compaction.compact(warehouse, fragmented.name)
     assert values(compaction.files_per_day(fragmented, "files"), "files") == [1, 1]
     assert values(fragmented.read()) == rows
     assert fragmented.changes_since(version).touched.isEmpty()

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -8,12 +9,15 @@ from tallyhouse.operators.checks import IntegrityError
 from tallyhouse.plans.gold import figures
 from tallyhouse.plans.silver.customers import customer_history
 from tallyhouse.plans.silver.merchants import latest_merchants
+from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.plans.star import dimensions, layout
-from tallyhouse.plans.star.facts import payment_facts, require_known_keys
+from tallyhouse.plans.star.facts import FACTS, payment_facts, refresh_star, require_known_keys
 from tallyhouse.plans.star.jobs import fact_layout_gain
 from tallyhouse.plans.star.versions import overtaken
+from tallyhouse.sources.catalog import BY_DAY_AND_MERCHANT
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import store
 from tests.odd_export import odd_tables, write_export
 from tests.rows import at, change, frame, iso, merchant, payment, silver, values
 
@@ -98,6 +102,8 @@ def test_a_change_calls_only_later_payments_into_question(spark, warehouse):
     names = ("idle", "moved", "new", "retold")
     rows = [(who, hour, at(hours=hour - 12)) for who in names for hour in (1, 5, 6)]
     stored = frame(spark, "customer_id string, hour int, event_ts timestamp", rows)
+    match = F.when(F.col("customer_id") == "new", "unknown_customer").otherwise("exact")
+    stored = stored.withColumn("version_match", match)
     assert values(overtaken(stored, customers.changes_since(version)), "customer_id", "hour") == [
         ("moved", 6),
         *(("new", hour) for hour in (1, 5, 6)),
@@ -105,6 +111,18 @@ def test_a_change_calls_only_later_payments_into_question(spark, warehouse):
     ]
 
 
+def test_a_restatement_leaves_unaffected_days_unwritten(spark, warehouse):
+    rows = [payment(f"day{day}", event_ts=iso(days=day)) for day in (-2, -1, 0)]
+    warehouse.table(PAYMENTS).append(silver(spark, rows))
+    warehouse.table(MERCHANTS.bronze_table).append(frame(spark, MERCHANTS, [merchant()]))
+    files = []
+    for row in change(1, changed_at=iso(days=-9)), change(2, city="Dakar"):
+        warehouse.table(CUSTOMERS.bronze_table).append(frame(spark, CUSTOMERS, [row]))
+        files.append(set(refresh_star(warehouse).read().inputFiles()))
+    assert values(warehouse.read(FACTS), "customer_start_at") == [1, 1, 2]
+    assert {path.split("/")[-2] for path in files[0] ^ files[1]} == {"date_key=20251201"}
+
+
 def test_dangling_keys_are_found_and_null_keys_are_not(spark, warehouse):
     members = {
         dimensions.DIM_CUSTOMER: ("customer_key long", [(1,)]),
@@ -141,22 +159,24 @@ def test_the_calendar_has_no_gaps_and_follows_iso_weeks(spark):
     assert dimensions.date_dimension(silver(spark, [])).isEmpty()
 
 
-def test_the_arranged_facts_hold_the_same_rows_and_let_reads_skip_most(spark, tmp_path):
+def test_the_arranged_facts_hold_the_same_rows_and_let_reads_skip_most(spark):
     plain = materialize(
         spark.range(40_000, numPartitions=8).select(
             F.md5(F.col("id").cast("string")).alias("transaction_id"),
             (20251201 + F.col("id") % 10).cast("int").alias("date_key"),
             (F.col("id") % 37).cast("string").alias("merchant_id"),
             *map(F.expr, ["'exact' AS version_match", "'EUR' AS currency", "id AS amount"]),
+            F.lit("known").alias("dim_merchant_id"),
         )
     )
-    arranged = layout.write_clustered(plain, str(tmp_path / "facts"))
+    arranged = store(FACTS, plain, layout=replace(BY_DAY_AND_MERCHANT, row_group_bytes=10_000))
     assert values(arranged, *plain.columns) == values(plain)
 
-    probes = {"day": {"date_key": (20251203, 20251203)}}
-    gain = layout.layout_gain(plain, arranged, probes).first()
-    assert gain.plain_files == 8 and gain.clustered_files <= 2
-    assert gain.share_of_bytes_saved > 0.8
+    probes = {"day": {"date_key": (20251203, 20251203)}, "merchant": {"merchant_id": ("7", "7")}}
+    day, one_merchant = layout.layout_gain(plain, arranged, probes, repeats=1).collect()
+    assert day.plain_files == 8 and day.clustered_files <= 2
+    assert day.share_of_bytes_saved > 0.8
+    assert one_merchant.plain_rows == 40_000 and one_merchant.share_of_rows_saved > 0.8
 
 
 def test_the_gain_is_reported_for_every_typical_read(spark, tmp_path):

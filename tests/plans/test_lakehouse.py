@@ -3,6 +3,7 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.checks import IntegrityError
+from tallyhouse.plans.fraud.refresh import Alerting
 from tallyhouse.plans.gold.figures import CUSTOMER_360, DAILY_KPIS
 from tallyhouse.plans.lakehouse import pipeline
 from tallyhouse.plans.silver import customers
@@ -41,9 +42,8 @@ def test_an_interrupted_incremental_history_ends_like_a_single_run(
     spark, landing, tmp_path, monkeypatch
 ):
     def run(environment):
-        warehouse = pipeline.run(spark, landing, str(tmp_path), environment)
-        pipeline.refresh_marts(warehouse)
-        return warehouse
+        everything = pipeline.Options(customer_marts=True, star=True, alerting=Alerting())
+        return pipeline.run(spark, landing, str(tmp_path), environment, everything)
 
     def fail(_history):
         raise IntegrityError("rehearsed failure")
@@ -61,7 +61,7 @@ def test_an_interrupted_incremental_history_ends_like_a_single_run(
     resumed, at_once = run("dev"), run("prod")
     counts = values(resumed.read(CUSTOMER_360), "customer_id", "city", "nb_transactions")
     assert counts == [("ann", "Dakar", 3), ("newcomer", "Lyon", 1)]
-    assert len(at_once.tables()) == 18
+    assert len(at_once.tables()) == 22
     for table in at_once.tables():
         assert values(resumed.read(table.name)) == values(table.read()), table.name
 
@@ -81,11 +81,12 @@ def test_the_command_line_operates_an_environment(spark, landing, tmp_path, caps
 
     for name in ("a", "b"):
         land(landing, TRANSACTIONS, f"{name}.json", [payment(name, amount="1,25")])
-    assert "2.50" in command("run", "--landing", landing, "--marts")
+        inventory = command("run", "--landing", landing, *["--marts"] * (name == "b"))
+    assert "2.50" in inventory
     assert "duplicate_id" in command("audit", "--landing", landing)
     with pytest.raises(IntegrityError, match="comma_amount"):
         command("audit", "--landing", landing, "--max-share", "comma_amount", "0.5")
-    assert len(command("compact").splitlines()) == 2
+    assert len(command("compact").splitlines()) == 4
     labels, secret = tmp_path / "labels.json", tmp_path / "secret"
     labels.write_text('{"transaction_id": "a", "scenario": "burst"}')
     assert "recall_rate" in command("evaluate", "--labels", str(labels))
@@ -95,6 +96,8 @@ def test_the_command_line_operates_an_environment(spark, landing, tmp_path, caps
     assert "kyc_level" in command("sql", "SELECT * FROM customers_for_support")
     assert command("erase") == ""
     assert "2.50" in command("sql", f"SELECT revenue FROM {DAILY_KPIS}")
+    assert "withdrew 1 payments" in command("recall", "a.json")
+    assert "1.25" in command("sql", f"SELECT revenue FROM {DAILY_KPIS}")
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):

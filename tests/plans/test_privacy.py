@@ -1,17 +1,26 @@
 """All names, phone numbers, secrets and damaged lines in this file are made up for the tests."""
 
 from hashlib import sha256
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.operators.history import START
-from tallyhouse.plans.privacy.erasure import erase_closed_customers
+from tallyhouse.operators.history import END, START
+from tallyhouse.plans.privacy.erasure import IncompleteErasure, erase_closed_customers
 from tallyhouse.plans.privacy.roles import publish_views, view_for
-from tallyhouse.plans.silver.customers import HISTORY, customer_history, refresh_customers
+from tallyhouse.plans.silver.customers import (
+    HISTORY,
+    LATEST_CHANGES,
+    customer_history,
+    refresh_customers,
+    refresh_latest_changes,
+)
+from tallyhouse.plans.star.dimensions import DIM_CUSTOMER, refresh_dim_customer
 from tallyhouse.sources.feeds import CUSTOMERS
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import StaleTableError
+from tallyhouse.sources.scratch import materialize, shared_folder
+from tallyhouse.sources.warehouse import StaleTableError, Warehouse
 from tests.rows import change, frame, values
 
 PEOPLE = [(None, None), ("", ""), (" Bo", "1234"), ("𝒜da Example", "+00 12345")]
@@ -67,7 +76,7 @@ def test_erasure_leaves_no_copy_in_any_file(spark, warehouse, tmp_path):
     refresh_customers(warehouse)
     publish_views(warehouse, "test-secret")
 
-    assert erase_closed_customers(warehouse).leftover_files == []
+    assert values(erase_closed_customers(warehouse), "customer_id") == ["gone"]
     assert values(warehouse.read(HISTORY), "customer_id", START, "full_name") == [
         ("ann", 0, "Ann Example"),
         ("ann", 2, "Ann Example"),
@@ -80,3 +89,41 @@ def test_erasure_leaves_no_copy_in_any_file(spark, warehouse, tmp_path):
     versions = [table.version for table in warehouse.tables()]
     erase_closed_customers(warehouse)
     assert [table.version for table in warehouse.tables()] == versions
+
+
+def apply(warehouse, *rows):
+    warehouse.table(CUSTOMERS.bronze_table).append(frame(warehouse.spark, CUSTOMERS, rows))
+    warehouse.run_together(refresh_customers, refresh_dim_customer, refresh_latest_changes)
+
+
+def test_erased_versions_and_their_keys_outlast_repeats_and_a_reopening(warehouse):
+    tied = [change(2, phone="2", city="Loser"), change(2, phone="1", city="Winner")]
+    apply(warehouse, change(1, city="Winner"), *tied, change(3, "DELETE"))
+    keys = values(warehouse.read(DIM_CUSTOMER), "customer_key")
+    erase_closed_customers(warehouse)
+    apply(warehouse, change(3, "DELETE"), *tied, change(4, "INSERT", phone="4"))
+    assert values(warehouse.read(HISTORY), START, END, "phone", "city") == [
+        (1, 2, None, "Winner"),
+        (2, 3, None, "Winner"),
+        (4, None, "4", "Lyon"),
+    ]
+    assert set(keys) < set(values(warehouse.read(DIM_CUSTOMER), "customer_key"))
+
+
+def test_erasure_fails_while_an_earlier_run_has_left_readable_copies(warehouse):
+    apply(warehouse, change(1))
+    apply(warehouse, change(2, "DELETE"))
+    with pytest.raises(IncompleteErasure) as failure:
+        erase_closed_customers(Warehouse(warehouse.spark, warehouse.path))
+    tables = {folder.split("/")[-3] for folder in failure.value.folders}
+    assert tables == {CUSTOMERS.bronze_table, HISTORY, DIM_CUSTOMER, LATEST_CHANGES}
+    assert values(warehouse.read(HISTORY), "phone") == [None]
+
+
+def test_a_hot_customer_leaves_no_name_in_working_files(spark_at_scale):
+    scratch = Path(urlparse(shared_folder(spark_at_scale)).path)
+    before = set(scratch.iterdir())
+    log = frame(spark_at_scale, CUSTOMERS, [change(n, phone=f"PRIVATE {n}") for n in range(60)])
+    assert len(set(values(customer_history(log), "phone"))) == 60
+    files = [file for new in set(scratch.iterdir()) - before for file in new.glob("*.parquet")]
+    assert files and "PRIVATE" not in str([pq.read_table(file).to_pylist() for file in files])

@@ -9,6 +9,7 @@ from tallyhouse.operators.history import END, START
 from tallyhouse.plans.silver import payments
 from tallyhouse.plans.silver.customers import SET_ASIDE, customer_history, refresh_customers
 from tallyhouse.plans.silver.merchants import latest_merchants
+from tallyhouse.plans.silver.seen_ids import stored_copies
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.tables import Table
@@ -89,7 +90,7 @@ def test_merging_replaces_a_stored_payment_only_by_an_earlier_copy(spark, wareho
         assert values(payments.merge_payments(table, silver(spark, new)).read()) == wanted
 
 
-def test_a_batch_too_large_to_broadcast_still_finds_its_repeats(spark_at_scale, tmp_path):
+def test_a_batch_too_large_to_broadcast_still_finds_its_repeats(spark_at_scale, tmp_path, capsys):
     def batch(numbers, **shared):
         ids = (uuid5(NAMESPACE_OID, str(number)).hex for number in numbers)
         return silver(spark_at_scale, [payment(name, **shared) for name in ids])
@@ -99,6 +100,31 @@ def test_a_batch_too_large_to_broadcast_still_finds_its_repeats(spark_at_scale,
     payments.merge_payments(table, late)
     assert values(table.read().groupBy("amount").count()) == [(1, 5), (10, 20_000)]
 
+    stored_copies(table, late.select("transaction_id")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Bucketed: true") < plan.index("Exchange")
+
+
+def test_a_batch_is_parsed_once_for_both_tables(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda amount: reads.add(1) or amount, "string").asNondeterministic()
+    payments.absorb(warehouse, classify(frame(spark, TRANSACTIONS, [payment("stored")])))
+    batch = frame(spark, TRANSACTIONS, [payment("new"), payment("stored"), payment(None)])
+    payments.absorb(warehouse, classify(batch.withColumn("amount", counted("amount"))))
+    assert reads.value == 3
+    assert values(warehouse.read(payments.PAYMENTS), "transaction_id") == ["new", "stored"]
+
+
+@pytest.mark.parametrize("failing", [payments.PAYMENTS, payments.QUARANTINE])
+def test_a_refresh_that_reached_only_one_table_is_completed(spark, warehouse, monkeypatch, failing):
+    rows = frame(spark, TRANSACTIONS, [payment("good"), payment("bad", status=None)])
+    warehouse.table(TRANSACTIONS.bronze_table).append(rows)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse.table(failing), "replace", lambda *_: 1 / 0)
+        payments.refresh_payments(warehouse)
+    assert values(payments.refresh_payments(warehouse).read(), "transaction_id") == ["good"]
+    assert values(warehouse.read(payments.QUARANTINE), "transaction_id") == ["bad"]
+
 
 def test_repeated_ids_are_not_published(spark, warehouse):
     once = silver(spark, [payment()])
@@ -122,6 +148,20 @@ def test_a_late_change_splits_a_version_and_revives_an_idle_one(spark, warehouse
     assert values(warehouse.read(SET_ASIDE), "seq") == [None]
 
 
+def test_one_changed_customer_reads_and_rewrites_one_bucket(spark, warehouse, monkeypatch):
+    log = warehouse.table(CUSTOMERS.bronze_table)
+    log.append(frame(spark, CUSTOMERS, [change(1, customer_id=f"c{n}") for n in range(100)]))
+    before = set(refresh_customers(warehouse).read().inputFiles())
+    log.append(frame(spark, CUSTOMERS, [change(2, customer_id="c7", city="Dakar")]))
+    wanted, read = [], Table.read
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", lambda table, parts: wanted.append(parts) or read(table, parts))
+        history = refresh_customers(warehouse)
+    assert [len(parts) for parts in wanted] == [1, 1]
+    assert len(before) == 8 and len(before - set(history.read().inputFiles())) == 1
+    assert history.read().count() == 101
+
+
 def test_keys_that_the_source_adds_cannot_pass_for_derived_columns(spark):
     added = dict.fromkeys(["amount_clean", "event_ts_clean", "is_valid", "effect"], F.lit("x"))
     bronze = frame(spark, TRANSACTIONS, [payment()]).withColumns(added)

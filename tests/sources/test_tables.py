@@ -6,9 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import IntegrityError, repeated_keys, require_none
-from tallyhouse.operators.incremental import replace_keys, row_by_row
+from tallyhouse.operators.incremental import Touched, row_by_row
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Table, distinct_files
+from tallyhouse.sources.tables import Layout, Table
 from tallyhouse.sources.warehouse import StaleTableError
 from tests.rows import frame, values
 
@@ -65,33 +66,46 @@ def test_failed_writes_and_checks_publish_nothing(table, rows):
     assert values(reopened(table).read()) == [("a", 1)]
 
 
-def test_replacing_keys_rewrites_only_their_files(table, rows):
-    untouched = distinct_files(table.append(rows(("z", 0))).read_with_file())
-    version = table.append(rows(("a", 1), ("b", 2), (None, 3))).version
-    replace_keys(table, rows(("a", 0), (None, 0)).select("key"), rows(("a", 9), ("c", 4)))
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "a table"), Layout("length(key)"))
+    version = table.append(rows(("a", 1), ("b", 2), (None, 3), ("zz", 0))).version
+    untouched = table.read([2]).inputFiles()
+    changed = Touched(rows(("a", 0), (None, 0)).select("key"))
+    reopened(table).replace(*changed.upsert(table, rows(("a", 9), ("c", 4))))
 
-    assert values(table.read()) == [("a", 9), ("b", 2), ("c", 4), ("z", 0)]
-    assert set(untouched) < set(distinct_files(table.read_with_file()))
+    assert values(table.read()) == [("a", 9), ("b", 2), ("c", 4), ("zz", 0)]
+    assert table.partitions == [1, 2] and table.read([2]).inputFiles() == untouched
     changes = table.changes_since(version)
-    assert values(changes.added) == [("a", 9), ("c", 4)]
-    assert values(changes.removed) == [(None, 3), ("a", 1)]
+    assert values(changes.added) == [("a", 9), ("b", 2), ("c", 4)]
+    assert values(changes.removed) == [(None, 3), ("a", 1), ("b", 2)]
 
 
-def test_partitions_with_odd_values_can_be_replaced_singly(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path / "a table"), ["key"])
-    table.append(rows(("a b", 1), ("50%/*", 2), (None, 3)))
-    for key, number in (("50%/*", 7), ("a b", 8)):
-        replace_keys(reopened(table), rows((key, 0)).select("key"), rows((key, number)))
-    assert values(table.read()) == [(None, 3), ("50%/*", 7), ("a b", 8)]
+def test_a_partition_column_keeps_its_place_and_the_table_its_description(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), Layout("n"), "Some numbers").append(rows(("a", -1)))
+    later = reopened(table).append(rows(("b", 2)).withColumn("extra", F.lit("x")))
+    assert values(later.read()) == [("a", -1, None), ("b", 2, "x")]
+    assert (later.partitions, later.description) == ([-1, 2], "Some numbers")
+
+
+def test_opening_a_table_costs_the_same_at_any_age(table, monkeypatch):
+    table.create(SCHEMA)
+    for batch in range(30):
+        table.record({"source": batch})
+    probed, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda *call: probed.append(call) or exists(*call))
+    assert reopened(table).version == 31
+    assert len(probed) == 2
+    table.folder.write_text("_published/latest", "")
+    assert reopened(table).version == 31
 
 
 def test_a_follower_catches_up_over_several_updates(warehouse, table, rows):
     doubled = row_by_row("key", lambda source: source.withColumn("n", 2 * F.col("n")))
     table.append(rows(("a", 1), ("b", 2)))
     doubled.refresh(warehouse, "doubled", [table.name])
+    table.replace(table.partitions, table.read(), is_upkeep=True).purge()
     table.append(rows(("c", 3), ("d", 4)))
-    table.rewrite(distinct_files(table.read_with_file()), table.read())
-    replace_keys(table, rows(("a", 0), ("c", 0)).select("key"), rows(("a", 5)))
+    table.replace(*Touched(rows(("a", 0), ("c", 0)).select("key")).upsert(table, rows(("a", 5))))
 
     follower = doubled.refresh(warehouse, "doubled", [table.name])
     assert values(follower.read()) == [("a", 10), ("b", 4), ("d", 8)]
@@ -113,9 +127,10 @@ def test_purging_waits_for_followers(warehouse, table, rows):
     copy.refresh(warehouse, "copy", [table.append(rows(("a", 1))).name])
     table.overwrite(rows(("b", 2)))
     with pytest.raises(StaleTableError, match="copy"):
-        warehouse.purge(table)
+        warehouse.require_caught_up(table)
     assert values(copy.refresh(warehouse, "copy", [table.name]).read()) == [("b", 2)]
-    assert warehouse.purge(table) == []
+    warehouse.require_caught_up(table)
+    assert table.purge() == []
 
 
 def test_temporary_copies_go_to_the_shared_folder(spark, rows):

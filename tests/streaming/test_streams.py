@@ -108,3 +108,5 @@ def test_the_monitor_adds_to_open_periods_across_restarts(deliver, restarted):
     at_the_limit = [payment()] * 97 + [payment(None)] * 3
     assert periods_after(*at_the_limit) == [(start, 100, False) for start in starts]
     assert periods_after(payment(None)) == [(start, 101, True) for start in starts]
+    with_old_row = periods_after(payment(None, _ingested_at=at(days=-30)))
+    assert [rows for _, rows, _ in with_old_row] == [1] * 4 + [101] * 4
