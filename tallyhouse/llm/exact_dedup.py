@@ -65,7 +65,7 @@ class Snapshot:
         filters = _by_shard(digests, shards).applyInArrow(_build_filter, _FILTER_SCHEMA)
         filters.write.parquet(f"{path}/filters")
         layout = {"buckets": buckets, "shards": shards, "schema": entries.schema.jsonValue()}
-        Folder(spark, path).create_text("layout.json", json.dumps(layout))
+        Folder(spark, path).write_text("layout.json", json.dumps(layout))
         return cls.open(spark, path)
 
     @classmethod
