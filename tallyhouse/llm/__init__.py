@@ -1,6 +1,6 @@
 """Prepare text for language-model training: scan, filter, de-duplicate, mix, shard and tokenize.
 
-Operators take a DataFrame of documents with an integer `doc_id` and a `text`, and share these rules:
+Operators take a table of documents with an integer `doc_id` and a `text`, and share these rules:
 
 - A null text is an empty text, and every text is processed whole, however long.
 - Other columns pass through. One that has the name of a result column is replaced by it, and none

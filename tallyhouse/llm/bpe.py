@@ -183,7 +183,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the `decoded` bytes of `token_ids`; none for a null list. They need not be whole UTF-8."""
+    """Add the `decoded` bytes of `token_ids`, which need not be whole UTF-8; none for null."""
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:

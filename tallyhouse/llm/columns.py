@@ -15,7 +15,7 @@ def whole_text() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space, found twice as fast as by matching `WORD`."""
+    """The runs of characters between ASCII white space. Splitting is faster than matching."""
     for blank in "\t\n\v\f\r":
         text = F.replace(text, F.lit(blank), F.lit(" "))
     return F.array_remove(F.split(text, " "), "")
@@ -63,6 +63,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def record(**fields: Column) -> Column:
+    """A struct with these fields."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     (held,) = spare_names(rows, "fields")

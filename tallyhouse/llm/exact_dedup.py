@@ -19,11 +19,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.columns import ascii_lower, content_hash, once, spare_names, whole_text
+from tallyhouse.llm.columns import ascii_lower, content_hash, once, record, spare_names, whole_text
 from tallyhouse.llm.fuse_filter import FuseFilter
 from tallyhouse.llm.shuffles import salted_join, store
 from tallyhouse.operators.joins import union_all
@@ -89,16 +89,15 @@ class Snapshot:
             text = F.coalesce("best.text", F.lit("")).alias("text")
             return snapshot.entries.select("digest", F.struct("copies", "rank", text).alias(name))
 
+        is_same = ascii_lower(F.col("stored.text")) == ascii_lower(F.col("incoming.text"))
         return (
             self.screen(incoming.entries)
             .join(side(self, "stored"), "digest")
             .join(side(incoming, "incoming"), "digest")
             # Kept out of the join keys, which would otherwise no longer be those of the buckets.
-            .withColumn(
-                "same", once(ascii_lower(F.col("stored.text")) == ascii_lower(F.col("incoming.text")))
-            )
-            .where("same")
-            .drop("same")
+            .withColumn("is_same", once(is_same))
+            .where("is_same")
+            .drop("is_same")
         )
 
 
@@ -106,7 +105,8 @@ def unseen_documents(incoming: Snapshot, earlier: Sequence[Snapshot]) -> DataFra
     """One row for each text of a new batch that no earlier snapshot holds."""
     entries = incoming.entries
     for snapshot in earlier:
-        entries = entries.join(store(snapshot.shared_with(incoming).select("digest")), "digest", "anti")
+        known = store(snapshot.shared_with(incoming).select("digest"))
+        entries = entries.join(known, "digest", "anti")
     return entries.select("best.*")
 
 
@@ -137,9 +137,9 @@ def mark_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
 def drop_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     """The rows that `mark_copies` keeps, unchanged. They are read straight from the snapshots."""
     snapshots = _seal_batches(docs, batches)
-    groups = _groups(snapshots)
+    outranked = _groups(snapshots).where("NOT wins")
     return union_all(
-        snapshot.entries.join(groups.where((F.col("batch") == batch) & ~F.col("wins")), "digest", "anti")
+        snapshot.entries.join(outranked.where(F.col("batch") == batch), "digest", "anti")
         for batch, snapshot in enumerate(snapshots)
     ).select("best.*")
 
@@ -166,21 +166,19 @@ def _seal_batches(docs: DataFrame, batches: int) -> list[Snapshot]:
 
 
 def _groups(snapshots: Sequence[Snapshot]) -> DataFrame:
-    """Per `batch` and `digest`: the `copies` in all batches, the `winner`, and if this batch `wins`."""
+    """Per `batch` and `digest`: the `copies` in all batches, the `winner`, and if it `wins`."""
 
-    def seen_from(batch: int, entry: Column, is_own: bool) -> Column:
-        fields = {"batch": F.lit(batch), "copies": entry["copies"], "rank": entry["rank"]}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), F.lit(is_own).alias("own"))
+    def seen_from(batch: int, entry: Column, is_own: bool = False) -> Column:
+        return record(batch=F.lit(batch), copies=entry.copies, rank=entry.rank, own=F.lit(is_own))
 
+    own, stored, incoming = F.struct("copies", "rank"), F.col("stored"), F.col("incoming")
     sightings = [
-        snapshot.entries.select(
-            "digest", F.inline(F.array(seen_from(batch, F.struct("copies", "rank"), True)))
-        )
+        snapshot.entries.select("digest", F.inline(F.array(seen_from(batch, own, is_own=True))))
         for batch, snapshot in enumerate(snapshots)
     ]
     for old, new in combinations(range(len(snapshots)), 2):
-        both = F.array(seen_from(old, F.col("incoming"), False), seen_from(new, F.col("stored"), False))
-        sightings.append(snapshots[old].shared_with(snapshots[new]).select("digest", F.inline(both)))
+        both = F.inline(F.array(seen_from(old, incoming), seen_from(new, stored)))
+        sightings.append(snapshots[old].shared_with(snapshots[new]).select("digest", both))
     return store(
         union_all(sightings)
         .groupBy("batch", "digest")
@@ -192,7 +190,7 @@ def _groups(snapshots: Sequence[Snapshot]) -> DataFrame:
     )
 
 
-def _by_shard(digests: DataFrame, shards: int):
+def _by_shard(digests: DataFrame, shards: int) -> GroupedData:
     key = F.xxhash64("digest")
     shard = F.pmod(key, F.lit(shards)).cast("int")
     return digests.select(shard.alias("shard"), key.alias("key"), "digest").groupBy("shard")

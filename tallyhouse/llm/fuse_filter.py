@@ -44,10 +44,11 @@ class FuseFilter:
         length, steps = np.uint64(self.segment_length), np.arange(3, dtype=np.uint64)
         first = (hashes >> np.uint64(8)) % np.uint64(len(self.cells) // self.segment_length - 2)
         offsets = (scramble(hashes)[:, None] >> steps * np.uint64(16)) % length
-        return ((first[:, None] + steps) * length + offsets).astype(np.intp), hashes.astype(np.uint8)
+        places = (first[:, None] + steps) * length + offsets
+        return places.astype(np.intp), hashes.astype(np.uint8)
 
     def _fill(self, keys: np.ndarray) -> bool:
-        """Peel off, in waves, the keys that have a cell to themselves; then set those in reverse."""
+        """Peel off the keys that have a cell to themselves, then set those cells in reverse."""
         places, fingerprints = self._locate(keys)
         load = np.bincount(places.ravel(), minlength=len(self.cells))
         tenant_sum = np.zeros(len(self.cells), np.intp)

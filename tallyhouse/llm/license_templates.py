@@ -53,9 +53,9 @@ THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
 FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
 
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
-be used to endorse or promote products derived from this software without specific prior written
-permission."""
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior
+written permission."""
 
 # The standard headers, titles and short texts that the licences' stewards publish.
 _STANDARD_TEXTS = (
@@ -93,12 +93,13 @@ _STANDARD_TEXTS = (
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions: The above copyright
-        notice and this permission notice shall be included in all copies or substantial portions of
-        the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.""",
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions: The above
+        copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY
+        KIND.""",
     ),
     (
         "MPL-2.0",
@@ -107,10 +108,10 @@ _STANDARD_TEXTS = (
     ),
     (
         "Unlicense",
-        """This is free and unencumbered software released into the public domain. Anyone is free to
-        copy, modify, publish, use, compile, sell, or distribute this software, either in source code
-        form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
-        means.""",
+        """This is free and unencumbered software released into the public domain. Anyone is free
+        to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+        code form or as a compiled binary, for any purpose, commercial or non-commercial, and by
+        any means.""",
     ),
 )
 

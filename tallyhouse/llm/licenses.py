@@ -28,7 +28,7 @@ def scan_licenses(
     min_similarity: float = 0.5,
     cues: str = CUES,
 ) -> DataFrame:
-    """Add `license`, its `similarity`, the `license_path` that declares it, and if it is `inherited`.
+    """Add `license`, its `similarity`, the `license_path` that declares it, and `inherited`.
 
     `files` have a `path` with slashes and a `text`; `templates` are pairs of licence and wording.
     Notices count wherever they stand in a text. Of several in a file or a folder, the one that
@@ -40,7 +40,7 @@ def scan_licenses(
     """
     file, folder, own, above = spare_names(files, "file", "folder", "own", "above")
     identity = F.struct("path", F.xxhash64(whole_text()).alias("version"))
-    passages = store(_passages(files.select(identity.alias("file"), whole_text().alias("text")), cues))
+    passages = store(_passages(files.select(identity, whole_text()).toDF("file", "text"), cues))
     matches = _best_templates(passages.select("passage").distinct(), templates, min_similarity)
     declared = store(
         salted_join(passages, store(matches), "passage", F.col("file"))
@@ -67,17 +67,13 @@ def scan_licenses(
 def _passages(files: DataFrame, cues: str) -> DataFrame:
     """Each line with a cue, alone and with the next; the header they span; licence files whole."""
     text, lines, cued = F.col("text"), F.col("lines"), F.col("cued")
-
-    def joined(first: Column, count: Column | int) -> Column:
-        return F.array_join(F.slice(lines, first, count), "\n")
-
     is_licence_file = F.col("file.path").rlike(_LICENCE_FILE)
-    numbers = F.transform(lines, lambda line, index: F.when(line.rlike(cues), index + 1))
-    header = joined(F.array_min(cued), F.array_max(cued) - F.array_min(cued) + 2)
+    numbers = F.transform(lines, lambda line, number: F.when(line.rlike(cues), number))
+    header = F.slice(lines, F.array_min(cued) + 1, F.array_max(cued) - F.array_min(cued) + 2)
     passages = F.concat(
-        F.transform(cued, lambda number: joined(number, 1)),
-        F.transform(cued, lambda number: joined(number, 2)),
-        F.array(header, F.when(is_licence_file, text)),
+        F.transform(cued, lambda number: lines[number]),
+        F.transform(cued, lambda at: F.concat_ws("\n", lines[at], F.get(lines, at + 1))),
+        F.array(F.array_join(header, "\n"), F.when(is_licence_file, text)),
     )
     return (
         files.where(text.rlike(cues) | is_licence_file)
@@ -111,7 +107,8 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     listed = F.posexplode(F.lit([list(entry) for entry in templates]).cast("array<array<string>>"))
     wordings = spark.range(0, 1, 1, 1).select(listed.alias("number", "entry"))
     template = F.struct("number", F.col("entry")[0].alias("license")).alias("template")
-    terms = _term_frequencies(wordings.select(template, F.col("entry")[1].alias("text")), "template")
+    texts = wordings.select(template, F.col("entry")[1].alias("text"))
+    terms = _term_frequencies(texts, "template")
     weight = F.col("tf") * F.col("idf")
     posting = F.struct("template.*", "norm", (weight / F.col("norm")).alias("unit_weight"))
     return (
@@ -125,7 +122,7 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 def _best_templates(
     passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
-    """The `match` of each distinct `passage` that has one. The index is as small as the templates."""
+    """The `match` of each distinct `passage` that has one. The templates bound the index."""
     index = F.broadcast(_template_index(passages.sparkSession, templates))
     keyed = passages.withColumn("key", F.unhex(F.sha2("passage", 256)))
     weights = (

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import BLANKS, WORD, once, spare_names, whole_text, words_of
+from tallyhouse.llm.columns import BLANKS, WORD, once, record, spare_names, whole_text, words_of
 from tallyhouse.llm.shuffles import store
 
 # The first class is what most of any prose consists of; its ASCII part is quick to match. Capitals
@@ -35,7 +35,9 @@ class References:
     any_language: list[float]
 
 
-def learn_references(docs: DataFrame, common_words: int = 12, min_documents: int = 10) -> References:
+def learn_references(
+    docs: DataFrame, common_words: int = 12, min_documents: int = 10
+) -> References:
     """Describe each language that has `min_documents`, from all of its documents.
 
     A class's share is its median over the documents, so a minority of junk does not shift it. The
@@ -106,18 +108,18 @@ class QualityRules:
         described = references.languages.select(F.struct("*").alias(reference))
         text, n_words, language = whole_text(), F.col("n_words"), F.col(reference)
         usual_characters = F.coalesce(language["characters"], F.lit(references.any_language))
-        word_counts = F.transform(
+        common = F.transform(
             language["common_words"], lambda word: n_words - F.size(F.array_remove(words, word))
         )
+        word_counts = _with_rest(common, n_words)
         measures = {
             "word_chars": F.length(F.concat_ws("", words)).cast("long"),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
             "n_dup_lines": _repeated_lines(text).cast("long"),
             "n_repeat_words": _words_in_repeated_trigrams(F.col(words)).cast("long"),
             "character_distance": jensen_shannon(_class_counts(text), usual_characters),
-            "word_distance": jensen_shannon(_with_rest(word_counts, n_words), language["word_shares"]),
+            "word_distance": jensen_shannon(word_counts, language["word_shares"]),
         }
-        measured = F.struct(*(value.alias(name) for name, value in measures.items()))
         base_failed = (n_words < self.min_words) | (
             100 * F.col("n_repeat_words") > self.max_repeated_percent * n_words
         )
@@ -135,7 +137,7 @@ class QualityRules:
             docs.join(described, F.col("lang") == language["lang"], "left")
             .withColumn(words, once(words_of(text)))
             .withColumn("n_words", F.size(words).cast("long"))
-            .withColumn(words, once(measured))
+            .withColumn(words, once(record(**measures)))
             .withColumns({name: F.col(words)[name] for name in measures})
             .withColumn("base_failed", base_failed)
             .withColumn("kept", kept)
@@ -166,13 +168,14 @@ def _sum(values: Column) -> Column:
 
 def _shares(counts: Column) -> Column:
     def divide(values: Column) -> Column:
-        return _using(_sum(values), lambda total: F.transform(values, lambda v: F.try_divide(v, total)))
+        return F.zip_with(values, F.array_repeat(_sum(values), F.size(values)), F.try_divide)
 
     return _using(counts, divide)
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
-    return _using(counts.cast("array<double>"), lambda some: F.array_append(some, total - _sum(some)))
+    listed = counts.cast("array<double>")
+    return _using(listed, lambda some: F.array_append(some, total - _sum(some)))
 
 
 def _class_counts(text: Column) -> Column:
@@ -204,7 +207,8 @@ def _words_in_repeated_trigrams(words: Column) -> Column:
 
     def words_covered(starts: Column) -> Column:
         following = F.slice(starts, 2, F.size(starts))
-        return _sum(F.zip_with(starts, following, lambda own, later: F.least(later - own, F.lit(3))))
+        gains = F.zip_with(starts, following, lambda own, later: F.least(later - own, F.lit(3)))
+        return _sum(gains)
 
     shortlist = _with_equal_neighbour(F.transform(words, hashed), lambda key: F.shiftright(key, 32))
     repeated = _with_equal_neighbour(F.transform(shortlist, spelled), lambda entry: entry["words"])

@@ -21,7 +21,7 @@ def equal_shards(count: int) -> dict[int, float]:
 
 
 def shard_of(key: Column, weights: Mapping[int, float]) -> Column:
-    """The shard of a key, given each shard's weight. Keys are hashed as text, whatever their type."""
+    """The shard of a key, given each shard's weight. Keys of any type are hashed as text."""
     if not weights or not all(0 < weight < math.inf for weight in weights.values()):
         raise ValueError("there must be at least one shard, and all weights must be positive")
 

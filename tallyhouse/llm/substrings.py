@@ -1,7 +1,7 @@
 """Remove passages that occurred earlier in the corpus, by relative Lempel-Ziv parsing.
 
-A text is parsed greedily into factors, which are runs of words that an indexed reference block holds
-at an earlier place. Factors of at least a window's length are duplicate spans. A repeated window may
+A text is parsed greedily into factors: runs of words that an indexed reference block holds at an
+earlier place. Factors of at least a window's length are duplicate spans. A repeated window may
 straddle the end of a factor, so parsing resumes with the first window that crosses that boundary.
 
 Parsing every text against every block would be quadratic, so blocks are formed by content:
@@ -193,7 +193,7 @@ def _document_ranks(runs: pa.RecordBatch) -> np.ndarray:
 
 
 def _earliest_sources(words: Words, places: np.ndarray, window: int) -> np.ndarray:
-    """The block's index: per word, where the window from it on first occurs, if earlier; else -1."""
+    """The index: per word, where the window from it on first occurs, if earlier; else -1."""
     hashes = words.gram_hashes(window)
     starts = np.flatnonzero(words.remaining() >= window)
     starts = starts[np.lexsort((places[starts], hashes[starts]))]
@@ -213,9 +213,8 @@ def _greedy_factors(words: Words, sources: np.ndarray, window: int) -> np.ndarra
     while len(cursors):
         starts = with_source[np.searchsorted(with_source, cursors)]
         starts, ends = starts[starts < ends], ends[starts < ends]
-        own, earlier = (
-            words.ids.take(first[:, None] + steps, mode="clip") for first in (starts, sources[starts])
-        )
+        own = words.ids.take(starts[:, None] + steps, mode="clip")
+        earlier = words.ids.take(sources[starts, None] + steps, mode="clip")
         room = np.minimum(remaining[starts], remaining[sources[starts]])
         lengths = ((own == earlier) & (steps < room[:, None])).argmin(axis=1)
         factors.append(np.stack([starts, lengths])[:, lengths >= window])

@@ -46,7 +46,7 @@ class BoostedTrees:
         return model
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
-        """The probability of label 1 per row. All rows descend all trees at once, level by level."""
+        """The probability of label 1 per row. All rows descend all trees at once."""
         count, inner = self.features.shape
         trees, rows = np.arange(count), np.arange(len(values))[:, None]
         nodes = np.zeros((len(values), count), np.intp)
@@ -88,7 +88,7 @@ def _best_splits(
     weights: np.ndarray,
     settings: Boosting,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, the feature and the last bin that goes left; all go if none gains."""
+    """Per node of a level, the feature and the last bin that goes left; all go if none gains."""
     shape = (width, binned.shape[1], settings.bins)
     cells = ((nodes[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + binned).ravel()
     left_error, left_weight = (

@@ -6,6 +6,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.rows import frame
+
 SCHEMA = "doc_id long, text string, lang string, source string"
 
 _COMMON = "the of and to a in is that it for was on".split()
@@ -50,10 +52,10 @@ def lowered(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
-def table(spark: SparkSession, rows, schema: str = SCHEMA) -> DataFrame:
+def table(spark: SparkSession, rows) -> DataFrame:
     """Rows of (doc_id, text), with a language and a source if they give none."""
-    width = schema.count(",") + 1
-    return spark.createDataFrame([(*row, *("en", "web")[len(row) - 2 :])[:width] for row in rows], schema)
+    filled = [(*row, *("en", "web")[len(row) - 2 :]) for row in rows]
+    return frame(spark, SCHEMA, filled)
 
 
 def numbered(spark: SparkSession, texts) -> DataFrame:

@@ -38,7 +38,8 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
 def test_held_out_documents_are_told_apart_from_a_bounded_sample(spark):
     texts = [(junk if seed % 5 == 0 else prose)(seed, 40 + seed % 200) for seed in range(900)]
     docs = numbered(spark, texts)
-    known = [(n, int(n % 5 > 0)) for n in range(600)] + [(None, 0), (601, None), (602, 7), (5000, 0)]
+    known = [(n, int(n % 5 > 0)) for n in range(600)]
+    known += [(None, 0), (601, None), (602, 7), (5000, 0)]
     labels = spark.createDataFrame(known, "doc_id long, quality int")
     model = train_classifier(docs, labels, max_rows=400)
     unseen = score_documents(docs, model).where("doc_id >= 600").collect()
@@ -50,4 +51,5 @@ def test_held_out_documents_are_told_apart_from_a_bounded_sample(spark):
 def test_without_labels_everything_scores_a_half(spark):
     docs = numbered(spark, [None, "", "some text"])
     model = train_classifier(docs, spark.createDataFrame([], "doc_id long, quality int"))
-    assert {(row.score, row.predicted) for row in score_documents(docs, model).collect()} == {(0.5, 1)}
+    scored = score_documents(docs, model).collect()
+    assert {(row.score, row.predicted) for row in scored} == {(0.5, 1)}

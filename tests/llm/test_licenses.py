@@ -8,13 +8,15 @@ import pytest
 from tallyhouse.llm.license_templates import TEMPLATES
 from tallyhouse.llm.licenses import scan_licenses
 from tests.llm.corpus import prose
+from tests.rows import frame
 
 MIT = "Released under the MIT License."
 APACHE = "Licensed under the Apache License, Version 2.0."
 
 
 def scanned(spark, files, **options):
-    rows = spark.createDataFrame([(n, *file) for n, file in enumerate(files)], "n int, path string, text string")
+    numbered = [(number, *file) for number, file in enumerate(files)]
+    rows = frame(spark, "n int, path string, text string", numbered)
     return scan_licenses(rows, **options).orderBy("n").collect()
 
 

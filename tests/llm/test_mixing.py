@@ -12,7 +12,8 @@ def corpus(spark, **sizes):
     """So many words per source, in documents of ten."""
     sources = [name for name, size in sizes.items() for _ in range(size // 10)]
     text = "one two\nthree  four five six seven eight nine ten"
-    return table(spark, [(n, text, "en", None if s == "none" else s) for n, s in enumerate(sources)])
+    rows = [(n, text, "en", None if name == "none" else name) for n, name in enumerate(sources)]
+    return table(spark, rows)
 
 
 def per_source(rows, column):
@@ -33,8 +34,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit(either_spark):
 
 
 def test_the_cut_is_that_of_one_sorted_pass(spark):
-    docs = table(spark, [(n, "w " * (n % 17), "en", "hot" if n % 9 else "rare") for n in range(600)])
-    planned = plan_mix(docs, weights_by_name({"hot": 3, "rare": 2}), budget_share=0.7, seed=5)
+    docs = [(n, "w " * (n % 17), "en", "hot" if n % 9 else "rare") for n in range(600)]
+    planned = plan_mix(table(spark, docs), weights_by_name({"hot": 3, "rare": 2}), 0.7, seed=5)
     rows = planned.orderBy(F.xxhash64(F.lit(5), "doc_id", "text")).collect()
     for source in ("hot", "rare"):
         own = [row for row in rows if row.source == source]
@@ -47,7 +48,7 @@ def test_the_cut_is_that_of_one_sorted_pass(spark):
 
 
 def test_the_applied_mix_has_exactly_the_budget(spark):
-    planned = plan_mix(corpus(spark, a=20, b=50, c=30), weights_by_name({"a": 1}), budget_share=0.44)
+    planned = plan_mix(corpus(spark, a=20, b=50, c=30), weights_by_name({"a": 1}), 0.44)
     rows = apply_mix(planned).collect()
     assert sorted((row.epoch, len(words(row.text))) for row in rows) == [
         *[(0, 10), (0, 10), (1, 10), (1, 10)],

@@ -13,7 +13,7 @@ def base_counts(text):
     split = words(text)
     trigrams = list(zip(split, split[1:], split[2:]))
     frequency = Counter(trigrams)
-    repeated = {n + k for n, trigram in enumerate(trigrams) if frequency[trigram] > 1 for k in range(3)}
+    repeated = {n + k for n, run in enumerate(trigrams) if frequency[run] > 1 for k in range(3)}
     lines = [line for line in (text or "").split("\n") if words(line)]
     return {
         "n_words": len(split),
@@ -55,7 +55,8 @@ def test_junk_goes_and_prose_stays_from_fifty_words(spark):
 
 def test_common_words_count_only_where_the_language_is_known(spark):
     keywords = " ".join(word for word in prose(1, 600).split() if len(word) > 5)
-    strays = [(100, keywords, "en"), (101, keywords, "xx"), (102, keywords, None), (103, junk(0, 99), None)]
+    strays = [(100, keywords, "en"), (101, keywords, "xx"), (102, keywords, None)]
+    strays.append((103, junk(0, 99), None))
     rows = judged(table(spark, [(n, prose(n, 200)) for n in range(40)] + strays))[40:]
     assert [row.kept for row in rows] == [False, True, True, False]
     assert [row.word_distance is None for row in rows] == [False, True, True, True]

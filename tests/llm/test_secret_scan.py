@@ -48,7 +48,8 @@ def test_random_stretches_are_found_without_a_keyword(spark):
         f"{prose(1, 5000)} {RANDOM_TOKEN}.",
         "x" * 200 + RANDOM_TOKEN + "x" * 200,
         f"token={HEX}",
-        prose(2, 300) + " Donaudampfschifffahrtsgesellschaft 31415926535897932384 a1a1a1a1a1a1a1a1a1a1",
+        prose(2, 300)
+        + " Donaudampfschifffahrtsgesellschaft 31415926535897932384 a1a1a1a1a1a1a1a1a1a1",
     )
     assert bare == [("entropy_base64", RANDOM_TOKEN)]
     assert len(buried) == 1 and RANDOM_TOKEN in buried[0][1] and len(buried[0][1]) < 50

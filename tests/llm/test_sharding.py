@@ -36,7 +36,8 @@ def test_shards_are_written_in_runs_of_slots(spark, tmp_path):
     write_shards(assigned, str(tmp_path / "shards"), rows_per_file=30)
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert sorted(written.select(assigned.columns).collect()) == sorted(assigned.collect())
-    assert written.groupBy(F.col("_metadata.file_path")).count().agg(F.max("count")).first()[0] == 30
+    files = written.groupBy(F.col("_metadata.file_path")).count()
+    assert files.agg(F.max("count")).first()[0] == 30
 
 
 @pytest.mark.parametrize("weights", [{}, {0: 0}, {0: 1, 1: -1}])

@@ -36,7 +36,7 @@ def test_texts_of_few_words_match_brute_force(spark, window, letters):
 
 
 def test_a_passage_in_most_documents_is_parsed_over_several_blocks(spark_at_scale):
-    texts = [f"{prose(seed, seed % 25)}\n{prose(-1, 30)} {prose(~seed, 9)}" for seed in range(2, 900)]
+    texts = [f"{prose(n, n % 25)}\n{prose(-1, 30)} {prose(~n, 9)}" for n in range(2, 900)]
     assert outcome(spark_at_scale, texts, 20) == brute_force(texts, 20)
 
 
