@@ -1,6 +1,6 @@
 """From raw documents to a tokenized training mix, in five stages.
 
-Each stage is a function `(spark, docs, sf_dir) -> DataFrame` that works on all its predecessor kept.
+Each stage is a function `(spark, docs, sf_dir) -> DataFrame` over all that its predecessor kept.
 `sf_dir` is the folder of the `documents` and `labels` tables. The operators state how they treat
 nulls, empty texts and repeated rows; all stages but the last return the columns they were given.
 """
