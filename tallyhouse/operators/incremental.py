@@ -42,7 +42,7 @@ class Touched:
         return only(table.read(self._partitions_in(table)), self.keys)
 
     def upsert(self, table: Table, rows: DataFrame) -> Update:
-        """The update that puts `rows` in place of everything that the table holds for these keys."""
+        """The update that puts `rows` in place of all that the table holds for these keys."""
         if not (partitions := self._partitions_in(table)):
             return [], rows
         return partitions, union_all([without(table.read(partitions), self.keys), rows])

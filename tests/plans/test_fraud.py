@@ -8,7 +8,7 @@ from tallyhouse.plans.fraud.anomalies import mark_for_review
 from tallyhouse.plans.fraud.jobs import fraud_model
 from tallyhouse.plans.fraud.rules import BigAmountRule, BurstRule
 from tallyhouse.sources.feeds import MERCHANTS, TRANSACTIONS
-from tests.odd_export import odd_tables, write_export
+from tests.odd_export import write_export
 from tests.rows import at, frame, iso, merchant, payment, silver, values
 
 
@@ -120,8 +120,8 @@ def test_labels_of_scored_payments_change_no_score(spark, tmp_path):
     rows = [row for n in range(6) for row in series(f"c{n}", [1000 * n - 3000] * (1 + n % 2 * 11))]
 
     def scores(folder, frauds):
-        labels = [(row["transaction_id"], "burst", 1) for row in rows if row["customer_id"] in frauds]
-        tables = {**odd_tables(), "transaction_feed": rows, "fraud_truth": labels}
+        labels = [(row["transaction_id"], "burst") for row in rows if row["customer_id"] in frauds]
+        tables = {"transaction_feed": rows, "fraud_truth": labels}
         (tmp_path / folder).mkdir()
         scored = fraud_model(spark, write_export(tmp_path / folder, tables), train_until=at())
         return values(scored, "transaction_id", "fraud_score")

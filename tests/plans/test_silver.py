@@ -155,7 +155,7 @@ def test_one_changed_customer_reads_and_rewrites_one_bucket(spark, warehouse, mo
     log.append(frame(spark, CUSTOMERS, [change(2, customer_id="c7", city="Dakar")]))
     wanted, read = [], Table.read
     with monkeypatch.context() as patch:
-        patch.setattr(Table, "read", lambda table, parts: wanted.append(parts) or read(table, parts))
+        patch.setattr(Table, "read", lambda table, some: wanted.append(some) or read(table, some))
         history = refresh_customers(warehouse)
     assert [len(parts) for parts in wanted] == [1, 1]
     assert len(before) == 8 and len(before - set(history.read().inputFiles())) == 1
