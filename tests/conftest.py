@@ -45,6 +45,8 @@ def either_spark(request):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample exports", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

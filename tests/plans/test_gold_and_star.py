@@ -125,7 +125,7 @@ def test_a_restatement_leaves_unaffected_days_unwritten(spark, warehouse):
 
 def test_dangling_keys_are_found_and_null_keys_are_not(spark, warehouse):
     members = {
-        dimensions.DIM_CUSTOMER: ("customer_key long", [(1,)]),
+        dimensions.DIM_CUSTOMER: ("customer_key long, customer_id string", [(1, "ann")]),
         dimensions.DIM_MERCHANT: ("merchant_id string", [("shop",)]),
         dimensions.DIM_DATE: ("date_key int", [(2,)]),
     }

@@ -76,6 +76,7 @@ def test_an_unknown_environment_is_refused(spark, landing, tmp_path):
 
 def test_the_command_line_operates_an_environment(spark, landing, tmp_path, capsys):
     def command(*arguments):
+        capsys.readouterr()
         cli.main([*arguments, "--root", str(tmp_path), "--environment", "prod"])
         return capsys.readouterr().out
 

@@ -126,7 +126,8 @@ def test_a_refresh_that_reached_only_one_table_is_completed(spark, warehouse, mo
     assert values(warehouse.read(payments.QUARANTINE), "transaction_id") == ["bad"]
 
 
-def test_repeated_ids_are_not_published(spark, warehouse):
+def test_repeated_ids_are_not_published(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(payments, "first_copies", lambda rows: rows)
     once = silver(spark, [payment()])
     with pytest.raises(IntegrityError, match="stored twice: 1"):
         payments.merge_payments(warehouse.table(payments.PAYMENTS), once.union(once))
