@@ -10,6 +10,10 @@
    copies with one comparison per member.
 4. All remaining candidates that lie in different components are verified, so no link that could
    change a component is lost. Pairs within a component are never formed.
+
+In a crowd of variants of one text, those that just miss the threshold cannot avoid the crowd's long
+lists, and would be paired with all of it. Such nodes are still found by all others. Among
+themselves they are paired by their rarest shingles instead, which is just as exact.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,14 +30,19 @@ from tallyhouse.llm.columns import owner, spare_names, whole_text
 from tallyhouse.llm.segments import Universe, band_of
 from tallyhouse.llm.shuffles import ROWS_PER_SALT, salt_count, salted_join, store
 from tallyhouse.operators.graph import connected_components
+from tallyhouse.operators.skew import shuffle_partitions
+
+# A node is part of a crowd if its allocation includes a list of more than this many others.
+LONGEST_LIST = 24
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """The outcome of a join.
 
-    `members` has each document's `identity`, `n_shingles` and the `leader` of its component. `links`
-    holds verified pairs (`doc_id`, `other_id`, `jaccard`) of different sets that span the components.
+    `members` has each document's `identity`, `n_shingles` and the `leader` of its component.
+    `links` are verified pairs (`doc_id`, `other_id`, `jaccard`) of different sets, enough to span
+    the components.
     """
 
     members: DataFrame
@@ -78,10 +87,13 @@ def jaccard_join(docs: DataFrame, universe: Universe = Universe()) -> JaccardJoi
     )
     index = _index(nodes, universe)
     probes = _allocate(index, universe)
-    typical = probes.groupBy("node").agg(F.mode("centre", deterministic=True))
-    links = _verify(typical, nodes, universe)
+    links = _verify(_with_typical_neighbour(probes), nodes, universe)
     components = store(connected_components(links))
-    bridges = _verify(_candidates_between(components, probes, index, universe), nodes, universe)
+    crowd = nodes.join(probes.where("crowded").select("node").distinct(), "node")
+    candidates = _listed_candidates(components, probes, index, universe).union(
+        _crowd_candidates(components, crowd, universe)
+    )
+    bridges = _verify(candidates, nodes, universe)
     if not bridges.isEmpty():
         links = links.unionByName(bridges)
         components = store(connected_components(links))
@@ -147,112 +159,148 @@ def _sets_that_may_link(texts: DataFrame, profiles: DataFrame, universe: Univers
         .withColumn("unique", F.coalesce(F.when(is_sole_owner, F.col("unique")), F.lit(0)))
         .where(F.col("unique") <= universe.tolerance(size, universe.largest_partner(size, band)))
         .groupBy("digest", "size")
-        .agg(F.min("identity").alias("identity"), F.max("unique").alias("unique"))
+        .agg(F.min("identity").alias("identity"))
     )
 
 
-def _is_host(universe: Universe) -> Column:
-    return F.col("size") <= universe.top(band_of(F.col("signature")))
-
-
 def _index(nodes: DataFrame, universe: Universe) -> DataFrame:
-    """The entries that can match another, with the lengths of their signature's two lists of hosts.
-
-    A signature's `centre` is the node with the fewest unique segments among those that hold it.
-    """
-    entries = _signatures(nodes.select("node", "size", "unique", "text"), universe, True)
-    is_host, is_reduced = _is_host(universe), F.col("reduced")
+    """The entries that can match another, with the lengths of their signature's two lists."""
+    # Few nodes give very many entries, so they are dealt over all tasks first.
+    dealt = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
+    entries = _signatures(dealt.select("node", "size", "text"), universe, True)
     lists = entries.groupBy("signature").agg(
-        F.count("*").alias("entries"),
-        F.count_if(is_host & ~is_reduced).alias("whole_hosts"),
-        F.count_if(is_host & is_reduced).alias("reduced_hosts"),
-        F.min_by("node", F.when(~is_reduced, _oddness())).alias("centre"),
+        F.count("*").alias("entries"), F.count_if(~F.col("reduced")).alias("wholes")
     )
-    can_match = F.col("centre").isNotNull() & (F.col("entries") > 1)
+    can_match = (F.col("wholes") > 0) & (F.col("entries") > 1)
     # The join must also know the frequent signatures that match nothing, to spread their entries.
     lists = store(lists.where(can_match | (F.col("entries") > ROWS_PER_SALT)))
-    listed = salted_join(entries.drop("unique"), lists, "signature", F.col("node"), "entries")
+    listed = salted_join(entries, lists, "signature", F.col("node"), "entries")
     return store(listed.where(can_match))
 
 
-def _oddness() -> Column:
-    """Orders nodes by their unique segments, and equally odd ones alike in every list."""
-    return F.shiftleft("unique", 32) + F.hash("node")
+def _list_length(of_reduced: Column | bool) -> Column:
+    return F.when(F.lit(of_reduced), F.col("entries") - F.col("wholes")).otherwise(F.col("wholes"))
 
 
 def _allocate(index: DataFrame, universe: Universe) -> DataFrame:
-    """The non-empty lists that each node must read to find all its partners of at most its size.
+    """The non-empty lists that each node must read to find all its partners.
 
     A segment offers two proofs, the second only with the first. A node takes the cheapest ones, and
-    the proof in `turn` n is needed only for partners that may differ in n shingles or more.
+    the proof in `turn` n is needed only for partners that may differ in n shingles or more. The
+    `expense` per proof is highest for the set that its neighbours are variants of.
     """
-    is_reduced = F.col("reduced")
-    itself = (_is_host(universe) & ~is_reduced).cast("long")
 
-    def lookup(proof: int, in_reduced: bool, cost: Column) -> Column:
-        fields = {"proof": F.lit(proof), "in_reduced": F.lit(in_reduced), "cost": cost}
+    def lookup(proof: int, in_reduced: bool) -> Column:
+        others = _list_length(in_reduced) - int(proof == 1)
+        fields = {"proof": F.lit(proof), "in_reduced": F.lit(in_reduced), "cost": others}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    others = F.col("whole_hosts") - itself
-    of_whole = F.array(lookup(1, False, others), lookup(2, True, F.col("reduced_hosts")))
-    lookups = F.when(is_reduced, F.array(lookup(2, False, others))).otherwise(of_whole)
-    price = F.sum("cost").over(Window.partitionBy("node", "band", "segment").orderBy("proof"))
-    dearest_first = Window.partitionBy("node", "band").orderBy(
+    of_whole = F.array(lookup(1, False), lookup(2, True))
+    lookups = F.when(F.col("reduced"), F.array(lookup(2, False))).otherwise(of_whole)
+    size, band = F.col("size"), F.col("band")
+    price = F.sum("cost").over(Window.partitionBy("node", band, "segment").orderBy("proof"))
+    dearest_first = Window.partitionBy("node", band).orderBy(
         F.desc("price"), F.desc("proof"), "segment"
     )
-    needed = F.col("turn") <= universe.tolerance(F.col("size"), F.col("size"))
+    proofs = universe.tolerance(size, universe.largest_partner(size, band)) + 1
+    first_costs = F.sum(F.when(F.col("proof") == 1, F.log1p("cost")))
     return store(
         index.repartition("node")
         .select("*", band_of(F.col("signature")).alias("band"), F.inline(lookups))
         .withColumn("price", price)
         .where(F.col("price") > 0)
-        .withColumn("turn", 2 * universe.width(F.col("band")) - F.dense_rank().over(dearest_first))
-        .where(needed & (F.col("cost") > 0))
+        .withColumn("turn", 2 * universe.width(band) - F.dense_rank().over(dearest_first))
+        .where((F.col("turn") < proofs) & (F.col("cost") > 0))
         .withColumn("reduced", F.col("in_reduced"))
-        .select("signature", "reduced", "entries", "node", "size", "turn", "centre")
+        .withColumn("crowded", F.max("cost").over(Window.partitionBy("node")) > LONGEST_LIST)
+        .withColumn("expense", first_costs.over(Window.partitionBy("node", band)) / proofs)
+        .select("signature", "reduced", "node", "size", "turn", "expense", "crowded")
     )
 
 
+def _with_typical_neighbour(probes: DataFrame) -> DataFrame:
+    """Each node with the most expensive one that reads any of the same lists."""
+    dearest = F.max(F.struct("expense", "node")).alias("dearest")
+    lists = store(probes.groupBy("signature").agg(F.count("*").alias("readers"), dearest))
+    read = salted_join(probes, lists, "signature", F.col("node"), "readers")
+    return read.groupBy("node").agg(F.max("dearest")["node"])
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = rows.join(components, "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _candidates_between(
+def _listed_candidates(
     components: DataFrame, probes: DataFrame, index: DataFrame, universe: Universe
 ) -> DataFrame:
-    """The candidate pairs across components. A probe meets a list's components, then their hosts.
+    """Each node outside a crowd, with the members of other components on its lists."""
+    short = index.where(_list_length(F.col("reduced")) <= LONGEST_LIST + 1)
+    listed = _with_component(short, components).select(
+        "signature", "reduced", F.struct("node", "size", "component").alias("other")
+    )
+    size, other = F.col("size"), F.col("other")
+    differences = F.greatest("turn", F.abs(size - other["size"]))
+    return (
+        _with_component(probes.where("NOT crowded"), components)
+        .join(listed, ["signature", "reduced"])
+        .where(F.col("component") != other["component"])
+        .where(differences <= universe.tolerance(size, other["size"]))
+        .select("node", other["node"])
+    )
+
 
-    Long lists are cut into tiles on both sides, so that no task gets all of one.
+def _crowd_candidates(components: DataFrame, crowd: DataFrame, universe: Universe) -> DataFrame:
+    """The pairs across components that share a shingle early enough in their order of rarity.
+
+    Two sets overlap in no more than what either has `left` from their rarest common shingle on.
+    Holders of a shingle that are alike in component, size and what is left are ruled out as one
+    `kind`. Frequent shingles are cut into tiles on both sides, so that no task gets all of one.
     """
-    tiles = salt_count(index, F.col("entries"))
+    rarest = _with_component(_rarest_shingles(crowd, universe), components)
+    tiles = salt_count(crowd, F.col("count"))
     own_tile = F.pmod(F.hash("node"), tiles)
-    hosts = _with_component(index.where(_is_host(universe)), components).select(
-        "signature",
-        "reduced",
-        "entries",
-        F.col("component").alias("host_component"),
-        own_tile.alias("host_tile"),
-        F.struct("size", "node").alias("host"),
+    size, left, kind = F.col("size"), F.col("left"), F.col("kind")
+    smaller = rarest.where(universe.links(left, size, size)).select(
+        "shingle",
+        "count",
+        F.struct("component", size, left).alias("kind"),
+        own_tile.alias("other_tile"),
+        F.col("node").alias("other"),
     )
-    part = ["signature", "reduced", "host_component", "host_tile"]
-    parts = (
-        hosts.groupBy("signature", "reduced", "entries", "host_component")
-        .agg(F.collect_set("host_tile").alias("host_tiles"))
+    kinds = (
+        smaller.groupBy("shingle", "count", "kind")
+        .agg(F.collect_set("other_tile").alias("other_tiles"))
         .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     )
-    size, host_size = F.col("size"), F.col("host.size")
     return (
-        _with_component(probes, components)
-        .withColumn("tile", own_tile)
-        .join(parts, ["signature", "reduced", "tile"])
-        .where(F.col("component") != F.col("host_component"))
-        .withColumn("host_tile", F.explode("host_tiles"))
-        .join(hosts, part)
-        .where((F.col("host") < F.struct("size", "node")) & (100 * host_size >= universe.percent * size))
-        .where(F.col("turn") <= universe.tolerance(size, host_size))
-        .select("node", F.col("host.node").alias("host"))
-        .distinct()
+        rarest.withColumn("tile", own_tile)
+        .join(kinds, ["shingle", "tile"])
+        .where((F.col("component") != kind["component"]) & (kind["size"] <= size))
+        .where(universe.links(F.least(left, kind["left"]), size, kind["size"]))
+        .withColumn("other_tile", F.explode("other_tiles"))
+        .join(smaller, ["shingle", "kind", "other_tile"])
+        .select("node", "other")
+    )
+
+
+def _rarest_shingles(crowd: DataFrame, universe: Universe) -> DataFrame:
+    """Each node's shingles of which any partner must have one, with their `count` in the crowd."""
+
+    @F.arrow_udf("array<long>")
+    def hashed_set(texts: pa.Array) -> pa.Array:
+        hashes, sizes = zip(*(universe.hashed_sets(texts[rows]) for rows in chunks(texts)))
+        offsets = np.cumsum(np.concatenate([[0], *sizes]))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(hashes).view(np.int64))
+
+    held = store(crowd.select("node", "size", F.explode(hashed_set("text")).alias("shingle")))
+    shared = store(held.groupBy("shingle").count().where(F.col("count") > 1))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    left = F.col("left")
+    return store(
+        salted_join(held, shared, "shingle", F.col("node"), "count")
+        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
+        .where(universe.links(left, F.col("size"), left))
     )
 
 
@@ -271,7 +319,8 @@ def _verify(pairs: DataFrame, nodes: DataFrame, universe: Universe) -> DataFrame
     def ends(*names: str) -> DataFrame:
         return nodes.select("node", "identity.doc_id", F.col("text").cast("binary")).toDF(*names)
 
-    pairs = store(pairs.toDF("source", "target").where(F.col("source") != F.col("target")))
+    pairs = pairs.toDF("a", "b").where("a != b").select(F.least("a", "b"), F.greatest("a", "b"))
+    pairs = store(pairs.toDF("source", "target").distinct())
     pairs = salted_join(pairs, ends("source", "doc_id", "text"), "source", F.col("target"))
     pairs = salted_join(pairs, ends("target", "other_id", "other"), "target", F.col("source"))
     named = ("source", "target", "doc_id", "other_id")
@@ -285,10 +334,10 @@ def _verify(pairs: DataFrame, nodes: DataFrame, universe: Universe) -> DataFrame
 
 def _members(profiles: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     labelled = _with_component(nodes.select("node", "digest", "identity"), components)
-    leaders = store(
-        labelled.groupBy("component").agg(F.min("identity").alias("leader"), F.count("*").alias("sets"))
-    )
-    led = salted_join(labelled, leaders, "component", F.col("node"), "sets").select("digest", "leader")
-    return salted_join(profiles, led, "digest", F.col("owner"), how="left").select(
-        "identity", F.col("size").alias("n_shingles"), F.coalesce("leader", "identity").alias("leader")
+    groups = labelled.groupBy("component")
+    leaders = store(groups.agg(F.min("identity").alias("leader"), F.count("*").alias("sets")))
+    led = salted_join(labelled, leaders, "component", F.col("node"), "sets")
+    leader_of = led.select("digest", "leader")
+    return salted_join(profiles, leader_of, "digest", F.col("owner"), how="left").selectExpr(
+        "identity", "size AS n_shingles", "coalesce(leader, identity) AS leader"
     )

@@ -76,6 +76,10 @@ class Universe:
         scaled = (size + other_size) * (100 - self.percent)
         return F.call_function("div", scaled, F.lit(100 + self.percent))
 
+    def links(self, shared: Column, size: Column, other_size: Column) -> Column:
+        """Whether sets of these sizes link if they have so many shingles in common."""
+        return 100 * shared >= self.percent * (size + other_size - shared)
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """A text's set, spelled out. One with too few words has all of them as its only shingle."""
         words = text.lower().split()

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from tallyhouse.llm import jaccard
 from tallyhouse.llm.jaccard import drop_near_duplicates, jaccard_join, mark_near_duplicates
 from tallyhouse.llm.segments import Universe
 from tests.llm.corpus import lowered, numbered, odd_rows, prose, table, words
@@ -45,9 +46,27 @@ def test_edits_around_the_threshold_match_brute_force(spark, percent, width):
     assert outcome(spark, texts, Universe(percent, width)) == wanted
 
 
+def test_a_crowd_of_variants_matches_brute_force_without_comparing_all_pairs(spark, monkeypatch):
+    draw, texts, compared = random.Random(1), [], []
+    for number in range(700):
+        text = (texts[-1] if number % 5 == 4 else prose(1, 120)).split()
+        for _ in range(draw.randrange(7)):
+            place = draw.randrange(len(text))
+            text[place : place + 1] = draw.choice([[], ["the"], [f"n{draw.random()}"]])
+        texts.append(" ".join(text))
+
+    def counting(pairs, *rest, verify=jaccard._verify):
+        compared.append(pairs.distinct().count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    assert outcome(spark, texts) == brute_force(texts, 80, 5)
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_sets_from_a_tiny_universe_match_brute_force(spark_at_scale):
-    draw = random.Random(3)
-    texts = [" ".join(draw.sample("abcdefghijklmnopqrstuv", draw.randrange(13))) for _ in range(900)]
+    draw, letters = random.Random(3), "abcdefghijklmnopqrstuv"
+    texts = [" ".join(draw.sample(letters, draw.randrange(13))) for _ in range(900)]
     assert outcome(spark_at_scale, texts, Universe(80, 1)) == brute_force(texts, 80, 1)
 
 
