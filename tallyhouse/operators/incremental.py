@@ -69,7 +69,9 @@ class Derivation:
     def refresh(self, warehouse: Warehouse, name: str, source_names: Sequence[str]) -> Table:
         """Bring the named table level with its sources. Safe to repeat, also after a failure."""
         target, sources = warehouse.table(name), [warehouse.table(each) for each in source_names]
-        progress = {source.name: source.progress[source.name] for source in sources}
+        # A table that is built anew needs no old folders, so it must not hold up their upkeep.
+        prefix = "" if self.update else "all of "
+        progress = {prefix + source.name: source.progress[source.name] for source in sources}
         if target.has_absorbed(progress):
             return target
         absorbed = target.absorbed

@@ -13,7 +13,7 @@ from tallyhouse.plans.fraud.monitoring import alert_movements
 from tallyhouse.plans.fraud.refresh import DASHBOARD, TRIGGER, Alerting
 from tallyhouse.plans.fraud.rules import ALERTS
 from tallyhouse.plans.gold import figures
-from tallyhouse.plans.gold.refresh import refresh_gold
+from tallyhouse.plans.gold.refresh import refresh_customer_360, refresh_gold
 from tallyhouse.plans.lakehouse import pipeline
 from tallyhouse.plans.lakehouse.audit import audit
 from tallyhouse.plans.lakehouse.dictionary import data_dictionary
@@ -22,11 +22,12 @@ from tallyhouse.plans.privacy.erasure import erase_closed_customers, with_erased
 from tallyhouse.plans.quality.controls import Controls, refresh_file_outcomes
 from tallyhouse.plans.quality.gate import judge_files
 from tallyhouse.plans.quality.recall import merchant_corrections, recall_files
-from tallyhouse.plans.silver.customers import HISTORY
+from tallyhouse.plans.silver.customers import HISTORY, refresh_customers
+from tallyhouse.plans.silver.layer import take_over
 from tallyhouse.plans.silver.payments import refresh_payments
 from tallyhouse.plans.star.facts import FACTS, load_report
 from tallyhouse.session import run_together
-from tallyhouse.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, Feed, read_landing_lines
+from tallyhouse.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, read_landing_lines
 from tallyhouse.sources.replay import LandingReplay, restore_landing
 from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.warehouse import Warehouse
@@ -135,9 +136,12 @@ def customer_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns their values per version, beside those that the view shows now.
     """
-    options = Options(new_customer_fields=True)
-    warehouse = pipeline.advance(*_before_new_files(spark, data_dir, options, CUSTOMERS), options)
-    return figures.added_attributes(warehouse.read(HISTORY), warehouse.read(figures.CUSTOMER_360))
+    warehouse = Warehouse.fresh(spark)
+    landing_dir = take_over(warehouse, data_dir, TRANSACTIONS, CUSTOMERS)
+    refresh_customer_360(warehouse)
+    ingest_all(warehouse, landing_dir, [CUSTOMERS])
+    history = refresh_customers(warehouse, carry_new_fields=True)
+    return figures.added_attributes(history.read(), refresh_customer_360(warehouse).read())
 
 
 def source_file_recall(
@@ -173,12 +177,10 @@ def _published_export(
     return pipeline.publish(warehouse, options)
 
 
-def _before_new_files(
-    spark: SparkSession, data_dir: str, options: Options = Options(), *feeds: Feed
-) -> list:
+def _before_new_files(spark: SparkSession, data_dir: str, options: Options = Options()) -> list:
     """An environment built from the exports, and the landing folder where new files wait for it."""
     return run_together(
         spark,
         lambda: _published_export(spark, data_dir, options),
-        lambda: restore_landing(spark, data_dir, *feeds),
+        lambda: restore_landing(spark, data_dir),
     )

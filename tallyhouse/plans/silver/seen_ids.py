@@ -1,7 +1,8 @@
 """The ids of all stored payments, bucketed so that a new batch meets them without their shuffle.
 
 The list trails the payments table and is brought level whenever it is read. After a failure or a
-replaced day it may name a payment twice, but it never names one that was not published.
+replaced day it may name an id twice; the earliest entry is then the stored copy's. It never names
+an id that is not stored.
 """
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,13 @@ _LISTED, _EDITION, _BUCKETS = "ids listed", "id list edition", "id list buckets"
 
 def stored_copies(payments: Table, arrivals: DataFrame) -> DataFrame:
     """The arrivals whose id is stored, with that copy's `_stored_at` and `_stored_in` partition."""
-    return _seen_ids(payments).join(arrivals, _KEY)
+    return (
+        _seen_ids(payments)
+        .join(arrivals, _KEY)
+        .groupBy(arrivals.columns)
+        .agg(F.min("_stored_at"), F.min_by("_stored_in", "_stored_at"))
+        .toDF(*arrivals.columns, "_stored_at", "_stored_in")
+    )
 
 
 def forget_ids(payments: Table) -> None:

@@ -60,9 +60,23 @@ class Changes:
     """The folders that a table gained and lost. A replaced partition is whole on both sides."""
 
     table: "Table"
-    added: DataFrame
-    removed: DataFrame
-    only_added: bool
+    gained: _Contents
+    lost: _Contents
+
+    @property
+    def added(self) -> DataFrame:
+        """The rows of the gained folders."""
+        return self.table.read_folders(self.gained)
+
+    @property
+    def removed(self) -> DataFrame:
+        """The rows of the lost folders, which must not have been purged."""
+        return self.table.read_folders(self.lost)
+
+    @property
+    def only_added(self) -> bool:
+        """Whether rows were appended and no partition was replaced."""
+        return not self.lost
 
     @property
     def current(self) -> DataFrame:
@@ -148,17 +162,20 @@ class Table:
         """All rows, or those of some partitions. Later updates don't affect them."""
         if not self.version:
             raise FileNotFoundError(f"there is no table in {self.folder.path}")
-        state = self._latest
-        wanted = state.contents if partitions is None else map(str, partitions)
-        return self._read({value: state.contents.get(value, ()) for value in wanted}, state)
+        contents = self._latest.contents
+        wanted = contents if partitions is None else map(str, partitions)
+        return self.read_folders({value: contents.get(value, ()) for value in wanted})
+
+    def read_folders(self, contents: _Contents) -> DataFrame:
+        """The rows that some writes put into some partitions, under the present schema."""
+        return self._read(contents, self._latest)
 
     def changes_since(self, version: int) -> Changes:
         """How the table differs from what it was at `version`, or after the upkeep right after."""
         while version < self.version and self._load(version + 1).last_change <= version:
             version += 1
-        then, now = self._load(version), self._latest
-        gained, lost = _minus(now.contents, then.contents), _minus(then.contents, now.contents)
-        return Changes(self, self._read(gained, now), self._read(lost, now), not lost)
+        then, now = self._load(version).contents, self._latest.contents
+        return Changes(self, gained=_minus(now, then), lost=_minus(then, now))
 
     def news_for(self, reader: "Table") -> DataFrame:
         """The rows that were appended since `reader` last absorbed this table; at first, all."""

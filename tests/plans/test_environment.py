@@ -15,13 +15,15 @@ from tallyhouse.plans.gold.figures import (
 from tallyhouse.plans.lakehouse import pipeline
 from tallyhouse.plans.lakehouse.audit import FINDINGS, PROOFS, audit
 from tallyhouse.plans.lakehouse.dictionary import data_dictionary
+from tallyhouse.plans.lakehouse.jobs import lakehouse_audit
 from tallyhouse.plans.quality.controls import Controls, refresh_file_outcomes
 from tallyhouse.plans.quality.recall import recall_files
 from tallyhouse.plans.silver.customers import HISTORY
 from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.warehouse import Warehouse
-from tests.rows import change, frame, land, merchant, payment, values
+from tests.odd_export import write_export
+from tests.rows import as_line, at, change, frame, land, merchant, payment, values
 
 
 def first_delivery(landing):
@@ -64,6 +66,21 @@ def test_every_proof_can_be_broken_and_names_what_breaks_it(published, warehouse
     assert values(findings) == sorted(zip(PROOFS, units))
 
 
+def test_the_failing_proofs_show_how_far_a_run_has_come(spark, tmp_path):
+    new = {TRANSACTIONS: payment("new"), CUSTOMERS: change(2, city="Dakar")}
+    lines = [("b.json", feed.folder, 1, as_line(row), at(days=1)) for feed, row in new.items()]
+    stored = {TRANSACTIONS.export: [payment()], CUSTOMERS.export: [change(1)]}
+    report = lakehouse_audit(spark, write_export(tmp_path, {**stored, "landing_lines": lines}))
+    rows = report.collect()
+    assert len(rows) == 32
+    assert {(row.stage, row.proof): row.n_failed for row in rows if not row.holds} == {
+        ("landed", "raw_bronze"): 2,
+        ("bronze", "bronze_silver"): 1,
+        ("bronze", "customer_changes"): 1,
+        **{("silver", f"{table}_revenue"): 1 for table in ("daily", "merchant", "customer")},
+    }
+
+
 def test_the_dictionary_describes_every_published_column(published):
     rows = data_dictionary(published[0]).collect()
     columns = {(row.table_name, row.column_name): row[3:] for row in rows}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import IntegrityError
 from tallyhouse.operators.history import END, START
+from tallyhouse.plans.bronze.compaction import compact
 from tallyhouse.plans.silver import payments
 from tallyhouse.plans.silver.customers import SET_ASIDE, customer_history, refresh_customers
 from tallyhouse.plans.silver.merchants import latest_merchants
@@ -90,6 +91,14 @@ def test_merging_replaces_a_stored_payment_only_by_an_earlier_copy(spark, wareho
         assert values(payments.merge_payments(table, silver(spark, new)).read()) == wanted
 
 
+def test_a_displaced_copy_and_a_compaction_do_not_confuse_later_merges(spark, warehouse):
+    table = warehouse.table(payments.PAYMENTS)
+    for name, day in [("t1", 10), ("t1", 1), ("t2", 1), ("t1", 5), ("t2", 2)]:
+        payments.merge_payments(table, silver(spark, [payment(name, _ingested_at=at(days=day))]))
+        assert compact(warehouse, table.name) == []
+    assert values(table.read(), "_ingested_at") == [at(days=1)] * 2
+
+
 def test_a_batch_too_large_to_broadcast_still_finds_its_repeats(spark_at_scale, tmp_path, capsys):
     def batch(numbers, **shared):
         ids = (uuid5(NAMESPACE_OID, str(number)).hex for number in numbers)
