@@ -1,8 +1,9 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage is a function `(spark, docs, sf_dir) -> DataFrame` over all that its predecessor kept.
-`sf_dir` is the folder of the `documents` and `labels` tables. The operators state how they treat
-nulls, empty texts and repeated rows; all stages but the last return the columns they were given.
+`sf_dir` is the folder of the `documents` and `labels` tables. All stages but the last return the
+columns they were given, whatever their names. Texts are processed whole, a null text counts as
+empty, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,23 +19,29 @@ from tallyhouse.llm.shuffles import store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. Only the text counts."""
     scored = score_documents(_beside_row(docs, "text"), quality_model(spark, sf_dir))
     return scored.where(F.col("predicted") == 1).select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the one with the largest id."""
+    """Of equal texts, keep one row with the largest id. A null id is the smallest."""
     return drop_copies(docs)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the one with the smallest id."""
+    """Of each group of near duplicates, keep one row with the smallest id.
+
+    Null ids come last, and texts without words are near duplicates of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, drop or cut documents until every source has its budget. Repeats keep their id."""
+    """Repeat, drop or cut documents until every source has its budget. Repeats keep their id.
+
+    A null source is a source of its own, repeated rows each count, and texts without words go.
+    """
     mixed = apply_mix(standard_mix(_beside_row(docs, "doc_id", "source", "text")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -43,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and their number, `n_tokens`."""
+    """Replace each text by its `token_ids` and `n_tokens`, in place of any columns so named."""
     encoded = encode_documents(docs, Tokenizer.load(VOCABULARY))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
