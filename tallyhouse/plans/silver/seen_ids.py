@@ -8,8 +8,7 @@ an id that is not stored.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import shuffle_partitions
-from tallyhouse.sources.buckets import read_buckets, write_buckets
+from tallyhouse.sources.buckets import bucket_count, read_buckets, write_buckets
 from tallyhouse.sources.tables import Table
 
 _KEY = "transaction_id"
@@ -34,7 +33,7 @@ def forget_ids(payments: Table) -> None:
 
 def _seen_ids(payments: Table) -> DataFrame:
     notes, (latest,) = payments.absorbed, payments.progress.values()
-    buckets = notes.get(_BUCKETS) or shuffle_partitions(payments.spark)
+    buckets = notes.get(_BUCKETS) or bucket_count(payments.spark)
     path = f"{payments.folder.path}/ids/edition-{notes.get(_EDITION, 0)}-in-{buckets}-buckets"
     unlisted = payments.changes_since(notes.get(_LISTED, 0)).added.select(
         _KEY, F.col("_ingested_at").alias("_stored_at"), payments.partition.alias("_stored_in")

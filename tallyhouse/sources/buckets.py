@@ -11,6 +11,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.skew import shuffle_partitions
+
+KEY_BUCKETS_SETTING = "spark.tallyhouse.keyBuckets"
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """The buckets of a new table: as set, or else the shuffle partitions, up to two per core."""
+    default = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(KEY_BUCKETS_SETTING, str(default)))
+
 
 def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     """Add rows to the folder. Rows that are already shuffled by `key` give one file per bucket."""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.skew import shuffle_partitions
+from tallyhouse.sources.buckets import bucket_count
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import COMPRESSION
 
@@ -36,7 +36,7 @@ _Contents = Mapping[str, Sequence[str]]
 class Layout:
     """How rows are stored: by an integer `partition`, and in order of `sort_by` within it.
 
-    Both are SQL. `{buckets}` stands for the session's shuffle partitions when the table is created.
+    Both are SQL. `{buckets}` stands for the `bucket_count` when the table is created.
     If the partition is a plain column, filters on it skip whole folders.
     """
 
@@ -102,7 +102,7 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.name = self.folder.path.rsplit("/", 1)[-1]
-        partition = layout.partition.format(buckets=shuffle_partitions(spark))
+        partition = layout.partition.format(buckets=bucket_count(spark))
         self._unborn = _State(replace(layout, partition=partition), description)
         pointer = self.folder.read_text(_POINTER) if self.folder.exists(_POINTER) else ""
         self._last_seen = int(pointer or 0)

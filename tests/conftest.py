@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.session import build_session
+from tallyhouse.sources.buckets import KEY_BUCKETS_SETTING
 from tallyhouse.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
@@ -11,6 +12,7 @@ pytest.register_assert_rewrite("tests.compare")
 SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "8",
+    KEY_BUCKETS_SETTING: "8",
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC, so that any result that depends on the session's zone comes out wrong.
     "spark.sql.session.timeZone": "Pacific/Chatham",
