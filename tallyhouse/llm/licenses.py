@@ -5,12 +5,12 @@ words and word pairs. Term weights come from the templates, so a file's result d
 the rest of the corpus. Only built-in DataFrame functions are used.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import once, spare_names, whole_text
+from tallyhouse.llm.columns import once, record, spare_names, whole_text
 from tallyhouse.llm.license_templates import TEMPLATES
 from tallyhouse.llm.shuffles import salted_join, store
 
@@ -40,10 +40,13 @@ def scan_licenses(
     """
     file, folder, own, above = spare_names(files, "file", "folder", "own", "above")
     identity = F.struct("path", F.xxhash64(whole_text()).alias("version"))
-    passages = store(_passages(files.select(identity, whole_text()).toDF("file", "text"), cues))
-    matches = _best_templates(passages.select("passage").distinct(), templates, min_similarity)
+    passages = _passages(files.select(identity, whole_text()).toDF("file", "text"), cues)
+    # The templates bound the size of the index.
+    index = F.broadcast(store(_template_index(files.sparkSession, templates)))
+    vectors = store(_vectors(passages, index, len(templates), min_similarity))
+    matches = store(_best_templates(vectors.dropDuplicates(["key"]), index, min_similarity))
     declared = store(
-        salted_join(passages, store(matches), "passage", F.col("file"))
+        salted_join(vectors, matches, "key", F.col("file"))
         .groupBy("file")
         .agg(F.max(F.col("match").withField("path", F.col("file.path"))).alias("match"))
     )
@@ -79,22 +82,36 @@ def _passages(files: DataFrame, cues: str) -> DataFrame:
         files.where(text.rlike(cues) | is_licence_file)
         .withColumn("lines", once(F.split(text, "\n")))
         .withColumn("cued", once(F.array_compact(numbers)))
-        .select("file", F.explode(F.array_distinct(F.array_compact(passages))).alias("passage"))
+        .select("file", F.explode(F.array_distinct(F.array_compact(passages))).alias("text"))
     )
 
 
 def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
-    """Per `key` and `term` of its `text`, the damped count `tf`. Spelling variants are one term."""
+    """Per `key` and `term` of its `text`: the damped count `tf`, and the sum of their `squares`.
+
+    Terms are counted within the row, by sorting them, so that no text is shuffled.
+    """
     text = F.regexp_replace(F.lower("text"), r"licen[cs]e[ds]?\b", "license")
     text = F.regexp_replace(text, r"(?<=\d)\.0\b", "")
     words = F.regexp_extract_all(text, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0)
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
+    terms, ends = F.col("terms"), F.col("ends")
+    run_ends = F.filter(
+        F.sequence(F.lit(0), F.size(terms)),
+        lambda end: (end > 0) & ~F.get(terms, end - 1).eqNullSafe(F.get(terms, end)),
+    )
+    counts = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
+    squares = F.aggregate("counts", F.lit(0.0), lambda so_far, n: so_far + (1 + F.log(n)) ** 2)
     return (
         texts.select(key, once(words).alias("words"))
-        .select(key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-        .groupBy(key, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
+        .select(key, once(F.sort_array(F.concat("words", F.array_compact(pairs)))).alias("terms"))
+        .withColumn("ends", once(run_ends))
+        .withColumn("counts", once(counts))
+        .withColumn("squares", once(squares))
+        .select(key, "squares", F.inline(F.arrays_zip(F.array_distinct(terms), "counts")))
+        .toDF(key, "squares", "term", "count")
+        .withColumn("tf", 1 + F.log("count"))
     )
 
 
@@ -119,31 +136,51 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     )
 
 
-def _best_templates(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
+def _vectors(
+    passages: DataFrame, index: DataFrame, templates: int, min_similarity: float
 ) -> DataFrame:
-    """The `match` of each distinct `passage` that has one. The templates bound the index."""
-    index = F.broadcast(_template_index(passages.sparkSession, templates))
-    keyed = passages.withColumn("key", F.unhex(F.sha2("passage", 256)))
-    weights = (
-        _term_frequencies(keyed.withColumnRenamed("passage", "text"), "key")
-        .join(index, "term", "left")
-        .withColumn("weight", F.col("tf") * F.coalesce("idf", _idf(F.lit(0), len(templates))))
-        .withColumn("length", F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("key"))))
+    """Per `file` and passage: the `terms` of its unit vector that any template has, and a `key`.
+
+    No cosine can exceed the length of that part, so passages in which it is too short are left out.
+    """
+    passage = F.struct("file", F.xxhash64("text").alias("wording")).alias("passage")
+    known = F.col("known")
+
+    def summed(value: Callable[[Column], Column]) -> Column:
+        return F.aggregate(known, F.lit(0.0), lambda so_far, term: so_far + value(term) ** 2)
+
+    def unit(term: Column) -> Column:
+        return record(term=term["term"], weight=term["tf"] * term["idf"] / F.col("length"))
+
+    known_part = summed(lambda term: term["tf"] * term["idf"])
+    rest = (F.col("squares") - summed(lambda term: term["tf"])) * _idf(F.lit(0), templates) ** 2
+    return (
+        _term_frequencies(passages.select(passage, "text"), "passage")
+        .join(index.drop("postings"), "term")
+        .groupBy("passage", "squares")
+        .agg(F.sort_array(F.collect_set(F.struct("term", "tf", "idf"))).alias("known"))
+        .withColumn("length", once(F.sqrt(known_part + rest)))
+        .where(F.round(F.sqrt(known_part) / F.col("length"), 6) >= min_similarity)
+        .select("passage.file", F.transform(known, unit).alias("terms"))
+        .withColumn("key", F.unhex(F.sha2(F.to_json("terms"), 256)))
     )
+
+
+def _best_templates(vectors: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
+    """The `match` of each distinct vector's `key`, if it has one."""
     # Rounded, so that the order of a sum decides neither a tie nor the threshold.
-    cosine = F.round(F.sum(F.col("weight") / F.col("length") * F.col("unit_weight")), 6)
+    cosine = F.round(F.sum(F.col("weight") * F.col("unit_weight")), 6)
     evidence = F.round(F.col("similarity") * F.col("norm"), 4).alias("evidence")
     best = F.max_by(F.struct(evidence, "similarity", "license"), F.struct("similarity", "number"))
     return (
-        weights.select("key", "weight", "length", F.inline("postings"))
+        vectors.select("key", F.inline("terms"))
+        .join(index, "term")
+        .select("key", "weight", F.inline("postings"))
         .groupBy("key", "number", "license", "norm")
         .agg(cosine.alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("key")
         .agg(best.alias("match"))
-        .join(keyed, "key")
-        .drop("key")
     )
 
 
