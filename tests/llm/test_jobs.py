@@ -12,6 +12,7 @@ import corpus_pipeline
 from tallyhouse import crosscheck
 from tallyhouse.llm import jobs
 from tallyhouse.llm.bpe import Tokenizer
+from tallyhouse.llm.jaccard import mark_near_duplicates
 from tallyhouse.llm.shuffles import store
 from tests.compare import assert_same_rows
 from tests.llm.corpus import lowered, odd_rows, table, with_clashing_columns, words
@@ -80,7 +81,7 @@ def test_every_stage_takes_effect(spark, sample):
     raw, good, distinct, dissimilar, mixed, encoded = (docs.collect() for docs in tables)
     assert set(raw) > set(good) > set(distinct) > set(dissimilar)
     assert sorted(lowered(row.text) for row in distinct) == sorted({lowered(r.text) for r in good})
-    groups = jobs.mark_near_duplicates(tables[2]).collect()
+    groups = mark_near_duplicates(tables[2]).collect()
     assert sorted(row.doc_id for row in dissimilar) == sorted({row.component_id for row in groups})
     before, after = (sum(len(words(row.text)) for row in rows) for rows in (dissimilar, mixed))
     assert after == pytest.approx(1.5 * before, abs=10)
@@ -98,3 +99,11 @@ def test_a_stage_returns_the_columns_it_was_given(spark, sample, name, stage, ro
     output = stage(spark, docs, sample)
     assert output.dtypes == docs.dtypes
     assert {value for row in output.collect() for value in row[4:]} == ({"mine"} if rows else set())
+
+
+@pytest.mark.parametrize("rows", [odd_rows()[:-1], []], ids=["odd", "empty"])
+def test_the_last_stage_encodes_every_row(spark, sample, rows):
+    docs = with_clashing_columns(table(spark, rows)).withColumn("n_tokens", F.lit("mine"))
+    encoded = corpus_pipeline.tokenize(spark, docs, sample).collect()
+    found = Counter((row.doc_id, row.n_tokens > 0) for row in encoded)
+    assert found == Counter((doc_id, bool(text)) for doc_id, text, *_ in rows)
