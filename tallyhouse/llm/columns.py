@@ -1,5 +1,6 @@
 """Column expressions on documents, and ways to add columns beside those of the caller."""
 
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +69,11 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """`withColumns`, but as with `once` no later step can cause them to be computed again."""
+    return rows.drop(*columns).select("*", F.inline(F.array(record(**columns))))
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     (held,) = spare_names(rows, "fields")

@@ -12,7 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import BLANKS, WORD, once, record, spare_names, whole_text, words_of
+from tallyhouse.llm.columns import (
+    BLANKS,
+    WORD,
+    once,
+    spare_names,
+    whole_text,
+    with_columns_once,
+    words_of,
+)
 from tallyhouse.llm.shuffles import store
 
 # The first class is what most of any prose consists of; its ASCII part is quick to match. Capitals
@@ -21,18 +29,20 @@ _PLAIN_ASCII = "[a-z ]+"
 _PLAIN = rf"[{BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
 _RARER_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"""[.,;:?'"()\p{N}\p{Pd}\p{Pi}\p{Pf}、。，]+""")
 _CLASS_COUNT = len(_RARER_CLASSES) + 2
-_SYMBOL = "[#*$%&|<>]"
+_NO_SYMBOL = "[^#*$%&|<>]+"
 
 
 @dataclass(frozen=True)
 class References:
     """Per `lang`: the `characters` histogram, the `common_words` and their `word_shares`.
 
-    `any_language` is the character histogram for documents whose language has no row.
+    `any_language` is the character histogram for documents whose language has no row, and
+    `width` the most common words that a language has.
     """
 
     languages: DataFrame
     any_language: list[float]
+    width: int
 
 
 def learn_references(
@@ -43,11 +53,12 @@ def learn_references(
     A class's share is its median over the documents, so a minority of junk does not shift it. The
     common words are the most frequent ones that consist of letters.
     """
-    counts = F.col("counts")
-    shares = (F.round(counts[number] / _sum(counts), 3) for number in range(_CLASS_COUNT))
+    length = F.col("length")
+    shares = (F.round(count / length, 3) for count in _class_counts(length, F.col("unusual")))
     characters = store(
         docs.where(whole_text() != "")
-        .select("lang", once(_class_counts(whole_text())).alias("counts"))
+        .select("lang", F.length(whole_text()), once(_unusual_characters(whole_text())))
+        .toDF("lang", "length", "unusual")
         .rollup("lang")
         .agg(
             F.grouping("lang").cast("boolean").alias("is_overall"),
@@ -80,7 +91,8 @@ def learn_references(
         )
     )
     overall = characters.where("is_overall").first()
-    return References(store(languages), overall.characters if overall else [1.0] * _CLASS_COUNT)
+    any_language = overall.characters if overall else [1.0] * _CLASS_COUNT
+    return References(store(languages), any_language, common_words)
 
 
 @dataclass(frozen=True)
@@ -104,22 +116,7 @@ class QualityRules:
         Where `lang` is null or has no reference, `word_distance` is null and the characters alone
         decide. Rows are judged on their own, so null ids and repeated rows need no rule.
         """
-        words, reference = spare_names(docs, "words", "reference")
-        described = references.languages.select(F.struct("*").alias(reference))
-        text, n_words, language = whole_text(), F.col("n_words"), F.col(reference)
-        usual_characters = F.coalesce(language["characters"], F.lit(references.any_language))
-        common = F.transform(
-            language["common_words"], lambda word: n_words - F.size(F.array_remove(words, word))
-        )
-        word_counts = _with_rest(common, n_words)
-        measures = {
-            "word_chars": F.length(F.concat_ws("", words)).cast("long"),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
-            "n_dup_lines": _repeated_lines(text).cast("long"),
-            "n_repeat_words": _words_in_repeated_trigrams(F.col(words)).cast("long"),
-            "character_distance": jensen_shannon(_class_counts(text), usual_characters),
-            "word_distance": jensen_shannon(word_counts, language["word_shares"]),
-        }
+        n_words = F.col("n_words")
         base_failed = (n_words < self.min_words) | (
             100 * F.col("n_repeat_words") > self.max_repeated_percent * n_words
         )
@@ -133,16 +130,7 @@ class QualityRules:
             & within("character_distance", self.max_character_distance, self.character_noise)
             & within("word_distance", self.max_word_distance, self.word_noise)
         )
-        return (
-            docs.join(described, F.col("lang") == language["lang"], "left")
-            .withColumn(words, once(words_of(text)))
-            .withColumn("n_words", F.size(words).cast("long"))
-            .withColumn(words, once(record(**measures)))
-            .withColumns({name: F.col(words)[name] for name in measures})
-            .withColumn("base_failed", base_failed)
-            .withColumn("kept", kept)
-            .drop(words, reference)
-        )
+        return _measured(docs, references).withColumns({"base_failed": base_failed, "kept": kept})
 
 
 def jensen_shannon(counts: Column, other_counts: Column) -> Column:
@@ -157,6 +145,36 @@ def jensen_shannon(counts: Column, other_counts: Column) -> Column:
     return F.sqrt(F.abs(_sum(terms)) / 2)
 
 
+def _measured(docs: DataFrame, references: References) -> DataFrame:
+    working = spare_names(docs, "lang", "usual", "common", "shares", "words", "unusual")
+    lang, usual_characters, common, word_shares, words, unusual = map(F.col, working)
+    classes, common_counts = spare_names(docs, "classes", "counts")
+    text, n_words = whole_text(), F.size(words).cast("long")
+    others = (F.array_remove(words, F.get(common, place)) for place in range(references.width))
+    # Spark compiles only what has no lambda, so these are computed in a step of their own.
+    plain = {
+        "n_words": n_words,
+        "word_chars": F.length(F.concat_ws("", words)).cast("long"),
+        "n_symbols": F.length(F.regexp_replace(unusual, _NO_SYMBOL, "")).cast("long"),
+        classes: F.array(*_class_counts(F.length(text), unusual)),
+        common_counts: F.array(*(n_words - F.array_size(rest) for rest in others)),
+    }
+    word_counts = _with_rest(F.array_compact(common_counts), n_words)
+    derived = {
+        "n_dup_lines": _repeated_lines(text).cast("long"),
+        "n_repeat_words": _words_in_repeated_trigrams(words).cast("long"),
+        "character_distance": jensen_shannon(F.col(classes), usual_characters),
+        "word_distance": jensen_shannon(word_counts, word_shares),
+    }
+    *described, words_name, unusual_name = working
+    rows = docs.join(references.languages.toDF(*described), F.col("lang") == lang, "left")
+    rows = rows.withColumn(described[1], F.nvl(usual_characters, F.lit(references.any_language)))
+    split = {words_name: words_of(text), unusual_name: _unusual_characters(text)}
+    for step in (split, plain, derived):
+        rows = with_columns_once(rows, step)
+    return rows.drop(*working, classes, common_counts)
+
+
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, however often the body and its lambdas use it."""
     return F.transform(F.array(value), body)[0]
@@ -178,13 +196,15 @@ def _with_rest(counts: Column, total: Column) -> Column:
     return _using(listed, lambda some: F.array_append(some, total - _sum(some)))
 
 
-def _class_counts(text: Column) -> Column:
-    def count(rest: Column) -> Column:
-        rarer = (F.length(rest) - F.length(F.regexp_replace(rest, c, "")) for c in _RARER_CLASSES)
-        return F.array(F.length(text) - F.length(rest), *rarer)
+def _unusual_characters(text: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(text, _PLAIN_ASCII, ""), _PLAIN, "")
+
 
-    unusual = F.regexp_replace(F.regexp_replace(text, _PLAIN_ASCII, ""), _PLAIN, "")
-    return _with_rest(_using(unusual, count), F.length(text))
+def _class_counts(length: Column, unusual: Column) -> list[Column]:
+    rest = F.length(unusual)
+    rarer = (rest - F.length(F.regexp_replace(unusual, each, "")) for each in _RARER_CLASSES)
+    symbols = F.length(F.regexp_replace(unusual, "|".join(_RARER_CLASSES), ""))
+    return [length - rest, *rarer, symbols]
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -219,9 +239,11 @@ def _with_equal_neighbour(entries: Column, key_of: Callable[[Column], Column]) -
     """The entries whose key occurs twice. They must sort by that key first."""
 
     def select(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return key_of(entry).isin(*(key_of(F.get(ordered, index + step)) for step in (-1, 1)))
+        def equals_next(place: Column) -> Column:
+            return key_of(F.get(ordered, place)) == key_of(F.get(ordered, place + 1))
 
-        return F.filter(ordered, has_twin)
+        firsts = F.filter(F.sequence(F.lit(0), F.size(ordered)), equals_next)
+        places = F.flatten(F.transform(firsts, lambda place: F.array(place, place + 1)))
+        return F.transform(F.array_distinct(places), lambda place: F.get(ordered, place))
 
     return _using(F.sort_array(entries), select)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.quality_rules import QualityRules, jensen_shannon, learn_references
+from tallyhouse.llm.shuffles import store
 from tests.llm.corpus import junk, numbered, odd_rows, prose, table, words
 
 
@@ -60,3 +61,10 @@ def test_common_words_count_only_where_the_language_is_known(spark):
     rows = judged(table(spark, [(n, prose(n, 200)) for n in range(40)] + strays))[40:]
     assert [row.kept for row in rows] == [False, True, True, False]
     assert [row.word_distance is None for row in rows] == [False, True, True, True]
+
+
+@pytest.mark.parametrize("condition", ["kept", "NOT base_failed", "word_distance < 1"])
+def test_any_result_can_filter_on_its_own(spark, condition):
+    docs = store(numbered(spark, [None, *(prose(seed, 200) for seed in range(12))]))
+    judged = QualityRules().apply(docs, learn_references(docs))
+    assert judged.where(condition).select("doc_id").count() == 12
