@@ -13,7 +13,7 @@ import base64
 import heapq
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -37,9 +37,9 @@ _PIECE_START = regex.compile(r"(?<=\S)\s")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 
 # A token sequence is held as bytes, four per id, which are compact and quick to concatenate.
-_ID_FORMAT, _ID_BYTES = "<i", 4
+_ID_FORMAT, _ID_BYTES = "i", 4
 _LEAF_BYTES, _LEAF_CHARACTERS, _LEAF_IDS = 8, 1 << 16, 1 << 10
-_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 250_000, 32
+_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 600_000, 32
 
 
 class Tokenizer:
@@ -67,7 +67,7 @@ class Tokenizer:
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of the tokens; an id outside the vocabulary raises a KeyError."""
         if len(ids) <= _LEAF_IDS:
-            return b"".join(map(self._spellings.__getitem__, np.asarray(ids).tolist()))
+            return self._spelled(np.asarray(ids).tolist())
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
@@ -81,7 +81,7 @@ class Tokenizer:
 
     @cached_property
     def _spaced_words(self) -> dict[str, bytes]:
-        return _Memo(lambda word: self._encode_pieces(" " + word))
+        return _Memo(self._encode_spaced_word)
 
     @cached_property
     def _pieces(self) -> dict[str, bytes]:
@@ -93,7 +93,10 @@ class Tokenizer:
 
     @cached_property
     def _windows(self) -> dict[bytes, bytes]:
-        return _Memo(lambda ids: self._merge(self.decode(np.frombuffer(ids, _ID_FORMAT))))
+        return _Memo(lambda ids: self._merge(self._spelled(memoryview(ids).cast(_ID_FORMAT))))
+
+    def _spelled(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self._spellings.__getitem__, ids))
 
     def _encode_text(self, text: str) -> bytes:
         if len(text) > _LEAF_CHARACTERS and (cut := _PIECE_START.search(text, len(text) // 2)):
@@ -103,6 +106,9 @@ class Tokenizer:
         first, *others = text.split(" ")
         return self._encode_pieces(first) + b"".join(map(self._spaced_words.__getitem__, others))
 
+    def _encode_spaced_word(self, word: str) -> bytes:
+        return self._encode_piece(" " + word) if word.isalpha() else self._encode_pieces(" " + word)
+
     def _encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
 
