@@ -42,7 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source of its own, repeated rows each count, and texts without words go.
     """
-    mixed = apply_mix(standard_mix(_beside_row(docs, "doc_id", "source", "text")))
+    rows = _beside_row(docs, "doc_id", "source", "text")
+    # The text would otherwise go through the shuffle twice.
+    mixed = apply_mix(standard_mix(rows.withColumn("row", rows.row.withField("text", F.lit("")))))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
