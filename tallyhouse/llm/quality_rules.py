@@ -30,6 +30,7 @@ _PLAIN = rf"[{BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
 _RARER_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"""[.,;:?'"()\p{N}\p{Pd}\p{Pi}\p{Pf}、。，]+""")
 _CLASS_COUNT = len(_RARER_CLASSES) + 2
 _NO_SYMBOL = "[^#*$%&|<>]+"
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,9 @@ def learn_references(
     """Describe each language that has `min_documents`, from all of its documents.
 
     A class's share is its median over the documents, so a minority of junk does not shift it. The
-    common words are the most frequent ones that consist of letters.
+    common words are the most frequent ones that consist of letters. Their counts and shares are
+    medians over five folds of the corpus. Equal texts share a fold, so neither a huge group of
+    copies nor one huge text can become the norm.
     """
     length = F.col("length")
     shares = (F.round(count / length, 3) for count in _class_counts(length, F.col("unusual")))
@@ -66,30 +69,8 @@ def learn_references(
             F.array(*map(F.median, shares)).alias("characters"),
         )
     )
-    frequencies = store(
-        docs.select("lang", F.explode(words_of(whole_text())).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-    )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    commonest = (
-        frequencies.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= common_words)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("commonest"))
-    )
-    languages = (
-        characters.where(F.col("documents") >= min_documents)
-        .join(commonest, "lang")
-        .join(frequencies.groupBy("lang").agg(F.sum("count").alias("words")), "lang")
-        .select(
-            "lang",
-            "characters",
-            F.col("commonest.word").alias("common_words"),
-            _shares(_with_rest(F.col("commonest.count"), F.col("words"))).alias("word_shares"),
-        )
-    )
+    described = characters.where(F.col("documents") >= min_documents).select("lang", "characters")
+    languages = described.join(_common_words(docs, common_words), "lang")
     overall = characters.where("is_overall").first()
     any_language = overall.characters if overall else [1.0] * _CLASS_COUNT
     return References(store(languages), any_language, common_words)
@@ -145,6 +126,33 @@ def jensen_shannon(counts: Column, other_counts: Column) -> Column:
     return F.sqrt(F.abs(_sum(terms)) / 2)
 
 
+def _common_words(docs: DataFrame, how_many: int) -> DataFrame:
+    """Per `lang`: its `common_words`, and the `word_shares` of each of them and of all others."""
+    counts, folds = F.col("counts"), range(_FOLDS)
+    frequencies = store(
+        docs.select("lang", "text", F.pmod(F.xxhash64(whole_text()), F.lit(_FOLDS)).alias("fold"))
+        .select("lang", "fold", F.explode(words_of(whole_text())).alias("word"))
+        .groupBy("lang", "word")
+        .agg(F.array(*(F.count_if(F.col("fold") == fold) for fold in folds)).alias("counts"))
+    )
+    totals = F.array(*(F.sum(counts[fold]) for fold in folds)).alias("totals")
+    commonest_first = Window.partitionBy("lang").orderBy(_low_median(counts).desc(), "word")
+    share = _low_median(F.array_compact(F.zip_with(counts, "totals", F.try_divide)))
+    return (
+        frequencies.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") <= how_many)
+        .join(frequencies.groupBy("lang").agg(totals), "lang")
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("word", share.alias("share")))).alias("common"))
+        .select(
+            "lang",
+            F.col("common.word").alias("common_words"),
+            _with_rest(F.col("common.share"), F.lit(1)).alias("word_shares"),
+        )
+    )
+
+
 def _measured(docs: DataFrame, references: References) -> DataFrame:
     working = spare_names(docs, "lang", "usual", "common", "shares", "words", "unusual")
     lang, usual_characters, common, word_shares, words, unusual = map(F.col, working)
@@ -184,6 +192,10 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def _low_median(values: Column) -> Column:
+    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
+
+
 def _shares(counts: Column) -> Column:
     def divide(values: Column) -> Column:
         return F.zip_with(values, F.array_repeat(_sum(values), F.size(values)), F.try_divide)
@@ -192,8 +204,10 @@ def _shares(counts: Column) -> Column:
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
-    listed = counts.cast("array<double>")
-    return _using(listed, lambda some: F.array_append(some, total - _sum(some)))
+    def completed(some: Column) -> Column:
+        return F.array_append(some, F.greatest(total - _sum(some), F.lit(0.0)))
+
+    return _using(counts.cast("array<double>"), completed)
 
 
 def _unusual_characters(text: Column) -> Column:

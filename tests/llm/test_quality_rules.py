@@ -54,6 +54,12 @@ def test_junk_goes_and_prose_stays_from_fifty_words(spark):
     assert [row.kept for row in rows] == [n % 5 > 0 for n in range(300)] + [False, True]
 
 
+@pytest.mark.parametrize("spam", [[junk(3, 200)] * 50, [junk(3, 10_000)]], ids=["copies", "long"])
+def test_one_dominant_text_does_not_become_the_norm(spark, spam):
+    rows = judged(numbered(spark, [*(prose(seed, 200) for seed in range(100)), *spam]))
+    assert [row.kept for row in rows] == [True] * 100 + [False] * len(spam)
+
+
 def test_common_words_count_only_where_the_language_is_known(spark):
     keywords = " ".join(word for word in prose(1, 600).split() if len(word) > 5)
     strays = [(100, keywords, "en"), (101, keywords, "xx"), (102, keywords, None)]
