@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Words, chunks, covered, first_of_run, run_starts
-from tallyhouse.llm.columns import owner, spare_names, whole_text, with_fields
+from tallyhouse.llm.columns import spare_names, whole_text, with_fields
 from tallyhouse.llm.shuffles import salted_join, store
 
 _PASSAGES_PER_BLOCK = 256
@@ -52,9 +52,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError("the window must hold at least one word")
     key, found = spare_names(docs, "owner", "found")
+    version = _version()
     # Both joins read this table, so that a plain corpus is shuffled only once for them.
-    keyed = docs.withColumn(key, owner())
-    version = F.xxhash64(whole_text())
+    keyed = docs.withColumn(key, _owner(version))
     passages = (
         keyed.join(_repeated_anchors(docs, window).toDF(key, found), key)
         .select(F.col("doc_id").cast("long"), version, whole_text(), found)
@@ -67,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     by_window = F.when(F.isnull("words"), place).otherwise(F.xxhash64("words"))
     factors = (
         _parse(runs, by_window, F.lit(False), window)
-        .groupBy(F.coalesce("doc_id", "version").alias(key))
+        .groupBy(_owner(F.col("version")).alias(key))
         .agg(F.collect_list(F.struct("version", "start", "length")).alias(found))
     )
     own_factors = F.filter(found, lambda factor: factor["version"] == F.col(key))
@@ -76,11 +76,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     return with_fields(joined, remove(whole_text(), own_factors)).drop(key, found)
 
 
+def _version() -> Column:
+    return F.xxhash64(whole_text())
+
+
+def _owner(version: Column) -> Column:
+    """A join key that leads back to one document, however many texts share its id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), version)
+
+
 def _repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
     """Per owner, its anchors that occur more than once, each with its number of `blocks`."""
-    anchors = docs.select(owner().alias("owner"), whole_text().alias("text")).mapInArrow(
-        partial(_list_anchors, window=window), "owner long, anchor long"
-    )
+    texts = docs.select(_owner(_version()), whole_text()).toDF("owner", "text")
+    anchors = texts.mapInArrow(partial(_list_anchors, window=window), "owner long, anchor long")
     repeated = store(anchors.groupBy("anchor").count().where(F.col("count") > 1))
     blocks = F.ceil(F.col("count") / F.greatest(F.sqrt("count"), F.lit(_PASSAGES_PER_BLOCK)))
     return store(

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tallyhouse.llm.substrings import remove_repeated_passages
+from tallyhouse.llm.substrings import _repeated_anchors, remove_repeated_passages
 from tests.llm.corpus import numbered, odd_rows, prose, table, words
 
 
@@ -64,3 +64,11 @@ def test_the_corpus_is_shuffled_once(spark_at_scale, tmp_path):
     cleaned = remove_repeated_passages(spark_at_scale.read.parquet(path).select("doc_id", "text"))
     cleaned.collect()
     assert "ReusedExchange" in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_texts_under_one_id_are_never_gathered_in_one_row(spark_at_scale):
+    texts = [f"{prose(seed, 40)} number{seed} {prose(999, 30)}" for seed in range(300)]
+    docs = table(spark_at_scale, [(7, text) for text in texts])
+    assert _repeated_anchors(docs, 20).count() == len(texts)
+    removed = sorted(row.n_removed for row in remove_repeated_passages(docs).collect())
+    assert removed == [0] + [30] * (len(texts) - 1)
