@@ -14,11 +14,12 @@ from tallyhouse.functions.hashing import digest
 from tallyhouse.operators.history import END, START, overlapping_periods
 from tallyhouse.operators.incremental import without
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.quality import reconcile
 from tallyhouse.plans.quality.controls import Controls
 from tallyhouse.plans.quality.gate import admitted
 from tallyhouse.plans.silver.customers import HISTORY, carried_fields, customer_history
-from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, clean_payments, rejected
+from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, clean_payments_in_place, rejected
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
@@ -91,7 +92,7 @@ def _payment_files(warehouse: Warehouse, claim: str, **more: DataFrame) -> DataF
 
 def _rows_are_routed(warehouse: Warehouse) -> DataFrame:
     rows = admitted(warehouse, warehouse.read(TRANSACTIONS.bronze_table))
-    due = {"kept": clean_payments(rows), "rejected": rejected(classify(rows))}
+    due = {"kept": clean_payments_in_place(rows), "rejected": rejected(classify(rows))}
     return _payment_files(warehouse, "silver = kept AND quarantined = rejected", **due)
 
 
@@ -104,7 +105,10 @@ def _rows_are_accounted_for(warehouse: Warehouse) -> DataFrame:
 
 
 def _ids_are_unique(warehouse: Warehouse) -> DataFrame:
-    ids = warehouse.read(PAYMENTS).groupBy("transaction_id").count()
+    stored = warehouse.read(PAYMENTS).select("transaction_id")
+    repeats = Sieve.of_repeats(stored, stored.columns)
+    sole = repeats.passed(stored).withColumn("count", F.lit(1))
+    ids = sole.union(repeats.caught(stored).groupBy("transaction_id").count())
     return _claims(ids, "no_duplicates", "transaction_id", "count = 1")
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
+from tallyhouse.plans.lakehouse import audit
 from tallyhouse.plans.silver import payments
 from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.plans.star import versions
@@ -70,3 +71,13 @@ def test_a_restated_day_shuffles_only_its_moved_facts(session, warehouse, delive
     shuffled = rows_reaching(versions, "without")
     assert values(refresh_star(warehouse).read(), "customer_start_at") == [1] * 299 + [2]
     assert shuffled == [1]
+
+
+def test_an_audit_shuffles_only_repeated_ids(session, warehouse, deliver, rows_reaching):
+    deliver(TRANSACTIONS, [*MANY, EARLIER_COPY])
+    stored = payments.refresh_payments(warehouse)
+    shuffled = rows_reaching(payments, "first_copies")
+    assert values(audit._rows_are_routed(warehouse), "holds") == [True]
+    assert shuffled == [2]
+    stored.append(silver(session, [EARLIER_COPY]))
+    assert values(audit._ids_are_unique(warehouse), "holds") == [False] + [True] * 299
