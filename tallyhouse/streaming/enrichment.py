@@ -34,7 +34,7 @@ def stream_enriched_payments(warehouse: Warehouse, bronze: DataFrame, changes: D
             return rows.where(F.col(name).isNotNull()).select(f"{name}.*")
 
         def apply_payments() -> None:
-            absorb(warehouse, classify(side("payment")), progress)
+            absorb(warehouse, classify(side("payment")), progress, raw=side("payment"))
 
         def apply_changes() -> None:
             warehouse.table(CUSTOMERS.bronze_table).append(side("change"), progress)

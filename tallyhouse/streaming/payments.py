@@ -33,7 +33,7 @@ def stream_payments(
     """Merge each batch into the payments and the quarantine, `then` refresh what follows them."""
 
     def handle(rows: DataFrame, progress: Progress) -> None:
-        absorb(warehouse, classify(rows), progress)
+        absorb(warehouse, classify(rows), progress, raw=rows)
         warehouse.run_together(*then)
 
     # Another job may have merged batches that these followers have not seen yet.

@@ -7,6 +7,7 @@ from tallyhouse.plans.lakehouse import audit
 from tallyhouse.plans.silver import payments
 from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.plans.star import versions
+from tallyhouse.plans.star.dimensions import refresh_dim_customer
 from tallyhouse.plans.star.facts import refresh_star
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.warehouse import Warehouse
@@ -81,3 +82,15 @@ def test_an_audit_shuffles_only_repeated_ids(session, warehouse, deliver, rows_r
     assert shuffled == [2]
     stored.append(silver(session, [EARLIER_COPY]))
     assert values(audit._ids_are_unique(warehouse), "holds") == [False] + [True] * 299
+
+
+def test_changes_after_all_payments_shuffle_none(session, warehouse, deliver, rows_reaching):
+    deliver(CUSTOMERS, OPENINGS)
+    published = refresh_dim_customer(warehouse).version
+    moves = [change(20, customer_id=row["customer_id"], city="Dakar") for row in MANY]
+    deliver(CUSTOMERS, [*moves, change(5, customer_id="c1", city="Nice")])
+    changes = refresh_dim_customer(warehouse).changes_since(published)
+    stored = silver(session, MANY).selectExpr("*", "'exact' AS version_match")
+    shuffled = rows_reaching(versions, "lookup")
+    assert values(versions.overtaken(stored, changes), "transaction_id") == ["t1"]
+    assert shuffled == [1]
