@@ -10,6 +10,7 @@ from tallyhouse.functions.parsing import salvage_field
 from tallyhouse.operators.history import START
 from tallyhouse.operators.joins import flag_known, lookup, union_all
 from tallyhouse.operators.ordered import OrderedGroups, total
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.bronze.ingest import UNMAPPED, added_columns
 from tallyhouse.plans.gold.figures import CUSTOMER_360
 from tallyhouse.plans.privacy.roles import ROLES, view_table
@@ -19,7 +20,7 @@ from tallyhouse.plans.star.dimensions import DIM_CUSTOMER
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMER_FIELDS, CUSTOMERS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Placed, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 PERSONAL_COLUMNS = ("full_name", "phone", "_rescued_data", UNMAPPED)
@@ -60,7 +61,8 @@ def erase_closed_customers(warehouse: Warehouse) -> DataFrame:
     log, history = warehouse.table(CUSTOMERS.bronze_table), warehouse.table(HISTORY)
     closed = materialize(closed_customers(log.read()))
     carried = customers.carried_fields(history.read()) if history.version else []
-    run_together(warehouse.spark, *(partial(_erase, table, closed, carried) for table in existing))
+    erase = partial(_erase, closed=closed, owners=Sieve.of(closed.toDF("_owner")), carried=carried)
+    run_together(warehouse.spark, *(partial(erase, table) for table in existing))
     if leftovers := [folder for table in existing for folder in table.purge()]:
         raise IncompleteErasure(leftovers)
     return closed
@@ -76,7 +78,7 @@ def with_erased_flag(history: DataFrame, log: DataFrame) -> DataFrame:
     return marked.select(*history.columns, F.isnotnull(ERASURE).alias("erased"))
 
 
-def _erase(table: Table, closed: DataFrame, carried: Sequence[str]) -> None:
+def _erase(table: Table, closed: DataFrame, owners: Sieve, carried: Sequence[str]) -> None:
     # Nobody has vetted the columns that the source added, so they count as personal.
     added, owner = carried if table.name in (HISTORY, CUSTOMER_360) else [], F.col("customer_id")
     if "_rescued_data" in table.columns:
@@ -90,7 +92,8 @@ def _erase(table: Table, closed: DataFrame, carried: Sequence[str]) -> None:
         is_pending = F.isnull(ERASURE) if ERASURE in table.columns else F.lit(True)
 
     def flagged(rows: DataFrame) -> DataFrame:
-        rows = flag_known(rows.withColumn("_owner", owner), closed.toDF("_owner"), "_owner", "_due")
+        rows = owners.caught(rows.withColumn("_owner", owner))
+        rows = flag_known(rows, closed.toDF("_owner"), "_owner", "_due")
         return rows.withColumn("_due", F.col("_due") & is_pending).drop("_owner")
 
     if partitions := table.partitions_of(flagged(table.read()).where("_due")):
@@ -100,7 +103,8 @@ def _erase(table: Table, closed: DataFrame, carried: Sequence[str]) -> None:
             due = _with_ranks(due, carried).withColumn(ERASURE, F.lit(table.version))
         blanked = due.withColumns(dict.fromkeys(personal, F.lit(None).cast("string")))
         erased = union_all([rows.where("NOT _due"), blanked]).drop("_due")
-        table.replace(partitions, erased, is_upkeep=True)
+        others = owners.passed(table.read(partitions).withColumn("_owner", owner)).drop("_owner")
+        table.replace(partitions, Placed(others, erased), is_upkeep=True)
 
 
 def _with_ranks(changes: DataFrame, carried: Sequence[str]) -> DataFrame:

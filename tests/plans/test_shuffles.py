@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.plans.lakehouse import audit
+from tallyhouse.plans.privacy import erasure
 from tallyhouse.plans.silver import payments
 from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.plans.star import versions
@@ -94,3 +95,12 @@ def test_changes_after_all_payments_shuffle_none(session, warehouse, deliver, ro
     shuffled = rows_reaching(versions, "lookup")
     assert values(versions.overtaken(stored, changes), "transaction_id") == ["t1"]
     assert shuffled == [1]
+
+
+def test_an_erasure_shuffles_only_closed_accounts(warehouse, deliver, rows_reaching):
+    log = deliver(CUSTOMERS, [*OPENINGS, change(2, "DELETE", customer_id="c1")])
+    shuffled = rows_reaching(erasure, "flag_known")
+    erasure.erase_closed_customers(warehouse)
+    assert values(log.read().where("phone IS NULL"), "customer_id") == ["c1", "c1"]
+    assert log.read().count() == 301
+    assert set(shuffled) == {2}
