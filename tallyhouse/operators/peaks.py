@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import whole_periods
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.sources.scratch import materialize
 
 
@@ -20,14 +21,14 @@ def near_crowds(
     """
     rows = rows.withColumn("_block", whole_periods(F.unix_micros(time), period))
     around = F.explode(F.sequence(F.col("_block") - 1, F.col("_block") + 1))
-    busy = (
+    busy = materialize(
         rows.groupBy(*keys, "_block")
         .count()
         .where(2 * F.col("count") >= at_least)
         .select(*keys, around.alias("_block"))
         .distinct()
     )
-    crowded = lookup(rows, materialize(busy), [*keys, "_block"], "left_semi")
+    crowded = lookup(Sieve.of(busy).caught(rows), busy, [*keys, "_block"], "left_semi")
     return materialize(crowded.drop("_block"))
 
 

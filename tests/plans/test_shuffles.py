@@ -2,7 +2,9 @@
 
 import pytest
 
+from tallyhouse.operators import peaks
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
+from tallyhouse.plans.fraud.rules import BurstRule
 from tallyhouse.plans.lakehouse import audit
 from tallyhouse.plans.privacy import erasure
 from tallyhouse.plans.silver import payments
@@ -12,7 +14,7 @@ from tallyhouse.plans.star.dimensions import refresh_dim_customer
 from tallyhouse.plans.star.facts import refresh_star
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.warehouse import Warehouse
-from tests.rows import at, change, frame, merchant, payment, silver, values
+from tests.rows import at, change, frame, iso, merchant, payment, silver, values
 
 # Made up for the tests: one payment by each of many customers, and an earlier copy of one.
 MANY = [payment(f"t{number}", customer_id=f"c{number}") for number in range(300)]
@@ -104,3 +106,10 @@ def test_an_erasure_shuffles_only_closed_accounts(warehouse, deliver, rows_reach
     assert values(log.read().where("phone IS NULL"), "customer_id") == ["c1", "c1"]
     assert log.read().count() == 301
     assert set(shuffled) == {2}
+
+
+def test_quiet_customers_are_not_joined_to_the_busy_periods(session, rows_reaching):
+    burst = [payment(f"b{number}", event_ts=iso(seconds=number)) for number in range(10)]
+    shuffled = rows_reaching(peaks, "lookup")
+    assert values(BurstRule().flag(silver(session, MANY + burst)), "n_burst") == [10] * 10
+    assert set(shuffled) == {10}
