@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.metrics import MONEY_TYPE, is_success
 from tallyhouse.operators.incremental import Derivation, only
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.quality.expectations import METRICS, expectation_metrics
 from tallyhouse.plans.quality.gate import HELD, admitted, hold_spoiled_files
 from tallyhouse.plans.quality.repair import RELEASED, replay_quarantine
@@ -76,7 +77,7 @@ def _file_outcomes(
         "n_held": held,
         "n_quarantined": quarantine,
         "n_silver": payments,
-        "n_released": only(payments, released),
+        "n_released": only(Sieve.of(released).caught(payments), released),
     }
     counts = (
         rows.groupBy("_source_file").agg(F.count("*").alias(name)) for name, rows in counted.items()

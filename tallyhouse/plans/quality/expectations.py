@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.metrics import ratio
 from tallyhouse.operators.checks import IntegrityError
 from tallyhouse.operators.joins import side_by_side
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.profiling.profiles import unknown_merchants
 from tallyhouse.plans.quality.changes import stale_changes
 from tallyhouse.plans.silver.validation import COMMA_AMOUNT, LATE_ARRIVAL, REJECTIONS, classify
@@ -58,16 +59,19 @@ def require_within(metrics: DataFrame, max_shares: Mapping[str, float]) -> None:
 
 
 def _payment_counts(payments: DataFrame) -> DataFrame:
-    """The number of rows, of valid repeats and of breaches of each row rule, in one pass.
+    """The number of rows, of valid repeats and of breaches of each row rule, parsing rows once.
 
-    Every row is counted once under its set of faults, a bit each, and once under its id if valid.
+    Every row is counted under its set of faults, a bit each. A valid one whose id may be repeated
+    is also counted under that id.
     """
     rules = dict(enumerate([*REJECTIONS, LATE_ARRIVAL, COMMA_AMOUNT]))
     faults = sum(rule.is_broken().cast("int") * 2**bit for bit, rule in rules.items())
     valid_id = F.when(F.col("is_valid"), F.col("transaction_id"))
+    repeats = Sieve.of_repeats(payments, ["transaction_id"])
     counted = (
-        classify(payments)
+        classify(repeats.caught(payments))
         .select(faults.alias("faults"), valid_id.alias("valid_id"))
+        .union(classify(repeats.passed(payments)).select(faults, F.lit(None)))
         .groupingSets([["faults"], ["valid_id"]], "faults", "valid_id")
         .agg(F.count("*").alias("n_rows"))
     )

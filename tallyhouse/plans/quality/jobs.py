@@ -61,13 +61,10 @@ def dq_strict_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows what would be lost by holding the source to the letter of its terms.
     """
-    classified = classify(
-        TRANSACTIONS.read(spark, data_dir),
-        reject_commas=True,
-        known_merchants=MERCHANTS.read(spark, data_dir),
-    )
+    rows = TRANSACTIONS.read(spark, data_dir)
+    classified = classify(rows, reject_commas=True, known_merchants=MERCHANTS.read(spark, data_dir))
     warehouse = Warehouse.fresh(spark)
-    payments.absorb(warehouse, classified)
+    payments.absorb(warehouse, classified, raw=rows)
     return payments.quarantine_report(warehouse.read(payments.QUARANTINE))
 
 

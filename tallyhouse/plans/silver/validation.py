@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DAY
 from tallyhouse.functions.parsing import parse_amount, parse_time
-from tallyhouse.operators.joins import flag_known
 from tallyhouse.operators.rules import Rule, apply_rules
+from tallyhouse.operators.sieve import flag_mostly_known
 
 STATUSES = ("SUCCESS", "FAILED", "PENDING")
 
@@ -47,7 +47,7 @@ def classify(
     if reject_commas:
         rules.append(_rejection("amount_virgule", COMMA_AMOUNT.broken_when))
     if known_merchants is not None:
-        bronze = flag_known(bronze, known_merchants, "merchant_id", "_announced")
+        bronze = flag_mostly_known(bronze, known_merchants, "merchant_id", "_announced")
         rules.append(_rejection("merchant_inconnu", "merchant_id IS NOT NULL AND NOT _announced"))
     parsed = F.struct(
         parse_amount(F.col("amount")).alias("amount_clean"),

@@ -2,13 +2,14 @@
 
 import pytest
 
-from tallyhouse.operators import peaks
+from tallyhouse.operators import joins, peaks
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.plans.fraud.rules import BurstRule
 from tallyhouse.plans.lakehouse import audit
 from tallyhouse.plans.privacy import erasure
 from tallyhouse.plans.silver import payments
 from tallyhouse.plans.silver.payments import PAYMENTS
+from tallyhouse.plans.silver.validation import classify
 from tallyhouse.plans.star import versions
 from tallyhouse.plans.star.dimensions import refresh_dim_customer
 from tallyhouse.plans.star.facts import refresh_star
@@ -113,3 +114,13 @@ def test_quiet_customers_are_not_joined_to_the_busy_periods(session, rows_reachi
     shuffled = rows_reaching(peaks, "lookup")
     assert values(BurstRule().flag(silver(session, MANY + burst)), "n_burst") == [10] * 10
     assert set(shuffled) == {10}
+
+
+def test_strict_rules_shuffle_only_unannounced_merchants(session, rows_reaching):
+    strays = [payment("nameless", merchant_id=None), payment("stray", merchant_id="stall")]
+    rows, known = frame(session, TRANSACTIONS, MANY + strays), [merchant()]
+    shuffled = rows_reaching(joins, "lookup")
+    classified = classify(rows, known_merchants=frame(session, MERCHANTS, known))
+    assert values(classified.where("NOT is_valid"), "transaction_id") == ["nameless", "stray"]
+    assert classified.count() == 302
+    assert shuffled == [2]
