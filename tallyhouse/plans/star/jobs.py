@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.bronze.ingest import ingest_all, load_export
-from tallyhouse.plans.silver.payments import PAYMENTS, read_payments
+from tallyhouse.plans.silver.payments import PAYMENTS, clean_payments_in_place, read_payments
 from tallyhouse.plans.star import dimensions, layout
 from tallyhouse.plans.star.facts import FACTS, fact_inputs, payment_facts, refresh_star, repointed
 from tallyhouse.session import run_together
 from tallyhouse.sources.catalog import BY_DAY_AND_MERCHANT
-from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS
+from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.replay import restore_landing
 from tallyhouse.sources.tables import Layout
 from tallyhouse.sources.warehouse import Warehouse, store
@@ -91,6 +91,9 @@ def _warehouse_with_sources(spark: SparkSession, data_dir: str) -> Warehouse:
         load_export(warehouse, data_dir, CUSTOMERS, MERCHANTS)
         warehouse.run_together(dimensions.refresh_dim_customer, dimensions.refresh_dim_merchant)
 
-    payments = read_payments(spark, data_dir)
-    run_together(spark, lambda: warehouse.table(PAYMENTS).overwrite(payments), store_dimensions)
+    def store_payments() -> None:
+        payments = clean_payments_in_place(TRANSACTIONS.read(spark, data_dir))
+        warehouse.table(PAYMENTS).overwrite(payments)
+
+    run_together(spark, store_payments, store_dimensions)
     return warehouse

@@ -13,8 +13,10 @@ from tallyhouse.plans.silver.validation import classify
 from tallyhouse.plans.star import versions
 from tallyhouse.plans.star.dimensions import refresh_dim_customer
 from tallyhouse.plans.star.facts import refresh_star
+from tallyhouse.plans.star.jobs import fact_transactions
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.warehouse import Warehouse
+from tests.odd_export import write_export
 from tests.rows import at, change, frame, iso, merchant, payment, silver, values
 
 # Made up for the tests: one payment by each of many customers, and an earlier copy of one.
@@ -124,3 +126,11 @@ def test_strict_rules_shuffle_only_unannounced_merchants(session, rows_reaching)
     assert values(classified.where("NOT is_valid"), "transaction_id") == ["nameless", "stray"]
     assert classified.count() == 302
     assert shuffled == [2]
+
+
+def test_a_star_from_an_export_sorts_only_repeated_ids(session, tmp_path, rows_reaching):
+    tables = {TRANSACTIONS.export: [*MANY, EARLIER_COPY], CUSTOMERS.export: OPENINGS}
+    shuffled = rows_reaching(payments, "first_copies")
+    facts = fact_transactions(session, write_export(tmp_path, tables))
+    assert values(facts, "amount") == [7] + [10] * 299
+    assert shuffled == [2]
