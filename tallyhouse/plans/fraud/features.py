@@ -15,8 +15,17 @@ PACE_PERIODS = {"pace_2m": 2 * MINUTE, "pace_10m": 10 * MINUTE, "pace_1h": HOUR}
 def earlier_behaviour(payments: DataFrame) -> DataFrame:
     """Features from the customer's strictly earlier payments, so they can be used in real time."""
     rows = payments.withColumn("time", F.unix_micros("event_ts"))
-    time, one = F.col("time"), F.lit(1)
     customers = Timelines.plan(rows, ["customer_id"], ["time"])
+    if not customers.cuts or rows.where(~customers.cuts.hot.matches()).isEmpty():
+        return _behaviour(rows, customers)
+    # Slicing takes a shuffle per window, whereas whole customers share one among all three.
+    is_hot = customers.cuts.hot.matches()
+    ordinary = _behaviour(rows.where(~is_hot), Timelines(customers.keys, customers.order))
+    return ordinary.union(_behaviour(materialize(rows.where(is_hot)), customers))
+
+
+def _behaviour(rows: DataFrame, customers: Timelines) -> DataFrame:
+    time, one = F.col("time"), F.lit(1)
     described = customers.before(
         rows,
         n_prev_2m=total(one, within=2 * MINUTE),

@@ -4,6 +4,8 @@ import pytest
 
 from tallyhouse.operators import joins, peaks
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
+from tallyhouse.operators.slices import Cuts
+from tallyhouse.plans.fraud.features import earlier_behaviour
 from tallyhouse.plans.fraud.rules import BurstRule
 from tallyhouse.plans.lakehouse import audit
 from tallyhouse.plans.privacy import erasure
@@ -134,3 +136,12 @@ def test_a_star_from_an_export_sorts_only_repeated_ids(session, tmp_path, rows_r
     facts = fact_transactions(session, write_export(tmp_path, tables))
     assert values(facts, "amount") == [7] + [10] * 299
     assert shuffled == [2]
+
+
+def test_only_a_hot_customer_is_sliced_for_features(session, monkeypatch):
+    hot = [payment(f"h{number}", event_ts=iso(seconds=number)) for number in range(150)]
+    sliced, cut = [], Cuts.with_slice
+    monkeypatch.setattr(Cuts, "with_slice", lambda *call: sliced.append(call[1]) or cut(*call))
+    described = earlier_behaviour(silver(session, MANY + hot))
+    assert values(described, "n_prev_1h") == [0] * 300 + list(range(150))
+    assert values(sliced[0], "customer_id") == ["ann"] * 150
