@@ -145,3 +145,10 @@ def test_only_a_hot_customer_is_sliced_for_features(session, monkeypatch):
     described = earlier_behaviour(silver(session, MANY + hot))
     assert values(described, "n_prev_1h") == [0] * 300 + list(range(150))
     assert values(sliced[0], "customer_id") == ["ann"] * 150
+
+
+def test_an_export_shuffles_only_repeated_ids(warehouse, tmp_path, rows_reaching):
+    export = write_export(tmp_path, {TRANSACTIONS.export: [*MANY, EARLIER_COPY]})
+    shuffled = rows_reaching(payments, "first_copies")
+    assert values(payments.absorb_export(warehouse, export).read(), "amount") == [7] + [10] * 299
+    assert shuffled == [2]
