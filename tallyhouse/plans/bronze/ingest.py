@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.json_lines import Member, is_blank, with_members
 from tallyhouse.session import run_together
 from tallyhouse.sources import landing
+from tallyhouse.sources.catalog import BY_INGESTION_DAY
 from tallyhouse.sources.feeds import FEEDS, PROVENANCE, Feed
 from tallyhouse.sources.landing import LINE
 from tallyhouse.sources.streams import drain
-from tallyhouse.sources.tables import Progress, Table
+from tallyhouse.sources.tables import Placed, Progress, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 UNMAPPED = "_unmapped_line"
@@ -59,7 +60,10 @@ def ingest(warehouse: Warehouse, landing_dir: str, feed: Feed) -> Table:
     def append(lines: DataFrame, progress: Progress) -> None:
         added = added_columns(table, feed)
         added += _new_keys(lines, [*feed.columns, *added])
-        table.append(to_bronze(parse_lines(lines), feed, added), progress)
+        rows = to_bronze(parse_lines(lines), feed, added)
+        # Tables by day of ingestion can tell from the unparsed lines where the rows will go.
+        by_day = table.layout.partition == BY_INGESTION_DAY.partition
+        table.append(Placed(rows) if by_day and table.can_take_in_place(lines) else rows, progress)
 
     if landing.has_landed(warehouse.spark, landing_dir, feed):
         lines = landing.stream_lines(warehouse.spark, landing_dir, feed)
@@ -79,8 +83,9 @@ def load_export(warehouse: Warehouse, data_dir: str, *feeds: Feed) -> None:
     """Start the feeds' Bronze tables from an export of rows ingested elsewhere. Happens once."""
 
     def load(feed: Feed) -> None:
-        rows = feed.read(warehouse.spark, data_dir)
-        warehouse.table(feed.bronze_table).append(rows, {feed.export: 1})
+        rows, table = feed.read(warehouse.spark, data_dir), warehouse.table(feed.bronze_table)
+        if not table.has_absorbed(progress := {feed.export: 1}):
+            table.append(Placed(rows) if table.can_take_in_place(rows) else rows, progress)
 
     run_together(warehouse.spark, *(partial(load, feed) for feed in feeds))
 

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.operators import joins, peaks
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.operators.slices import Cuts
+from tallyhouse.plans.bronze.ingest import ingest, load_export
 from tallyhouse.plans.fraud.features import earlier_behaviour
 from tallyhouse.plans.fraud.rules import BurstRule
 from tallyhouse.plans.lakehouse import audit
@@ -19,7 +20,7 @@ from tallyhouse.plans.star.jobs import fact_transactions
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_export import write_export
-from tests.rows import at, change, frame, iso, merchant, payment, silver, values
+from tests.rows import at, change, frame, iso, land, merchant, payment, silver, values
 
 # Made up for the tests: one payment by each of many customers, and an earlier copy of one.
 MANY = [payment(f"t{number}", customer_id=f"c{number}") for number in range(300)]
@@ -152,3 +153,19 @@ def test_an_export_shuffles_only_repeated_ids(warehouse, tmp_path, rows_reaching
     shuffled = rows_reaching(payments, "first_copies")
     assert values(payments.absorb_export(warehouse, export).read(), "amount") == [7] + [10] * 299
     assert shuffled == [2]
+
+
+def test_bronze_payments_are_written_where_they_are_read(session, warehouse, tmp_path, landing):
+    export = frame(session, TRANSACTIONS, MANY).repartition(2)
+    export.write.parquet(str(tmp_path / f"{TRANSACTIONS.export}.parquet"))
+    load_export(warehouse, str(tmp_path), TRANSACTIONS)
+    for name in ("b.json", "c.json"):
+        land(landing, TRANSACTIONS, name, MANY)
+    stored = ingest(warehouse, landing, TRANSACTIONS).read()
+    assert (stored.count(), len(stored.inputFiles())) == (900, 4)
+
+
+def test_rows_scattered_over_many_days_are_still_gathered(session, warehouse):
+    rows = [payment(_ingested_at=at(days=number % 30)) for number in range(600)]
+    scattered = frame(session, TRANSACTIONS, rows).repartition(8)
+    assert not warehouse.table(TRANSACTIONS.bronze_table).can_take_in_place(scattered)
