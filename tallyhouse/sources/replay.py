@@ -36,7 +36,7 @@ def even_cuts(times: DataFrame, deliveries: int = DELIVERIES) -> list[Column]:
 
 
 class LandingReplay:
-    """Restores archived lines as JSON Lines files in a new landing folder.
+    """Restores archived lines as gzipped JSON Lines files in a new landing folder.
 
     A file belongs to the delivery in which its earliest `landed_at` falls; each of `cuts` is the
     first instant of another delivery. Iterating makes the deliveries one at a time.
@@ -65,7 +65,7 @@ class LandingReplay:
             .sortWithinPartitions("delivery", "folder", "file", "line_no")
             .drop("line_no")
             .write.partitionBy("delivery", "folder", "file")
-            .text(self._staging.path)
+            .text(self._staging.path, compression="gzip")
         )
         self._staging.remove_on_exit()
 

@@ -1,5 +1,7 @@
 """Large loads and updates shuffle only the rows that have to meet others."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.operators import joins, peaks
@@ -18,9 +20,11 @@ from tallyhouse.plans.star.dimensions import refresh_dim_customer
 from tallyhouse.plans.star.facts import refresh_star
 from tallyhouse.plans.star.jobs import fact_transactions
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
+from tallyhouse.sources.landing import LINE, read_lines
+from tallyhouse.sources.replay import LandingReplay
 from tallyhouse.sources.warehouse import Warehouse
-from tests.odd_export import write_export
-from tests.rows import at, change, frame, iso, land, merchant, payment, silver, values
+from tests.odd_export import SCHEMAS, write_export
+from tests.rows import as_line, at, change, frame, iso, land, merchant, payment, silver, values
 
 # Made up for the tests: one payment by each of many customers, and an earlier copy of one.
 MANY = [payment(f"t{number}", customer_id=f"c{number}") for number in range(300)]
@@ -169,3 +173,12 @@ def test_rows_scattered_over_many_days_are_still_gathered(session, warehouse):
     rows = [payment(_ingested_at=at(days=number % 30)) for number in range(600)]
     scattered = frame(session, TRANSACTIONS, rows).repartition(8)
     assert not warehouse.table(TRANSACTIONS.bronze_table).can_take_in_place(scattered)
+
+
+def test_restored_files_are_smaller_than_their_lines(session):
+    texts = sorted(map(as_line, MANY))
+    lines = [("a.json", TRANSACTIONS.folder, *line, at()) for line in enumerate(texts, 1)]
+    restored = LandingReplay(frame(session, SCHEMAS["landing_lines"], lines)).deliver()
+    assert values(read_lines(session, restored, TRANSACTIONS), LINE) == texts
+    parts = Path(restored.removeprefix("file:")).rglob("part-*")
+    assert 0 < sum(part.stat().st_size for part in parts) < sum(map(len, texts)) / 4
