@@ -182,3 +182,15 @@ def test_restored_files_are_smaller_than_their_lines(session):
     assert values(read_lines(session, restored, TRANSACTIONS), LINE) == texts
     parts = Path(restored.removeprefix("file:")).rglob("part-*")
     assert 0 < sum(part.stat().st_size for part in parts) < sum(map(len, texts)) / 4
+
+
+def test_a_large_batch_shuffles_only_repeats(session, warehouse, deliver, rows_reaching):
+    resent = payment("t2", amount="1", _ingested_at=at(days=1))
+    batch = [*MANY[100:], MANY[-1], EARLIER_COPY, resent]
+    wanted = values(silver(session, MANY[:100] + batch))
+    deliver(TRANSACTIONS, MANY[:100])
+    payments.refresh_payments(warehouse)
+    deliver(TRANSACTIONS, batch)
+    shuffled = rows_reaching(payments, "first_copies")
+    assert values(payments.refresh_payments(warehouse).read()) == wanted
+    assert shuffled == [2, 2]
