@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.metrics import is_success
 from tallyhouse.operators.incremental import Derivation, Touched, Update
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.fraud import monitoring
 from tallyhouse.plans.fraud.rules import ALERT_DETAILS, ALERTS, BigAmountRule, BurstRule, as_alerts
 from tallyhouse.plans.silver.merchants import MERCHANT_RECORDS
@@ -55,7 +56,7 @@ def burst_members(
     """A table with some `columns` of the payments in bursts. Only `counted` ones count, if given.
 
     Unfinished bursts need no state of their own. A new payment can only affect its customer's
-    payments within one period of it, and these are judged again from the stored ones within two.
+    payments within one period of it, and these are judged again from the stored ones around it.
     """
     counted = is_success() if counted is None else is_success() & counted
     time = F.unix_micros("event_ts")
@@ -68,14 +69,19 @@ def burst_members(
         spans = materialize(changed.agg(F.min(time).alias("first"), F.max(time).alias("last")))
         (earliest,) = spans.agg(F.coalesce(F.min("first"), F.lit(0))).first()
 
-        def within(reach: int, rows: DataFrame) -> DataFrame:
+        def recent(reach: int, rows: DataFrame) -> DataFrame:
             # The constant bound reaches the scan, which can then skip all older files.
-            recent = rows.where(F.col("event_ts") >= F.timestamp_micros(F.lit(earliest - reach)))
+            return rows.where(F.col("event_ts") >= F.timestamp_micros(F.lit(earliest - reach)))
+
+        def within(reach: int, rows: DataFrame) -> DataFrame:
             is_near = time.between(F.col("first") - reach, F.col("last") + reach)
-            own = lookup(recent, spans, ["customer_id"], "inner")
+            own = lookup(recent(reach, rows), spans, ["customer_id"], "inner")
             return own.where(is_near).select(rows.columns)
 
-        due = materialize(within(rule.period, bursts(within(2 * rule.period, payments.current))))
+        # Only the few members of bursts are joined to the spans, not all the payments around them.
+        customers = Sieve.of(spans.select("customer_id"))
+        members = materialize(bursts(customers.caught(recent(2 * rule.period, payments.current))))
+        due = materialize(within(rule.period, members))
         raised = within(rule.period, table.read())
         lapsed = Touched(raised.subtract(due).select("transaction_id"))
         return lapsed.upsert(table, due.subtract(raised))

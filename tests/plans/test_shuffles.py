@@ -8,6 +8,7 @@ from tallyhouse.operators import joins, peaks
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.operators.slices import Cuts
 from tallyhouse.plans.bronze.ingest import ingest, load_export
+from tallyhouse.plans.fraud import refresh
 from tallyhouse.plans.fraud.features import earlier_behaviour
 from tallyhouse.plans.fraud.rules import BurstRule
 from tallyhouse.plans.lakehouse import audit
@@ -194,3 +195,14 @@ def test_a_large_batch_shuffles_only_repeats(session, warehouse, deliver, rows_r
     shuffled = rows_reaching(payments, "first_copies")
     assert values(payments.refresh_payments(warehouse).read()) == wanted
     assert shuffled == [2, 2]
+
+
+def test_a_burst_update_joins_only_burst_members(session, warehouse, rows_reaching):
+    burst = [payment(f"b{number}", event_ts=iso(seconds=number)) for number in range(10)]
+    members = refresh.burst_members(BurstRule(), ["transaction_id", "customer_id", "event_ts"])
+    shuffled = rows_reaching(refresh, "lookup")
+    for batch in burst[:9], MANY + burst[9:]:
+        warehouse.table(PAYMENTS).append(silver(session, batch))
+        stored = members.refresh(warehouse, "members", [PAYMENTS])
+    assert values(stored.read(), "customer_id") == ["ann"] * 10
+    assert max(shuffled) == 10
