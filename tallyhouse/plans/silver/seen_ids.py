@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.buckets import bucket_count, read_buckets, write_buckets
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import MIN_ROWS_PER_FILE, Table
 
 _KEY = "transaction_id"
 _LISTED, _EDITION, _BUCKETS = "ids listed", "id list edition", "id list buckets"
@@ -39,6 +39,13 @@ def _seen_ids(payments: Table) -> DataFrame:
         _KEY, F.col("_ingested_at").alias("_stored_at"), payments.partition.alias("_stored_in")
     )
     if notes.get(_LISTED, -1) < latest:
-        write_buckets(unlisted.repartition(buckets, _KEY), path, _KEY, buckets)
+        write_buckets(_gathered(unlisted, buckets), path, _KEY, buckets)
         payments.record({_LISTED: latest, _BUCKETS: buckets})
     return read_buckets(payments.spark, path, unlisted.schema, _KEY, buckets)
+
+
+def _gathered(ids: DataFrame, buckets: int) -> DataFrame:
+    """The ids shuffled by bucket, unless each task has enough to fill a file in every bucket."""
+    tasks = ids.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    (per_task,) = tasks.agg(F.zeroifnull(F.avg("count"))).first()
+    return ids if per_task >= buckets * MIN_ROWS_PER_FILE else ids.repartition(buckets, _KEY)

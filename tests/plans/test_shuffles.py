@@ -13,7 +13,7 @@ from tallyhouse.plans.fraud.features import earlier_behaviour
 from tallyhouse.plans.fraud.rules import BurstRule
 from tallyhouse.plans.lakehouse import audit
 from tallyhouse.plans.privacy import erasure
-from tallyhouse.plans.silver import payments
+from tallyhouse.plans.silver import payments, seen_ids
 from tallyhouse.plans.silver.payments import PAYMENTS
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.plans.star import versions
@@ -206,3 +206,14 @@ def test_a_burst_update_joins_only_burst_members(session, warehouse, rows_reachi
         stored = members.refresh(warehouse, "members", [PAYMENTS])
     assert values(stored.read(), "customer_id") == ["ann"] * 10
     assert max(shuffled) == 10
+
+
+def test_many_ids_are_listed_without_a_shuffle(session, warehouse, monkeypatch):
+    monkeypatch.setattr(seen_ids, "MIN_ROWS_PER_FILE", 10)
+    stored = warehouse.table(PAYMENTS)
+    for half in MANY[:150], MANY[150:]:
+        stored.append(silver(session, half))
+    arrivals = frame(session, "transaction_id string", [("t1",), ("t299",), ("new",)])
+    assert values(seen_ids.stored_copies(stored, arrivals), "transaction_id") == ["t1", "t299"]
+    # Each of the two reading tasks has written to each of the eight buckets.
+    assert len(stored.folder.glob("ids/*/part-*")) == 2 * 8
