@@ -45,7 +45,6 @@ def _seen_ids(payments: Table) -> DataFrame:
 
 
 def _gathered(ids: DataFrame, buckets: int) -> DataFrame:
-    """The ids shuffled by bucket, unless each task has enough to fill a file in every bucket."""
-    tasks = ids.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-    (per_task,) = tasks.agg(F.zeroifnull(F.avg("count"))).first()
-    return ids if per_task >= buckets * MIN_ROWS_PER_FILE else ids.repartition(buckets, _KEY)
+    """The ids in tasks that can each fill a file in every bucket; shuffled if too few for one."""
+    tasks = ids.count() // (buckets * MIN_ROWS_PER_FILE)
+    return ids.coalesce(tasks) if tasks else ids.repartition(buckets, _KEY)

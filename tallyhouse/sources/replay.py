@@ -19,7 +19,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import Feed, read_landing_lines
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import restored_name
-from tallyhouse.sources.scratch import COMPRESSION, new_folder
+from tallyhouse.sources.scratch import COMPRESSION, materialize, new_folder
 
 DELIVERIES = 3
 LINES_PER_PART = 50_000
@@ -49,7 +49,8 @@ class LandingReplay:
         self._staging = Folder(spark, f"{root}/staging")
         self._pending = list(range(len(cuts) + 1))
         file = ["folder", "file_name"]
-        arrivals = lines.groupBy(file).agg(F.min("landed_at").alias("landed_at"))
+        # Stored, so that Spark knows how few they are before it shuffles the lines to join them.
+        arrivals = materialize(lines.groupBy(file).agg(F.min("landed_at").alias("landed_at")))
         delivery = sum(((F.col("landed_at") >= cut).cast("int") for cut in cuts), F.lit(0))
         part = F.floor(F.col("line_no") / LINES_PER_PART)
         (

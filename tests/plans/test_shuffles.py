@@ -22,9 +22,11 @@ from tallyhouse.plans.star import versions
 from tallyhouse.plans.star.dimensions import refresh_dim_customer
 from tallyhouse.plans.star.facts import refresh_star
 from tallyhouse.plans.star.jobs import fact_transactions
+from tallyhouse.sources import replay
 from tallyhouse.sources.feeds import CUSTOMERS, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.landing import LINE, read_lines
 from tallyhouse.sources.replay import LandingReplay
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_export import SCHEMAS, write_export
 from tests.rows import as_line, at, change, frame, iso, land, merchant, payment, silver, values
@@ -244,3 +246,40 @@ def test_a_change_to_a_closed_version_leaves_the_customer_view_alone(session, wa
         views.append(refresh_customer_360(warehouse).read())
     assert values(views[1], "city", "nb_transactions") == [("Nice", 1)]
     assert views[1].inputFiles() == views[0].inputFiles()
+
+
+def test_ids_in_many_small_files_are_listed_without_a_shuffle(session, warehouse, monkeypatch):
+    monkeypatch.setattr(seen_ids, "MIN_ROWS_PER_FILE", 15)
+    rows = [{**row, "_ingested_at": at(days=number % 6)} for number, row in enumerate(MANY)]
+    stored = warehouse.table(PAYMENTS).append(silver(session, rows))
+    arrivals = frame(session, "transaction_id string", [("t1",), ("t299",), ("new",)])
+    assert values(seen_ids.stored_copies(stored, arrivals), "transaction_id") == ["t1", "t299"]
+    # The six days are read by two tasks, each of which has written to all eight buckets.
+    assert len(stored.folder.glob("ids/*/part-*")) == 2 * 8
+
+
+def test_a_scattered_load_shuffles_only_repeats_by_id(session, warehouse, rows_reaching):
+    rows = [{**row, "_ingested_at": at(days=number % 30)} for number, row in enumerate(MANY)]
+    rows.append(EARLIER_COPY)
+    wanted = values(silver(session, rows))
+    raw = materialize(frame(session, TRANSACTIONS, rows).repartition(8))
+    shuffled = rows_reaching(payments, "first_copies")
+    stored = payments.absorb(warehouse, classify(raw), raw=raw).read()
+    assert values(stored) == wanted
+    assert (shuffled, len(stored.inputFiles())) == ([2], 30)
+
+
+def test_archived_lines_get_their_landing_time_without_a_shuffle(spark, monkeypatch, capsys):
+    def explained(*arguments):
+        joined = joins.lookup(*arguments)
+        joined.explain()
+        return joined
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    monkeypatch.setattr(replay, "lookup", explained)
+    texts = enumerate(map(as_line, MANY))
+    lines = [("a.json", TRANSACTIONS.folder, n, text, at(seconds=n)) for n, text in texts]
+    restored = LandingReplay(frame(session, SCHEMAS["landing_lines"], lines)).deliver()
+    assert values(read_lines(session, restored, TRANSACTIONS), "_ingested_at") == [at()] * 300
+    assert "BroadcastHashJoin" in capsys.readouterr().out
