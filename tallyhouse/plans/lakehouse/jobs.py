lakehouse_audit: prove each version of a table only once

Symptom: Auditing after every layer read and parsed all Bronze and Silver payments in each of the four audits, though each of those tables changes once.
Evidence: With 231k exported payments, Spark's event log puts 10.6M of the 14.8M rows read in the proofs, and 6.1M of those in Bronze payments.
Fix: The audits of one run share their counts per file, sums per currency and proof tallies, keyed by the versions of the tables they read. Landed files are still read by every audit, and nothing outlives the run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5333 -> 3291 s, shuffle 7.04 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 30.13 -> 19.05 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 271 -> 268 MB; at 6 GB of input CPU 22852 -> 17158 s, shuffle 51.03 -> 39.66 GB, spill 0.00 -> 0.00 GB, read 179.08 -> 113.08 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 722 -> 722 MB; with hot keys, at 1 GB of input CPU 4780 -> 2770 s, shuffle 6.89 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 29.92 -> 18.92 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -30,6 +30,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, read_landing_lines
 from tallyhouse.sources.replay import LandingReplay, restore_landing
 from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.summaries import Summaries
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -106,9 +107,11 @@ def lakehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The proofs that fail at each stage show how far a run has come; after Gold all must hold.
     """
     warehouse, landing_dir = _before_new_files(spark, data_dir)
+    summaries = Summaries()
 
     def report(stage: str) -> DataFrame:
-        return audit(warehouse, landing_dir).select(F.lit(stage).alias("stage"), "*")
+        proofs = audit(warehouse, landing_dir, summaries=summaries)
+        return proofs.select(F.lit(stage).alias("stage"), "*")
 
     reports = [report("landed")]
     ingest_all(warehouse, landing_dir)

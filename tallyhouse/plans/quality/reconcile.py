@@ -1,5 +1,7 @@
 """Proofs that no line, payment or cent is lost between one layer and the next."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ from tallyhouse.sources.landing import LINE, read_lines
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+REVENUE_TABLES = {
+    "daily": figures.DAILY_KPIS,
+    "merchant": figures.MERCHANT_PERFORMANCE,
+    "customer": figures.CUSTOMER_360,
+}
+
 # How the revenue of each Gold table ties back to Silver.
 REVENUE_CLAIMS = {
     "daily_revenue": "daily_revenue = silver_revenue",
@@ -27,15 +35,25 @@ REVENUE_CLAIMS = {
 }
 
 
-def raw_against_bronze(warehouse: Warehouse, landing_dir: str) -> DataFrame:
-    """Per landed file: its lines, its Bronze rows, and a verdict of ok, missing or mismatch."""
+def bronze_per_file(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Per ingested file of the feed: its Bronze rows, and how many of them were rescued."""
+    stored = warehouse.read(feed.bronze_table)
+    return per_file(stored, n_bronze=F.count("*"), n_rescued=F.count("_rescued_data"))
+
+
+def raw_against_bronze(
+    warehouse: Warehouse, landing_dir: str, ingested: Mapping[Feed, DataFrame] | None = None
+) -> DataFrame:
+    """Per landed file: its lines, its Bronze rows, and a verdict of ok, missing or mismatch.
+
+    `ingested` is the `bronze_per_file` of each feed, if the caller has it already.
+    """
 
     def counts(feed: Feed) -> DataFrame:
         lines = read_lines(warehouse.spark, landing_dir, feed)
-        stored = warehouse.read(feed.bronze_table)
         return tally(
             per_file(lines, n_lines=F.count("*"), n_blank=F.count_if(is_blank(LINE))),
-            per_file(stored, n_bronze=F.count("*"), n_rescued=F.count("_rescued_data")),
+            ingested[feed] if ingested else bronze_per_file(warehouse, feed),
         ).select(F.lit(feed.folder).alias("folder"), "*")
 
     verdict = (
@@ -94,11 +112,8 @@ def gold_against_silver(warehouse: Warehouse) -> DataFrame:
     return report
 
 
-def revenue_per_layer(warehouse: Warehouse) -> DataFrame:
-    """Per currency: the revenue in Silver and in each stored Gold table, and if it is `in_silver`.
-
-    The customer view leaves out closed and unknown customers, whose revenue is shown beside it.
-    """
+def silver_revenue(warehouse: Warehouse) -> DataFrame:
+    """Per currency: the revenue in `silver`, and its parts from `closed` and `unknown` accounts."""
     payments = warehouse.read(PAYMENTS)
     per_customer = payments.groupBy("customer_id", "currency").agg(
         F.sum(F.when(is_success(), F.col("amount"))).alias("revenue")
@@ -106,25 +121,32 @@ def revenue_per_layer(warehouse: Warehouse) -> DataFrame:
     accounts = warehouse.read(HISTORY).groupBy("customer_id")
     accounts = accounts.agg(F.every(F.col(END).isNotNull()).alias("is_closed"))
     revenue, is_closed = F.col("revenue"), F.col("is_closed")
-    silver = per_customer.join(accounts, "customer_id", "left").select(
-        "currency",
-        F.lit(True).alias("has_payments"),
-        F.lit(True).alias("in_silver"),
-        revenue.alias("silver"),
-        F.when(is_closed, revenue).alias("closed"),
-        F.when(is_closed.isNull(), revenue).alias("unknown"),
+    return (
+        per_customer.join(accounts, "customer_id", "left")
+        .groupBy("currency")
+        .agg(
+            F.sum(revenue).alias("silver"),
+            F.sum(F.when(is_closed, revenue)).alias("closed"),
+            F.sum(F.when(is_closed.isNull(), revenue)).alias("unknown"),
+        )
+    )
+
+
+def revenue_per_layer(warehouse: Warehouse, silver: DataFrame | None = None) -> DataFrame:
+    """Per currency: the revenue in Silver and in each stored Gold table, and if it is `in_silver`.
+
+    The customer view leaves out closed and unknown customers, whose revenue is shown beside it.
+    `silver` is the `silver_revenue`, if the caller has it already.
+    """
+    silver = (silver or silver_revenue(warehouse)).withColumns(
+        {"has_payments": F.lit(True), "in_silver": F.lit(True)}
     )
-    tables = {
-        "daily": figures.DAILY_KPIS,
-        "merchant": figures.MERCHANT_PERFORMANCE,
-        "customer": figures.CUSTOMER_360,
-    }
     has_payments = F.isnotnull("nb_transactions").alias("has_payments")
     gold = [
-        warehouse.read(name).select("currency", has_payments, revenue.alias(part))
-        for part, name in tables.items()
+        warehouse.read(name).select("currency", has_payments, F.col("revenue").alias(part))
+        for part, name in REVENUE_TABLES.items()
     ]
-    parts = ("silver", *tables, "closed", "unknown")
+    parts = ("silver", *REVENUE_TABLES, "closed", "unknown")
     return (
         union_all([silver, *gold])
         .where("has_payments")
