@@ -16,6 +16,7 @@ from tallyhouse.plans.quality.repair import RELEASED, replay_quarantine
 from tallyhouse.plans.silver.payments import PAYMENTS, QUARANTINE, refresh_payments
 from tallyhouse.plans.silver.validation import classify
 from tallyhouse.sources.feeds import FEEDS, MERCHANTS, TRANSACTIONS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -44,8 +45,12 @@ class Controls:
             validate = partial(classify, reject_commas=True, known_merchants=merchants)
         if self.gate and not warehouse.table(PAYMENTS).has_absorbed(bronze.progress):
             hold_spoiled_files(warehouse, bronze.news_for(warehouse.table(PAYMENTS)))
+        # A first load is read more than once, whereas later batches are stored whole.
+        is_first = not warehouse.table(PAYMENTS).partitions
         refresh_payments(
-            warehouse, lambda rows: validate(admitted(warehouse, rows)), keep_stored=self.replay
+            warehouse,
+            lambda rows: validate(admitted(warehouse, rows), store_doubtful=is_first),
+            keep_stored=self.replay,
         )
         if self.replay:
             replay_quarantine(warehouse, validate)
@@ -72,23 +77,15 @@ def _file_outcomes(
     payments: DataFrame,
     released: DataFrame,
 ) -> DataFrame:
-    counted = {
-        "n_bronze": bronze,
-        "n_held": held,
-        "n_quarantined": quarantine,
-        "n_silver": payments,
-        "n_released": only(Sieve.of(released).caught(payments), released),
-    }
-    counts = (
-        rows.groupBy("_source_file").agg(F.count("*").alias(name)) for name, rows in counted.items()
-    )
-    euros = payments.where(is_success() & (F.col("currency") == "EUR"))
+    counted = {"n_bronze": bronze, "n_held": held, "n_quarantined": quarantine}
+    counts = (rows.select("_source_file", F.lit(1).alias(name)) for name, rows in counted.items())
+    names = [*counted, "n_silver", "n_released"]
     return (
-        union_all([*counts, euros.select("_source_file", "amount")])
+        union_all([*counts, _silver_subtotals(payments, released)])
         .groupBy("_source_file")
         .agg(
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in counted),
-            F.sum("amount").cast(MONEY_TYPE).alias("revenue_eur"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in names),
+            F.sum("euros").cast(MONEY_TYPE).alias("revenue_eur"),
         )
         .selectExpr(
             "_source_file",
@@ -101,3 +98,20 @@ def _file_outcomes(
             "revenue_eur",
         )
     )
+
+
+def _silver_subtotals(payments: DataFrame, released: DataFrame) -> DataFrame:
+    """Rows that add up to each file's `n_silver`, `n_released` and `euros`, from a single scan.
+
+    Payments are summed per file, except that those which may have been released keep their id.
+    """
+    suspect = F.when(F.col("_caught"), F.col("transaction_id")).alias("transaction_id")
+    euros = F.when(is_success() & (F.col("currency") == "EUR"), F.col("amount"))
+    subtotals = materialize(
+        Sieve.of(released)
+        .flagged(payments, "_caught")
+        .groupBy("_source_file", "_caught", suspect)
+        .agg(F.count("*").alias("n_silver"), F.sum(euros).alias("euros"))
+    )
+    confirmed = only(subtotals.where("_caught"), released)
+    return union_all([subtotals, confirmed.selectExpr("_source_file", "n_silver AS n_released")])

@@ -66,12 +66,11 @@ def _payment_counts(payments: DataFrame) -> DataFrame:
     """
     rules = dict(enumerate([*REJECTIONS, LATE_ARRIVAL, COMMA_AMOUNT]))
     faults = sum(rule.is_broken().cast("int") * 2**bit for bit, rule in rules.items())
-    valid_id = F.when(F.col("is_valid"), F.col("transaction_id"))
+    valid_id = F.when(F.col("is_valid") & F.col("_may_repeat"), F.col("transaction_id"))
     repeats = Sieve.of_repeats(payments, ["transaction_id"])
     counted = (
-        classify(repeats.caught(payments))
+        classify(repeats.flagged(payments, "_may_repeat"))
         .select(faults.alias("faults"), valid_id.alias("valid_id"))
-        .union(classify(repeats.passed(payments)).select(faults, F.lit(None)))
         .groupingSets([["faults"], ["valid_id"]], "faults", "valid_id")
         .agg(F.count("*").alias("n_rows"))
     )

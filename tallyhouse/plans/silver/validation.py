@@ -35,19 +35,26 @@ COMMA_AMOUNT = Rule("comma_amount", "contains(amount, ',')")
 
 
 def classify(
-    bronze: DataFrame, *, reject_commas: bool = False, known_merchants: DataFrame | None = None
+    bronze: DataFrame,
+    *,
+    reject_commas: bool = False,
+    known_merchants: DataFrame | None = None,
+    store_doubtful: bool = False,
 ) -> DataFrame:
     """Add `amount_clean`, `event_ts_clean`, `is_valid` and `rejection_reasons`; drop no row.
 
     Time is judged against the row's own ingestion, never the clock, so a rerun decides the same.
     The two options enforce the source's written terms, which are stricter than is usually wanted:
-    no decimal commas, and no merchants other than the announced ones.
+    no decimal commas, and no merchants other than the announced ones. For `store_doubtful`, see
+    `flag_mostly_known`.
     """
     rules = list(REJECTIONS)
     if reject_commas:
         rules.append(_rejection("amount_virgule", COMMA_AMOUNT.broken_when))
     if known_merchants is not None:
-        bronze = flag_mostly_known(bronze, known_merchants, "merchant_id", "_announced")
+        bronze = flag_mostly_known(
+            bronze, known_merchants, "merchant_id", "_announced", store_doubtful
+        )
         rules.append(_rejection("merchant_inconnu", "merchant_id IS NOT NULL AND NOT _announced"))
     parsed = F.struct(
         parse_amount(F.col("amount")).alias("amount_clean"),
