@@ -91,19 +91,19 @@ def _erase(table: Table, closed: DataFrame, owners: Sieve, carried: Sequence[str
     if is_log:
         is_pending = F.isnull(ERASURE) if ERASURE in table.columns else F.lit(True)
 
-    def flagged(rows: DataFrame) -> DataFrame:
-        rows = owners.caught(rows.withColumn("_owner", owner))
-        rows = flag_known(rows, closed.toDF("_owner"), "_owner", "_due")
-        return rows.withColumn("_due", F.col("_due") & is_pending).drop("_owner")
-
-    if partitions := table.partitions_of(flagged(table.read()).where("_due")):
-        rows = flagged(table.read(partitions))
-        due = rows.where("_due")
+    pending = table.read().where(is_pending).withColumn("_owner", owner)
+    # These rows are personal, so their copy must be one that the purge after the erasure removes.
+    suspects = table.stage(owners.caught(pending).drop("_owner")).withColumn("_owner", owner)
+    rows = flag_known(suspects, closed.toDF("_owner"), "_owner", "_due").drop("_owner")
+    if partitions := table.partitions_of(rows.where("_due")):
+        rows = rows.where(table.partition.isin(partitions))
         if is_log:
-            due = _with_ranks(due, carried).withColumn(ERASURE, F.lit(table.version))
-        blanked = due.withColumns(dict.fromkeys(personal, F.lit(None).cast("string")))
-        erased = union_all([rows.where("NOT _due"), blanked]).drop("_due")
-        others = owners.passed(table.read(partitions).withColumn("_owner", owner)).drop("_owner")
+            due = _with_ranks(rows.where("_due"), carried).withColumn(ERASURE, F.lit(table.version))
+            rows = union_all([rows.where("NOT _due"), due])
+        blanked = {name: F.when(~F.col("_due"), F.col(name)) for name in personal}
+        erased = rows.withColumns(blanked).drop("_due")
+        stored = owners.flagged(table.read(partitions).withColumn("_owner", owner), "_caught")
+        others = stored.where(~(F.col("_caught") & is_pending)).drop("_owner", "_caught")
         table.replace(partitions, Placed(others, erased), is_upkeep=True)
 
 

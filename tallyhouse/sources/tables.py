@@ -277,6 +277,14 @@ class Table:
         self._publish(number, replace(state, contents=staying | grown))
         return self
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Copy a few of the table's rows to unpublished folders, and continue from that copy.
+
+        Unlike a temporary file, it stays within the table's folder, where `purge` accounts for it.
+        """
+        state = self._latest
+        return self._read(self._write(Placed(rows), state, file_per=None), state)
+
     def purge(self) -> list[str]:
         """Delete the folders that this object wrote and the table no longer uses.
 
